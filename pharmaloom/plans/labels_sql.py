@@ -17,10 +17,11 @@ def _safe_for(cohort: str) -> str:
 
 def _grown(number: int) -> str:
     return f"""cohort_{number} AS MATERIALIZED (
-        SELECT {number} AS round_no, substance_code, class_id, n AS n_rows,
-            list_append(classes, class_id) AS classes,
-            list_append(substances, substance_code) AS substances
-        {_safe_for(f"cohort_{number - 1}")} ORDER BY n DESC, substance_code, class_id LIMIT 1)"""
+        SELECT {number} AS round_no, p.substance_code, p.class_id, n AS n_rows,
+            list_append(classes, p.class_id) AS classes,
+            list_append(substances, p.substance_code) AS substances
+        {_safe_for(f"cohort_{number - 1}")}
+        ORDER BY n DESC, p.substance_code, p.class_id LIMIT 1)"""
 
 
 DISTINCT_PAIRS = f"""
