@@ -173,8 +173,10 @@ def describe_tree(spark: SparkSession, model: PipelineModel) -> DataFrame:
             answers = "yn" if 1.0 in node.split.leftCategoriesOrThreshold else "ny"
             children = nodes[node.leftChild], nodes[node.rightChild]
             pending += [(path + answer, child) for answer, child in zip(answers, children)]
+        # A leaf that MLlib made by merging a subtree has its label counts but no impurity.
         n_rows = round(sum(node.impurityStats))
-        described.append((path, *test, classes[int(node.prediction)], n_rows, node.impurity))
+        gini = 1 - sum(count**2 for count in node.impurityStats) / n_rows**2
+        described.append((path, *test, classes[int(node.prediction)], n_rows, gini))
     return literal_table(spark, described, _NODE_SCHEMA)
 
 
