@@ -18,7 +18,7 @@ from pharmaloom.functions.codes import parse_date
 from pharmaloom.functions.columns import all_of, first_match, holds
 from pharmaloom.functions.text import strip_percent
 from pharmaloom.operators.frames import computed_once
-from pharmaloom.operators.rules import Rule, equals, passes, required
+from pharmaloom.operators.rules import Rule, equals, first_failure, passes, required
 from pharmaloom.sources.delimited import DelimitedFormat, parse_delimited
 
 PRICE_FILE = DelimitedFormat(
@@ -43,6 +43,7 @@ PRICE_FILE = DelimitedFormat(
 FIELDS = tuple(PRICE_FILE.schema.names)
 CODES = ("cis", "cip7", "cip13")
 AMOUNTS = ("base_price", "final_price", "tax")
+LINE_OUTCOMES = ("malformed", "dropped", "clean")
 
 # The administrative and the market status of a pack that is on sale.
 ACTIVE = "Présentation active"
@@ -83,10 +84,26 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines, PRICE_FILE)
 
 
-def line_outcome() -> Column:
-    """What tolerant cleaning makes of a parsed line: ``malformed``, ``dropped`` or ``clean``."""
-    cases = [(F.col("reason").isNotNull(), "malformed"), (passes(cleaning_rules()), "clean")]
-    return first_match(cases, "dropped")
+def judge_price_lines(lines: DataFrame) -> DataFrame:
+    """Every line as tolerant cleaning leaves it, with one of ``LINE_OUTCOMES`` as ``outcome``.
+
+    A malformed line has a ``record`` and a ``reason``, and a dropped one a ``rule_name``.
+    """
+    well_formed = F.col("reason").isNull()
+    broken_rule = F.when(well_formed, first_failure(cleaning_rules()))
+    judged = computed_once(parse_price_lines(lines), rule_name=broken_rule)
+    cases = [(~well_formed, "malformed"), (F.col("rule_name").isNotNull(), "dropped")]
+    return repair_amounts(judged).withColumn("outcome", first_match(cases, "clean"))
+
+
+def is_clean() -> Column:
+    return F.col("outcome") == "clean"
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates for ``n_lines``, and for the judged lines with each outcome."""
+    counts = (F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in LINE_OUTCOMES)
+    return [F.count("*").alias("n_lines"), *counts]
 
 
 def typed_presentations(presentations: DataFrame) -> DataFrame:

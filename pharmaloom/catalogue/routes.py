@@ -77,11 +77,9 @@ def classify_routes(compositions: DataFrame) -> DataFrame:
         .agg(F.avg(F.col("finding.is_injected").cast("int")).alias("injected_share"))
     )
     share = F.col("injected_share")
-    finding = F.coalesce(
-        "finding",
-        F.when(share.isNotNull(), _finding(share > 0.5, -1, "similar_products", F.col("text.words"))),
-        _finding(False, -2, "unknown", None),
-    )
+    usual = _finding(share > 0.5, -1, "similar_products", F.col("text.words"))
+    unknown = _finding(False, -2, "unknown", None)
+    finding = F.coalesce("finding", F.when(share.isNotNull(), usual), unknown)
     products = (
         lookup(texts, usage, "text")
         .groupBy("cis")
@@ -95,15 +93,13 @@ def classify_routes(compositions: DataFrame) -> DataFrame:
 
 
 def _read_descriptions(descriptions: DataFrame) -> DataFrame:
-    """For each description: its folded ``texts``, a ``finding`` if it allows one, ``has_keyword``."""
+    """Each description's folded ``texts``, its ``finding`` if it has one, and ``has_keyword``."""
     originals = [F.col("description")[name] for name in FORM_TEXTS]
-    folded = computed_once(
-        descriptions,
-        **{name: F.coalesce(fold_words(text), F.lit("")) for name, text in zip(FORM_TEXTS, originals)},
-    )
-    cases = []
+    texts = (F.coalesce(fold_words(text), F.lit("")) for text in originals)
+    folded = computed_once(descriptions, **dict(zip(FORM_TEXTS, texts)))
+    all_words, cases = F.concat_ws(" ; ", *FORM_TEXTS), []
     for place, cue in enumerate(CUES):
-        word = F.regexp_extract(F.concat_ws(" ; ", *FORM_TEXTS), rf"(?<!\S)(?:{cue.words})(?!\S)", 0)
+        word = F.regexp_extract(all_words, rf"(?<!\S)(?:{cue.words})(?!\S)", 0)
         cases.append((word != "", _finding(cue.is_injected, len(CUES) - place, cue.evidence, word)))
     is_complete = F.least(*(F.length(name) for name in FORM_TEXTS)) > 0
     cases.append((is_complete, _finding(False, 0, "no_cue", None)))

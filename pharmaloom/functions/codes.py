@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pharmaloom.functions.columns import ColumnOrName, as_column
 from pharmaloom.functions.text import matches
 
-# The digits that each fixed-width field of a date format allows.
-_DATE_FIELDS = {"dd": "[0-9]{2}", "MM": "[0-9]{2}", "yyyy": "(?!0000)[0-9]{4}"}
+# The fixed-width fields of a date format in ISO order, and the digits that each allows.
+_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 
 
 def parse_integer(text: ColumnOrName) -> Column:
@@ -25,12 +25,12 @@ def extract_id(term: ColumnOrName, min_digits: int = 7, max_digits: int = 13) ->
 def parse_date(text: ColumnOrName, date_format: str = "dd/MM/yyyy") -> Column:
     """A real day written exactly in ``date_format``, else null.
 
-    A format made of dd, MM and yyyy also rules out the signed years and the year 0 that Spark
-    would take.
+    A format made of dd, MM and yyyy is read by position, which is faster than Spark's date parser
+    and rules out the signed years and the year 0 that it would take.
     """
-    day = F.try_to_date(text, date_format)
-    tokens = re.findall(r"[A-Za-z'\[\]]+|.", date_format)
-    if any(token not in _DATE_FIELDS and token not in "/-. " for token in tokens):
-        return day
+    tokens = re.findall(r"[A-Za-z]+|.", date_format)
+    if sorted(token for token in tokens if token not in "/-. ") != sorted(_DATE_FIELDS):
+        return F.try_to_date(text, date_format)
     shape = "".join(_DATE_FIELDS.get(token, f"[{token}]") for token in tokens)
-    return F.when(matches(text, shape), day)
+    parts = (F.substring(text, date_format.index(name) + 1, len(name)) for name in _DATE_FIELDS)
+    return F.when(matches(text, shape), F.concat_ws("-", *parts).try_cast("date"))

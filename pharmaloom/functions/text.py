@@ -4,6 +4,7 @@ import codecs
 import string
 import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,20 +28,35 @@ def decode_text(data: ColumnOrName, encoding: str) -> Column:
     """Bytes as text, from UTF-8 or from a single-byte code page such as Windows-1252.
 
     Bytes that a code page leaves unassigned become the code points of the same number, so nothing
-    is lost. Spark knows only a few charsets; the others are mapped from ISO-8859-1.
+    is lost.
     """
-    if codecs.lookup(encoding).name == "utf-8":
+    return finish_decoding(decode_ascii(data, encoding), encoding)
+
+
+def decode_ascii(data: ColumnOrName, encoding: str) -> Column:
+    """The cheap half of :func:`decode_text`, which gets ASCII right and is enough for splitting."""
+    if _is_utf8(encoding):
         return F.make_valid_utf8(as_column(data).cast("string"))
-    latin = F.decode(data, "ISO-8859-1")
-    mapping = _differences_from_latin(encoding)
+    return F.decode(data, "ISO-8859-1")
+
+
+def finish_decoding(text: Column, encoding: str) -> Column:
+    """The rest of :func:`decode_text`. Spark knows few charsets, so it maps from ISO-8859-1."""
+    mapping = {} if _is_utf8(encoding) else _differences_from_latin(encoding)
     if not mapping:
-        return latin
-    # Translating costs far more than looking, and most lines hold none of these bytes.
-    affected = latin.rlike("[" + "".join(rf"\x{ord(char):02x}" for char in mapping) + "]")
-    translated = F.translate(latin, "".join(mapping), "".join(mapping.values()))
-    return F.when(affected, translated).otherwise(latin)
+        return text
+    # Translating is slow, and needless unless the text has the first byte of a mapped character.
+    first_bytes = sorted({char.encode()[:1] for char in mapping})
+    affected = any_of(F.contains(text.cast("binary"), F.lit(byte)) for byte in first_bytes)
+    translated = F.translate(text, "".join(mapping), "".join(mapping.values()))
+    return F.when(affected, translated).otherwise(text)
+
+
+def _is_utf8(encoding: str) -> bool:
+    return codecs.lookup(encoding).name == "utf-8"
 
 
+@cache
 def _differences_from_latin(encoding: str) -> dict[str, str]:
     mapping = {}
     for byte in range(256):
@@ -48,8 +64,8 @@ def _differences_from_latin(encoding: str) -> dict[str, str]:
             char = codecs.getincrementaldecoder(encoding)().decode(bytes([byte]))
         except UnicodeDecodeError:
             continue
-        if len(char) != 1:
-            raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte encoding")
+        if len(char) != 1 or (byte < 128 and char != chr(byte)):
+            raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
         if char != chr(byte):
             mapping[chr(byte)] = char
     return mapping

@@ -1,6 +1,5 @@
 """MLlib vectors, built and taken apart without leaving the JVM."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +9,6 @@ from pharmaloom.functions.columns import ColumnOrName, as_column, record
 
 MAX_VECTOR_SIZE = 2**31 - 1
 
-# Up to this size a dense vector is quicker to build than a sparse one, and hardly larger.
-_MAX_DENSE_SIZE = 128
-
 
 def sparse_vector(size: int, slots: ColumnOrName, values: ColumnOrName) -> Column:
     """A sparse vector from arrays of rising ``slots`` and their ``values``.
@@ -24,18 +20,6 @@ def sparse_vector(size: int, slots: ColumnOrName, values: ColumnOrName) -> Colum
     return F.from_json(F.to_json(record(vector=fields)), schema)["vector"]
 
 
-def feature_vector(size: int, slots: ColumnOrName, values: ColumnOrName) -> Column:
-    """As :func:`sparse_vector`, but dense where the vector is short."""
-    if size > _MAX_DENSE_SIZE:
-        return sparse_vector(size, slots, values)
-    entries = F.array(F.map_from_arrays(slots, values))
-    every_slot = F.sequence(F.lit(0), F.lit(size - 1))
-    filled = F.transform(
-        entries, lambda known: F.transform(every_slot, lambda at: F.coalesce(known[at], F.lit(0.0)))
-    )
-    return array_to_vector(filled[0])
-
-
 def one_hot_vector(size: int, slot: ColumnOrName) -> Column:
     """A sparse vector with a 1 at ``slot``, or all zeros if that is null."""
     slots = F.array_compact(F.array(slot))

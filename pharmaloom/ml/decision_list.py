@@ -9,7 +9,7 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import record, total
@@ -21,8 +21,8 @@ from pharmaloom.storage.scratch import checkpoint
 def peel_order(counts: DataFrame, feature: str, label: str, max_depth: int) -> list:
     """The values that a greedy tree tests, from its root down.
 
-    ``counts`` has ``n_rows`` per value and label. A set of rows with label counts c weighs
-    n - c·c / n in Gini impurity, so the best test has the largest sum of c·c / n over its two sides.
+    ``counts`` has ``n_rows`` per value and label. Rows with label counts c have the Gini impurity
+    n - c·c / n, so a test gains the c·c / n of its two sides, less that of the node.
     """
     n = F.col("n_rows").cast("double")
     per_label = counts.groupBy(label).agg(F.sum(n).alias("n_label"))
@@ -36,34 +36,48 @@ def peel_order(counts: DataFrame, feature: str, label: str, max_depth: int) -> l
             F.collect_list(record(label=F.col(label).cast("string"), n=n)).alias("labels"),
         )
     )
-    n_node, square_node = values.agg(F.sum("n"), F.sum("dot_all")).first()
-    peeled, gone = [], Counter()
-    while n_node and len(peeled) < max_depth:
-        state = json.dumps({"n": n_node, "square": square_node, "gone": gone})
-        node = F.from_json(F.lit(state), "n double, square double, gone map<string,double>")
-        best = (
-            values.where(~F.col("value").isin(peeled))
-            .withColumn("node", node)
-            .where("n < node.n")
-            .selectExpr(
-                "value",
-                "labels",
-                "node.n - n AS n_rest",
-                "aggregate(labels, 0D, (dot, c) -> dot + c.n * nvl(node.gone[c.label], 0)) AS dot",
-                "node.square - 2 * (dot_all - dot) + square AS square_rest",
-                "square / n + square_rest / n_rest AS purity",
-            )
-            .orderBy(F.desc("purity"), "value")
-            .first()
-        )
+    n_all, square_all = values.agg(F.sum("n"), F.sum("dot_all")).first()
+    node = {"n": n_all, "square": square_all, "gone": Counter()}
+    peeled, min_rows = [], 0.0
+    while node["n"] and len(peeled) < max_depth:
+        left = values.where(~F.col("value").isin(peeled))
+        # A test gains at most twice the rows of its value, so the long tail of rare values needs
+        # scoring only if no frequent value beats that bound.
+        best = _best_test(left, node, min_rows)
+        if min_rows and (best is None or best.gain < 2 * min_rows):
+            best = _best_test(left, node, 0.0)
         if best is None:
             break
         peeled.append(best.value)
-        gone.update(dict(best.labels))
-        n_node, square_node = best.n_rest, best.square_rest
+        gone = node["gone"] + Counter(dict(best.labels))
+        node = {"n": best.n_rest, "square": best.square_rest, "gone": gone}
+        min_rows = max(best.gain, 0.0) / 8
     return peeled
 
 
+def _best_test(values: DataFrame, node: dict, min_rows: float) -> Row | None:
+    """Of the values with ``min_rows``, the one that gains most when it is split off the node.
+
+    The node has ``n`` rows whose label counts have that ``square``; ``gone`` is what it lacks.
+    """
+    state = F.lit(json.dumps(node | {"min_rows": min_rows}))
+    fields = "n double, square double, gone map<string,double>, min_rows double"
+    return (
+        values.withColumn("node", F.from_json(state, fields))
+        .where("n >= node.min_rows AND n < node.n")
+        .selectExpr(
+            "value",
+            "labels",
+            "node.n - n AS n_rest",
+            "aggregate(labels, 0D, (dot, c) -> dot + c.n * nvl(node.gone[c.label], 0)) AS dot_gone",
+            "node.square - 2 * (dot_all - dot_gone) + square AS square_rest",
+            "square / n + square_rest / n_rest - node.square / node.n AS gain",
+        )
+        .orderBy(F.desc("gain"), "value")
+        .first()
+    )
+
+
 def correct_by_depth(
     counts: DataFrame, feature: str, label: str, depths: Sequence[int]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pharmaloom.functions.columns import most_frequent, record
 from pharmaloom.ml.evaluation import majorities
 from pharmaloom.ml.splits import side_of
-from pharmaloom.operators.joins import lookup
+from pharmaloom.operators.joins import lookup, lookup_all
 from pharmaloom.operators.sets import set_signatures
 from pharmaloom.storage.scratch import materialize, reusable
 
@@ -30,7 +30,7 @@ def classify_sets(rows: DataFrame, owner: str, item: str, label: str) -> DataFra
         rows.where(side == "train"), rows.where(side == "test"), owner, item, label
     )
 
-    guesses = lookup(reusable(lookup(examples, by_set, "signature")), by_item, owner)
+    guesses = lookup_all(examples, {"signature": by_set, owner: by_item})
     return guesses.select(
         owner,
         label,

@@ -8,7 +8,7 @@ the label that is more frequent overall, then the lowest. A model without exampl
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
@@ -125,21 +125,11 @@ def run_experiments(
         return union_all(pool.map(run, experiments))
 
 
-def store_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model in a new folder and return it as loaded from there."""
-    model.write().session(spark).save(path)
-    return load_model(spark, path)
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    return PipelineModel.read().session(spark).load(path)
-
-
 def load_or_fit_tree(examples: DataFrame, spec: TreeSpec, path: str) -> PipelineModel:
     """The model at ``path``, which is fitted and stored first if there is none."""
     spark = examples.sparkSession
     publish(spark, path, lambda to: fit_tree(examples, spec).write().session(spark).save(to))
-    return load_model(spark, path)
+    return PipelineModel.read().session(spark).load(path)
 
 
 def describe_tree(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -260,4 +250,5 @@ def _at_least(examples: DataFrame, n_examples: int, needed: int) -> DataFrame:
     if n_examples >= needed:
         return examples
     n_parts = 2 ** math.ceil(math.log2(needed))
-    return examples.withColumn("n_rows", F.explode(F.array_repeat(F.col("n_rows") / n_parts, n_parts)))
+    parts = F.array_repeat(F.col("n_rows") / n_parts, n_parts)
+    return examples.withColumn("n_rows", F.explode(parts))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 def _row_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     if left.dtypes != right.dtypes:
         raise ValueError(f"The tables' columns differ: {left.dtypes} and {right.dtypes}")
-    both = left.withColumn("_is_left", F.lit(True)).union(right.withColumn("_is_left", F.lit(False)))
+    both = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
     return both.groupBy(*left.columns).agg(
-        F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right")
+        F.count_if("_left").alias("_n_left"), F.count_if(~F.col("_left")).alias("_n_right")
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmaloom.operators.comparison import same_rows
-from pharmaloom.operators.joins import lookup
-from pharmaloom.storage.scratch import is_small, reusable
+from pharmaloom.operators.joins import lookup_all
 from pharmaloom.storage.tables import write_table
 
 
@@ -35,19 +34,8 @@ def normalize(wide: DataFrame, entities: Mapping[str, Sequence[str]], folder: st
         for name, cols in entities.items()
     }
     remaining = [column for column in wide.columns if column not in attributes]
-    bridge = _attach(keyed.drop(*attributes), ids).select(*tables, *remaining)
-    rejoined = _attach(write_table(bridge, f"{folder}/bridge"), tables)
+    bridge = lookup_all(keyed.drop(*attributes), ids).select(*tables, *remaining)
+    rejoined = lookup_all(write_table(bridge, f"{folder}/bridge"), tables)
     if not same_rows(wide, rejoined.select(*wide.columns)):
         raise ValueError(f"The tables in {folder} don't give back the table they were made from")
     return rejoined.select(*tables, *wide.columns)
-
-
-def _attach(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Look up several tables, each by its own key. The small ones come last, in a single pass."""
-    large = [key for key, table in tables.items() if not is_small(table)]
-    for number, key in enumerate(large):
-        rows = lookup(reusable(rows) if number else rows, tables[key], key)
-    for key, table in tables.items():
-        if key not in large:
-            rows = rows.join(table, key, "left")
-    return rows

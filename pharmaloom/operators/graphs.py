@@ -1,18 +1,16 @@
 """Reachability in graphs of any depth, in a logarithmic number of passes."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import as_rows, record
 from pharmaloom.operators.frames import union_all
-from pharmaloom.operators.joins import balanced_join, lookup
+from pharmaloom.operators.joins import balanced_join, lookup, lookup_all
 from pharmaloom.storage.scratch import materialize, materialize_counting, reusable
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every ``source`` and other ``target`` that a chain of edges joins, with the least ``n_links``.
+    """Each ``source`` with every other ``target`` that it reaches, and the least ``n_links``.
 
     ``edges`` holds distinct pairs of ``source`` and ``target``, and may form loops. Each pass
     doubles the reach: a shortest chain longer than k starts with one of exactly k links, so only
@@ -50,27 +48,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which shrinks any graph, a long chain too, by a constant factor per pass.
     """
     source, target = F.col("source"), F.col("target")
+    both_ways = as_rows([record(node=source, other=target), record(node=target, other=source)])
     merges = []
-    edges, _ = materialize_counting(_simple(edges))
-    for seed in count():
-        both_ways = edges.select(
-            as_rows([record(node=source, other=target), record(node=target, other=source)])
-        )
-        choice = F.least(
-            *(
-                record(draw=F.xxhash64(F.lit(seed), end), node=F.col(end))
-                for end in ("node", "other")
-            )
-        )
-        merged = materialize(both_ways.groupBy("node").agg(F.min(choice)["node"].alias("into")))
-        merges.append(merged)
-        half_renamed = reusable(_rename(edges, "source", merged))
-        edges, n_edges = materialize_counting(_simple(_rename(half_renamed, "target", merged)))
-        if n_edges == 0:
-            break
+    edges, n_edges = materialize_counting(_simple(edges))
+    while n_edges or not merges:
+        seed = F.lit(len(merges))
+        draws = (record(draw=F.xxhash64(seed, end), node=F.col(end)) for end in ("node", "other"))
+        into = F.min(F.least(*draws))["node"].alias("into")
+        merges.append(materialize(edges.select(both_ways).groupBy("node").agg(into)))
+        edges, n_edges = materialize_counting(_simple(_follow(edges, merges[-1], *edges.columns)))
     components = merges.pop()
     while merges:
-        components = _rename(merges.pop(), "into", components)
+        components = _follow(merges.pop(), components, "into")
     return components.select("node", F.col("into").alias("component"))
 
 
@@ -81,10 +70,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those that they merged into."""
-    names = merged.select(F.col("node").alias(column), F.col("into").alias("_new"))
-    return lookup(rows, names, column).withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _follow(rows: DataFrame, merged: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by those that they merged into."""
+    found = lookup_all(rows, {name: merged.toDF(name, f"_new_{name}") for name in columns})
+    renamed = found.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns})
+    return renamed.select(*rows.columns)
 
 
 def rollup_members(members: DataFrame, hierarchy: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ sides are small enough to broadcast, nothing is shuffled and the plain join is u
 A large side is read twice, once to count its keys: pass a costly one through ``reusable``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pharmaloom.functions.columns import product_of
 from pharmaloom.operators.frames import fan_out, union_all
 from pharmaloom.operators.overlap import key_counts
-from pharmaloom.storage.scratch import is_small, reusable
+from pharmaloom.storage.scratch import is_small, materialize, reusable
 
 ROWS_PER_CELL = 20_000
 MAX_CELLS = 8192
@@ -51,22 +51,34 @@ def balanced_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per ``key``, which is computed only once.
+    """Join ``rows`` to a ``table`` with one row per ``key``. A large table is computed only once.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
-    if is_small(rows):
-        return rows.join(table, key, how)
-    table = reusable(table)
+    if not is_small(table):
+        if is_small(rows):
+            return rows.join(table, key, how)
+        table = materialize(table)
     if is_small(table):
-        return rows.join(table, key, how)
+        return rows.join(F.broadcast(table), key, how)
     grids = _grids([rows], key).withColumn("_axes", F.array_append("_axes", 1))
     left, right = _place(rows, key, grids, 0, 2), _place(table, key, grids, 1, 2)
     return left.join(right, [key, _CELL], how).drop(_CELL)
 
 
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join several tables, each by its own key. The small ones share a single pass."""
+    tables = {key: reusable(table) for key, table in tables.items()}
+    large = [key for key, table in tables.items() if not is_small(table)]
+    for number, key in enumerate(large):
+        rows = lookup(materialize(rows) if number else rows, tables.pop(key), key)
+    for key, table in tables.items():
+        rows = lookup(rows, table, key)
+    return rows
+
+
 def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The full outer join: each side gets an empty row for the keys that only the other has."""
     counts = key_counts(n_left=left.select(key), n_right=right.select(key))

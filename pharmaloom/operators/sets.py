@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import record
 from pharmaloom.operators.frames import fan_out
-from pharmaloom.operators.joins import lookup
+from pharmaloom.operators.joins import lookup_all
 from pharmaloom.storage.scratch import materialize, reusable
 
 TILE_SIDE = 256
@@ -46,9 +46,9 @@ def cooccurrence(rows: DataFrame, owner: str, item: str, keep_disjoint: bool = F
     if keep_disjoint:
         sets = sets.union(sizes.agg(F.sort_array(F.collect_list("item")), F.lit(0)))
     pairs = _pairs(sets).groupBy("item_a", "item_b").agg(F.sum("n").alias("n_together"))
-    pairs = materialize(pairs)
-    pairs = reusable(lookup(pairs, sizes.toDF("item_a", "n_a"), "item_a"))
-    pairs = lookup(pairs, sizes.toDF("item_b", "n_b"), "item_b")
+    pairs = lookup_all(
+        pairs, {"item_a": sizes.toDF("item_a", "n_a"), "item_b": sizes.toDF("item_b", "n_b")}
+    )
     jaccard = F.col("n_together") / (F.col("n_a") + F.col("n_b") - F.col("n_together"))
     return pairs.select("item_a", "item_b", "n_together", "n_a", "n_b", jaccard.alias("jaccard"))
 

@@ -1,14 +1,14 @@
 """Tables from a graph of ``subj``, ``pred`` and ``obj`` statements."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pharmaloom.functions.codes import extract_id
-from pharmaloom.functions.columns import first_match, record
+from pharmaloom.functions.columns import first_match
 from pharmaloom.operators.joins import balanced_join, lookup
 from pharmaloom.storage.scratch import materialize
 
@@ -21,27 +21,39 @@ class Property(NamedTuple):
     as_id: bool = False
 
 
+def _property_name(properties: Sequence[Property]) -> Column:
+    return first_match((F.col("pred") == one.predicate, one.name) for one in properties)
+
+
+def _is_one_of(properties: Iterable[Property]) -> Column:
+    return F.col("pred").isin([one.predicate for one in properties])
+
+
 def property_statements(triples: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
     """The statements of ``properties``, with ``property_name``, the subject's id and ``obj_id``."""
-    predicate = F.col("pred")
-    has_id = predicate.isin([one.predicate for one in properties if one.as_id])
-    return triples.where(predicate.isin([one.predicate for one in properties])).withColumns(
+    has_id = _is_one_of(one for one in properties if one.as_id)
+    return triples.where(_is_one_of(properties)).withColumns(
         {
-            "property_name": first_match((predicate == p.predicate, p.name) for p in properties),
+            "property_name": _property_name(properties),
             key: extract_id("subj"),
             "obj_id": F.when(has_id, extract_id("obj")),
         }
     )
 
 
+def star_columns(properties: Sequence[Property], key: str) -> list[Column]:
+    """Just what a star join needs of a statement. Other predicates have no ``property_name``."""
+    has_id = _is_one_of(one for one in properties if one.as_id)
+    return [
+        extract_id("subj").alias(key),
+        _property_name(properties).alias("property_name"),
+        F.when(~has_id, F.col("obj")).alias("obj"),
+        F.when(has_id, extract_id("obj")).alias("obj_id"),
+    ]
+
+
 def star_statements(triples: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
-    """Just what a star join needs of the statements whose subject has an id."""
-    as_text = F.col("property_name").isin([one.name for one in properties if not one.as_id])
-    return (
-        property_statements(triples, properties, key)
-        .where(F.col(key).isNotNull())
-        .select(key, "property_name", F.when(as_text, F.col("obj")).alias("obj"), "obj_id")
-    )
+    return triples.where(_is_one_of(properties)).select(*star_columns(properties, key))
 
 
 def star_join(triples: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
@@ -50,7 +62,19 @@ def star_join(triples: DataFrame, properties: Sequence[Property], key: str) -> D
     Subjects with equal ids merge, an id that lacks a property has no row, and repeats multiply.
     The graph is read once, into a narrow table per property.
     """
-    return _combine(star_statements(triples, properties, key), properties, key)
+    statements = star_statements(triples, properties, key)
+    return join_properties(materialize(statements, ["property_name"]), properties, key)
+
+
+def join_properties(statements: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
+    """The star join of :func:`star_statements` that are stored by ``property_name``."""
+    tables = [
+        statements.where(F.col("property_name") == one.name).select(
+            key, F.col("obj_id" if one.as_id else "obj").alias(one.name)
+        )
+        for one in properties
+    ]
+    return balanced_join(tables, key)
 
 
 def star_schema(properties: Sequence[Property], key: str) -> StructType:
@@ -69,30 +93,25 @@ def star_join_increment(
     An added row is found under the first property for which it uses a new statement: before that
     ``lead`` it combines earlier statements only, and after it all. No old row is computed again.
     """
+    n_properties = len(properties)
     place = first_match((F.col("property_name") == p.name, n) for n, p in enumerate(properties))
-    leads = new.groupBy(key).agg(F.collect_set(place).alias("leads"))
-    statements = earlier.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True))
+    is_new, lead = F.col("is_new"), F.col("lead")
+    relevant = materialize(lookup(earlier, new.select(key).distinct(), key, "left_semi"))
+    statements = (
+        relevant.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .withColumn("place", place)
     )
-    lead = F.col("lead")
+    # An id without earlier statements, as most are, can only lead with the first property.
+    returning = relevant.select(key, F.lit(n_properties - 1).alias("last_lead")).distinct()
     terms = (
-        lookup(statements, leads, key, "inner")
-        .withColumn("lead", F.explode("leads"))
-        .where((place > lead) | (F.col("is_new") == (place == lead)))
-        .select(record(id=F.col(key), lead=lead).alias(key), "property_name", "obj", "obj_id")
+        lookup(statements, returning, key)
+        .withColumn("lead", F.explode(F.sequence(F.lit(0), F.coalesce("last_lead", F.lit(0)))))
+        .where((F.col("place") > lead) | (is_new == (F.col("place") == lead)))
+        .select((F.col(key) * n_properties + lead).alias(key), "property_name", "obj", "obj_id")
     )
-    return _combine(terms, properties, key).withColumn(key, F.col(key)["id"])
-
-
-def _combine(statements: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
-    stored = materialize(statements, partition_by=["property_name"])
-    tables = [
-        stored.where(F.col("property_name") == one.name).select(
-            key, F.col("obj_id" if one.as_id else "obj").alias(one.name)
-        )
-        for one in properties
-    ]
-    return balanced_join(tables, key)
+    rows = join_properties(materialize(terms, ["property_name"]), properties, key)
+    return rows.withColumn(key, F.expr(f"`{key}` DIV {n_properties}"))
 
 
 def distinct_links(triples: DataFrame, *predicates: str) -> list[DataFrame]:

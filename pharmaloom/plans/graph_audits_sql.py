@@ -16,7 +16,8 @@ JOIN_KEY_OVERLAP = f"""
     GROUP BY side"""
 
 PREDICATE_OVERLAP = f"""
-    WITH ids AS (SELECT DISTINCT pred, {sql.term_id("subj")} AS id FROM triples WHERE id IS NOT NULL),
+    WITH ids AS (
+        SELECT DISTINCT pred, {sql.term_id("subj")} AS id FROM triples WHERE id IS NOT NULL),
     sizes AS (SELECT pred, count(*) AS n FROM ids GROUP BY pred),
     shared AS (
         SELECT a.pred AS pred_a, b.pred AS pred_b, count(*) AS n

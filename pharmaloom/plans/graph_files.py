@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmaloom.catalogue.graph import PACK_PROPERTIES
 from pharmaloom.catalogue.inputs import Data, load, output_folder
-from pharmaloom.operators.triples import star_join
+from pharmaloom.operators.triples import join_properties, star_columns, star_join
 from pharmaloom.sources.ntriples import (
     STATEMENT_COLUMNS,
     parse_ntriples,
@@ -12,7 +12,7 @@ from pharmaloom.sources.ntriples import (
     write_ntriples,
 )
 from pharmaloom.sources.rdfxml import parse_rdfxml
-from pharmaloom.sources.rejects import accepted, quarantine
+from pharmaloom.sources.rejects import accepted, narrowed, quarantine
 from pharmaloom.storage.scratch import materialize
 from pharmaloom.storage.tables import write_counted_table
 
@@ -29,7 +29,12 @@ def rdf_product_table(spark: SparkSession, data: Data, out_dir: str | None = Non
 
     A pack has a row for each combination of its values. Invalid lines go to the log ``rejects``.
     """
-    return star_join(scan_ntriples(spark, data, out_dir), PACK_PROPERTIES, "cip13")
+    parsed = parse_ntriples(load(spark, data, "nt_lines"))
+    narrow = narrowed(parsed, *star_columns(PACK_PROPERTIES, "cip13"))
+    needed = narrow.na.drop("all", subset=["property_name", "reason"])
+    stored = materialize(needed, partition_by=["property_name"])
+    statements = quarantine(stored, f"{output_folder(spark, out_dir)}/rejects")
+    return join_properties(statements, PACK_PROPERTIES, "cip13")
 
 
 def rdfxml_to_triples(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

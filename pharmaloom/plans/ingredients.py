@@ -40,7 +40,8 @@ def eligible_compositions(spark: SparkSession, data: Data, out_dir: str | None =
 def composition_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """Count the composition rows and the products that are left after each exclusion."""
     known = load(spark, data, "products").select("cis", F.lit(True).alias("is_known")).distinct()
-    rows = lookup(load(spark, data, "compositions").select("cis", *FORM_TEXTS, "nature"), known, "cis")
+    compositions = load(spark, data, "compositions").select("cis", *FORM_TEXTS, "nature")
+    rows = lookup(compositions, known, "cis")
     rules = [*eligibility_rules(), Rule("product", F.col("is_known"), "no_product")]
     return key_funnel(rows, rules, "cis").withColumnRenamed("keys_left", "products_left")
 
@@ -78,7 +79,8 @@ def classify_injection_route(spark: SparkSession, data: Data) -> DataFrame:
 
 def generic_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group the products that have the same active substances, whatever their brand or form."""
-    sets = sorted_sets(active_substances(load(spark, data, "compositions")), "cis", "substance_code")
+    substances = active_substances(load(spark, data, "compositions"))
+    sets = sorted_sets(substances, "cis", "substance_code")
     listed = F.array_join(F.col("items").cast("array<string>"), ",").alias("substances")
     products = reusable(sets.select("cis", listed))
     groups = products.groupBy("substances").agg(

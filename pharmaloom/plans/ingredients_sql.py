@@ -15,7 +15,8 @@ COMPOSITION_FUNNEL = f"""
     WITH stops AS MATERIALIZED (
         SELECT cis, form || ' ' || dose_ref AS texts, CASE
             WHEN texts IS NULL THEN 1
-            WHEN NOT ({sql.HAS_NO_KEYWORD}) THEN list_position({_KEYWORDS}, {_first_keyword("texts")})
+            WHEN NOT ({sql.HAS_NO_KEYWORD})
+                THEN list_position({_KEYWORDS}, {_first_keyword("texts")})
             WHEN nature IS DISTINCT FROM 'SA' THEN 6
             WHEN cis IN (SELECT cis FROM products) THEN 8 ELSE 7 END AS stop_no
         FROM compositions)

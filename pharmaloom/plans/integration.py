@@ -9,9 +9,9 @@ from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels, training_rows
 from pharmaloom.ml.evaluation import holdout_measures
 from pharmaloom.ml.trees import load_or_fit_tree, predict
-from pharmaloom.sources.rejects import accepted, new_run_log, quarantine
+from pharmaloom.sources.rejects import narrowed, new_run_log, quarantine
 from pharmaloom.storage.files import exists, publish, read_report, write_report
-from pharmaloom.storage.scratch import reusable
+from pharmaloom.storage.scratch import materialize, reusable
 from pharmaloom.storage.tables import write_counted_table
 
 
@@ -26,47 +26,44 @@ def training_table(spark: SparkSession, data: Data, out_dir: str | None = None)
     if exists(spark, path):
         raise FileExistsError(f"There is a training table in {path} already")
     parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
+    parsed = materialize(narrowed(parsed, *prices.FIELDS))
     clean = prices.clean_tolerantly(quarantine(parsed, new_run_log(f"{folder}/rejects")))
-    rows = training_rows(
-        reusable(prices.packs_on_sale(clean)),
-        _labels(spark, data),
-        reusable(_ingredients(spark, data)),
-    )
-    return write_counted_table(rows, path)
+    packs, named = prices.packs_on_sale(clean), reusable(_ingredients(spark, data))
+    return write_counted_table(training_rows(packs, _labels(spark, data), named), path)
 
 
 def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Go from the raw deliveries to the training table, a fitted tree and its accuracy.
 
-    The stages are ``rejects``, ``clean_prices``, ``ingredients``, ``training_table``, ``model`` and
-    ``summary``. A stage's folder appears only once it is complete, so after a stop the same call
-    goes on with the first one that is missing. Returns the summary, a single row.
+    The stages are ``prices`` (every line, decoded and cleaned, with its outcome), ``rejects``,
+    ``ingredients``, ``training_table``, ``model`` and ``summary``. A stage's folder appears only
+    once it is complete, so after a stop the same call goes on with the first one that is missing.
+    Returns the summary, a single row.
     """
     folder = output_folder(spark, out_dir)
 
-    def log_rejects(path: str) -> None:
-        seen = Observation()
-        lines = load(spark, data, "price_lines").select("file_name", "line_bytes")
-        quarantine(prices.parse_price_lines(lines.observe(seen, F.count("*").alias("n_rows"))), path)
-        write_report(spark, path, n_lines=seen.get["n_rows"])
-
     def clean_prices(path: str) -> None:
-        typed = accepted(prices.parse_price_lines(load(spark, data, "price_lines")))
-        write_counted_table(prices.clean_tolerantly(typed), path)
+        counts = Observation()
+        lines = prices.judge_price_lines(load(spark, data, "price_lines"))
+        lines.observe(counts, *prices.outcome_counts()).write.parquet(path)
+        write_report(spark, path, **counts.get)
+
+    def log_rejects(path: str) -> None:
+        quarantine(spark.read.parquet(f"{folder}/prices"), path)
 
     def select_ingredients(path: str) -> None:
         write_counted_table(_ingredients(spark, data), path)
 
     def integrate(path: str) -> None:
-        packs = prices.packs_on_sale(spark.read.parquet(f"{folder}/clean_prices"))
-        selected = spark.read.parquet(f"{folder}/ingredients")
-        write_counted_table(training_rows(packs, _labels(spark, data), selected), path)
+        clean = spark.read.parquet(f"{folder}/prices").where(prices.is_clean())
+        packs, named = prices.packs_on_sale(clean), spark.read.parquet(f"{folder}/ingredients")
+        write_counted_table(training_rows(packs, _labels(spark, data), named), path)
 
     def summarize(path: str) -> None:
         _fit_and_summarize(spark, folder).write.parquet(path)
 
+    publish(spark, f"{folder}/prices", clean_prices)
     publish(spark, f"{folder}/rejects", log_rejects)
-    publish(spark, f"{folder}/clean_prices", clean_prices)
     publish(spark, f"{folder}/ingredients", select_ingredients)
     publish(spark, f"{folder}/training_table", integrate)
     return spark.read.parquet(publish(spark, f"{folder}/summary", summarize))
@@ -85,9 +82,10 @@ def _fit_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
     examples = cohorts.split_pairs(table.where(cohorts.WORKING_COHORT.has_row()))
     training = cohorts.training_side(examples)
     model = load_or_fit_tree(training, cohorts.SUBSTANCE_TREE, f"{folder}/model")
+    lines = read_report(spark, f"{folder}/prices")
     counts = {
-        "n_lines": read_report(spark, f"{folder}/rejects")["n_lines"],
-        "clean_rows": read_report(spark, f"{folder}/clean_prices")["n_rows"],
+        "n_lines": lines["n_lines"],
+        "clean_rows": lines["n_clean"],
         "eligible_rows": read_report(spark, f"{folder}/ingredients")["n_rows"],
         "table_rows": read_report(spark, f"{folder}/training_table")["n_rows"],
     }

@@ -6,7 +6,8 @@ from pharmaloom.catalogue import definitions_sql as sql
 def _link(name: str, left: str, right: str) -> str:
     return f"""
         SELECT '{name}' AS link_name, count(l.k) FILTER (r.k IS NULL) AS left_only,
-            count(*) FILTER (l.k = r.k) AS shared_keys, count(r.k) FILTER (l.k IS NULL) AS right_only,
+            count(*) FILTER (l.k = r.k) AS shared_keys,
+            count(r.k) FILTER (l.k IS NULL) AS right_only,
             coalesce(sum(n) FILTER (r.k IS NULL), 0)::BIGINT AS lost_rows
         FROM (SELECT k, count(*) AS n FROM (SELECT {left}) keys (k) GROUP BY k) l
             FULL JOIN (SELECT DISTINCT {right}) r (k) ON l.k = r.k"""

@@ -95,7 +95,7 @@ def evaluate_accuracy(spark: SparkSession, data: Data) -> DataFrame:
 def cohort_accuracy_ceiling(
     spark: SparkSession, data: Data, cohorts: Mapping[str, Cohort] = COHORTS
 ) -> DataFrame:
-    """Compute the best accuracy that the substance alone allows, per cohort and for ``all`` rows."""
+    """Compute the best accuracy that the substance alone allows, per cohort and over ``all``."""
     names = [F.when(cohort.has_row(), name) for name, cohort in cohorts.items()]
     memberships = F.explode(F.array_compact(F.array(*names, F.lit("all"))))
     pairs = reusable(_pairs(spark, data)).withColumn("cohort", memberships)

@@ -3,7 +3,8 @@
 from pharmaloom.catalogue import definitions_sql as sql
 
 _BASE_COHORT = """
-    SELECT [117, 372, 394]::BIGINT[] AS classes, [94037, 2202, 2092, 1014]::BIGINT[] AS substances"""
+    SELECT [117, 372, 394]::BIGINT[] AS classes,
+        [94037, 2202, 2092, 1014]::BIGINT[] AS substances"""
 
 
 def _safe_for(cohort: str) -> str:
@@ -94,7 +95,8 @@ AMBIGUITY_COMPONENTS = f"""
         SELECT DISTINCT a.class_id, b.class_id AS other
         FROM pairs a JOIN pairs b USING (substance_code)),
     reach AS (
-        FROM ties UNION SELECT r.class_id, t.other FROM reach r JOIN ties t ON t.class_id = r.other),
+        FROM ties
+        UNION SELECT r.class_id, t.other FROM reach r JOIN ties t ON t.class_id = r.other),
     grouped AS (
         FROM pairs JOIN (SELECT class_id, min(other) AS root FROM reach GROUP BY ALL)
             USING (class_id))

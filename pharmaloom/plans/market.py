@@ -76,7 +76,8 @@ def cheapest_equivalent(spark: SparkSession, data: Data) -> DataFrame:
         .agg(F.min("final_price").alias("own_price"))
         .na.drop()
     )
-    offers = materialize(own_prices.join(set_signatures(substances, "cis", "substance_code"), "cis"))
+    signatures = set_signatures(substances, "cis", "substance_code")
+    offers = materialize(own_prices.join(signatures, "cis"))
     cheapest = offers.groupBy("signature").agg(F.min(F.struct("own_price", "cis")).alias("best"))
     return lookup(offers, cheapest, "signature").select(
         "cis",

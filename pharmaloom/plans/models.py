@@ -176,7 +176,8 @@ def tree_depth_sweep(
 ) -> DataFrame:
     """Show how far a tree's depth keeps it below the ceiling when it models all substances."""
     pairs = materialize(count_pairs(load(spark, data, "labelled_packs")))
-    n_rows, best_rows = majorities(pairs, *PAIR).agg(total("n_rows"), total("majority_rows")).first()
+    substances = majorities(pairs, *PAIR)
+    n_rows, best_rows = substances.agg(total("n_rows"), total("majority_rows")).first()
     return correct_by_depth(pairs, *PAIR, depths).select(
         "max_depth",
         F.lit(n_rows).cast("long").alias("n_rows"),

@@ -55,7 +55,8 @@ PRICE_REPAIR_AUDIT = f"""
 AMOUNT_PROFILE = f"""
     SELECT column_name,
         CASE WHEN cell IS NULL THEN 'missing' WHEN value IS NULL THEN 'junk'
-            WHEN value < 0 THEN 'negative' WHEN value = 0 THEN 'zero' ELSE 'positive' END AS outcome,
+            WHEN value < 0 THEN 'negative' WHEN value = 0 THEN 'zero'
+            ELSE 'positive' END AS outcome,
         count(*) AS n_cells, min(value) AS min_amount, max(value) AS max_amount,
         sum(value) AS sum_amount
     FROM (SELECT *, {sql.amount("cell")} AS value FROM presentations

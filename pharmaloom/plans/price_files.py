@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from pharmaloom.catalogue import prices
 from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.operators.frames import computed_once
-from pharmaloom.operators.rules import first_failure, passes
+from pharmaloom.operators.rules import passes
 from pharmaloom.sources.delimited import parse_delimited, skip_headers
 from pharmaloom.sources.lines import transcode
-from pharmaloom.sources.rejects import accepted, new_run_log, quarantine, read_rejects
+from pharmaloom.sources.rejects import (
+    REJECT_SCHEMA,
+    narrowed,
+    new_run_log,
+    quarantine,
+    read_rejects,
+)
 from pharmaloom.storage.files import write_report
 from pharmaloom.storage.incremental import KeyedTable
 from pharmaloom.storage.scratch import materialize
@@ -72,14 +78,10 @@ def clean_tolerant(spark: SparkSession, data: Data, out_dir: str | None = None)
     table ``removed``, with their codes and the rule that removed them.
     """
     folder = output_folder(spark, out_dir)
-    parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
-    lost = materialize(
-        parsed.withColumn("rule_name", first_failure(prices.cleaning_rules()))
-        .where(F.col("reason").isNotNull() | F.col("rule_name").isNotNull())
-        .select("rule_name", *prices.CODES, "file_name", "record", "reason")
-    )
-    write_table(quarantine(lost, f"{folder}/rejects"), f"{folder}/removed")
-    return prices.clean_tolerantly(accepted(parsed)).select(*prices.FIELDS)
+    lines = prices.judge_price_lines(load(spark, data, "price_lines"))
+    lost = lines.where(~prices.is_clean()).select("rule_name", *prices.CODES, *REJECT_SCHEMA.names)
+    write_table(quarantine(materialize(lost), f"{folder}/rejects"), f"{folder}/removed")
+    return lines.where(prices.is_clean()).select(*prices.FIELDS)
 
 
 def count_rows(spark: SparkSession, data: Data) -> DataFrame:
@@ -109,7 +111,9 @@ def price_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     """
     folder = output_folder(spark, out_dir)
     parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
-    typed = quarantine(parsed, new_run_log(f"{folder}/rejects"))
+    details = ("admin_status", "market_status", "declared_on", "received_at")
+    needed = narrowed(parsed, *prices.CODES, *prices.AMOUNTS, *details)
+    typed = quarantine(materialize(needed), new_run_log(f"{folder}/rejects"))
     delivered = _current_declarations(prices.clean_tolerantly(typed))
 
     table = KeyedTable(spark, f"{folder}/current_prices", delivered.schema, ["cip7"])

@@ -171,7 +171,7 @@ def total_if_present(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def total_if_positive(spark: SparkSession, data: Data) -> DataFrame:
-    """Set the ``total`` of tolerant cleaning, which needs both parts above 0, beside the amounts."""
+    """Set the ``total`` of tolerant cleaning, from parts above 0, beside the stated amounts."""
     return _amounts(spark, data).withColumn("total", amounts.total_if_positive("base_price", "tax"))
 
 
@@ -182,7 +182,7 @@ def strip_percent(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data: Data) -> DataFrame:
-    """List the non-zero slots of the vector that the multi-feature tree sees for each cohort row."""
+    """List the non-zero slots of each cohort row's vector for the multi-feature tree."""
     rows = filter_cohort(spark, data)
     encoding = trees.fit_encoding(trees.count_examples(rows, cohorts.PACK_TREE), cohorts.PACK_TREE)
     slots = F.posexplode(vector_to_array(F.col("features"))).alias("slot", "slot_value")

@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField, S
 
 from pharmaloom.functions.codes import parse_date, parse_integer
 from pharmaloom.functions.columns import first_match
-from pharmaloom.functions.text import decode_text
+from pharmaloom.functions.text import decode_ascii, decode_text, finish_decoding
 from pharmaloom.operators.frames import computed_once, expand_copies
 from pharmaloom.operators.joins import lookup
 from pharmaloom.sources.lines import read_lines
@@ -23,7 +23,7 @@ from pharmaloom.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """The layout of a delimited file. Fields are matched to the schema by position."""
+    """A layout of fields between ASCII separators, matched to the schema by position."""
 
     schema: StructType
     separator: str = "\t"
@@ -40,31 +40,33 @@ def read_delimited(
 
 
 def parse_delimited(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
-    """One row per line, with the schema's columns, its ``record`` and a ``reason`` to reject it.
+    """One row per line, with the schema's columns; ``record`` and ``reason`` if it is malformed.
 
     Empty, absent and ill-typed fields are null. The reason is ``field_count``, or else the name of
-    the first ill-typed field, or null. ``file_name`` and ``received_at`` are passed on.
+    the first ill-typed field. ``file_name`` and ``received_at`` are passed on.
     """
     origin = [name for name in ("file_name", "received_at") if name in lines.columns]
-    records = lines.select(*origin, decode_text("line_bytes", layout.encoding).alias("record"))
-    rows = computed_once(records, _fields=F.split("record", _pattern(layout.separator)))
-    texts = {
-        name: F.expr(f"nullif(get(_fields, {place}), '')")
-        for place, name in enumerate(layout.schema.names)
-    }
-    typed = {
-        field.name: _convert(texts[field.name], field, layout.date_format)
-        for field in layout.schema
-        if not isinstance(field.dataType, StringType)
-    }
-    faults = [(F.size("_fields") != len(texts), "field_count")]
-    faults += [(F.col(name).isNull() & texts[name].isNotNull(), name) for name in typed]
-    return (computed_once(rows, **typed) if typed else rows).select(
+    fields = F.split(decode_ascii("line_bytes", layout.encoding), _pattern(layout.separator))
+    rows = computed_once(lines.select(*origin, "line_bytes"), _fields=fields).selectExpr(
         *origin,
-        *(name if name in typed else text.alias(name) for name, text in texts.items()),
-        "record",
-        first_match(faults).alias("reason"),
+        "line_bytes",
+        "size(_fields) AS _n_fields",
+        *(f"nullif(get(_fields, {n}), '') AS _field_{n}" for n in range(len(layout.schema))),
     )
+    columns, typed = [], {}
+    faults = [(F.col("_n_fields") != len(layout.schema), "field_count")]
+    for place, field in enumerate(layout.schema):
+        text = F.col(f"_field_{place}")
+        if isinstance(field.dataType, StringType):
+            # Decoding is finished field by field, so that unused fields cost nothing.
+            columns.append(finish_decoding(text, layout.encoding).alias(field.name))
+        else:
+            columns.append(F.col(field.name))
+            typed[field.name] = _convert(text, field, layout.date_format)
+            faults.append((F.col(field.name).isNull() & text.isNotNull(), field.name))
+    rows = computed_once(rows.withColumns(typed), reason=first_match(faults))
+    record = F.when(F.col("reason").isNotNull(), decode_text("line_bytes", layout.encoding))
+    return rows.select(*origin, *columns, record.alias("record"), "reason")
 
 
 def _convert(text: Column, field: StructField, date_format: str) -> Column:
@@ -86,9 +88,10 @@ def skip_headers(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     case. Only the lines that look like one are shuffled to find out which of them come first.
     """
     start = rf"(?i)\A{_pattern(layout.schema.names[0])}(?:{_pattern(layout.separator)}|\z)"
-    like_header = decode_text("line_bytes", layout.encoding).rlike(start)
+    like_header = decode_ascii("line_bytes", layout.encoding).rlike(start)
+    candidate = F.when(like_header, F.col("line_bytes")).alias("line_bytes")
     kinds = materialize(
-        lines.groupBy("file_name", F.when(like_header, F.col("line_bytes")).alias("line_bytes")).agg(
+        lines.groupBy("file_name", candidate).agg(
             F.count("*").alias("n"), F.min("line_id").alias("line_id")
         )
     )

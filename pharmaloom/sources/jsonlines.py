@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pharmaloom.functions.columns import first_match, record, total
+from pharmaloom.functions.columns import first_match, total
 from pharmaloom.functions.text import matches
 from pharmaloom.operators.frames import computed_once, with_totals
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UNREADABLE = "_unreadable"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+'
+
+# Member names whole, the quotes of other strings and the first digit of a number: all it takes to
+# tell whether a line is valid and what its types are.
+_SHAPE = rf'("{_STRING_BODY}"[ \t]*:)|("){_STRING_BODY}(")|([1-9])[0-9]+'
 
 # JSON types by the first character of a value, once strings have been marked with an "s".
 _TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -38,7 +42,7 @@ def parse_objects(lines: DataFrame, members: Sequence[str]) -> DataFrame:
 
 def _is_one_brace_pair(text: Column) -> Column:
     """Whether the brace that opens the line closes at its end; Spark ignores what follows it."""
-    flat = rf'[ \t]*+\{{(?:[^"{{}}]++|"{_STRING_BODY}")*+\}}[ \t]*+'
+    flat = r"[ \t]*\{[^}]*\}[ \t]*"
     braces = F.split(F.regexp_replace(text, rf'"{_STRING_BODY}"|[^{{}}]', ""), "")
 
     def step(depth: Column, brace: Column) -> Column:
@@ -51,11 +55,13 @@ def _is_one_brace_pair(text: Column) -> Column:
 def profile_members(lines: DataFrame) -> DataFrame:
     """Each top-level ``member_name`` and ``json_type``, with its ``n_lines``.
 
-    ``n_absent`` counts the objects without that member.
+    ``n_absent`` counts the objects without that member. Lines that differ only in their values are
+    counted together, and parsed once.
     """
+    shapes = lines.groupBy(F.regexp_replace("line_text", _SHAPE, "$1$2$3$4").alias("shape")).count()
     marked = F.regexp_replace("line_text", f'"({_STRING_BODY})"', '"s$1"')
-    objects = parse_objects(lines, ["_any"]).select(
-        F.from_json(marked, "map<string,string>", _STANDARD).alias("members")
+    objects = parse_objects(computed_once(shapes, line_text=F.col("shape")), ["_any"]).select(
+        "count", F.from_json(marked, "map<string,string>", _STANDARD).alias("members")
     )
     backwards = computed_once(
         objects, entries=F.reverse(F.map_entries("members")), names=F.reverse(F.map_keys("members"))
@@ -64,7 +70,7 @@ def profile_members(lines: DataFrame) -> DataFrame:
         "entries", lambda entry, place: F.array_position("names", entry["key"]) == place + 1
     )
     # One entry without a name per object counts the objects in the same pass.
-    entries = backwards.select(F.inline(F.array_append(last_of_name, F.lit(None))))
+    entries = backwards.select("count", F.inline(F.array_append(last_of_name, F.lit(None))))
     value = F.col("value")
     json_type = first_match(
         [
@@ -76,13 +82,11 @@ def profile_members(lines: DataFrame) -> DataFrame:
     )
     members = (
         entries.groupBy("key", json_type.alias("json_type"))
-        .agg(F.count("*").alias("n_lines"))
+        .agg(F.sum("count").alias("n_lines"))
         .groupBy("key")
         .agg(
             F.sum("n_lines").alias("n_present"),
-            F.collect_list(record(json_type=F.col("json_type"), n_lines=F.col("n_lines"))).alias(
-                "types"
-            ),
+            F.collect_list(F.struct("json_type", "n_lines")).alias("types"),
         )
     )
     return (

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import ColumnOrName, as_column, holds
 from pharmaloom.functions.text import matches
-from pharmaloom.functions.vectors import feature_vector
+from pharmaloom.functions.vectors import sparse_vector
 from pharmaloom.operators.frames import computed_once
 from pharmaloom.sources.lines import read_lines
 
-_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_POINT = f" *+{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+ *+"
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_POINT = f" *{_NUMBER}(?: +[0-9]+:{_NUMBER})*+ *"
 
 
 def read_libsvm(spark: SparkSession, path: str, n_features: int) -> DataFrame:
@@ -24,8 +24,8 @@ def read_libsvm(spark: SparkSession, path: str, n_features: int) -> DataFrame:
 def parse_libsvm(lines: DataFrame, n_features: int) -> DataFrame:
     """A point per line, or its ``record`` and a ``reason``. Blank and comment lines give none.
 
-    A point has a ``label`` and a vector of ``features``. The arrays ``slots``, counted from 0, and
-    ``values`` list its non-zero features.
+    A point has a ``label`` and a sparse vector of ``features``. The arrays ``slots``, counted from
+    0, and ``values`` list its non-zero features.
     """
     origin = [name for name in ("file_name",) if name in lines.columns]
     content = lines.select(*origin, "line_text").where(~matches("line_text", "(?s) *+(?:#.*+)?"))
@@ -61,7 +61,7 @@ def with_features(points: DataFrame, n_features: int) -> DataFrame:
     """Add the vector of ``features`` that ``slots`` and ``values`` describe."""
     slots = F.coalesce("slots", F.array().cast("array<int>"))
     values = F.coalesce("values", F.array().cast("array<double>"))
-    return points.withColumn("features", feature_vector(n_features, slots, values))
+    return points.withColumn("features", sparse_vector(n_features, slots, values))
 
 
 def libsvm_line(label: ColumnOrName, *entries: tuple[ColumnOrName, ColumnOrName]) -> Column:

@@ -14,7 +14,7 @@ from pharmaloom.sources.lines import read_lines
 
 STATEMENT_COLUMNS = ("subj", "pred", "obj", "obj_kind", "lang", "datatype")
 
-# The terminals of the W3C grammar. Repeats are possessive, so long terms need no stack. An escape
+# The terminals of the W3C grammar. Groups repeat possessively, which needs no stack. An escape
 # must name a character: half a surrogate pair and numbers beyond U+10FFFF don't.
 _HEX = "[0-9A-Fa-f]"
 _NO_SURROGATE = f"(?![Dd][89A-Fa-f]){_HEX}{{4}}"
@@ -23,9 +23,10 @@ _UCHAR = (
     rf"\\u(?:{_NO_SURROGATE}|{_SURROGATE_PAIR})"
     rf"|\\U00(?:00{_NO_SURROGATE}|(?:0[1-9A-Fa-f]|10){_HEX}{{4}})"
 )
-_NOT_IN_IRI = r'\x00-\x20<>"{}|^`\\'
-_IRI = f"<(?:[^{_NOT_IN_IRI}]++|{_UCHAR})*+>"
-_QUOTED = rf""""(?:[^"\\]++|\\[tbnrf"'\\]|{_UCHAR})*+\""""
+# Java tests a list of characters faster than a range.
+_NOT_IN_IRI = "".join(rf"\x{code:02x}" for code in range(0x21)) + r'<>"{}|^`\\'
+_IRI = f"[^{_NOT_IN_IRI}]*(?:(?:{_UCHAR})[^{_NOT_IN_IRI}]*)*+"
+_TEXT = rf"""[^"\\]*(?:(?:\\[tbnrf"'\\]|{_UCHAR})[^"\\]*)*+"""
 _LANGUAGE = "[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
 _NAME_START = (
     r"A-Za-z0-9_:\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D"
@@ -33,13 +34,23 @@ _NAME_START = (
 )
 _NAME_PART = rf"{_NAME_START}\-\u00B7\u0300-\u036F\u203F\u2040"
 _BLANK = rf"_:[{_NAME_START}](?:\.*+[{_NAME_PART}]++)*+"
-_GAP = r"[ \t]*+"
-_COMMENT = "(?:#(?s:.*+))?"
+_GAP = r"[ \t]*"
+_COMMENT = "(?:#(?s:.*))?"
 _STATEMENT = (
-    rf"\A{_GAP}({_IRI}|{_BLANK}){_GAP}({_IRI}){_GAP}"
-    rf"(?:({_IRI}|{_BLANK})|({_QUOTED})(?:@({_LANGUAGE})|\^\^({_IRI}))?)"
+    rf"\A{_GAP}(?:<({_IRI})>|({_BLANK})){_GAP}<({_IRI})>{_GAP}(?=(.))"
+    rf'(?:<({_IRI})>|({_BLANK})|"({_TEXT})"(?:@({_LANGUAGE})|(\^\^)<({_IRI})>)?)'
     rf"{_GAP}\.{_GAP}{_COMMENT}\z"
 )
+_PARTS = {
+    "subj": "$1$2",
+    "pred": "$3",
+    "obj_start": "$4",
+    "obj": "$5$6$7",
+    "lang": "$8",
+    "type_mark": "$9",
+    "datatype": "$10",
+}
+_KINDS = {"<": "iri", "_": "blank", '"': "literal"}
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
@@ -48,36 +59,36 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_ntriples(lines: DataFrame) -> DataFrame:
-    """A statement per line, or its ``record`` and a ``reason``. Blank and comment lines give none."""
+    """A statement per line, or its ``record`` and a ``reason``. Blanks and comments give no row."""
     origin = [name for name in ("file_name",) if name in lines.columns]
-    content = lines.select(*origin, "line_text").where(~matches("line_text", _GAP + _COMMENT))
-    # One match takes the line apart: no line holds the line feed that separates its terms.
-    terms = F.split(F.regexp_replace("line_text", _STATEMENT, "$1\n$2\n$3$4\n$5\n$6"), "\n")
-    subj, pred, obj, lang, datatype = (F.expr(f"nullif(get(terms, {n}), '')") for n in range(5))
-    valid = F.size("terms") == 5
-    kinds = [(obj.startswith("<"), "iri"), (obj.startswith("_"), "blank"), (valid, "literal")]
-    return computed_once(content, terms=terms).select(
-        *origin,
-        F.when(valid, _value(subj)).alias("subj"),
-        _value(pred).alias("pred"),
-        _value(obj).alias("obj"),
-        first_match(kinds).alias("obj_kind"),
-        lang.alias("lang"),
-        _value(datatype).alias("datatype"),
-        F.when(~valid, F.col("line_text")).alias("record"),
-        F.when(~valid, "invalid_statement").alias("reason"),
+    # One match takes the line apart: no line holds the line feed that separates its parts.
+    parts = F.split(F.regexp_replace("line_text", _STATEMENT, "\n".join(_PARTS.values())), "\n")
+    valid = F.size("parts") == len(_PARTS)
+    part = {name: F.when(valid, F.col("parts")[place]) for place, name in enumerate(_PARTS)}
+    kind = first_match((part["obj_start"] == start, name) for start, name in _KINDS.items())
+    return (
+        computed_once(lines.select(*origin, "line_text"), parts=parts)
+        .where(valid | ~matches("line_text", _GAP + _COMMENT))
+        .select(
+            *origin,
+            *(_unescaped(part[name]).alias(name) for name in ("subj", "pred", "obj")),
+            kind.alias("obj_kind"),
+            F.nullif(part["lang"], F.lit("")).alias("lang"),
+            F.when(part["type_mark"] != "", _unescaped(part["datatype"])).alias("datatype"),
+            F.when(~valid, F.col("line_text")).alias("record"),
+            F.when(~valid, "invalid_statement").alias("reason"),
+        )
     )
 
 
-def _value(term: Column) -> Column:
-    """A term without its brackets or quotes, and with its escapes resolved."""
-    inner = F.substr(term, F.lit(2), F.length(term) - 2)
-    pieces = F.regexp_extract_all(inner, F.lit(rf"[^\\]++|{_UCHAR}|\\."), 0)
-    unescaped = F.array_join(F.transform(pieces, _unescape), "")
-    return F.when(term.startswith("_"), term).when(term.contains("\\"), unescaped).otherwise(inner)
+def _unescaped(term: Column) -> Column:
+    pieces = F.regexp_extract_all(term, F.lit(rf"[^\\]+|{_UCHAR}|\\."), 0)
+    resolved = F.array_join(F.transform(pieces, _resolve), "")
+    return F.when(term.contains("\\"), resolved).otherwise(term)
 
 
-def _unescape(piece: Column) -> Column:
+def _resolve(piece: Column) -> Column:
+    """An escape as its character, or plain text as it is."""
     digits = F.substr(piece, F.lit(3))
     short = F.decode(F.unhex(F.replace(digits, F.lit(r"\u"))), "UTF-16BE")
     long = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), digits)), "UTF-32")

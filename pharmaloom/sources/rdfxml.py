@@ -38,6 +38,10 @@ def parse_rdfxml(documents: DataFrame) -> DataFrame:
     row instead, with its id as ``file_name``, its text as ``record`` and a ``reason``.
     """
     texts = documents.select(F.col("doc_id").cast("string"), "xml_text")
+    # Parsing costs far more than moving the text, so a few files are shared among all cores.
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(documents.inputFiles()) < n_cores:
+        texts = texts.repartition(n_cores, "doc_id")
     return texts.mapInArrow(_parse_batches, ", ".join(f"{name} string" for name in _COLUMNS))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pharmaloom.functions.columns import ColumnOrName
+
 REJECT_SCHEMA = (
     StructType().add("file_name", "string").add("record", "string").add("reason", "string")
 )
@@ -25,8 +27,19 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*columns)
 
 
+def narrowed(parsed: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``columns`` and the log entry of each rejected row: what is worth storing of a parse."""
+    is_rejected = F.col("reason").isNotNull()
+    entry = (F.when(is_rejected, F.col(name)).alias(name) for name in rejected(parsed).columns)
+    return parsed.select(*columns, *entry)
+
+
 def quarantine(parsed: DataFrame, log_path: str) -> DataFrame:
-    """Write the rejected rows to a new log and return the accepted ones."""
+    """Write the rejected rows to a new log and return the accepted ones.
+
+    That reads ``parsed`` twice, which costs no more than storing all of it. A job that needs only
+    some columns, or reads them again, stores :func:`narrowed` rows first and so parses once.
+    """
     rejected(parsed).write.json(log_path)
     return accepted(parsed)
 

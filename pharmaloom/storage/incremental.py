@@ -23,10 +23,11 @@ class AppendTable:
     path: str
     schema: StructType
     file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.select(*self.schema.names).write.format(self.file_format)
-        publish(self.spark, f"{self.path}/batch={batch}", writer.save)
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        publish(self.spark, f"{self.path}/batch={batch}", writer.format(self.file_format).save)
 
     def read_batches(self) -> DataFrame:
         """All rows, with their ``batch``."""

@@ -40,8 +40,9 @@ def stream_ambiguity_alerts(
             touched = changed.select("substance_code").distinct()
             rivals = reusable(lookup(counts.read(), touched, "substance_code", "left_semi"))
             leaders = majorities(rivals, *PAIR).drop("n_rows", "n_classes")
+            judged = lookup(rivals, leaders, "substance_code")
             leads = F.col("class_id") == F.col("majority_class")
-            alerts.upsert(lookup(rivals, leaders, "substance_code").withColumn(DELETED, leads), number)
+            alerts.upsert(judged.withColumn(DELETED, leads), number)
 
     run_stream(pairs.writeStream.outputMode("update").foreachBatch(store), folder, pace)
     return alerts.read()

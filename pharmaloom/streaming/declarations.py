@@ -16,7 +16,6 @@ from pharmaloom.storage.incremental import AppendTable, KeyedTable
 from pharmaloom.storage.scratch import reusable, temporary_scratch
 from pharmaloom.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
 
-_OUTCOMES = ("malformed", "dropped", "clean")
 _TRAINING_SCHEMA = (
     "cip7 bigint, cis bigint, class_id bigint, substance_code bigint, form string, "
     "product string, final_price decimal(18,2)"
@@ -31,10 +30,8 @@ def stream_price_ingest(
     Appends clean rows to ``clean``, malformed lines to ``rejects`` and counts to ``file_counts``.
     """
     folder = output_folder(spark, out_dir)
-    parsed = prices.parse_price_lines(open_stream(spark, data, "price_lines", pace))
-    lines = prices.repair_amounts(parsed.withColumn("outcome", prices.line_outcome()))
-    lines = lines.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
-    clean_schema = lines.drop("record", "reason", "outcome").schema
+    lines = prices.judge_price_lines(open_stream(spark, data, "price_lines", pace))
+    clean_schema = lines.drop("record", "reason", "rule_name", "outcome").schema
     clean = AppendTable(spark, f"{folder}/clean", clean_schema)
     rejects = AppendTable(spark, f"{folder}/rejects", REJECT_SCHEMA, "json")
     counts = AppendTable(spark, f"{folder}/file_counts", _count_outcomes(lines).schema)
@@ -42,7 +39,7 @@ def stream_price_ingest(
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            clean.append(batch.where(F.col("outcome") == "clean"), number)
+            clean.append(batch.where(prices.is_clean()), number)
             rejects.append(rejected(batch), number)
             counts.append(_count_outcomes(batch), number)
         finally:
@@ -54,12 +51,8 @@ def stream_price_ingest(
 
 
 def _count_outcomes(lines: DataFrame) -> DataFrame:
-    outcome = F.col("outcome")
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(outcome == name).alias(f"n_{name}") for name in _OUTCOMES),
-        total("final_price", outcome == "clean").cast(MONEY_SUM).alias("price_sum"),
-    )
+    price_sum = total("final_price", prices.is_clean()).cast(MONEY_SUM)
+    return lines.groupBy("file_name").agg(*prices.outcome_counts(), price_sum.alias("price_sum"))
 
 
 def stream_current_prices(

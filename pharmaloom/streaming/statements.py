@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue.graph import PACK_PROPERTIES
 from pharmaloom.catalogue.inputs import Data, output_folder
-from pharmaloom.operators.triples import star_join_increment, star_schema, star_statements
+from pharmaloom.operators.triples import (
+    join_properties,
+    star_join_increment,
+    star_schema,
+    star_statements,
+)
 from pharmaloom.storage.incremental import AppendTable
 from pharmaloom.storage.scratch import temporary_scratch
 from pharmaloom.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
@@ -21,7 +26,9 @@ def stream_product_table(
     """
     folder = output_folder(spark, out_dir)
     arriving = star_statements(open_stream(spark, data, "triples", pace), PACK_PROPERTIES, "cip13")
-    statements = AppendTable(spark, f"{folder}/statements", arriving.schema)
+    statements = AppendTable(
+        spark, f"{folder}/statements", arriving.schema, partition_by=["property_name"]
+    )
     products = AppendTable(spark, f"{folder}/product_table", star_schema(PACK_PROPERTIES, "cip13"))
 
     def store(batch: DataFrame, number: int) -> None:
@@ -29,7 +36,11 @@ def stream_product_table(
         seen = statements.read_batches()
         earlier, new = seen.where(F.col("batch") < number), seen.where(F.col("batch") == number)
         with temporary_scratch(spark):
-            products.append(star_join_increment(earlier, new, PACK_PROPERTIES, "cip13"), number)
+            if number == 0:
+                added = join_properties(new, PACK_PROPERTIES, "cip13")
+            else:
+                added = star_join_increment(earlier, new, PACK_PROPERTIES, "cip13")
+            products.append(added, number)
 
     run_stream(arriving.writeStream.foreachBatch(store), folder, pace)
     return products.read()

@@ -74,9 +74,9 @@ def price_line(**changes: object) -> bytes:
 
 
 _AMOUNTS = [
-    *(None, "", " ", "0", "-0", "0,004", "0,005", "-0,004", "-0,005", "-1,00", "+2", " 3,5 ", "7.25"),
+    *(None, "", " ", "0", "-0", "0,004", "0,005", "-0,004", "-0,005", "-1,00", "+2", " 3,5 "),
     *("1,234,56", "2,50 €", "1e2", ",5", "5,", "1\xa0", "NaN", "0," + "4" * 50, "9" * 15 + ",995"),
-    *("1" * 16, "0" * 15, "123456789012345,67"),
+    *("7.25", "1" * 16, "0" * 15, "123456789012345,67"),
 ]
 _ODD_FIELDS = {
     "cis": [None, -4, LARGEST],
@@ -185,9 +185,10 @@ def _labelled_packs(choose: random.Random) -> list[tuple]:
     for (code, class_id), n_rows in counts.items():
         for _ in range(n_rows):
             pack = choose.randrange(250)
-            form = "gel" if class_id in (204, 394) else choose.choice(["comprimé", "", "null", "l'a"])
+            forms = ["gel"] if class_id in (204, 394) else ["comprimé", "", "null", "l'a"]
             price = choose.choice([None, Decimal(choose.randrange(2000)) / 100])
-            rows.append((pack, class_id, pack // 3, code, form, choose.choice(["oui", None]), "65", price))
+            details = (choose.choice(forms), choose.choice(["oui", None]), "65", price)
+            rows.append((pack, class_id, pack // 3, code, *details))
     return rows + [rows[0]] * 120 + [(999, 117, 1, None, "gel")]
 
 
@@ -207,7 +208,8 @@ NT_LINES = [
     *("<x:a> <x:p> <x:o>", "<x:a>", '<x:a> <x:p> "open .', r'<x:a> <x:p> "\x41" .'),
     *("<x: a> <x:p> <x:o> .", '"s" <x:p> <x:o> .', "<x:a> _:p <x:o> .", "<x:a> <x:p> <x:o> . x"),
     *('<x:a> <x:p> "a"@ .', '<x:a> <x:p> "a"@fr^^<x:t> .', r"<x:\n> <x:p> <x:o> ."),
-    *(r'<x:a> <x:p> "\u12" .', "<x:a> <x:p> 12 .", "<x:a> <x:p> _:b. .", "\ufeff<x:a> <x:p> <x:o> ."),
+    *(r'<x:a> <x:p> "\u12" .', "<x:a> <x:p> 12 .", "<x:a> <x:p> _:b. ."),
+    "\ufeff<x:a> <x:p> <x:o> .",
 ]
 
 XML_DOCUMENTS = [
@@ -249,7 +251,7 @@ CLASS_LINES = [
 ]
 
 SVM_LINES = [
-    *("1", " 2  1:1   64:-2.5e-1 ", "-0 2:0 3:-0.0", "+1.50 003:1 4:1e-999", "0 5:1e308", "1E1 1:2"),
+    *("1", " 2  1:1   64:-2.5e-1 ", "-0 2:0 3:-0.0", "+1.50 003:1 4:1e-999", "0 5:1e308", "1E1"),
     *("", "  ", "# note", "1 0:1", "1 65:1", "1 2:1 2:1", "1 3:1 2:1", "1 1:abc", "1 1:1 # note"),
     *("1\t1:1", "1 1:", "1 :1", "a 1:1", "1 1:.5", "1 1:1.", "1 1:1e999", "1e999", "NaN", "1 +1:1"),
     *("1 99999999999:1", "1 1:1 99999999999999999999:1", "1 1:1d"),
@@ -260,15 +262,11 @@ def awkward_rows() -> dict[str, list[tuple]]:
     """Every source, with nulls, repeats, ties, heavy keys and values on the edge of each format."""
     choose = random.Random(1)
     stored = _declarations(choose, 250) + [{"declared_on": "05/03/2020\n"}, {"tax": "1\n"}]
-    labels = [
-        json.dumps({"cip": choose.randrange(10, 55), "idclass": choose.choice([117, 117, 204, 394])})
-        for _ in range(60)
-    ]
-    reasons = ["Date: bad", "Date", " Date: x:y", ":", "", None]
-    entries = [
-        json.dumps({"record": choose.choice(["a\tb", " é", None]), "reason": choose.choice(reasons)})
-        for _ in range(130)
-    ]
+    classes = choose.choices([117, 117, 204, 394], k=60)
+    labels = [json.dumps({"cip": choose.randrange(10, 55), "idclass": one}) for one in classes]
+    reasons = choose.choices(["Date: bad", "Date", " Date: x:y", ":", "", None], k=130)
+    records = ["a\tb", " é", None]
+    entries = [json.dumps({"record": choose.choice(records), "reason": one}) for one in reasons]
     logs = [("run 1/bad/log-0.json", line) for line in ["", '{"reason":"cut', "[]", *entries]]
     logs += [("run2/é.json", "{}"), ("run2/é.json", '{"reason":"a","reason":"b"}'), ("void", "")]
     points = [

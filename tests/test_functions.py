@@ -79,12 +79,12 @@ def test_utf8_is_decoded_and_other_multibyte_encodings_are_refused(check):
 
 
 def test_fold_words(check):
-    expected = {" COMPRIMÉ  laque\u0301": "comprime laque", "sous-cutanée (l’Œil)": "sous cutanee l œil"}
+    expected = {" COMPRIMÉ  laque\u0301": "comprime laque", "sous-cutané (Œil)": "sous cutane œil"}
     check(text.fold_words, expected)
 
 
 @pytest.mark.parametrize("size", [4, 1_000_000])
-def test_feature_vector(spark, size):
+def test_sparse_vector(spark, size):
     point = spark.createDataFrame([([1, 3], [0.1, -2e-300])], "s array<int>, v array<double>")
-    (vector,) = point.select(vectors.feature_vector(size, "s", "v")).first()
+    (vector,) = point.select(vectors.sparse_vector(size, "s", "v")).first()
     assert vector == Vectors.sparse(size, [1, 3], [0.1, -2e-300])

@@ -102,7 +102,8 @@ def test_exact_quantiles_of_groups_that_span_partitions(spark, at_scale):
     for group in ("a", "b", None):
         values = sorted(value for g, value, n in rows if g == group for _ in range(n))
         expected[group] = [values[ceil(share * len(values)) - 1] for share in fractions]
-    counts = spark.createDataFrame([*rows, ("a", None, 9), ("c", None, 1)], "g string, v int, n int")
+    rows += [("a", None, 9), ("c", None, 1)]
+    counts = spark.createDataFrame(rows, "g string, v int, n int")
     assert dict(exact_quantiles(counts, "g", "v", "n", fractions).collect()) == expected
 
 

@@ -91,12 +91,12 @@ def test_json_lines_agree_with_pythons_parser(spark):
         r'{"\u0061":"\u00e9","e":NaN}',
         r'{"\u0061":"\u00e9","e":10}',
     ]
-    lines = list(seeds)
+    lines, typos = list(seeds), [*"{}[]\",:\\ \t0199e.+-/'u", ""]
     for _ in range(6000):
         chars = list(choose.choice(seeds))
         for _ in range(choose.choice([1, 1, 2, 3])):
             place = choose.randrange(len(chars) + 1)
-            chars[place : place + choose.randrange(2)] = choose.choice([*'{}[]",:\\ \t01e.+-/\'', ""])
+            chars[place : place + choose.randrange(2)] = choose.choice(typos)
         lines.append("".join(chars))
     objects = [(line, found) for line in lines if (found := _standard_object(line)) is not None]
     table = spark.createDataFrame(zip(lines), "line_text string")

@@ -86,7 +86,7 @@ def test_catalogue_to_model_counts_each_stage(spark, catalogue):
 
 def test_catalogue_to_model_resumes_after_each_stop(spark, awkward, tmp_path):
     finished = {}
-    for stage in ("clean_prices", "training_table", "summary"):
+    for stage in ("prices", "training_table", "summary"):
         with crashing(integration, stage), pytest.raises(InterruptedError):
             integration.catalogue_to_model(spark, awkward.folder, str(tmp_path))
         assert not (tmp_path / stage).exists()
