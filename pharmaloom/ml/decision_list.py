@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import record, total
+from pharmaloom.ml.trees import MAX_VOCABULARY
 from pharmaloom.operators.frames import literal_table, union_all
 from pharmaloom.operators.joins import lookup
-from pharmaloom.storage.scratch import checkpoint
+from pharmaloom.storage.scratch import checkpoint, materialize_counting
 
 
 def peel_order(counts: DataFrame, feature: str, label: str, max_depth: int) -> list:
@@ -25,7 +26,10 @@ def peel_order(counts: DataFrame, feature: str, label: str, max_depth: int) -> l
     n - c·c / n, so a test gains the c·c / n of its two sides, less that of the node.
     """
     n = F.col("n_rows").cast("double")
-    per_label = counts.groupBy(label).agg(F.sum(n).alias("n_label"))
+    per_label, n_labels = materialize_counting(counts.groupBy(label).agg(F.sum(n).alias("n_label")))
+    # This also bounds the list of labels that each value gets.
+    if n_labels > MAX_VOCABULARY:
+        raise ValueError(f"{label} has over {MAX_VOCABULARY} values, too many for a tree")
     values = checkpoint(
         lookup(counts, per_label, label)
         .groupBy(F.col(feature).alias("value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pharmaloom.functions.columns import as_rows, record
 from pharmaloom.operators.frames import union_all
 from pharmaloom.operators.joins import balanced_join, lookup, lookup_all
-from pharmaloom.storage.scratch import materialize, materialize_counting, reusable
+from pharmaloom.storage.scratch import materialize, materialize_counting
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

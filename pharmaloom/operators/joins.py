@@ -5,10 +5,10 @@ input size. That misses chains of joins, joins to an aggregate, and keys whose o
 
 Here each heavy key gets a grid with one axis per side. A row takes one position on the axis of its
 own side and is copied along the other axes, so every combination of rows meets in exactly one
-cell, and the cells are joined by different tasks. Other keys have a single cell. Where the other
-sides are small enough to broadcast, nothing is shuffled and the plain join is used.
+cell, and the cells are joined by different tasks. Other keys have a single cell. Where one of two
+sides is small enough, it is broadcast instead and a large side isn't shuffled at all.
 
-A large side is read twice, once to count its keys: pass a costly one through ``reusable``.
+A side may be read twice, once to count its keys: pass a costly one through ``reusable``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import product_of
-from pharmaloom.operators.frames import fan_out, union_all
+from pharmaloom.operators.frames import fan_out, literal_table, union_all
 from pharmaloom.operators.overlap import key_counts
-from pharmaloom.storage.scratch import is_small, materialize, reusable
+from pharmaloom.storage.scratch import estimated_bytes, is_small, materialize, reusable
 
 ROWS_PER_CELL = 20_000
 MAX_CELLS = 8192
@@ -35,19 +35,20 @@ _CELL = "_cell"
 def balanced_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     """The inner join of any number of tables on ``key``. Repeats multiply; nulls match nothing."""
     sides = [side.where(F.col(key).isNotNull()) for side in sides]
-    large = [side for side in sides if not is_small(side)]
-    if len(large) > 1:
-        grids = _grids(sides, key)
-        placed = [
-            fan_out(_place(side, key, grids, axis, len(sides)), key, _CELL)
-            for axis, side in enumerate(sides)
-        ]
-        joined = reduce(lambda left, right: left.join(right, [key, _CELL]), placed)
-    else:
-        # Starting from the large side, no product of small sides has to be shuffled or broadcast.
-        ordered = large + [side for side in sides if side not in large]
-        joined = reduce(lambda left, right: left.join(right, key), ordered)
-    return joined.select(key, *(name for side in sides for name in side.columns if name != key))
+    columns = [key, *(name for side in sides for name in side.columns if name != key)]
+    # One small side bounds the matches of a row. Several don't: their matches multiply.
+    if len(sides) == 2:
+        smaller, larger = sorted(sides, key=estimated_bytes)
+        if is_small(smaller):
+            if is_small(larger):
+                larger = larger.repartition(larger.sparkSession.sparkContext.defaultParallelism)
+            return larger.join(F.broadcast(smaller), key).select(*columns)
+    on = [key]
+    if (grids := _grids(sides, key)) is not None:
+        on.append(_CELL)
+        placed = [_place(side, key, grids, axis, len(sides)) for axis, side in enumerate(sides)]
+        sides = [fan_out(side, *on) for side in placed]
+    return reduce(lambda left, right: left.join(right, on), sides).select(*columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -63,7 +64,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         table = materialize(table)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    grids = _grids([rows], key).withColumn("_axes", F.array_append("_axes", 1))
+    if (grids := _grids([rows], key)) is None:
+        return rows.join(table, key, how)
     left, right = _place(rows, key, grids, 0, 2), _place(table, key, grids, 1, 2)
     return left.join(right, [key, _CELL], how).drop(_CELL)
 
@@ -91,25 +93,24 @@ def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
     return union_all([balanced_join(padded, key), *keyless])
 
 
-def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame:
-    """The axis lengths for each heavy key, by its hash. Any grid gives the right result."""
+def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame | None:
+    """The axis lengths of each heavy key by its hash, if there is any. Every grid joins right."""
     hashed = {f"n_{axis}": side.select(F.xxhash64(key)) for axis, side in enumerate(sides)}
     sizes = [F.greatest(F.col(name), F.lit(1)).cast("double") for name in hashed]
     work = product_of(sizes)
-    heavy = key_counts(**hashed).where(work > ROWS_PER_CELL)
+    heavy = key_counts(**hashed).where(work >= 2 * ROWS_PER_CELL)
     # Axes grow as one power of their side's size, chosen so that they multiply to the cell count.
     power = F.log(F.least(work / ROWS_PER_CELL, F.lit(MAX_CELLS))) / F.log(work)
     axes = F.array(*(F.round(F.pow(size, power)).cast("int") for size in sizes))
-    return (
-        heavy.orderBy(work.desc(), "key")
-        .limit(MAX_HEAVY_KEYS)
-        .select(F.col("key").alias("_heavy_key"), axes.alias("_axes"))
-    )
+    heaviest = heavy.orderBy(work.desc()).limit(MAX_HEAVY_KEYS)
+    if grids := heaviest.select("key", axes).collect():
+        return literal_table(heavy.sparkSession, grids, "_heavy_key bigint, _axes array<int>")
+    return None
 
 
 def _place(side: DataFrame, key: str, grids: DataFrame, axis: int, n_axes: int) -> DataFrame:
     """One copy of each row for every cell in which it has to be."""
-    lengths = [F.coalesce(F.col("_axes")[place], F.lit(1)) for place in range(n_axes)]
+    lengths = [F.expr(f"coalesce(get(_axes, {place}), 1)") for place in range(n_axes)]
     stride, length = product_of(lengths[:axis]), lengths[axis]
     n_copies = product_of(lengths[:axis] + lengths[axis + 1 :])
     # The partition number separates identical rows, and a task that is run again has the same one.

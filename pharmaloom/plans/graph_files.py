@@ -1,10 +1,12 @@
 """Jobs on the graph as it is delivered: N-Triples exports and RDF/XML documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmaloom.catalogue.graph import PACK_PROPERTIES
 from pharmaloom.catalogue.inputs import Data, load, output_folder
-from pharmaloom.operators.triples import join_properties, star_columns, star_join
+from pharmaloom.operators.triples import Property, join_properties, star_columns, star_join
 from pharmaloom.sources.ntriples import (
     STATEMENT_COLUMNS,
     parse_ntriples,
@@ -24,17 +26,22 @@ def scan_ntriples(spark: SparkSession, data: Data, out_dir: str | None = None) -
     return statements.select(*STATEMENT_COLUMNS)
 
 
-def rdf_product_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def rdf_product_table(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    properties: Sequence[Property] = PACK_PROPERTIES,
+) -> DataFrame:
     """Flatten an N-Triples export into pack code, name, holder, market class and unit code.
 
     A pack has a row for each combination of its values. Invalid lines go to the log ``rejects``.
     """
     parsed = parse_ntriples(load(spark, data, "nt_lines"))
-    narrow = narrowed(parsed, *star_columns(PACK_PROPERTIES, "cip13"))
+    narrow = narrowed(parsed, *star_columns(properties, "cip13"))
     needed = narrow.na.drop("all", subset=["property_name", "reason"])
     stored = materialize(needed, partition_by=["property_name"])
     statements = quarantine(stored, f"{output_folder(spark, out_dir)}/rejects")
-    return join_properties(statements, PACK_PROPERTIES, "cip13")
+    return join_properties(statements, properties, "cip13")
 
 
 def rdfxml_to_triples(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -49,10 +56,15 @@ def rdfxml_to_triples(spark: SparkSession, data: Data, out_dir: str | None = Non
     return statements
 
 
-def rdfxml_product_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def rdfxml_product_table(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    properties: Sequence[Property] = PACK_PROPERTIES,
+) -> DataFrame:
     """Go all the way from RDF/XML through N-Triples files to the stored ``product_table``."""
     folder = output_folder(spark, out_dir)
     rdfxml_to_triples(spark, data, folder)
     statements = accepted(read_ntriples(spark, f"{folder}/ntriples"))
-    products = star_join(statements, PACK_PROPERTIES, "cip13")
+    products = star_join(statements, properties, "cip13")
     return write_counted_table(products, f"{folder}/product_table")

@@ -18,8 +18,8 @@ from pharmaloom.storage.tables import write_counted_table
 def training_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Integrate price files, compositions, products and the class map into ``training_table``.
 
-    Malformed price lines are logged below ``rejects``. An existing table is never replaced: the job
-    raises ``FileExistsError`` before it writes anything.
+    Malformed price lines are logged below ``rejects``. The table appears whole or not at all. An
+    existing one is never replaced: the job raises ``FileExistsError`` before it writes anything.
     """
     folder = output_folder(spark, out_dir)
     path = f"{folder}/training_table"
@@ -29,7 +29,9 @@ def training_table(spark: SparkSession, data: Data, out_dir: str | None = None)
     parsed = materialize(narrowed(parsed, *prices.FIELDS))
     clean = prices.clean_tolerantly(quarantine(parsed, new_run_log(f"{folder}/rejects")))
     packs, named = prices.packs_on_sale(clean), reusable(_ingredients(spark, data))
-    return write_counted_table(training_rows(packs, _labels(spark, data), named), path)
+    rows = training_rows(packs, _labels(spark, data), named)
+    publish(spark, path, lambda attempt: write_counted_table(rows, attempt))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

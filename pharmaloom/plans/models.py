@@ -45,8 +45,7 @@ def classify_cohort(spark: SparkSession, data: Data, cohort: Cohort = WORKING_CO
     """Predict the class from the substance within a cohort, and measure held-out accuracy."""
     examples = split_pairs(load(spark, data, "labelled_packs").where(cohort.has_row()))
     scored = holdout_predictions(examples).groupBy(*PAIR, "predicted_class")
-    has_model = F.col("predicted_class").isNotNull()
-    accuracy = F.try_divide(F.sum("test_correct"), total("test_rows", has_model))
+    accuracy = F.try_divide(F.sum("test_correct"), F.sum("test_rows"))
     return with_totals(scored.agg(*holdout_measures("class_id")), test_accuracy=accuracy).select(
         *PAIR,
         "n_rows",

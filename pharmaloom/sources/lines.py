@@ -1,7 +1,7 @@
 """Text files as tables of lines, and back.
 
 A file that is too large for one task is kept as a folder ``file=<name>.parts``, whose part files
-hold its lines in the order of their names. The reader treats such a folder as one file.
+hold its lines in the order of their numbers. The reader treats such a folder as one file.
 """
 
 from collections.abc import Sequence
@@ -23,8 +23,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines of a file in reading order. A byte order mark at the start of a file is left out.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
+    part = F.col("_metadata.file_path")
+    # The length comes first so that part 100000 follows part 99999.
     position = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        F.length(part), part, "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     return text.select(position.alias("line_id"), *line_columns(spark, path))
 

@@ -54,6 +54,11 @@ class KeyedTable:
     keys: Sequence[str]
     max_changes: int = 16
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> "KeyedTable":
+        """A table that some job has written, with the schema that it has."""
+        return cls(spark, path, spark.read.parquet(f"{path}/*.snapshot").schema, keys)
+
     def version(self) -> int:
         """The number of the last update, or -1 before the first."""
         folders = self._live_folders()

@@ -70,10 +70,15 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return table, seen.get["n"]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which rests on file sizes and counts on no filter to remove a row."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def _triples(choose: random.Random) -> list[tuple]:
     rows += [(bundle, NS + "composedBy", member) for bundle, member in chain]
     parents = [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (4, 5), (5, 3), (6, 6), (0, 1), (20, 21)]
     rows += [(f"c{child}", NS + "subClassOf", f"c{parent}") for child, parent in parents]
-    return [*rows, (packs[1], "http://old.example/ns#label", "old"), ("z/7777777", "Lone", "")]
+    rows += [("z/7777777", "Lone", ""), ("nobody", "without ids", "x")]
+    return [*rows, (packs[1], "http://old.example/ns#label", "old")]
 
 
 def _compositions(choose: random.Random) -> list[tuple]:

@@ -216,6 +216,7 @@ def test_a_single_row_is_enough_on_either_side(spark, tmp_path, pack):
     )
     (row,) = models.classify_cohort(spark, lone.folder).collect()
     assert row.predicted_class == (117 if row.train_rows else None)
+    assert row.test_accuracy == (None if row.train_rows else 0)
     (row,) = models.tree_numeric_feature(spark, lone.folder).collect()
     assert row.predicted_class == (117 if row.train_rows else None)
     (row,) = models.tree_multi_feature(spark, lone.folder).collect()

@@ -63,7 +63,7 @@ def test_a_heavy_key_is_joined_by_many_tasks(spark, at_scale, monkeypatch):
     assert largest_share(joins.balanced_join([names, facts], "k")) < 0.5
 
 
-def test_a_small_key_with_a_large_product_is_joined_by_many_tasks(spark, at_scale, monkeypatch):
+def test_small_tables_with_a_large_product_are_joined_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_CELL", 500)
     tables = [spark.range(40).selectExpr("id DIV 99 AS k", f"id AS v{n}") for n in range(3)]
     joined = joins.balanced_join(tables, "k")
@@ -71,11 +71,11 @@ def test_a_small_key_with_a_large_product_is_joined_by_many_tasks(spark, at_scal
     assert largest_share(joined) < 0.5
 
 
-def test_small_sides_are_broadcast_without_a_shuffle(spark):
+def test_a_small_side_is_broadcast_without_a_shuffle(spark):
     large = spark.range(10**10).selectExpr("id % 7 AS k", "id")
-    small = [spark.range(7).selectExpr("id AS k", f"id AS v{n}") for n in range(2)]
-    plan = plan_of(joins.balanced_join([*small, large], "k"))
-    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+    small = spark.range(7).selectExpr("id AS k", "id AS name")
+    for joined in (joins.balanced_join([small, large], "k"), joins.lookup(large, small, "k")):
+        assert "BroadcastHashJoin" in plan_of(joined) and "artitioning" not in plan_of(joined)
 
 
 def test_copies_of_a_row_are_made_by_many_tasks(spark):

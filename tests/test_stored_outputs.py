@@ -110,7 +110,8 @@ def test_merging_files_in_any_order_with_stops_and_repeats(spark, awkward, tmp_p
     first = price_files.price_upsert(spark, deliveries[0], out_dir).collect()
     with crashing(incremental, ".changes"), pytest.raises(InterruptedError):
         price_files.price_upsert(spark, deliveries[1], out_dir)
-    assert_rows(price_files.price_upsert(spark, deliveries[0], out_dir), first)
+    stored = incremental.KeyedTable.existing(spark, f"{out_dir}/current_prices", ["cip7"])
+    assert_rows(stored.read().select(*first[0].asDict()), first)
     for delivery in (deliveries[1], deliveries[2], deliveries[1]):
         table = price_files.price_upsert(spark, delivery, out_dir)
     awkward.assert_equal(table, PRICE_UPSERT)
