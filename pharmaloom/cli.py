@@ -22,6 +22,7 @@ from pharmaloom.plans import (
     models,
     price_audits,
     price_files,
+    recovery,
     steps,
 )
 from pharmaloom.session import build_session
@@ -32,6 +33,7 @@ from pharmaloom.streaming.runner import Pace
 JOB_MODULES = (
     price_files,
     price_audits,
+    recovery,
     json_files,
     graph_files,
     graph_tables,

@@ -8,7 +8,7 @@ from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.operators.graphs import rollup_members, shortest_paths
 from pharmaloom.operators.joins import balanced_join, lookup
 from pharmaloom.operators.triples import Property, distinct_links, property_statements, star_join
-from pharmaloom.storage.scratch import reusable
+from pharmaloom.storage.scratch import materialize, reusable
 from pharmaloom.storage.tables import write_table
 
 
@@ -76,6 +76,19 @@ def bundle_closure(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def bundle_loops(spark: SparkSession, data: Data) -> DataFrame:
+    """Find the bundles that contain themselves, and the ``n_links`` of the shortest such loop."""
+    (links,) = distinct_links(load(spark, data, "triples"), graph.MEMBER.predicate)
+    # Most members are plain packs, which can't be part of a loop.
+    bundles = links.select(F.col("subj").alias("obj")).distinct()
+    inner = materialize(lookup(links, bundles, "obj", "left_semi").select("subj", "obj"))
+    closing = inner.toDF("target", "source")
+    loops = shortest_paths(inner.toDF("source", "target")).join(closing, ["source", "target"])
+    direct = closing.where(F.col("source") == F.col("target")).withColumn("n_links", F.lit(0))
+    per_bundle = loops.unionByName(direct).groupBy(F.col("source").alias("bundle"))
+    return per_bundle.agg((F.min("n_links") + 1).alias("n_links"))
+
+
 def market_class_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Count the packs in each market class, and those under it through all levels."""
     packs, parents = distinct_links(

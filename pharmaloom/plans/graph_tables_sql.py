@@ -34,7 +34,7 @@ BUNDLE_MARKET_CLASSES = f"""
         JOIN {sql.objects_of("ephMRA")} c ON c.subj = m.obj
     GROUP BY ALL"""
 
-BUNDLE_CLOSURE = f"""
+_REACHED = f"""
     WITH RECURSIVE links AS MATERIALIZED {_MEMBERS},
     reached (bundle, member, n_links) USING KEY (bundle, member) AS (
         SELECT subj, obj, 1 FROM links
@@ -42,9 +42,14 @@ BUNDLE_CLOSURE = f"""
         SELECT DISTINCT r.bundle, l.obj, r.n_links + 1
         FROM reached r JOIN links l ON l.subj = r.member
             ANTI JOIN recurring.reached known ON known.bundle = r.bundle AND known.member = l.obj)
+    """
+
+BUNDLE_CLOSURE = f"""{_REACHED}
     SELECT *, member NOT IN (SELECT subj FROM links) AS is_leaf
     FROM reached WHERE bundle <> member"""
 
+BUNDLE_LOOPS = f"{_REACHED} SELECT bundle, n_links FROM reached WHERE bundle = member"
+
 MARKET_CLASS_ROLLUP = f"""
     WITH RECURSIVE parents AS MATERIALIZED {sql.objects_of("subClassOf")},
     packs AS MATERIALIZED {sql.objects_of("ephMRA")},

@@ -2,17 +2,18 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import prices
 from pharmaloom.catalogue.compositions import active_substances
-from pharmaloom.catalogue.graph import HOLDER
+from pharmaloom.catalogue.graph import HOLDER, MARKET_CLASS
 from pharmaloom.catalogue.inputs import Data, load
 from pharmaloom.catalogue.training import pack_labels
 from pharmaloom.functions.amounts import MONEY
 from pharmaloom.functions.columns import total
 from pharmaloom.functions.text import strip_percent
+from pharmaloom.ml.evaluation import majorities
 from pharmaloom.operators.joins import balanced_join, lookup
 from pharmaloom.operators.ranking import exact_quantiles
 from pharmaloom.operators.sets import set_signatures
@@ -88,6 +89,42 @@ def cheapest_equivalent(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def price_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """List the days on which a pack's declared price differs from the one before.
+
+    Of several declarations for a day the last received counts, so a pack has at most one row per
+    day by the time that its history is put in order.
+    """
+    sound = prices.sound_presentations(load(spark, data, "presentations"))
+    price, previous = F.col("final_price"), F.col("previous_price")
+    last_priced = F.max(F.when(price.isNotNull(), F.struct("received_at", price)))
+    history = Window.partitionBy("cip7").orderBy("declared_on")
+    return (
+        sound.groupBy("cip7", "declared_on")
+        .agg(last_priced["final_price"].alias("final_price"))
+        .na.drop()
+        .withColumn("previous_price", F.lag(price).over(history))
+        .withColumn("days_since", F.date_diff("declared_on", F.lag("declared_on").over(history)))
+        .where(price != previous)
+        .withColumn("difference", (price - previous).cast(MONEY))
+    )
+
+
+def market_class_agreement(spark: SparkSession, data: Data) -> DataFrame:
+    """Show how well the graph's market class would predict a pack's therapeutic class.
+
+    Each pack counts once for every pair of a market class and a therapeutic class that it has.
+    """
+    statements = property_statements(load(spark, data, "triples"), [MARKET_CLASS], "cip13")
+    markets = reusable(statements.select("cip13", F.col("obj").alias("market_class")).distinct())
+    codes = reusable(load(spark, data, "presentations").select("cip13", "cip7").distinct())
+    labels = reusable(pack_labels(load(spark, data, "class_lines")).distinct())
+    packs = reusable(balanced_join([codes, markets], "cip13").drop("cip13").distinct())
+    pairs = balanced_join([packs, labels], "cip7").groupBy("market_class", "class_id")
+    classes = majorities(pairs.agg(F.count("*").alias("n_rows")), "market_class", "class_id")
+    return classes.withColumn("agreement", F.col("majority_rows") / F.col("n_rows"))
+
+
 def approx_price_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate the distribution of prices at each refund rate."""
     sound = prices.sound_presentations(load(spark, data, "presentations"))

@@ -26,3 +26,22 @@ CHEAPEST_EQUIVALENT = f"""
     FROM (SELECT cis, min(price) AS own_price FROM {sql.ON_SALE} WHERE price > 0 GROUP BY cis)
         JOIN {sql.SUBSTANCE_SETS} USING (cis)
     WINDOW equivalents AS (PARTITION BY substances ORDER BY own_price, cis)"""
+
+PRICE_CHANGES = f"""
+    SELECT cip7, declared_on, final_price, lag(final_price) OVER history AS previous_price,
+        (declared_on - lag(declared_on) OVER history)::INT AS days_since,
+        (final_price - previous_price)::DECIMAL(18, 2) AS difference
+    FROM (SELECT cip7, declared_on, last(price ORDER BY received_at, price) AS final_price
+        FROM {sql.SOUND} WHERE price IS NOT NULL AND declared_on IS NOT NULL GROUP BY ALL)
+    WINDOW history AS (PARTITION BY cip7 ORDER BY declared_on)
+    QUALIFY difference <> 0"""
+
+MARKET_CLASS_AGREEMENT = f"""
+    SELECT market_class, sum(n)::BIGINT AS n_rows, count(*) AS n_classes,
+        first(class_id ORDER BY n DESC, class_id) AS majority_class, max(n) AS majority_rows,
+        max(n) / sum(n) AS agreement
+    FROM (SELECT obj AS market_class, class_id, count(DISTINCT cip7) AS n
+        FROM presentations JOIN {sql.objects_of("ephMRA")} ON id = cip13
+            JOIN {sql.LABELS} USING (cip7)
+        GROUP BY ALL)
+    GROUP BY market_class"""

@@ -26,8 +26,8 @@ from pharmaloom.catalogue.cohorts import (
 from pharmaloom.catalogue.compositions import active_substances
 from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels
-from pharmaloom.functions.columns import any_of, total
-from pharmaloom.ml.decision_list import correct_by_depth
+from pharmaloom.functions.columns import any_of, first_match, most_frequent, total
+from pharmaloom.ml.decision_list import correct_by_depth, peel_order
 from pharmaloom.ml.evaluation import holdout_measures, majorities
 from pharmaloom.ml.set_classifier import classify_sets
 from pharmaloom.ml.splits import folds, split_counts
@@ -170,6 +170,35 @@ def tree_from_libsvm(
     )
 
 
+def tree_error_causes(spark: SparkSession, data: Data, max_depth: int = 5) -> DataFrame:
+    """Explain the held-out rows of a tree on all substances: which are right, and why the rest not.
+
+    A wrong row has an ``unseen`` substance, or is one that a deeper tree would get right
+    (``too_shallow``), or isn't in its substance's majority class (``ambiguous``).
+    """
+    examples = split_pairs(with_substance(load(spark, data, "labelled_packs")))
+    training = training_side(examples)
+    on_own_leaf = F.col("substance_code").isin(peel_order(training, *PAIR, max_depth))
+    last_leaf = training.where(~on_own_leaf).groupBy("class_id").agg(F.sum("n_rows").alias("n"))
+    majority, class_id = F.col("majority_class"), F.col("class_id")
+    predicted = F.when(on_own_leaf, majority).otherwise(F.col("default_class"))
+    causes = [
+        (predicted == class_id, "correct"),
+        (majority.isNull(), "unseen"),
+        (majority == class_id, "too_shallow"),
+    ]
+    substances = majorities(training, *PAIR).select("substance_code", majority)
+    return (
+        lookup(examples.where(F.col("side") == "test"), substances, "substance_code")
+        .withColumn("default_class", last_leaf.agg(most_frequent(class_id, "n")).scalar())
+        .groupBy(first_match(causes, "ambiguous").alias("outcome"))
+        .agg(
+            F.sum("n_rows").alias("test_rows"),
+            F.count_distinct("substance_code").alias("n_substances"),
+        )
+    )
+
+
 def tree_depth_sweep(
     spark: SparkSession, data: Data, depths: Sequence[int] = SWEEP_DEPTHS
 ) -> DataFrame:

@@ -23,6 +23,11 @@ def merged(counts: Iterable[Counter]) -> Counter:
     return labels
 
 
+def majority(labels: Counter):
+    """The most frequent label, the lowest on a tie."""
+    return min(labels, key=lambda label: (-labels[label], label), default=None)
+
+
 def ceiling(counts: Counts) -> int:
     return sum(max(labels.values()) for labels in counts.values())
 

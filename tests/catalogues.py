@@ -76,7 +76,7 @@ def price_line(**changes: object) -> bytes:
 _AMOUNTS = [
     *(None, "", " ", "0", "-0", "0,004", "0,005", "-0,004", "-0,005", "-1,00", "+2", " 3,5 "),
     *("1,234,56", "2,50 €", "1e2", ",5", "5,", "1\xa0", "NaN", "0," + "4" * 50, "9" * 15 + ",995"),
-    *("7.25", "1" * 16, "0" * 15, "123456789012345,67"),
+    *("7.25", "-1 234,50€", "12,34,56", "1" * 16, "0" * 15, "123456789012345,67"),
 ]
 _ODD_FIELDS = {
     "cis": [None, -4, LARGEST],
@@ -266,7 +266,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
     classes = choose.choices([117, 117, 204, 394], k=60)
     labels = [json.dumps({"cip": choose.randrange(10, 55), "idclass": one}) for one in classes]
     reasons = choose.choices(["Date: bad", "Date", " Date: x:y", ":", "", None], k=130)
-    records = ["a\tb", " é", None]
+    records = ["a\tb", " é", None, "x\t10", "1\t9X\t\t\t\t\t3400900000115", "1\t999"]
     entries = [json.dumps({"record": choose.choice(records), "reason": one}) for one in reasons]
     logs = [("run 1/bad/log-0.json", line) for line in ["", '{"reason":"cut', "[]", *entries]]
     logs += [("run2/é.json", "{}"), ("run2/é.json", '{"reason":"a","reason":"b"}'), ("void", "")]

@@ -12,7 +12,7 @@ from pharmaloom.catalogue import definitions_sql as sql
 from pharmaloom.catalogue.cohorts import COHORTS, EXTENDED_COHORT, WORKING_COHORT, Cohort
 from pharmaloom.ml import trees
 from pharmaloom.ml.trees import TreeSpec, describe_tree, fit_tree, load_or_fit_tree, predict
-from pharmaloom.plans import models, steps
+from pharmaloom.plans import features, models, steps
 from pharmaloom.plans.features_sql import POINTS
 from tests import catalogues
 from tests.brute_force import (
@@ -22,6 +22,7 @@ from tests.brute_force import (
     equality_tests,
     gain,
     impurity,
+    majority,
     merged,
     tree_correct,
 )
@@ -107,6 +108,26 @@ def test_depth_sweep_equals_brute_force_trees(spark, catalogue):
     )
 
 
+def test_error_causes_account_for_every_held_out_row(spark, catalogue):
+    split = features.split_train_test(spark, catalogue.folder).dropna().collect()
+    training = by_feature((row.substance_code, row.class_id, row.side == "train") for row in split)
+    last_leaf = dict(sorted(training.items()))
+    for _ in range(min(5, len(training) - 1)):
+        labels = merged(last_leaf.values())
+        del last_leaf[max(last_leaf, key=lambda code: gain(labels, last_leaf[code]))]
+    default, outcomes = majority(merged(last_leaf.values())), defaultdict(list)
+    for _, _, code, class_id, side in split:
+        own = majority(training.get(code, {}))
+        predicted = default if code in last_leaf or own is None else own
+        cause = "unseen" if own is None else "too_shallow" if own == class_id else "ambiguous"
+        if side == "test":
+            outcomes["correct" if predicted == class_id else cause].append(code)
+    assert_rows(
+        models.tree_error_causes(spark, catalogue.folder),
+        [(outcome, len(codes), len(set(codes))) for outcome, codes in outcomes.items()],
+    )
+
+
 def test_numeric_tree_predicts_the_majority_of_each_range(spark, catalogue):
     rows = sorted(models.tree_numeric_feature(spark, catalogue.folder).collect())
     counts = by_feature(catalogue.rows(f"FROM {sql.PAIRS}"))
@@ -141,10 +162,10 @@ def test_more_features_resolve_ambiguous_substances(spark, catalogue):
     assert sum(row.train_correct + row.test_correct for row in rows) >= ceiling(counts) - sqrt(n)
 
 
-def exhaustive_tree_correct(features: np.ndarray, one_hot: np.ndarray, depth: int) -> int:
+def exhaustive_tree_correct(vectors: np.ndarray, one_hot: np.ndarray, depth: int) -> int:
     """The points that a Gini tree gets right when it may use every threshold."""
     labels, best, best_side = one_hot.sum(0), 1e-9, None
-    for column in features.T if depth else ():
+    for column in vectors.T if depth else ():
         order = np.argsort(column)
         cuts = np.flatnonzero(np.diff(column[order]))
         below = one_hot[order].cumsum(0)[cuts]
@@ -155,7 +176,7 @@ def exhaustive_tree_correct(features: np.ndarray, one_hot: np.ndarray, depth: in
     if best_side is None:
         return labels.max()
     sides = (best_side, ~best_side)
-    return sum(exhaustive_tree_correct(features[s], one_hot[s], depth - 1) for s in sides)
+    return sum(exhaustive_tree_correct(vectors[s], one_hot[s], depth - 1) for s in sides)
 
 
 def test_tree_from_libsvm_comes_close_to_an_exhaustive_tree(spark, catalogue):
@@ -165,12 +186,12 @@ def test_tree_from_libsvm_comes_close_to_an_exhaustive_tree(spark, catalogue):
     assert all(row.n_points == row.train_points + row.test_points for row in rows)
     assert_share(sum(row.train_points for row in rows), len(points))
     if points:
-        features = np.zeros((len(points), 64))
+        vectors = np.zeros((len(points), 64))
         for place, (_, entries) in enumerate(points):
             for entry in entries:
-                features[place, int(entry["index"]) - 1] = entry["value"]
+                vectors[place, int(entry["index"]) - 1] = entry["value"]
         one_hot = np.array([[label == row.label for row in rows] for label, _ in points], int)
-        floor = 0.9 * exhaustive_tree_correct(features, one_hot, 5) - 2 * sqrt(len(points))
+        floor = 0.9 * exhaustive_tree_correct(vectors, one_hot, 5) - 2 * sqrt(len(points))
         assert sum(row.train_correct + row.test_correct for row in rows) >= floor
 
 
@@ -192,7 +213,7 @@ def test_substance_sets_predict_their_training_majority(spark, catalogue):
     for substances, predicted in predictions:
         assert predicted in classes
         if seen := training.get(substances):
-            assert predicted == min(seen, key=lambda label: (-seen[label], label))
+            assert predicted == majority(seen)
 
 
 def test_held_out_labels_do_not_reach_the_set_classifier(spark, awkward, tmp_path):
