@@ -41,6 +41,7 @@ PRICE_FILE = DelimitedFormat(
     date_format="dd/MM/yyyy",
 )
 FIELDS = tuple(PRICE_FILE.schema.names)
+PACK_FIELDS = tuple(name for name in FIELDS if name not in ("base_price", "tax"))
 CODES = ("cis", "cip7", "cip13")
 AMOUNTS = ("base_price", "final_price", "tax")
 LINE_OUTCOMES = ("malformed", "dropped", "clean")
@@ -163,7 +164,7 @@ def packs_on_sale(clean: DataFrame) -> DataFrame:
     return (
         clean.where(passes(sale_rules()))
         .withColumn("refund_rate", strip_percent("refund_rate"))
-        .select(*(name for name in FIELDS if name not in ("base_price", "tax")))
+        .select(*PACK_FIELDS)
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pharmaloom.functions.codes import parse_integer
 from pharmaloom.operators.joins import balanced_join
 from pharmaloom.sources.jsonlines import parse_objects
-from pharmaloom.storage.scratch import reusable
+from pharmaloom.storage.scratch import is_small, materialize
 
 
 def pack_labels(class_lines: DataFrame) -> DataFrame:
@@ -22,6 +22,9 @@ def training_rows(packs: DataFrame, labels: DataFrame, ingredients: DataFrame) -
     Labels are attached first: they hardly multiply the packs, while the ingredients do, and this
     way the multiplied rows are never shuffled. Each table may be read twice.
     """
-    labelled = reusable(balanced_join([labels, packs], "cip7"))
+    labelled = balanced_join([labels, packs], "cip7")
+    if is_small(packs) and not is_small(ingredients):
+        # Once stored, a few packs have a known size and can be sent to the ingredients.
+        labelled = materialize(labelled)
     rows = balanced_join([labelled, ingredients], "cis")
     return rows.select(*labelled.columns, *(name for name in ingredients.columns if name != "cis"))

@@ -49,6 +49,12 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
+    """64 bits of hash that, unlike a plain ``xxhash64``, depend on which columns are null."""
+    parts = (part for name in columns for part in (F.col(name).isNull(), F.col(name)))
+    return F.xxhash64(F.lit(seed), *parts)
+
+
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of ``value`` over the rows that meet ``where``; 0 if there are none."""
     summand = value if where is None else F.when(where, as_column(value))

@@ -1,26 +1,32 @@
-"""Comparing tables as a whole. Null equals null.
-
-Both tables go through one aggregation, so repeats of a row are combined before they are shuffled.
-"""
+"""Comparing tables as a whole. Null equals null."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pharmaloom.functions.columns import row_hash
+
 
-def _row_counts(left: DataFrame, right: DataFrame) -> DataFrame:
+def _both(left: DataFrame, right: DataFrame) -> DataFrame:
     if left.dtypes != right.dtypes:
         raise ValueError(f"The tables' columns differ: {left.dtypes} and {right.dtypes}")
-    both = left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
-    return both.groupBy(*left.columns).agg(
-        F.count_if("_left").alias("_n_left"), F.count_if(~F.col("_left")).alias("_n_right")
-    )
+    return left.withColumn("_left", F.lit(True)).union(right.withColumn("_left", F.lit(False)))
 
 
 def rows_only_in(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows of ``left`` that ``right`` lacks."""
-    return _row_counts(left, right).where(F.col("_n_right") == 0).select(*left.columns)
+    """The distinct rows of ``left`` that ``right`` lacks.
+
+    Unlike ``subtract``, this combines the repeats of a row before it shuffles them.
+    """
+    rows = _both(left, right).groupBy(*left.columns).agg(F.bool_and("_left").alias("_only_left"))
+    return rows.where("_only_left").select(*left.columns)
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables hold the same rows the same number of times."""
-    return _row_counts(left, right).where(F.col("_n_left") != F.col("_n_right")).count() == 0
+    """Whether two tables hold the same rows the same number of times.
+
+    Their row counts and two sums of 64-bit row hashes are compared, so no row is shuffled.
+    """
+    sums = (F.sum(row_hash(left.columns, seed).cast("decimal(38,0)")) for seed in (1, 2))
+    checksums = _both(left, right).groupBy("_left").agg(F.count("*"), *sums).collect()
+    by_side = {row[0]: row[1:] for row in checksums}
+    return by_side.get(True) == by_side.get(False)

@@ -2,40 +2,61 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pharmaloom.functions.columns import row_hash
 from pharmaloom.operators.comparison import same_rows
-from pharmaloom.operators.joins import lookup_all
+from pharmaloom.operators.joins import lookup, lookup_all
+from pharmaloom.storage.scratch import materialize
 from pharmaloom.storage.tables import write_table
 
+ID_BITS = 63
+
 
 def normalize(wide: DataFrame, entities: Mapping[str, Sequence[str]], folder: str) -> DataFrame:
     """Store a table per entity and their ``bridge``, and return the bridge joined to them again.
 
-    An entity is a distinct combination of its columns, where null equals null; ``<entity>_id``
-    identifies it. The bridge has a row for each wide row, with the ids and the remaining columns.
-    Raises ``ValueError`` unless the stored tables give back exactly the wide table.
+    An entity is a distinct combination of its columns, where null equals null. The bridge has a row
+    for each wide row, with the ids and the remaining columns. Raises ``ValueError`` unless the
+    stored tables give back the wide table.
+
+    ``<entity>_id`` is a hash of the entity, so it is the same in every run and the bridge needs no
+    shuffle. Among billions of entities a few share a hash; those are numbered below zero instead.
     """
-    tables = {
-        f"{name}_id": write_table(
-            wide.select(*columns)
-            .distinct()
-            .select(F.monotonically_increasing_id().alias(f"{name}_id"), *columns),
-            f"{folder}/{name}",
-        )
-        for name, columns in entities.items()
-    }
-    attributes = [column for columns in entities.values() for column in columns]
-    # Structs compare their null fields as equal.
-    keyed = wide.withColumns({f"_{name}": F.struct(*cols) for name, cols in entities.items()})
-    ids = {
-        f"_{name}": tables[f"{name}_id"].select(F.struct(*cols).alias(f"_{name}"), f"{name}_id")
-        for name, cols in entities.items()
-    }
+    bridge, tables = wide, {}
+    for name, columns in entities.items():
+        id_column = f"{name}_id"
+        tables[id_column] = write_table(_entities(wide, columns, id_column), f"{folder}/{name}")
+        bridge = _with_id(bridge, tables[id_column], columns, id_column)
+    attributes = {column for columns in entities.values() for column in columns}
     remaining = [column for column in wide.columns if column not in attributes]
-    bridge = lookup_all(keyed.drop(*attributes), ids).select(*tables, *remaining)
-    rejoined = lookup_all(write_table(bridge, f"{folder}/bridge"), tables)
+    bridge = write_table(bridge.select(*tables, *remaining), f"{folder}/bridge")
+
+    rejoined = materialize(lookup_all(bridge, tables).select(*tables, *wide.columns))
     if not same_rows(wide, rejoined.select(*wide.columns)):
         raise ValueError(f"The tables in {folder} don't give back the table they were made from")
-    return rejoined.select(*tables, *wide.columns)
+    return rejoined
+
+
+def _hash_id(columns: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(row_hash(columns), 64 - ID_BITS)
+
+
+def _entities(wide: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    hashed = wide.select(*columns).distinct().select(_hash_id(columns).alias(id_column), *columns)
+    is_shared = F.count("*").over(Window.partitionBy(id_column)) > 1
+    own_number = -1 - F.monotonically_increasing_id()
+    return hashed.withColumn(id_column, F.when(is_shared, own_number).otherwise(F.col(id_column)))
+
+
+def _with_id(
+    rows: DataFrame, table: DataFrame, columns: Sequence[str], id_column: str
+) -> DataFrame:
+    renumbered = table.where(F.col(id_column) < 0)
+    if renumbered.count() == 0:
+        return rows.withColumn(id_column, _hash_id(columns))
+    # Structs compare their null fields as equal.
+    entity = F.struct(*columns).alias("_entity")
+    found = lookup(rows.select("*", entity), renumbered.select(entity, id_column), "_entity")
+    return found.withColumn(id_column, F.coalesce(id_column, _hash_id(columns))).drop("_entity")

@@ -9,6 +9,24 @@ from pharmaloom.operators.joins import balanced_join, lookup, lookup_all
 from pharmaloom.storage.scratch import materialize, materialize_counting
 
 
+def reachable(edges: DataFrame) -> DataFrame:
+    """As :func:`shortest_paths`, for a graph in which most edges end in a leaf.
+
+    Only the edges between inner nodes take part in the passes; the last link of each chain is added
+    once, at the end. ``is_leaf`` says that no edge starts at the target. A node on a loop is also
+    listed as its own target.
+    """
+    inner_nodes = edges.select(F.col("source").alias("target"), F.lit(False).alias("is_leaf"))
+    edges = materialize(lookup(edges, inner_nodes.distinct(), "target").na.fill(True, ["is_leaf"]))
+    heads = shortest_paths(edges.where(~F.col("is_leaf"))).withColumnRenamed("target", "via")
+    chains = balanced_join([heads, edges.withColumnRenamed("source", "via")], "via")
+    return (
+        union_all([edges.withColumn("n_links", F.lit(0)), chains])
+        .groupBy("source", "target")
+        .agg((F.min("n_links") + 1).alias("n_links"), F.bool_or("is_leaf").alias("is_leaf"))
+    )
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each ``source`` with every other ``target`` that it reaches, and the least ``n_links``.
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import graph
 from pharmaloom.catalogue.inputs import Data, load, output_folder
-from pharmaloom.operators.graphs import rollup_members, shortest_paths
+from pharmaloom.operators.graphs import reachable, rollup_members
 from pharmaloom.operators.joins import balanced_join, lookup
 from pharmaloom.operators.triples import Property, distinct_links, property_statements, star_join
-from pharmaloom.storage.scratch import materialize, reusable
+from pharmaloom.storage.scratch import reusable
 from pharmaloom.storage.tables import write_table
 
 
@@ -66,27 +66,20 @@ def bundle_market_classes(spark: SparkSession, data: Data) -> DataFrame:
     return lookup(reusable(classified), sizes, "bundle")
 
 
+def _bundle_contents(spark: SparkSession, data: Data) -> DataFrame:
+    (links,) = distinct_links(load(spark, data, "triples"), graph.MEMBER.predicate)
+    return reachable(links.toDF("source", "target")).toDF("bundle", "member", "n_links", "is_leaf")
+
+
 def bundle_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Unfold nested bundles into everything they contain, at any depth and through loops."""
-    (links,) = distinct_links(load(spark, data, "triples"), graph.MEMBER.predicate)
-    contents = shortest_paths(links.toDF("source", "target")).toDF("bundle", "member", "n_links")
-    bundles = links.select(F.col("subj").alias("member"), F.lit(True).alias("has_members"))
-    return lookup(contents, bundles.distinct(), "member").select(
-        "bundle", "member", "n_links", F.col("has_members").isNull().alias("is_leaf")
-    )
+    return _bundle_contents(spark, data).where(F.col("bundle") != F.col("member"))
 
 
 def bundle_loops(spark: SparkSession, data: Data) -> DataFrame:
     """Find the bundles that contain themselves, and the ``n_links`` of the shortest such loop."""
-    (links,) = distinct_links(load(spark, data, "triples"), graph.MEMBER.predicate)
-    # Most members are plain packs, which can't be part of a loop.
-    bundles = links.select(F.col("subj").alias("obj")).distinct()
-    inner = materialize(lookup(links, bundles, "obj", "left_semi").select("subj", "obj"))
-    closing = inner.toDF("target", "source")
-    loops = shortest_paths(inner.toDF("source", "target")).join(closing, ["source", "target"])
-    direct = closing.where(F.col("source") == F.col("target")).withColumn("n_links", F.lit(0))
-    per_bundle = loops.unionByName(direct).groupBy(F.col("source").alias("bundle"))
-    return per_bundle.agg((F.min("n_links") + 1).alias("n_links"))
+    loops = _bundle_contents(spark, data).where(F.col("bundle") == F.col("member"))
+    return loops.select("bundle", "n_links")
 
 
 def market_class_rollup(spark: SparkSession, data: Data) -> DataFrame:

@@ -25,9 +25,10 @@ def training_table(spark: SparkSession, data: Data, out_dir: str | None = None)
     path = f"{folder}/training_table"
     if exists(spark, path):
         raise FileExistsError(f"There is a training table in {path} already")
-    parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
-    parsed = materialize(narrowed(parsed, *prices.FIELDS))
-    clean = prices.clean_tolerantly(quarantine(parsed, new_run_log(f"{folder}/rejects")))
+    lines = prices.judge_price_lines(load(spark, data, "price_lines"))
+    needed = F.col("reason").isNotNull() | (prices.is_clean() & prices.is_on_sale())
+    stored = materialize(narrowed(lines.where(needed), *prices.PACK_FIELDS))
+    clean = quarantine(stored, new_run_log(f"{folder}/rejects"))
     packs, named = prices.packs_on_sale(clean), reusable(_ingredients(spark, data))
     rows = training_rows(packs, _labels(spark, data), named)
     publish(spark, path, lambda attempt: write_counted_table(rows, attempt))

@@ -2,20 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site per expression makes the wide parsers slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or spark-submit sets.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Streams keep one state row per pack for good, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site per expression makes the wide parsers slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,6 +26,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
-    builder = SparkSession.builder.appName("pharmaloom").config(conf=conf)
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("pharmaloom")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -117,7 +117,9 @@ def test_merging_files_in_any_order_with_stops_and_repeats(spark, awkward, tmp_p
     awkward.assert_equal(table, PRICE_UPSERT)
 
 
-def test_entities_have_one_id_each_and_lose_nothing(spark, catalogue, tmp_path):
+@pytest.mark.parametrize("id_bits", [entities.ID_BITS, 4], ids=["wide hash", "colliding hash"])
+def test_entities_have_one_id_each(spark, catalogue, tmp_path, monkeypatch, id_bits):
+    monkeypatch.setattr(entities, "ID_BITS", id_bits)
     result = ingredients.normalize_entities(spark, catalogue.folder, str(tmp_path))
     rows = result.collect()
     assert result.columns[:3] == ["drug_id", "ingredient_id", "form_id"]
