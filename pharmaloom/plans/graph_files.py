@@ -16,7 +16,7 @@ from pharmaloom.sources.ntriples import (
 from pharmaloom.sources.rdfxml import parse_rdfxml
 from pharmaloom.sources.rejects import accepted, narrowed, quarantine
 from pharmaloom.storage.scratch import materialize
-from pharmaloom.storage.tables import write_counted_table
+from pharmaloom.storage.tables import publish_table
 
 
 def scan_ntriples(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -67,4 +67,4 @@ def rdfxml_product_table(
     rdfxml_to_triples(spark, data, folder)
     statements = accepted(read_ntriples(spark, f"{folder}/ntriples"))
     products = star_join(statements, properties, "cip13")
-    return write_counted_table(products, f"{folder}/product_table")
+    return publish_table(products, f"{folder}/product_table")

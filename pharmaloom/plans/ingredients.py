@@ -19,7 +19,7 @@ from pharmaloom.operators.joins import balanced_outer_join, lookup
 from pharmaloom.operators.rules import Rule, key_funnel
 from pharmaloom.operators.sets import cooccurrence, sorted_sets
 from pharmaloom.storage.scratch import materialize, reusable
-from pharmaloom.storage.tables import write_counted_table
+from pharmaloom.storage.tables import publish_table
 
 ENTITIES = {
     "drug": ("cis", "product"),
@@ -34,7 +34,7 @@ def eligible_compositions(spark: SparkSession, data: Data, out_dir: str | None =
     Stores them in ``ingredients``, with a report of their number.
     """
     rows = ingredients(load(spark, data, "compositions"), load(spark, data, "products"))
-    return write_counted_table(rows, f"{output_folder(spark, out_dir)}/ingredients")
+    return publish_table(rows, f"{output_folder(spark, out_dir)}/ingredients")
 
 
 def composition_funnel(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that bring the deliveries together into the training table and a model."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import cohorts, prices
@@ -10,9 +10,9 @@ from pharmaloom.catalogue.training import pack_labels, training_rows
 from pharmaloom.ml.evaluation import holdout_measures
 from pharmaloom.ml.trees import load_or_fit_tree, predict
 from pharmaloom.sources.rejects import narrowed, new_run_log, quarantine
-from pharmaloom.storage.files import exists, publish, read_report, write_report
+from pharmaloom.storage.files import publish, read_report, require_new
 from pharmaloom.storage.scratch import materialize, reusable
-from pharmaloom.storage.tables import write_counted_table
+from pharmaloom.storage.tables import publish_table, write_reporting
 
 
 def training_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -23,16 +23,13 @@ def training_table(spark: SparkSession, data: Data, out_dir: str | None = None)
     """
     folder = output_folder(spark, out_dir)
     path = f"{folder}/training_table"
-    if exists(spark, path):
-        raise FileExistsError(f"There is a training table in {path} already")
+    require_new(spark, path)
     lines = prices.judge_price_lines(load(spark, data, "price_lines"))
     needed = F.col("reason").isNotNull() | (prices.is_clean() & prices.is_on_sale())
     stored = materialize(narrowed(lines.where(needed), *prices.PACK_FIELDS))
     clean = quarantine(stored, new_run_log(f"{folder}/rejects"))
     packs, named = prices.packs_on_sale(clean), reusable(_ingredients(spark, data))
-    rows = training_rows(packs, _labels(spark, data), named)
-    publish(spark, path, lambda attempt: write_counted_table(rows, attempt))
-    return spark.read.schema(rows.schema).parquet(path)
+    return publish_table(training_rows(packs, _labels(spark, data), named), path)
 
 
 def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -46,21 +43,19 @@ def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = No
     folder = output_folder(spark, out_dir)
 
     def clean_prices(path: str) -> None:
-        counts = Observation()
         lines = prices.judge_price_lines(load(spark, data, "price_lines"))
-        lines.observe(counts, *prices.outcome_counts()).write.parquet(path)
-        write_report(spark, path, **counts.get)
+        write_reporting(lines, path, *prices.outcome_counts())
 
     def log_rejects(path: str) -> None:
         quarantine(spark.read.parquet(f"{folder}/prices"), path)
 
     def select_ingredients(path: str) -> None:
-        write_counted_table(_ingredients(spark, data), path)
+        write_reporting(_ingredients(spark, data), path)
 
     def integrate(path: str) -> None:
         clean = spark.read.parquet(f"{folder}/prices").where(prices.is_clean())
         packs, named = prices.packs_on_sale(clean), spark.read.parquet(f"{folder}/ingredients")
-        write_counted_table(training_rows(packs, _labels(spark, data), named), path)
+        write_reporting(training_rows(packs, _labels(spark, data), named), path)
 
     def summarize(path: str) -> None:
         _fit_and_summarize(spark, folder).write.parquet(path)

@@ -19,7 +19,7 @@ from pharmaloom.operators.rules import passes
 from pharmaloom.sources.jsonlines import parse_objects
 from pharmaloom.sources.rejects import accepted
 from pharmaloom.storage.scratch import reusable
-from pharmaloom.storage.tables import write_counted_table
+from pharmaloom.storage.tables import publish_table
 
 
 def _declarations(spark: SparkSession, data: Data) -> DataFrame:
@@ -50,7 +50,7 @@ def scan_parquet(spark: SparkSession, data: Data) -> DataFrame:
 def sink_parquet(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned declarations in the new folder ``declarations`` and read them back."""
     clean = prices.sound_presentations(_declarations(spark, data))
-    return write_counted_table(clean, f"{output_folder(spark, out_dir)}/declarations")
+    return publish_table(clean, f"{output_folder(spark, out_dir)}/declarations")
 
 
 def project_alias(spark: SparkSession, data: Data) -> DataFrame:

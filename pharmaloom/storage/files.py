@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-# Spark's readers pass over names that start with an underscore.
+# Spark's readers pass over names that start with an underscore and have no equals sign.
 REPORT_FILE = "_report.json"
 ATTEMPT_PREFIX = "_attempt-"
 
@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already and won't be replaced")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.isDirectory(location)
@@ -55,7 +60,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> s
     if system.exists(target):
         log.info("%s is already there", path)
         return path
-    name = f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    name = f"{ATTEMPT_PREFIX}{target.getName().replace('=', '-')}-{uuid.uuid4().hex}"
     attempt = f"{target.getParent().toString()}/{name}"
     write(attempt)
     renamed = system.rename(resolve(spark, attempt)[1], target)

@@ -2,21 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pharmaloom.storage.files import write_report
+from pharmaloom.storage.files import publish, require_new, write_report
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` in a new folder and return them as read back from it."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_back(rows, path)
+
+
+def write_reporting(rows: DataFrame, path: str, *figures: Column) -> None:
+    """Store ``rows`` with a report of aggregates, by default ``n_rows``, taken during the write."""
+    seen = Observation()
+    rows.observe(seen, *(figures or [F.count("*").alias("n_rows")])).write.parquet(path)
+    write_report(rows.sparkSession, path, **seen.get)
 
 
-def write_counted_table(rows: DataFrame, path: str) -> DataFrame:
-    """As :func:`write_table`, and report ``n_rows``, counted during the write."""
-    written = Observation()
-    table = write_table(rows.observe(written, F.count("*").alias("n_rows")), path)
-    write_report(rows.sparkSession, path, **written.get)
-    return table
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """As :func:`write_table`, but the folder appears only when complete, and reports ``n_rows``."""
+    require_new(rows.sparkSession, path)
+    publish(rows.sparkSession, path, lambda attempt: write_reporting(rows, attempt))
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

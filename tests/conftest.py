@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pharmaloom.operators import frames, joins, sets
 from pharmaloom.session import build_session
 from tests import catalogues
-from tests.support import Catalogue
+from tests.support import Catalogue, as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -27,22 +26,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Make a few rows take the paths of large tables: nothing is small, and keys count as heavy."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    monkeypatch.setattr(joins, "ROWS_PER_CELL", 2)
-    monkeypatch.setattr(frames, "COPIES_PER_PIECE", 3)
-    monkeypatch.setattr(sets, "TILE_SIDE", 2)
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def at_scale(spark) -> Iterator[None]:
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

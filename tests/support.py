@@ -1,16 +1,17 @@
-"""Comparing results, with each other and with SQL, and stopping jobs halfway."""
+"""Comparing results, running jobs as if their input were large, and stopping them halfway."""
 
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from types import ModuleType
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pharmaloom.catalogue.inputs import SOURCES
+from pharmaloom.operators import frames, joins, sets
 from pharmaloom.storage.files import publish
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -59,6 +60,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the paths of large tables: nothing is small, and keys count as heavy."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with ExitStack() as stack:
+        stack.enter_context(patch.object(joins, "ROWS_PER_CELL", 2))
+        stack.enter_context(patch.object(frames, "COPIES_PER_PIECE", 3))
+        stack.enter_context(patch.object(sets, "TILE_SIDE", 2))
+        for key, value in settings.items():
+            stack.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+
+
 def crashing(module: ModuleType, suffix: str) -> AbstractContextManager:
     """Stop a module when it has written a folder with that suffix but not yet published it."""
 

@@ -2,25 +2,47 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrame
 
 from pharmaloom.cli import all_jobs
-from tests.support import plan_of
+from tests.support import Catalogue, as_if_large, plan_of
 
 
-def _jobs_with_sql():
-    for name, job in all_jobs().items():
-        beside = f"{job.__module__}_sql"
-        if importlib.util.find_spec(beside):
-            if sql := getattr(importlib.import_module(beside), name.upper(), None):
-                yield pytest.param(job, sql, id=name)
+def _sql_beside(name: str, module: str) -> str | None:
+    if importlib.util.find_spec(f"{module}_sql") is None:
+        return None
+    return getattr(importlib.import_module(f"{module}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_sql(spark, catalogue, job, sql):
-    result = job(spark, catalogue.folder)
-    plan = plan_of(result)
-    catalogue.assert_equal(result, sql)
+JOBS = all_jobs()
+SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_beside(name, job.__module__))}
+
+
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def runs(request, spark) -> tuple[Catalogue, dict[str, Future]]:
+    """The selected jobs' results on a catalogue. They run side by side, as each uses few cores."""
+    catalogue = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "runs" in test.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
+
+    def run(name: str) -> DataFrame:
+        result = JOBS[name](spark, catalogue.folder)
+        result.collect()
+        return result
+
+    scale = as_if_large(spark) if request.param == "awkward" else nullcontext()
+    with scale, ThreadPoolExecutor(6) as pool:
+        return catalogue, {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_sql(runs, name):
+    catalogue, results = runs
+    result = results[name].result()
+    catalogue.assert_equal(result, SQL[name])
     for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow not in plan
+        assert slow not in plan_of(result)

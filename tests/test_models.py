@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import definitions_sql as sql
 from pharmaloom.catalogue.cohorts import COHORTS, EXTENDED_COHORT, WORKING_COHORT, Cohort
-from pharmaloom.ml import trees
+from pharmaloom.ml import splits, trees
 from pharmaloom.ml.trees import TreeSpec, describe_tree, fit_tree, load_or_fit_tree, predict
 from pharmaloom.plans import features, models, steps
 from pharmaloom.plans.features_sql import POINTS
@@ -230,14 +230,15 @@ def test_held_out_labels_do_not_reach_the_set_classifier(spark, awkward, tmp_pat
     }
 
 
-@pytest.mark.parametrize("pack", range(4))
-def test_a_single_row_is_enough_on_either_side(spark, tmp_path, pack):
+@pytest.mark.parametrize("draw", [0.9, 0.1], ids=["train", "test"])
+def test_a_single_row_is_enough_on_either_side(spark, tmp_path, monkeypatch, draw):
+    monkeypatch.setattr(splits, "_draw", lambda *_: F.lit(draw))
     lone = catalogues.write(
-        tmp_path, labelled_packs=[(pack, 117, 1, 2202, "gel")], svm_lines=[(1, f"{pack} 1:1")]
+        tmp_path, labelled_packs=[(1, 117, 1, 2202, "gel")], svm_lines=[(1, "7 1:1")]
     )
     (row,) = models.classify_cohort(spark, lone.folder).collect()
     assert row.predicted_class == (117 if row.train_rows else None)
-    assert row.test_accuracy == (None if row.train_rows else 0)
+    assert (row.train_rows, row.test_accuracy) == ((1, None) if draw > 0.3 else (0, 0))
     (row,) = models.tree_numeric_feature(spark, lone.folder).collect()
     assert row.predicted_class == (117 if row.train_rows else None)
     (row,) = models.tree_multi_feature(spark, lone.folder).collect()
