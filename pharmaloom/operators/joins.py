@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import product_of
+from pharmaloom.functions.columns import all_of, product_of
 from pharmaloom.operators.frames import fan_out, literal_table, union_all
 from pharmaloom.operators.overlap import key_counts
 from pharmaloom.storage.scratch import estimated_bytes, is_small, materialize, reusable
@@ -101,7 +101,9 @@ def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame | None:
     heavy = key_counts(**hashed).where(work >= 2 * ROWS_PER_CELL)
     # Axes grow as one power of their side's size, chosen so that they multiply to the cell count.
     power = F.log(F.least(work / ROWS_PER_CELL, F.lit(MAX_CELLS))) / F.log(work)
-    axes = F.array(*(F.round(F.pow(size, power)).cast("int") for size in sizes))
+    # A key that one side lacks has no result, and no cells in which the others could multiply.
+    on_all_sides = all_of(F.col(name) > 0 for name in hashed).cast("int")
+    axes = F.array(*(F.round(F.pow(size, power)).cast("int") * on_all_sides for size in sizes))
     heaviest = heavy.orderBy(work.desc()).limit(MAX_HEAVY_KEYS)
     if grids := heaviest.select("key", axes).collect():
         return literal_table(heavy.sparkSession, grids, "_heavy_key bigint, _axes array<int>")
@@ -115,7 +117,8 @@ def _place(side: DataFrame, key: str, grids: DataFrame, axis: int, n_axes: int)
     n_copies = product_of(lengths[:axis] + lengths[axis + 1 :])
     # The partition number separates identical rows, and a task that is run again has the same one.
     draw = F.xxhash64(F.spark_partition_id(), *side.columns)
-    copies = side.join(F.broadcast(grids), F.xxhash64(key) == F.col("_heavy_key"), "left").select(
+    with_grid = side.join(F.broadcast(grids), F.xxhash64(key) == F.col("_heavy_key"), "left")
+    copies = with_grid.where(length > 0).select(
         "*",
         F.when(length > 1, F.pmod(draw, length)).otherwise(0).alias("_position"),
         F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("_copy"),

@@ -53,6 +53,7 @@ def star_columns(properties: Sequence[Property], key: str) -> list[Column]:
 
 
 def star_statements(triples: DataFrame, properties: Sequence[Property], key: str) -> DataFrame:
+    """The :func:`star_columns` of the statements of ``properties``."""
     return triples.where(_is_one_of(properties)).select(*star_columns(properties, key))
 
 
@@ -110,6 +111,7 @@ def star_join_increment(
         .where((F.col("place") > lead) | (is_new == (F.col("place") == lead)))
         .select((F.col(key) * n_properties + lead).alias(key), "property_name", "obj", "obj_id")
     )
+    # The lead is part of the key, so a single star join computes the rows under all of them.
     rows = join_properties(materialize(terms, ["property_name"]), properties, key)
     return rows.withColumn(key, F.expr(f"`{key}` DIV {n_properties}"))
 

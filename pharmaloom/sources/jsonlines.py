@@ -26,7 +26,7 @@ _SHAPE = rf'("{_STRING_BODY}"[ \t]*:)|("){_STRING_BODY}(")|([1-9])[0-9]+'
 _TYPES = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_objects(lines: DataFrame, members: Sequence[str]) -> DataFrame:
+def parse_objects(lines: DataFrame, members: Sequence[str] = ()) -> DataFrame:
     """The lines that are objects, with a text column for each of the top-level ``members``.
 
     Strings are unescaped, other values are given as JSON, and null and absent members are null.
@@ -60,7 +60,7 @@ def profile_members(lines: DataFrame) -> DataFrame:
     """
     shapes = lines.groupBy(F.regexp_replace("line_text", _SHAPE, "$1$2$3$4").alias("shape")).count()
     marked = F.regexp_replace("line_text", f'"({_STRING_BODY})"', '"s$1"')
-    objects = parse_objects(computed_once(shapes, line_text=F.col("shape")), ["_any"]).select(
+    objects = parse_objects(computed_once(shapes, line_text=F.col("shape"))).select(
         "count", F.from_json(marked, "map<string,string>", _STANDARD).alias("members")
     )
     backwards = computed_once(

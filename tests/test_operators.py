@@ -71,6 +71,12 @@ def test_small_tables_with_a_large_product_are_joined_by_many_tasks(spark, monke
     assert largest_share(joined) < 0.5
 
 
+def test_a_heavy_key_that_one_side_lacks_is_not_multiplied(spark):
+    crowded = [spark.range(500_000).selectExpr("sign(id) AS k", f"id AS v{n}") for n in range(2)]
+    others = spark.range(2).selectExpr("id * 2D AS k")
+    assert_rows(joins.balanced_join([*crowded, others], "k"), [(0, 0, 0)])
+
+
 def test_a_small_side_is_broadcast_without_a_shuffle(spark):
     large = spark.range(10**10).selectExpr("id % 7 AS k", "id")
     small = spark.range(7).selectExpr("id AS k", "id AS name")
