@@ -34,6 +34,7 @@ _CELL = "_cell"
 
 def balanced_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     """The inner join of any number of tables on ``key``. Repeats multiply; nulls match nothing."""
+    _require_one_key_type(sides, key)
     sides = [side.where(F.col(key).isNotNull()) for side in sides]
     columns = [key, *(name for side in sides for name in side.columns if name != key)]
     # One small side bounds the matches of a row. Several don't: their matches multiply.
@@ -58,6 +59,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
+    _require_one_key_type([rows, table], key)
     if not is_small(table):
         if is_small(rows):
             return rows.join(table, key, how)
@@ -93,6 +95,13 @@ def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
     return union_all([balanced_join(padded, key), *keyless])
 
 
+def _require_one_key_type(sides: Sequence[DataFrame], key: str) -> None:
+    """Equal values of different types hash differently, and would land in different cells."""
+    types = {side.schema[key].dataType.simpleString() for side in sides}
+    if len(types) > 1:
+        raise TypeError(f"Cast {key} to one type before joining; it has {sorted(types)}")
+
+
 def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame | None:
     """The axis lengths of each heavy key by its hash, if there is any. Every grid joins right."""
     hashed = {f"n_{axis}": side.select(F.xxhash64(key)) for axis, side in enumerate(sides)}

@@ -73,10 +73,18 @@ def test_small_tables_with_a_large_product_are_joined_by_many_tasks(spark, monke
 
 def test_a_heavy_key_that_one_side_lacks_is_not_multiplied(spark):
     crowded = [spark.range(500_000).selectExpr("sign(id) AS k", f"id AS v{n}") for n in range(2)]
-    others = spark.range(2).selectExpr("id * 2D AS k")
+    others = spark.range(2).selectExpr("id * 2 AS k")
     assert_rows(joins.balanced_join([*crowded, others], "k"), [(0, 0, 0)])
 
 
+def test_keys_of_different_types_are_refused(spark):
+    longs, ints = spark.range(3), spark.range(3).selectExpr("int(id) AS id")
+    with pytest.raises(TypeError, match="one type"):
+        joins.balanced_join([longs, ints], "id")
+    with pytest.raises(TypeError, match="one type"):
+        joins.lookup(longs, ints, "id")
+
+
 def test_a_small_side_is_broadcast_without_a_shuffle(spark):
     large = spark.range(10**10).selectExpr("id % 7 AS k", "id")
     small = spark.range(7).selectExpr("id AS k", "id AS name")
