@@ -30,9 +30,15 @@ def equals(step: str, column: str, value: object) -> Rule:
     return Rule(step, F.col(column) == value, f"not_{step}")
 
 
-def without_keywords(columns: Sequence[str], words: Iterable[str]) -> list[Rule]:
-    """One rule per word, which no column may contain. Case matters, and a null text fails."""
-    return [Rule(word, ~any_contains(columns, word), f"has_{word}") for word in words]
+def without_keywords(
+    columns: Sequence[str], words: Iterable[str], keep_null: bool = False
+) -> list[Rule]:
+    """One rule per word, which no column may contain, in exactly that case.
+
+    A null text fails, since it might hide any word, unless ``keep_null`` is set.
+    """
+    texts = [F.coalesce(name, F.lit("")) if keep_null else F.col(name) for name in columns]
+    return [Rule(word, ~any_contains(texts, word), f"has_{word}") for word in words]
 
 
 def passes(rules: Iterable[Rule]) -> Column:

@@ -98,9 +98,12 @@ class KeyedTable:
         rows = self.spark.read.schema(self.schema).parquet(snapshot)
         if not later:
             return rows
-        newest = F.max_by(F.struct(*self.schema.names, DELETED), "version").alias("newest")
-        changes = self.spark.read.parquet(*later).groupBy(*self.keys).agg(newest)
-        return self._apply(rows, changes.select("newest.*"))
+        changes = self.spark.read.parquet(*later)
+        columns = [*self.schema.names, DELETED]
+        if len(later) > 1:
+            newest = F.max_by(F.struct(*columns), "version").alias("newest")
+            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+        return self._apply(rows, changes.select(*columns))
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return _kept(changes).unionByName(rows.join(changes, list(self.keys), "left_anti"))

@@ -12,7 +12,7 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_runs_on_delivered_files(spark, tmp_path):
-    # The second line is cut off on purpose.
+    # Both lines are made up for the test; the second is cut off on purpose.
     (tmp_path / "week.txt").write_bytes(catalogues.price_line() + b"\r\n1\t2\r\n")
     source = f"--source=price_lines={tmp_path}/week.txt"
     main(["clean_tolerant", source, f"--out-dir={tmp_path}/out", f"--save={tmp_path}/clean"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmaloom.operators import graphs, joins
+from pharmaloom.operators import graphs, joins, rules
 from pharmaloom.operators.comparison import rows_only_in, same_rows
 from pharmaloom.operators.frames import expand_copies
 from pharmaloom.operators.ranking import exact_quantiles, number_rows
@@ -149,6 +149,16 @@ def test_connected_components(spark):
     assert {(a, b) for a, b in together if a != b} == set(connected)
 
 
+@pytest.mark.parametrize(("keep_null", "kept"), [(False, [1]), (True, [1, 2])])
+def test_keyword_rules_can_let_null_texts_pass(spark, keep_null, kept):
+    rows = spark.createDataFrame(
+        [(1, "Pen", ""), (2, "gel", None), (3, None, "open")], "id int, a string, b string"
+    )
+    keywords = rules.without_keywords(["a", "b"], ["pen"], keep_null)
+    assert_rows(rows.where(rules.passes(keywords)).select("id"), zip(kept))
+    assert rules.audit(rows, keywords, ["id"]).count() == 3 - len(kept)
+
+
 def test_comparisons_count_repeats_and_match_nulls(spark):
     def table(*values):
         return spark.createDataFrame(zip(values), "v string")

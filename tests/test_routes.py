@@ -2,7 +2,7 @@ from pharmaloom.catalogue.routes import classify_routes
 from pharmaloom.plans.ingredients import classify_injection_route
 from tests.support import assert_rows
 
-# Form, what the dosage refers to, whether that is injected, and how the keywords fare.
+# Made up for the test: form, what the dosage refers to, is it injected, and how the keywords fare.
 DESCRIPTIONS = [
     ("solution injectable", "1 ml", True, "agreed"),
     ("solution", "une poche pour perfusion", True, "agreed"),

@@ -91,6 +91,7 @@ def test_ingest_stores_clean_rows_and_rejects(spark, awkward, tmp_path):
 def test_ingest_watches_a_folder_of_price_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    # The negative and the corrupted line are made up for the test.
     lines = [catalogues.price_line(), catalogues.price_line(tax="-1"), b"cut off"]
     for week in ("week 1.txt", "week 2.txt"):
         (inbox / week).write_bytes(b"\r\n".join(lines))
