@@ -72,7 +72,7 @@ def test_small_tables_with_a_large_product_are_joined_by_many_tasks(spark, monke
 
 
 def test_a_heavy_key_that_one_side_lacks_is_not_multiplied(spark):
-    crowded = [spark.range(500_000).selectExpr("sign(id) AS k", f"id AS v{n}") for n in range(2)]
+    crowded = [spark.range(500_000).selectExpr("least(id, 1) k", f"id AS v{n}") for n in range(2)]
     others = spark.range(2).selectExpr("id * 2 AS k")
     assert_rows(joins.balanced_join([*crowded, others], "k"), [(0, 0, 0)])
 
