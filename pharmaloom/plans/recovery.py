@@ -14,7 +14,7 @@ from pharmaloom.catalogue.inputs import Data, load
 from pharmaloom.functions.codes import parse_date, parse_integer
 from pharmaloom.functions.columns import as_rows, first_match, record
 from pharmaloom.functions.text import fold_words, matches
-from pharmaloom.operators.frames import union_all
+from pharmaloom.operators.frames import computed_once, union_all
 from pharmaloom.operators.joins import lookup
 from pharmaloom.plans.json_files import scan_reject_log
 from pharmaloom.sources.delimited import parse_delimited
@@ -53,18 +53,21 @@ def field_repairs(spark: SparkSession, data: Data) -> DataFrame:
     These are amounts with thousands separators or a euro sign, dates in ISO form or without leading
     zeros, statuses in another case or Unicode form, and short codes that the long code contains.
     """
+    # In one step with the others, the amounts would make a method too long for the JVM to compile.
+    amounts = {f"_{name}": _repaired_amount(F.col(name)) for name in prices.AMOUNTS}
+    rows = computed_once(load(spark, data, "presentations"), **amounts)
     proposals = {
         "cip7": F.when(F.col("cip7").isNull(), _short_code(F.col("cip13"))).cast("string"),
         "admin_status": _repaired_status(F.col("admin_status"), prices.ACTIVE),
         "market_status": _repaired_status(F.col("market_status"), prices.MARKETED),
         "declared_on": _repaired_date(F.col("declared_on")),
-        **{name: _repaired_amount(F.col(name)) for name in prices.AMOUNTS},
+        **{name: F.col(f"_{name}") for name in prices.AMOUNTS},
     }
     fields = as_rows(
         record(column_name=name, stated=F.col(name).cast("string"), proposed=proposal)
         for name, proposal in proposals.items()
     )
-    repairs = load(spark, data, "presentations").select(*prices.CODES, fields)
+    repairs = rows.select(*prices.CODES, fields)
     return repairs.where(F.col("proposed").isNotNull())
 
 
