@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pharmaloom.functions.codes import parse_integer
 from pharmaloom.operators.joins import balanced_join
 from pharmaloom.sources.jsonlines import parse_objects
-from pharmaloom.storage.scratch import is_small, materialize
+from pharmaloom.storage.scratch import materialize
 
 
 def pack_labels(class_lines: DataFrame) -> DataFrame:
@@ -20,11 +20,9 @@ def training_rows(packs: DataFrame, labels: DataFrame, ingredients: DataFrame) -
     """Every combination of a pack, a label of that pack and an ingredient of its product.
 
     Labels are attached first: they hardly multiply the packs, while the ingredients do, and this
-    way the multiplied rows are never shuffled. Each table may be read twice.
+    way the multiplied rows are never shuffled. The labelled packs are stored, so that this join runs
+    once however often the next one reads them. Each of the three tables may be read several times.
     """
-    labelled = balanced_join([labels, packs], "cip7")
-    if is_small(packs) and not is_small(ingredients):
-        # Once stored, a few packs have a known size and can be sent to the ingredients.
-        labelled = materialize(labelled)
+    labelled = materialize(balanced_join([labels, packs], "cip7"))
     rows = balanced_join([labelled, ingredients], "cis")
     return rows.select(*labelled.columns, *(name for name in ingredients.columns if name != "cis"))

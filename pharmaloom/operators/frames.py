@@ -53,12 +53,16 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def expand_copies(rows: DataFrame, count: str) -> DataFrame:
-    """Repeat each row ``count`` times. The copies of a frequent row are made by many tasks."""
+def expand_copies(rows: DataFrame, count: str, in_place: int | None = None) -> DataFrame:
+    """Repeat each row ``count`` times. The copies of a frequent row are made by many tasks.
+
+    Only rows with at most ``in_place`` copies, by default one piece, are not shuffled first.
+    """
     others = [name for name in rows.columns if name != count]
     copies = F.col(count)
-    few = rows.where(copies <= COPIES_PER_PIECE)
+    stays = copies <= min(in_place or COPIES_PER_PIECE, COPIES_PER_PIECE)
     remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_PIECE)))
-    pieces = fan_out(rows.where(copies > COPIES_PER_PIECE).withColumn(count, remaining))
+    pieces = fan_out(rows.where(~stays).withColumn(count, remaining))
     repeats = F.array_repeat(F.lit(0), F.least(copies, F.lit(COPIES_PER_PIECE)).cast("int"))
-    return few.unionByName(pieces).select(*others, F.explode(repeats).alias(count)).drop(count)
+    both = rows.where(stays).unionByName(pieces)
+    return both.select(*others, F.explode(repeats).alias(count)).drop(count)

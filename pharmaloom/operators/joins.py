@@ -3,33 +3,46 @@
 Spark splits skewed partitions only in a join that sits directly on two shuffles, and it goes by
 input size. That misses chains of joins, joins to an aggregate, and keys whose output explodes.
 
-Here each heavy key gets a grid with one axis per side. A row takes one position on the axis of its
-own side and is copied along the other axes, so every combination of rows meets in exactly one
-cell, and the cells are joined by different tasks. Other keys have a single cell. Where one of two
-sides is small enough, it is broadcast instead and a large side isn't shuffled at all.
+Here the keys are counted first. Light ones take a plain join. Each heavy key gets a grid with one
+axis per side. A row takes one position on the axis of its own side and is copied along the other
+axes, so every combination of rows meets in exactly one cell, and the cells are joined by different
+tasks. Identical rows go through the grid as one row with a count, and many tasks multiply it out.
 
-A side may be read twice, once to count its keys: pass a costly one through ``reusable``.
+A side is broadcast instead only after its rows have been measured, and if it repeats no key much.
+A side may be read three times: pass a costly one through ``reusable``.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import all_of, product_of
-from pharmaloom.operators.frames import fan_out, literal_table, union_all
+from pharmaloom.functions.columns import product_of, total
+from pharmaloom.operators.frames import expand_copies, fan_out, shuffle_partitions, union_all
 from pharmaloom.operators.overlap import key_counts
-from pharmaloom.storage.scratch import estimated_bytes, is_small, materialize, reusable
-
+from pharmaloom.storage.scratch import materialize, materialize_observing, reusable
+from pharmaloom.storage.sizes import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    is_small,
+    row_bytes,
+)
+
+# A cell has at least this much work, and the whole join is cut into no more cells than this for each
+# shuffle partition. A key is heavy if it fills two cells, which bounds the number of heavy keys by
+# the partitions alone, and leaves no key unsplit that is over 1/16 of an average task.
 ROWS_PER_CELL = 20_000
-MAX_CELLS = 8192
+CELLS_PER_PARTITION = 32
+
+# The most matches that a broadcast side may give one row, since they all stay in that row's task.
+MAX_BROADCAST_MATCHES = 256
 
-# Bounds the broadcast list of grids to a few megabytes. A key that misses the list is joined in one
-# cell, and has less than 1/MAX_HEAVY_KEYS of the work.
-MAX_HEAVY_KEYS = 50_000
+# Joined rows that stand for more copies than this are spread again before they are multiplied.
+_COPIES_IN_PLACE = 4
 
-_CELL = "_cell"
+_CELL, _COPIES = "_cell", "_copies"
 
 
 def balanced_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -37,39 +50,42 @@ def balanced_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     _require_one_key_type(sides, key)
     sides = [side.where(F.col(key).isNotNull()) for side in sides]
     columns = [key, *(name for side in sides for name in side.columns if name != key)]
-    # One small side bounds the matches of a row. Several don't: their matches multiply.
     if len(sides) == 2:
-        smaller, larger = sorted(sides, key=estimated_bytes)
-        if is_small(smaller):
-            if is_small(larger):
-                larger = larger.repartition(larger.sparkSession.sparkContext.defaultParallelism)
-            return larger.join(F.broadcast(smaller), key).select(*columns)
-    on = [key]
-    if (grids := _grids(sides, key)) is not None:
-        on.append(_CELL)
-        placed = [_place(side, key, grids, axis, len(sides)) for axis, side in enumerate(sides)]
-        sides = [fan_out(side, *on) for side in placed]
-    return reduce(lambda left, right: left.join(right, on), sides).select(*columns)
+        by_size = sorted(sides, key=estimated_bytes)
+        for sent, staying in (by_size, by_size[::-1]):
+            if _suits_broadcast(sent, key):
+                if is_small(staying):
+                    staying = staying.repartition(sent.sparkSession.sparkContext.defaultParallelism)
+                return staying.join(F.broadcast(sent), key).select(*columns)
+    if (grids := _grids(sides, key)) is None:
+        return _shuffle_join(sides, [key]).select(*columns)
+    light = _shuffle_join([_with_grid(side, key, grids, "left_anti") for side in sides], [key])
+    return light.select(*columns).union(_join_heavy(sides, key, grids, columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``. A large table is computed only once.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``rows`` may be a stream.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
     _require_one_key_type([rows, table], key)
-    if not is_small(table):
-        if is_small(rows):
-            return rows.join(table, key, how)
-        table = materialize(table)
     if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    if (grids := _grids([rows], key)) is None:
+        fits = fits_broadcast(table)
+    elif rows.isStreaming or fits_broadcast(rows):
         return rows.join(table, key, how)
-    left, right = _place(rows, key, grids, 0, 2), _place(table, key, grids, 1, 2)
-    return left.join(right, [key, _CELL], how).drop(_CELL)
+    else:
+        table, seen = materialize_observing(table, n_bytes=total(row_bytes(table)))
+        fits = seen["n_bytes"] <= broadcast_limit(table.sparkSession)
+    if fits:
+        return rows.join(F.broadcast(table), key, how)
+    if rows.isStreaming or (grids := _grids([rows], key)) is None:
+        return _shuffle_join([rows, table], [key], how)
+    # Rows don't multiply here, so it is enough to part identical rows of different partitions. A
+    # task that is run again has the same partition number.
+    left = _place(rows, key, grids, 0, 2, F.spark_partition_id())
+    return _shuffle_join([left, _place(table, key, grids, 1, 2)], [key, _CELL], how).drop(_CELL)
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,35 +118,82 @@ def _require_one_key_type(sides: Sequence[DataFrame], key: str) -> None:
         raise TypeError(f"Cast {key} to one type before joining; it has {sorted(types)}")
 
 
+def _suits_broadcast(side: DataFrame, key: str) -> bool:
+    if not is_small(side):
+        return False
+    keys = side.groupBy(key).agg(F.count("*").alias("n"), F.sum(row_bytes(side)).alias("n_bytes"))
+    n_matches, n_bytes = keys.agg(F.max("n"), total("n_bytes")).collect()[0]
+    has_few_matches = (n_matches or 0) <= MAX_BROADCAST_MATCHES
+    return has_few_matches and n_bytes <= broadcast_limit(side.sparkSession)
+
+
+def _shuffle_join(sides: Sequence[DataFrame], on: list[str], how: str = "inner") -> DataFrame:
+    """The hint keeps Spark from broadcasting a side just because its files are small."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), on, how), sides)
+
+
 def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame | None:
     """The axis lengths of each heavy key by its hash, if there is any. Every grid joins right."""
     hashed = {f"n_{axis}": side.select(F.xxhash64(key)) for axis, side in enumerate(sides)}
-    sizes = [F.greatest(F.col(name), F.lit(1)).cast("double") for name in hashed]
-    work = product_of(sizes)
-    heavy = key_counts(**hashed).where(work >= 2 * ROWS_PER_CELL)
-    # Axes grow as one power of their side's size, chosen so that they multiply to the cell count.
-    power = F.log(F.least(work / ROWS_PER_CELL, F.lit(MAX_CELLS))) / F.log(work)
+    sizes = [F.col(name).cast("double") for name in hashed]
+    n_results, work, seen = product_of(sizes), F.col("work"), Observation()
+    candidates = materialize(
+        key_counts(**hashed)
+        .withColumn("work", F.greatest(n_results, *sizes))
+        .observe(seen, total(work).alias("all"), F.max(work).alias("most"))
+        .where(work >= 2 * ROWS_PER_CELL)
+    )
+    n_cells = CELLS_PER_PARTITION * shuffle_partitions(candidates.sparkSession)
+    per_cell = max(ROWS_PER_CELL, seen.get["all"] / n_cells)
+    if (seen.get["most"] or 0) < 2 * per_cell:
+        return None
+    # Rows are copied least if a cell takes all of the short sides and equally many of the others.
+    rising = F.array_sort(F.array(*(F.greatest(size, F.lit(1.0)) for size in sizes)))
+    edges = (
+        F.pow(per_cell / product_of(rising[n] for n in range(n_short)), 1 / (len(sides) - n_short))
+        for n_short in range(len(sides))
+    )
+    heavy = candidates.where(work >= 2 * per_cell).withColumn("edge", F.array_max(F.array(*edges)))
     # A key that one side lacks has no result, and no cells in which the others could multiply.
-    on_all_sides = all_of(F.col(name) > 0 for name in hashed).cast("int")
-    axes = F.array(*(F.round(F.pow(size, power)).cast("int") * on_all_sides for size in sizes))
-    heaviest = heavy.orderBy(work.desc()).limit(MAX_HEAVY_KEYS)
-    if grids := heaviest.select("key", axes).collect():
-        return literal_table(heavy.sparkSession, grids, "_heavy_key bigint, _axes array<int>")
-    return None
+    axes = (F.when(n_results > 0, F.ceil(size / F.col("edge"))).otherwise(0) for size in sizes)
+    lengths = F.array(*axes).cast("array<int>")
+    return heavy.select(F.col("key").alias("_heavy_key"), lengths.alias("_axes"))
+
+
+def _with_grid(side: DataFrame, key: str, grids: DataFrame, how: str) -> DataFrame:
+    return side.join(F.broadcast(grids), F.xxhash64(key) == F.col("_heavy_key"), how)
+
+
+def _join_heavy(
+    sides: Sequence[DataFrame], key: str, grids: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    placed = []
+    for axis, side in enumerate(sides):
+        heavy = _with_grid(side, key, grids, "left_semi")
+        counted = heavy.groupBy(*side.columns).agg(F.count("*").alias(f"{_COPIES}_{axis}"))
+        placed.append(fan_out(_place(counted, key, grids, axis, len(sides)), key, _CELL))
+    copies = product_of(F.col(f"{_COPIES}_{axis}") for axis in range(len(sides)))
+    joined = _shuffle_join(placed, [key, _CELL]).select(*columns, copies.alias(_COPIES))
+    return expand_copies(joined, _COPIES, in_place=_COPIES_IN_PLACE)
 
 
-def _place(side: DataFrame, key: str, grids: DataFrame, axis: int, n_axes: int) -> DataFrame:
+def _place(
+    side: DataFrame, key: str, grids: DataFrame, axis: int, n_axes: int, *salts: Column
+) -> DataFrame:
     """One copy of each row for every cell in which it has to be."""
     lengths = [F.expr(f"coalesce(get(_axes, {place}), 1)") for place in range(n_axes)]
     stride, length = product_of(lengths[:axis]), lengths[axis]
     n_copies = product_of(lengths[:axis] + lengths[axis + 1 :])
-    # The partition number separates identical rows, and a task that is run again has the same one.
-    draw = F.xxhash64(F.spark_partition_id(), *side.columns)
-    with_grid = side.join(F.broadcast(grids), F.xxhash64(key) == F.col("_heavy_key"), "left")
-    copies = with_grid.where(length > 0).select(
-        "*",
-        F.when(length > 1, F.pmod(draw, length)).otherwise(0).alias("_position"),
-        F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("_copy"),
+    hashable = (name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind)
+    draw = F.xxhash64(*salts, *hashable)
+    copies = (
+        _with_grid(side, key, grids, "left")
+        .where(length > 0)
+        .select(
+            "*",
+            F.when(length > 1, F.pmod(draw, length)).otherwise(0).alias("_position"),
+            F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("_copy"),
+        )
     )
     below = F.col("_copy") % stride
     cell = (F.col("_copy") - below) * length + F.col("_position") * stride + below

@@ -3,7 +3,6 @@
 They outlive any executor, so losing one never restarts an iterative job from its beginning.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,19 +12,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaloom.storage.files import resolve
+from pharmaloom.storage.sizes import is_small
 from pharmaloom.storage.tables import write_table
 
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without the setting."""
+    """The cluster's checkpoint folder. A local session without one uses its warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pharmaloom-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
         return shared_folder(spark)
@@ -62,23 +62,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession), partition_by)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """As :func:`materialize`, counting the rows that meet ``condition`` in the same pass."""
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """As :func:`materialize`, taking the aggregates ``figures`` in the same pass."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    table = materialize(rows.observe(seen, count.alias("n")))
-    return table, seen.get["n"]
-
+    table = materialize(rows.observe(seen, *(value.alias(name) for name, value in figures.items())))
+    return table, seen.get
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which rests on file sizes and counts on no filter to remove a row."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, counting the rows that meet ``condition`` in the same pass."""
+    count = F.count("*") if condition is None else F.count_if(condition)
+    table, seen = materialize_observing(rows, n=count)
+    return table, seen["n"]
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comparing results, running jobs as if their input were large, and stopping them halfway."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pathlib import Path
 from types import ModuleType
@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pharmaloom.catalogue.inputs import SOURCES
 from pharmaloom.operators import frames, joins, sets
@@ -60,21 +61,34 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many rows each task produces, if any."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    with ExitStack() as stack:
+        for key, value in values.items():
+            stack.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+
+
 @contextmanager
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths of large tables: nothing is small, and keys count as heavy."""
-    settings = {
+    values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
-    with ExitStack() as stack:
-        stack.enter_context(patch.object(joins, "ROWS_PER_CELL", 2))
-        stack.enter_context(patch.object(frames, "COPIES_PER_PIECE", 3))
-        stack.enter_context(patch.object(sets, "TILE_SIDE", 2))
-        for key, value in settings.items():
-            stack.callback(spark.conf.set, key, spark.conf.get(key))
-            spark.conf.set(key, value)
+    with (
+        patch.object(joins, "ROWS_PER_CELL", 2),
+        patch.object(frames, "COPIES_PER_PIECE", 3),
+        patch.object(sets, "TILE_SIDE", 2),
+        settings(spark, values),
+    ):
         yield
 
 

@@ -14,13 +14,14 @@ from pharmaloom.operators import graphs, joins, rules
 from pharmaloom.operators.comparison import rows_only_in, same_rows
 from pharmaloom.operators.frames import expand_copies
 from pharmaloom.operators.ranking import exact_quantiles, number_rows
+from pharmaloom.storage.sizes import fits_broadcast, is_small
 from tests.brute_force import distances
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings, task_sizes
 
 
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(rows)
     return max(sizes) / sum(sizes)
 
 
@@ -37,9 +38,9 @@ def sides(spark) -> list[DataFrame]:
     ]
 
 
-@pytest.mark.parametrize("max_heavy_keys", [2, 1000])
-def test_balanced_join_equals_the_plain_join(sides, at_scale, monkeypatch, max_heavy_keys):
-    monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", max_heavy_keys)
+@pytest.mark.parametrize("cells_per_partition", [1, 1000])
+def test_balanced_join_equals_the_plain_join(sides, at_scale, monkeypatch, cells_per_partition):
+    monkeypatch.setattr(joins, "CELLS_PER_PARTITION", cells_per_partition)
     assert_rows(joins.balanced_join(sides, "k"), reduce(lambda a, b: a.join(b, "k"), sides))
 
 
@@ -71,6 +72,49 @@ def test_small_tables_with_a_large_product_are_joined_by_many_tasks(spark, monke
     assert largest_share(joined) < 0.5
 
 
+@pytest.fixture
+def sixteen_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield
+
+
+@pytest.mark.parametrize("n_values", [(1, 1, 1), (1, 2, 200), (1, 200, 200)])
+def test_identical_rows_of_one_partition_are_joined_by_many_tasks(
+    spark, sixteen_partitions, n_values
+):
+    tables = [
+        spark.range(0, 200, 1, 1).selectExpr("id DIV 999 AS k", f"id % {n} AS v{place}")
+        for place, n in enumerate(n_values)
+    ]
+    sizes = task_sizes(joins.balanced_join(tables, "k"))
+    assert sum(sizes) == 200**3 and max(sizes) < 0.25 * 200**3
+
+
+def test_a_small_side_that_repeats_a_key_is_joined_by_many_tasks(spark, sixteen_partitions):
+    large = spark.range(2_000_000).selectExpr("if(id < 2000, 0, id) AS k", "id")
+    small = spark.range(3000).selectExpr("id DIV 9999 AS k", "id AS name")
+    sizes = task_sizes(joins.balanced_join([large, small], "k"))
+    assert sum(sizes) == 6_000_000 and max(sizes) < 0.25 * 6_000_000
+
+
+def test_a_tiny_file_of_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(0, 300_000, 1, 1).selectExpr("id AS k", "repeat('x', 500) AS name").write.parquet(
+        f"{tmp_path}/names"
+    )
+    names = spark.read.parquet(f"{tmp_path}/names")
+    facts = spark.range(2_000_000).selectExpr("id AS k")
+    assert is_small(names) and not fits_broadcast(names)
+    for joined in (joins.balanced_join([facts, names], "k"), joins.lookup(facts, names, "k")):
+        assert "Broadcast" not in plan_of(joined)
+
+
+def test_a_heavy_key_gets_more_cells_on_a_larger_cluster(spark):
+    crowded = [spark.range(100_000).selectExpr("id DIV 999999 AS k", "id") for _ in range(2)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        rows, columns = joins._grids(crowded, "k").first()["_axes"]
+    assert rows * columns >= 2000 * joins.CELLS_PER_PARTITION
+
+
 def test_a_heavy_key_that_one_side_lacks_is_not_multiplied(spark):
     crowded = [spark.range(500_000).selectExpr("least(id, 1) k", f"id AS v{n}") for n in range(2)]
     others = spark.range(2).selectExpr("id * 2 AS k")
