@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pharmaloom.llm.columns import content_hash, unused_name
-from pharmaloom.storage.scratch import estimated_bytes
+from pharmaloom.storage.sizes import estimated_bytes
 
 # Small enough for the working arrays of a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
