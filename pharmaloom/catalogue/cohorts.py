@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmaloom.ml.splits import HOLDOUT, Shares, split_counts
-from pharmaloom.ml.trees import TreeSpec, count_examples, fit_tree, load_or_fit_tree, predict
+from pharmaloom.ml.tree_features import TreeSpec
+from pharmaloom.ml.trees import TreeModel, count_examples, fit_tree, load_or_fit_tree, predict
 from pharmaloom.operators.joins import lookup
 from pharmaloom.storage.scratch import checkpoint
 
@@ -18,7 +18,8 @@ SUBSTANCE_TREE = TreeSpec(label="class_id", categorical=("substance_code",), max
 NUMERIC_TREE = TreeSpec(label="class_id", numeric=("substance_code",), max_depth=5)
 PACK_TREE = TreeSpec(
     label="class_id",
-    categorical=("substance_code", "form", "institutional"),
+    categorical=("substance_code",),
+    grouped=("form", "institutional"),
     numeric=("final_price",),
     max_depth=10,
 )
@@ -38,6 +39,11 @@ class Cohort:
     def plus(self, classes: tuple[int, ...] = (), substances: tuple[int, ...] = ()) -> "Cohort":
         return Cohort(self.classes + classes, self.substances + substances)
 
+    def described(self, side: str = "all") -> dict:
+        """Which rows a stored model was fitted on."""
+        codes = {"classes": sorted(set(self.classes)), "substances": sorted(set(self.substances))}
+        return codes | {"side": side}
+
     def has_class(self) -> Column:
         return F.col("class_id").isin(list(self.classes))
 
@@ -86,9 +92,13 @@ def holdout_predictions(examples: DataFrame, spec: TreeSpec = SUBSTANCE_TREE) ->
     return predict(fit_tree(training_side(examples), spec), examples)
 
 
-def stored_cohort_model(labelled: DataFrame, cohort: Cohort, path: str) -> PipelineModel:
-    """The model at ``path``; if there is none, it is first fitted on all rows of the cohort."""
-    return load_or_fit_tree(count_pairs(labelled.where(cohort.has_row())), SUBSTANCE_TREE, path)
+def stored_cohort_model(labelled: DataFrame, cohort: Cohort, path: str) -> TreeModel:
+    """The cohort's model at ``path``, which is first fitted on all its rows if there is none.
+
+    A model of another cohort raises ``ValueError``.
+    """
+    pairs = count_pairs(labelled.where(cohort.has_row()))
+    return load_or_fit_tree(pairs, SUBSTANCE_TREE, path, cohort.described())
 
 
 def safe_additions(pairs: DataFrame, cohort: Cohort) -> DataFrame:

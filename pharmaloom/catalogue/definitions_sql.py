@@ -24,6 +24,12 @@ def amount(text: str) -> str:
         END::DECIMAL(18, 2)"""
 
 
+def double(text: str) -> str:
+    plain = rf"regexp_replace(replace({text}, ',', '.'), '^[\x00- ]+|[\x00- ]+$', '', 'g')"
+    return rf"""CASE WHEN regexp_full_match({plain}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(TRY_CAST({plain} AS DOUBLE)) THEN TRY_CAST({plain} AS DOUBLE) END"""
+
+
 def term_id(text: str) -> str:
     return f"TRY_CAST(left(regexp_extract({text}, '[0-9]{{7,}}'), 13) AS BIGINT)"
 
@@ -98,6 +104,8 @@ def _judged(parsed: str) -> str:
 JUDGED_LINES = _judged(PARSED_LINES)
 JUDGED_PRESENTATIONS = _judged(PARSED_PRESENTATIONS)
 SOUND = f"(SELECT * FROM {JUDGED_PRESENTATIONS} WHERE fault IS NULL)"
+SOUND_OF_ALL_DELIVERIES = f"""(
+    FROM (FROM {JUDGED_PRESENTATIONS} UNION ALL BY NAME FROM {JUDGED_LINES}) WHERE fault IS NULL)"""
 ON_SALE = f"(SELECT * FROM {SOUND} WHERE on_sale)"
 
 REPAIRED_AMOUNTS = """if(base_price IS NULL, 0, base)::DECIMAL(18, 2) AS base_price,

@@ -1,6 +1,9 @@
-"""The vocabulary of the catalogue's RDF graph."""
+"""The vocabulary of the catalogue's RDF graph, and what the graph says about each pack."""
 
-from pharmaloom.operators.triples import Property
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pharmaloom.operators.triples import Property, property_statements
 
 NAMESPACE = "http://vocab.example/ns#"
 
@@ -15,3 +18,24 @@ PACK_PROPERTIES = (NAME, HOLDER, MARKET_CLASS, UNIT)
 BUNDLE_PROPERTIES = (NAME, HOLDER, MEMBER)
 
 PREFERRED_LANGUAGE = "fr"
+
+
+def pack_sheets(triples: DataFrame) -> DataFrame:
+    """Per ``cip13``, the smallest value of each property and its ``n_units``; French names first."""
+
+    def objects(of: Property) -> Column:
+        return F.when(F.col("property_name") == of.name, F.col("obj"))
+
+    preferred = F.when(F.col("lang") == PREFERRED_LANGUAGE, objects(NAME))
+    return (
+        property_statements(triples, PACK_PROPERTIES, "cip13")
+        .where(F.col("cip13").isNotNull())
+        .groupBy("cip13")
+        .agg(
+            F.coalesce(F.min(preferred), F.min(objects(NAME))).alias("name"),
+            F.min(objects(HOLDER)).alias("holder"),
+            F.min(objects(MARKET_CLASS)).alias("market_class"),
+            F.min("obj_id").alias("ucd13"),
+            F.count_distinct("obj_id").alias("n_units"),
+        )
+    )

@@ -20,6 +20,7 @@ from pharmaloom.functions.text import strip_percent
 from pharmaloom.operators.frames import computed_once
 from pharmaloom.operators.rules import Rule, equals, first_failure, passes, required
 from pharmaloom.sources.delimited import DelimitedFormat, parse_delimited
+from pharmaloom.sources.rejects import accepted
 
 PRICE_FILE = DelimitedFormat(
     schema=StructType()
@@ -42,8 +43,10 @@ PRICE_FILE = DelimitedFormat(
 )
 FIELDS = tuple(PRICE_FILE.schema.names)
 PACK_FIELDS = tuple(name for name in FIELDS if name not in ("base_price", "tax"))
+CURRENT_FIELDS = ("cip7", "cis", "cip13", "declared_on", "final_price", "on_sale")
 CODES = ("cis", "cip7", "cip13")
 AMOUNTS = ("base_price", "final_price", "tax")
+STATUS_FIELDS = ("admin_status", "market_status", "declared_on", "received_at")
 LINE_OUTCOMES = ("malformed", "dropped", "clean")
 
 # The administrative and the market status of a pack that is on sale.
@@ -135,6 +138,13 @@ def sound_presentations(presentations: DataFrame) -> DataFrame:
     return clean_tolerantly(typed_presentations(presentations))
 
 
+def sound_declarations(presentations: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """The stored declarations and the later price lines that survive tolerant cleaning."""
+    delivered = accepted(parsed_lines).drop("file_name")
+    stored = typed_presentations(presentations).select(*delivered.columns)
+    return clean_tolerantly(stored.unionByName(delivered))
+
+
 def with_strict_amounts(typed: DataFrame) -> DataFrame:
     """Parse base price and tax, null where negative, and make the total their sum."""
     parts = {name: f"_{name}" for name in ("base_price", "tax")}
@@ -174,3 +184,10 @@ def latest_declaration(*tie_breakers: str) -> Column:
     It is a maximum, so neither the order in which rows arrive nor their repetition matters.
     """
     return F.max(F.struct("declared_on", "received_at", "final_price", "cis", *tie_breakers))
+
+
+def current_declarations(clean: DataFrame) -> DataFrame:
+    """One row per pack. The columns after ``cip7`` stand in the order that ranks declarations."""
+    latest = latest_declaration("cip13", "on_sale").alias("latest")
+    packs = clean.withColumn("on_sale", is_on_sale()).groupBy("cip7")
+    return packs.agg(latest).select("cip7", "latest.*")

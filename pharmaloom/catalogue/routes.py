@@ -33,24 +33,26 @@ CUES = (
         "stated_route",
         True,
         r"(?:auto)?inject\w*|inj|perfus\w*|perf|infusions? continues?|parenteral\w*|i ?v|i ?m"
-        r"|sous ?cutane\w*|(?:peri|epi)dural\w*|intra ?(?:vein|muscul|derm|arteri|thec|rachid"
-        r"|vitre|articul|cavern|periton|osseu|camerul|lesion)\w*",
+        r"|s ?c|sous ?cutane\w*|(?:peri|epi)dural\w*|intra ?(?:vein|muscul|derm|arteri|thec"
+        r"|rachid|vitre|articul|cavern|periton|osseu|camerul|lesion)\w*",
     ),
     Cue(
         "stated_route",
         False,
         r"buvables?|oral\w*|oraux|sublingual\w*|buccal\w*|gingival\w*|(?:intra)?nasal\w*|inhal\w*"
         r"|nebulis\w*|auriculaires?|ophtalmiques?|oculaires?|œil|oeil|yeux|rectal\w*|vaginal\w*"
-        r"|cutane\w*|transdermiques?|topiques?",
+        r"|cutane\w*|transdermiques?|topiques?|enteral\w*|gastriques?|irrigations?|lavages?"
+        r"|rincages?|instill\w*|(?:intra)?vesical\w*|pulveris\w*",
     ),
     Cue(
         "dosage_form",
         False,
         r"(?:comprime|gelule|capsule|pastille|granule|gomme|sachet|sirop|goutte|tisane|collyre"
         r"|creme|gel|pommade|pate|lotion|mousse|shampooing|vernis|pansement|compresse|emplatre"
-        r"|timbre|patch|suppositoire|ovule|lavement)s?|a delayer|bain de bouche",
+        r"|timbre|patch|suppositoire|ovule|lavement)s?|gaz|a delayer|bain de bouche",
     ),
-    Cue("device", True, r"(?:seringue|stylo|cartouche|poche|implant|vaccin)s?"),
+    # Bags and cartridges hold feeds, rinses and gases too, so they say nothing by themselves.
+    Cue("device", True, r"(?:seringue|stylo|implant|vaccin)s?"),
 )
 
 

@@ -10,6 +10,7 @@ MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(38,2)"
 
 _AMOUNT = " *+[+-]?[0-9]{1,15}(?:[.,][0-9]++)? *+"
+_NUMBER = r"[\x00- ]*+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?[\x00- ]*+"
 
 
 def parse_amount(
@@ -29,6 +30,16 @@ def parse_amount(
     )
 
 
+def parse_double(text: ColumnOrName) -> Column:
+    """The double nearest to a number with a decimal comma or dot and perhaps an exponent.
+
+    Blanks and control characters around it are ignored. Any other text gives null, and so does a
+    number too large to be finite.
+    """
+    value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(matches(text, _NUMBER) & (F.abs(value) < float("inf")), value)
+
+
 def is_negative_amount(text: ColumnOrName) -> Column:
     """Whether ``text`` is an amount below zero after rounding. Null and junk are not."""
     return holds(as_column(text).contains("-") & (parse_amount(text) < 0))

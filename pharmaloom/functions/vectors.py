@@ -33,3 +33,13 @@ def sparse_size(vector: ColumnOrName) -> Column:
 def hot_slot(vector: ColumnOrName) -> Column:
     """The position of the 1 in a :func:`one_hot_vector`, or null if there is none."""
     return F.get(F.unwrap_udt(vector)["indices"], 0)
+
+
+def entries(vector: ColumnOrName) -> Column:
+    """The ``slot`` and ``slot_value`` of a vector's non-zero entries. A sparse one stays sparse."""
+    stored = F.unwrap_udt(vector)
+
+    def entry(value: Column, place: Column) -> Column:
+        return record(slot=F.coalesce(F.get(stored["indices"], place), place), slot_value=value)
+
+    return F.filter(F.transform(stored["values"], entry), lambda one: one["slot_value"] != 0)

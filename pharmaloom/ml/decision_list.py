@@ -1,85 +1,93 @@
-"""Gini trees on a single category with any number of values.
+"""Gini trees on a single category with any number of values and labels.
 
 A test for one value leaves nothing to split on its yes side, so such a tree is a list of values
 that are peeled off one by one. MLlib would keep a dense table of values by labels in every task;
-here the counts stay sparse and distributed, and each level is one query for the best value.
+here the counts stay a sparse, distributed table, and only a few sums of a shortlist are collected.
 """
 
-import json
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import record, total
-from pharmaloom.ml.trees import MAX_VOCABULARY
+from pharmaloom.functions.columns import total
 from pharmaloom.operators.frames import literal_table, union_all
 from pharmaloom.operators.joins import lookup
-from pharmaloom.storage.scratch import checkpoint, materialize_counting
+from pharmaloom.storage.scratch import materialize_observing
+
+# A longer shortlist settles more levels in one round. It never changes the tree.
+SHORTLIST = 200
 
 
 def peel_order(counts: DataFrame, feature: str, label: str, max_depth: int) -> list:
-    """The values that a greedy tree tests, from its root down.
+    """The values that a greedy tree tests, from its root down; the lowest of equally good ones.
 
-    ``counts`` has ``n_rows`` per value and label. Rows with label counts c have the Gini impurity
-    n - c·c / n, so a test gains the c·c / n of its two sides, less that of the node.
+    ``counts`` has ``n_rows`` per value and label.
     """
-    n = F.col("n_rows").cast("double")
-    per_label, n_labels = materialize_counting(counts.groupBy(label).agg(F.sum(n).alias("n_label")))
-    # This also bounds the list of labels that each value gets.
-    if n_labels > MAX_VOCABULARY:
-        raise ValueError(f"{label} has over {MAX_VOCABULARY} values, too many for a tree")
-    values = checkpoint(
-        lookup(counts, per_label, label)
-        .groupBy(F.col(feature).alias("value"))
-        .agg(
-            F.sum(n).alias("n"),
-            F.sum(n * n).alias("square"),
-            F.sum(n * F.col("n_label")).alias("dot_all"),
-            F.collect_list(record(label=F.col(label).cast("string"), n=n)).alias("labels"),
-        )
+    counts = counts.select(
+        F.col(feature).alias("value"),
+        F.col(label).alias("label"),
+        F.col("n_rows").cast("double").alias("n"),
     )
-    n_all, square_all = values.agg(F.sum("n"), F.sum("dot_all")).first()
-    node = {"n": n_all, "square": square_all, "gone": Counter()}
-    peeled, min_rows = [], 0.0
-    while node["n"] and len(peeled) < max_depth:
-        left = values.where(~F.col("value").isin(peeled))
-        # A test gains at most twice the rows of its value, so the long tail of rare values needs
-        # scoring only if no frequent value beats that bound.
-        best = _best_test(left, node, min_rows)
-        if min_rows and (best is None or best.gain < 2 * min_rows):
-            best = _best_test(left, node, 0.0)
-        if best is None:
+    peeled = []
+    while len(peeled) < max_depth:
+        more = _next_levels(counts.where(~F.col("value").isin(peeled)), max_depth - len(peeled))
+        if not more:
             break
-        peeled.append(best.value)
-        gone = node["gone"] + Counter(dict(best.labels))
-        node = {"n": best.n_rest, "square": best.square_rest, "gone": gone}
-        min_rows = max(best.gain, 0.0) / 8
+        peeled += more
     return peeled
 
 
-def _best_test(values: DataFrame, node: dict, min_rows: float) -> Row | None:
-    """Of the values with ``min_rows``, the one that gains most when it is split off the node.
+def _gain(n, square, dot, n_node: float, square_node: float):
+    """What splitting off a value gains, for numbers or columns.
+
+    Rows with label counts c have the Gini impurity n - c·c / n, so a test gains the c·c / n of its
+    two sides, less that of the node. ``dot`` is the product of the value's counts and the node's.
+    """
+    return square / n + (square_node - 2 * dot + square) / (n_node - n) - square_node / n_node
+
+
+def _next_levels(node: DataFrame, n_levels: int) -> list:
+    """The best of all tests on a node, and as many after it as the most frequent values settle.
 
-    The node has ``n`` rows whose label counts have that ``square``; ``gone`` is what it lacks.
+    A test gains at most twice the rows of its value. While one on the shortlist beats that bound for
+    all the others, it is the best of all.
     """
-    state = F.lit(json.dumps(node | {"min_rows": min_rows}))
-    fields = "n double, square double, gone map<string,double>, min_rows double"
-    return (
-        values.withColumn("node", F.from_json(state, fields))
-        .where("n >= node.min_rows AND n < node.n")
-        .selectExpr(
-            "value",
-            "labels",
-            "node.n - n AS n_rest",
-            "aggregate(labels, 0D, (dot, c) -> dot + c.n * nvl(node.gone[c.label], 0)) AS dot_gone",
-            "node.square - 2 * (dot_all - dot_gone) + square AS square_rest",
-            "square / n + square_rest / n_rest - node.square / node.n AS gain",
-        )
-        .orderBy(F.desc("gain"), "value")
-        .first()
+    n = F.col("n")
+    per_label = node.groupBy("label").agg(F.sum(n).alias("n_label"))
+    sums = {"n": F.sum(n), "square": F.sum(n * n), "dot": F.sum(n * F.col("n_label"))}
+    per_value = lookup(node, per_label, "label").groupBy("value").agg(*sums.values())
+    values, whole = materialize_observing(
+        per_value.toDF("value", *sums), n=F.sum(n), square=F.sum("dot"), n_values=F.count("*")
     )
+    if whole["n_values"] < 2:
+        return []
+    n_node, square_node = whole["n"], whole["square"]
+    gain = _gain(n, F.col("square"), F.col("dot"), n_node, square_node)
+    first = values.orderBy(gain.desc(), "value").first()
+    frequent = values.orderBy(n.desc(), "value").limit(SHORTLIST + 1).collect()
+    bound = 2 * frequent.pop().n if len(frequent) > SHORTLIST else float("-inf")
+    shortlist = {value: list(figures) for value, *figures in sorted([first, *frequent])}
+    overlaps = _overlaps(node.where(F.col("value").isin(list(shortlist))))
+
+    peeled = [first.value]
+    while len(peeled) < min(n_levels, whole["n_values"] - 1):
+        n_gone, square_gone, dot_gone = shortlist.pop(peeled[-1])
+        n_node, square_node = n_node - n_gone, square_node - 2 * dot_gone + square_gone
+        for value, figures in shortlist.items():
+            figures[-1] -= overlaps.get((value, peeled[-1]), 0)
+        gains = {value: _gain(*figures, n_node, square_node) for value, figures in shortlist.items()}
+        if max(gains.values(), default=bound) <= bound:
+            break
+        peeled.append(max(gains, key=gains.get))
+    return peeled
+
+
+def _overlaps(shortlisted: DataFrame) -> dict[tuple, float]:
+    """The product of the label counts of each two values on the shortlist that share a label."""
+    pairs = shortlisted.join(shortlisted.toDF("other", "label", "n_other"), "label")
+    products = pairs.groupBy("value", "other").agg(F.sum(F.col("n") * F.col("n_other")))
+    return {(value, other): product for value, other, product in products.collect()}
 
 
 def correct_by_depth(

@@ -1,10 +1,12 @@
-"""Accuracy of predictions and its ceiling, from examples with a weight ``n_rows``."""
+"""Accuracy and its ceiling, from examples with a weight ``n_rows``, and the drift of labels."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import as_rows, most_frequent, record, total
-from pharmaloom.operators.frames import with_totals
+from pharmaloom.operators.frames import union_all, with_totals
+from pharmaloom.operators.joins import lookup
+from pharmaloom.storage.scratch import materialize
 
 
 def majorities(counts: DataFrame, feature: str, label: str) -> DataFrame:
@@ -61,3 +63,28 @@ def class_report(predictions: DataFrame, label: str) -> DataFrame:
         .withColumn("class_precision", F.try_divide("n_correct", "n_predicted"))
     )
     return with_totals(classes, accuracy=F.try_divide(F.sum("n_correct"), F.sum("n_rows")))
+
+
+def label_drift(old: DataFrame, new: DataFrame, feature: str, label: str) -> DataFrame:
+    """``n_old`` and ``n_new`` per feature value and label, beside the figures of the whole value.
+
+    These are its ``old_rows`` and ``new_rows``, its most frequent ``old_class`` and ``new_class``,
+    and ``drift``: half the sum of the differences between its labels' shares, null without both.
+    """
+    sides = {"old": old, "new": new}
+    rows = union_all(one.select(feature, label, F.lit(1).alias(side)) for side, one in sides.items())
+    counts = (F.count(side).alias(f"n_{side}") for side in sides)
+    pairs = materialize(rows.groupBy(feature, label).agg(*counts))
+    values = pairs.groupBy(feature).agg(
+        *(F.sum(f"n_{side}").alias(f"{side}_rows") for side in sides),
+        *(
+            F.when(F.sum(f"n_{side}") > 0, most_frequent(label, f"n_{side}")).alias(f"{side}_class")
+            for side in sides
+        ),
+    )
+    # Whole numbers up to the last division make equal shares give 0, and disjoint ones 1, exactly.
+    old_rows, new_rows = (F.col(f"{side}_rows").cast("decimal(18,0)") for side in sides)
+    moved = F.greatest(F.col("n_old") * new_rows - F.col("n_new") * old_rows, F.lit(0))
+    drift = F.try_divide(F.sum(moved).cast("double"), (old_rows * new_rows).cast("double"))
+    figures = lookup(pairs, values, feature).groupBy(*values.columns).agg(drift.alias("drift"))
+    return lookup(pairs, figures, feature)

@@ -3,111 +3,128 @@
 Examples carry a weight ``n_rows``. A tree sees nothing but class counts per feature value, so the
 rows are reduced to these counts once, and the passes that grow the tree read only the counts.
 
-A model is a ``PipelineModel`` from raw columns to the predicted label. A leaf with a tie predicts
-the label that is more frequent overall, then the lowest. A model without examples predicts null.
+A model leads from raw columns to the predicted label. Its labels and categories are tables, so there
+may be any number of them. A leaf with a tie predicts the label that is more frequent overall, then
+the lowest. A model without examples predicts null.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from fractions import Fraction
+from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import (
-    IndexToString,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-    VectorIndexer,
-)
+from pyspark.ml.feature import VectorIndexer, VectorIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import all_of
-from pharmaloom.functions.vectors import hot_slot
 from pharmaloom.ml.splits import SEED
-from pharmaloom.operators.frames import literal_table, union_all
-from pharmaloom.operators.ranking import exact_quantiles
-from pharmaloom.storage.files import publish
-from pharmaloom.storage.scratch import checkpoint, new_folder
-
-# A model holds its labels and categories, and MLlib keeps statistics for each at every node.
-MAX_VOCABULARY = 100_000
-
-_MAX_BINS = 32
-_NULL_CATEGORY = "null"
-_NODE_SCHEMA = (
-    "node_path string, split_feature string, split_value string, predicted_class string, "
-    "n_rows bigint, gini double"
+from pharmaloom.ml.tree_features import (
+    N_BINS,
+    ColumnEncoding,
+    TreeSpec,
+    fit_bounds,
+    fit_codes,
+    number_by_weight,
 )
+from pharmaloom.operators.frames import union_all
+from pharmaloom.operators.joins import lookup
+from pharmaloom.storage.files import publish, read_report, write_report
+from pharmaloom.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)
-class TreeSpec:
-    """What a tree predicts, and from what.
-
-    A test on a ``categorical`` column asks for one value; null is a value like any other. A test on
-    a ``numeric`` column compares it with one of its 32-quantiles; null counts as 0.
-    """
+class TreeModel:
+    """An ``encoding`` of rows as vectors, a ``tree`` on them, and its ``labels`` by ``index``."""
 
-    label: str
-    categorical: tuple[str, ...] = ()
-    numeric: tuple[str, ...] = ()
-    max_depth: int = 5
+    encoding: ColumnEncoding | VectorIndexerModel | None
+    tree: DecisionTreeClassificationModel | None
+    labels: DataFrame
 
 
 def count_examples(rows: DataFrame, spec: TreeSpec) -> DataFrame:
     """Plain rows as counted examples."""
-    columns = (*spec.categorical, *spec.numeric, spec.label)
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    return rows.groupBy(*spec.inputs, spec.label).agg(F.count("*").alias("n_rows"))
 
 
-def fit_encoding(examples: DataFrame, spec: TreeSpec) -> PipelineModel:
-    """The part of a model that packs the columns into one vector of ``features``, label aside."""
-    counts, stages = _encoding(examples, spec)
-    return Pipeline(stages=stages).fit(counts)
+def fit_encoding(examples: DataFrame, spec: TreeSpec) -> ColumnEncoding:
+    """An encoding for any learner: a slot for each category, and each number as it is."""
+    plain = TreeSpec(spec.label, categorical=spec.categorical + spec.grouped)
+    return ColumnEncoding(*fit_codes(examples, plain), dict.fromkeys(spec.numeric))
 
 
-def fit_tree(examples: DataFrame, spec: TreeSpec) -> PipelineModel:
+def fit_tree(examples: DataFrame, spec: TreeSpec) -> TreeModel:
     """Fit the label index, the encodings and the tree as one model."""
-    counts, stages = _encoding(examples, spec)
+    examples = examples.na.drop(subset=[spec.label])
+    bins = ColumnEncoding({}, {}, {name: fit_bounds(examples, name) for name in spec.numeric})
+    binned = (bins.number(examples, name).alias(f"_bin_{name}") for name in spec.numeric)
+    counts = checkpoint(
+        examples.groupBy(spec.label, *spec.categorical, *spec.grouped, *binned).agg(
+            F.sum("n_rows").alias("n_rows"), *(F.min(name).alias(name) for name in spec.numeric)
+        )
+    )
+    labels, n_labels = number_by_weight(counts, F.col(spec.label))
+    if n_labels == 0:
+        return TreeModel(None, None, labels)
+    encoding = ColumnEncoding(*fit_codes(counts, spec, labels, n_labels), bins.bounds)
     n_counts = counts.count()
     # MLlib takes its thresholds from a sample of maxBins² rows, which could miss a heavy count.
-    max_bins = max(_MAX_BINS, math.isqrt(n_counts) + 1)
-    counts = _at_least(counts, n_counts, 2)
-    return _fit(counts, spec.label, stages, "features", maxDepth=spec.max_depth, maxBins=max_bins)
+    max_bins = max(N_BINS, math.isqrt(n_counts) + 1)
+    vectors = encoding.transform(_at_least(counts, n_counts, 2))
+    tree = _grow(vectors, spec.label, labels, n_labels, maxDepth=spec.max_depth, maxBins=max_bins)
+    return TreeModel(encoding, tree, labels)
 
 
 def fit_vector_tree(
     examples: DataFrame, label: str, max_categories: int, max_depth: int = 5
-) -> PipelineModel:
+) -> TreeModel:
     """Fit a tree on vectors of ``features``, whose slots with few values count as categories."""
+    examples = examples.na.drop(subset=[label])
+    labels, n_labels = number_by_weight(examples, F.col(label))
+    if n_labels == 0:
+        return TreeModel(None, None, labels)
+    needed = max_categories + 1
+    examples = _at_least(examples, examples.limit(needed).count(), needed)
     indexer = VectorIndexer(
         inputCol="features",
         outputCol="_indexed",
         maxCategories=max_categories,
         handleInvalid="keep",
-    )
-    needed = max_categories + 1
-    examples = _at_least(examples, examples.limit(needed).count(), needed)
-    max_bins = max(_MAX_BINS, needed)
-    return _fit(examples, label, [indexer], "_indexed", maxDepth=max_depth, maxBins=max_bins)
+    ).fit(examples)
+    settings = {"featuresCol": "_indexed", "maxDepth": max_depth, "maxBins": max(N_BINS, needed)}
+    tree = _grow(indexer.transform(examples), label, labels, n_labels, **settings)
+    return TreeModel(indexer, tree, labels)
 
 
 def predict(
-    model: PipelineModel, rows: DataFrame, label_type: str = "bigint", known_only: bool = False
+    model: TreeModel, rows: DataFrame, known_only: bool = False, probabilities: bool = False
 ) -> DataFrame:
-    """``rows`` with a ``predicted_class``; ``known_only`` leaves it null for unseen categories."""
-    scored = model.transform(rows)
-    predicted = F.col("_class").cast(label_type)
-    if known_only:
-        encoded = [name for name in scored.columns if name.startswith("_hot_")]
-        predicted = F.when(all_of(hot_slot(name).isNotNull() for name in encoded), predicted)
-    return scored.select(*rows.columns, predicted.alias("predicted_class"))
+    """``rows``, which may be a stream, with a ``predicted_class``.
+
+    ``known_only`` leaves it null for unseen values, and is for trees on categorical columns.
+    ``probabilities`` adds the ``leaf_id`` that a row reaches and ``probabilities``, a map from every
+    training label to its share of that leaf's training rows.
+    """
+    kind = model.labels.schema["value"].dataType.simpleString()
+    added = {"predicted_class": kind}
+    if probabilities:
+        added |= {"leaf_id": "int", "probabilities": f"map<{kind},double>"}
+    if model.tree is None:
+        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
+    tree = model.tree
+    details = {tree.leafCol: "_leaf", tree.probabilityCol: "_shares"} if probabilities else None
+    scored = tree.transform(model.encoding.transform(rows), details)
+    index = F.col("_prediction").cast("int")
+    scored = scored.withColumn("_index", F.when(F.col("_is_coded"), index) if known_only else index)
+    scored = lookup(scored, model.labels.toDF("predicted_class", "_index"), "_index")
+    if probabilities:
+        in_order = F.sort_array(F.collect_list(F.struct("index", "value")))["value"]
+        shares = F.map_from_arrays(model.labels.agg(in_order).scalar(), vector_to_array("_shares"))
+        scored = scored.withColumns({"leaf_id": F.col("_leaf").cast("int"), "probabilities": shares})
+    return scored.select(*rows.columns, *added)
 
 
 def run_experiments(
@@ -125,124 +142,60 @@ def run_experiments(
         return union_all(pool.map(run, experiments))
 
 
-def load_or_fit_tree(examples: DataFrame, spec: TreeSpec, path: str) -> PipelineModel:
-    """The model at ``path``, which is fitted and stored first if there is none."""
-    spark = examples.sparkSession
-    publish(spark, path, lambda to: fit_tree(examples, spec).write().session(spark).save(to))
-    return PipelineModel.read().session(spark).load(path)
-
+def load_or_fit_tree(
+    examples: DataFrame, spec: TreeSpec, path: str, fitted_on: object = None
+) -> TreeModel:
+    """The model at ``path``, which is fitted and stored first if there is none.
 
-def describe_tree(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The nodes of a tree on categorical columns, with values and labels as text.
-
-    ``node_path`` is ``r`` for the root; a child adds ``y`` if ``split_feature`` equals the parent's
-    ``split_value``, else ``n``.
+    ``fitted_on`` says in JSON's terms which rows the examples are. It is stored with ``spec``, and a
+    model that was stored with others is refused.
     """
-    trees = [one for one in model.stages if isinstance(one, DecisionTreeClassificationModel)]
-    if not trees:
-        return literal_table(spark, [], _NODE_SCHEMA)
-    labels, *indexers = (one for one in model.stages if isinstance(one, StringIndexerModel))
-    tests = [
-        (indexer.getInputCol().removeprefix("_text_"), None if text == _NULL_CATEGORY else text[1:])
-        for indexer in indexers
-        for text in indexer.labels
-    ]
-    if len(tests) != trees[0].numFeatures:
-        raise ValueError("Only trees on categorical columns can be described")
-
-    # PySpark shows the nodes of a tree nowhere but in its saved form.
-    folder = new_folder(spark, "tree")
-    trees[0].write().session(spark).save(folder)
-    nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
-    classes, described, pending = labels.labels, [], [("r", nodes[0])]
-    while pending:
-        path, node = pending.pop()
-        test = (None, None)
-        if node.leftChild >= 0:
-            test = tests[node.split.featureIndex]
-            answers = "yn" if 1.0 in node.split.leftCategoriesOrThreshold else "ny"
-            children = nodes[node.leftChild], nodes[node.rightChild]
-            pending += [(path + answer, child) for answer, child in zip(answers, children)]
-        # A leaf that MLlib made by merging a subtree has its label counts but no impurity.
-        n_rows = round(sum(node.impurityStats))
-        gini = 1 - sum(count**2 for count in node.impurityStats) / n_rows**2
-        described.append((path, *test, classes[int(node.prediction)], n_rows, gini))
-    return literal_table(spark, described, _NODE_SCHEMA)
-
-
-def _fit(
-    examples: DataFrame, label: str, encoding: list, features: str, **tree_params: int
-) -> PipelineModel:
-    labels = _vocabulary(examples, label)
-    if not labels:
-        nothing = SQLTransformer(statement="SELECT *, CAST(NULL AS STRING) AS _class FROM __THIS__")
-        return PipelineModel([nothing])
-    stages = [
-        StringIndexerModel.from_labels(labels, label, "_label", handleInvalid="keep"),
-        *encoding,
-        DecisionTreeClassifier(
-            featuresCol=features,
-            labelCol="_label",
-            weightCol="n_rows",
-            predictionCol="_prediction",
-            probabilityCol="",
-            rawPredictionCol="",
-            seed=SEED,
-            **tree_params,
-        ),
-        IndexToString(inputCol="_prediction", outputCol="_class", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(examples.na.drop(subset=[label]))
-
-
-def _encoding(examples: DataFrame, spec: TreeSpec) -> tuple[DataFrame, list]:
-    """One counted example per label and distinct feature vector, and the stages that encode it."""
-    derived = {
-        f"_text_{name}": f"coalesce('=' || CAST(`{name}` AS STRING), '{_NULL_CATEGORY}')"
-        for name in spec.categorical
-    } | {f"_bin_{name}": _bin_expression(examples, name) for name in spec.numeric}
-    columns = ", ".join(f"{expression} AS `{name}`" for name, expression in derived.items())
-    stages = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]
-    counts = checkpoint(
-        stages[0]
-        .transform(examples)
-        .groupBy(spec.label, *spec.categorical, *derived)
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.min(name).alias(name) for name in spec.numeric))
-    )
-    texts, indexes, vectors = (
-        [f"_{step}_{name}" for name in spec.categorical] for step in ("text", "index", "hot")
+    spark = examples.sparkSession
+    origin = json.loads(json.dumps({"spec": asdict(spec), "fitted_on": fitted_on}))
+    publish(spark, path, lambda folder: _save(fit_tree(examples, spec), folder, origin))
+    stored = read_report(spark, path)
+    if stored["origin"] != origin:
+        raise ValueError(f"The model at {path} is of {stored['origin']}, not of {origin}")
+    return _load(spark, path, stored)
+
+
+def _save(model: TreeModel, folder: str, origin: dict) -> None:
+    spark, encoding = model.labels.sparkSession, model.encoding
+    model.labels.write.parquet(f"{folder}/labels")
+    if model.tree is None:
+        write_report(spark, folder, origin=origin)
+        return
+    model.tree.write().session(spark).save(f"{folder}/tree")
+    for place, table in enumerate(encoding.codes.values()):
+        table.write.parquet(f"{folder}/codes/{place}")
+    write_report(spark, folder, origin=origin, widths=encoding.widths, bounds=encoding.bounds)
+
+
+def _load(spark: SparkSession, folder: str, stored: dict) -> TreeModel:
+    labels = spark.read.parquet(f"{folder}/labels")
+    if "widths" not in stored:
+        return TreeModel(None, None, labels)
+    names = enumerate(stored["widths"])
+    codes = {name: spark.read.parquet(f"{folder}/codes/{place}") for place, name in names}
+    tree = DecisionTreeClassificationModel.read().session(spark).load(f"{folder}/tree")
+    return TreeModel(ColumnEncoding(codes, stored["widths"], stored["bounds"]), tree, labels)
+
+
+def _grow(
+    vectors: DataFrame, label: str, labels: DataFrame, n_labels: int, **settings: object
+) -> DecisionTreeClassificationModel:
+    numbered = lookup(vectors, labels.toDF(label, "_label"), label)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_labels}}
+    learner = DecisionTreeClassifier(
+        labelCol="_label",
+        weightCol="n_rows",
+        predictionCol="_prediction",
+        probabilityCol="",
+        rawPredictionCol="",
+        seed=SEED,
+        **settings,
     )
-    for text, index in zip(texts, indexes):
-        categories = _vocabulary(counts, text) or [_NULL_CATEGORY]
-        stages.append(StringIndexerModel.from_labels(categories, text, index, handleInvalid="keep"))
-    if spec.categorical:
-        # The last index stands for all unseen categories, which thus get a vector of zeros.
-        stages.append(OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True))
-    inputs = vectors + [f"_bin_{name}" for name in spec.numeric]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    return counts.drop(*derived), stages
-
-
-def _bin_expression(examples: DataFrame, column: str) -> str:
-    """SQL for how many of the column's quantiles a value exceeds."""
-    value = f"coalesce(`{column}`, 0)"
-    values = examples.select(F.lit(0).alias("all"), F.expr(value).alias("value"), "n_rows")
-    fractions = [Fraction(step, _MAX_BINS) for step in range(1, _MAX_BINS)]
-    quantiles = exact_quantiles(values, "all", "value", "n_rows", fractions)
-    found = quantiles.select(F.array_distinct("quantiles").cast("array<string>")).first()
-    kind = values.schema["value"].dataType.simpleString()
-    steps = [f"int({value} > CAST('{bound}' AS {kind}))" for bound in (found[0] if found else [])]
-    return " + ".join(steps) or "0"
-
-
-def _vocabulary(examples: DataFrame, column: str) -> list[str]:
-    """The values of a column as text, the most frequent first and the lowest of equals."""
-    counts = examples.na.drop(subset=[column]).groupBy(column).agg(F.sum("n_rows").alias("n_rows"))
-    top = counts.orderBy(F.desc("n_rows"), column).limit(MAX_VOCABULARY + 1)
-    values = [value for (value,) in top.select(F.col(column).cast("string")).collect()]
-    if len(values) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has over {MAX_VOCABULARY} values, too many for a tree")
-    return values
+    return learner.fit(numbered.withMetadata("_label", classes))
 
 
 def _at_least(examples: DataFrame, n_examples: int, needed: int) -> DataFrame:

@@ -27,6 +27,24 @@ def reachable(edges: DataFrame) -> DataFrame:
     )
 
 
+def near_loops(edges: DataFrame) -> DataFrame:
+    """The ``edges`` that lie on a loop or on a way from one loop to another.
+
+    Those are the edges from the end of a walk of any length to the start of one. Each pass keeps the
+    walks of exactly twice the length, so a chain of n nodes never takes more than n pairs.
+    """
+    walks, n_ends = edges, None
+    while n_ends != (0, 0):
+        halves = [walks.toDF("source", "via"), walks.toDF("via", "target")]
+        walks = materialize(balanced_join(halves, "via").select("source", "target").distinct())
+        n_before, n_ends = n_ends, tuple(walks.agg(*map(F.count_distinct, walks.columns)).first())
+        if n_ends == n_before:
+            break
+    led_to = lookup(edges, walks.select("target").distinct().toDF("source"), "source", "left_semi")
+    leading_on = walks.select("source").distinct().toDF("target")
+    return materialize(lookup(led_to, leading_on, "target", "left_semi").select(*edges.columns))
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each ``source`` with every other ``target`` that it reaches, and the least ``n_links``.
 

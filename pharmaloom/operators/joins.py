@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pharmaloom.functions.columns import product_of, total
 from pharmaloom.operators.frames import expand_copies, fan_out, shuffle_partitions, union_all
 from pharmaloom.operators.overlap import key_counts
+from pharmaloom.storage.buckets import BUCKET, in_buckets_of
 from pharmaloom.storage.scratch import materialize, materialize_observing, reusable
 from pharmaloom.storage.sizes import (
     broadcast_limit,
     estimated_bytes,
     fits_broadcast,
+    is_literal,
     is_small,
     row_bytes,
 )
@@ -71,7 +73,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
     _require_one_key_type([rows, table], key)
-    if is_small(table):
+    if is_literal(table):
+        fits = True
+    elif is_small(table):
         fits = fits_broadcast(table)
     elif rows.isStreaming or fits_broadcast(rows):
         return rows.join(table, key, how)
@@ -99,6 +103,13 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def rows_for_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a table in key buckets whose key ``wanted`` has. Other buckets aren't read."""
+    keys = materialize(wanted.select(key).distinct())
+    nearby = stored.where(in_buckets_of(keys, key)).drop(BUCKET)
+    return materialize(lookup(nearby, keys, key, "left_semi"))
+
+
 def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The full outer join: each side gets an empty row for the keys that only the other has."""
     counts = key_counts(n_left=left.select(key), n_right=right.select(key))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import ColumnOrName
+from pharmaloom.operators.frames import literal_table
 from pharmaloom.storage.scratch import checkpoint
+from pharmaloom.storage.sizes import FEW_ROWS
 
 _RANGE = "_range"
 
@@ -39,6 +41,18 @@ def number_rows(
     return ranges.withColumn(name, F.col(name) + shift).drop(_RANGE), starts[-1] - start
 
 
+def number_few_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str
+) -> tuple[DataFrame, int]:
+    """As :func:`number_rows`, for a table that usually has few rows. Those take a single job."""
+    first = rows.orderBy(*order).limit(FEW_ROWS + 1).collect()
+    if len(first) > FEW_ROWS:
+        return number_rows(rows, order, name)
+    numbered = [(*row, number) for number, row in enumerate(first)]
+    schema = f"{rows.schema.toDDL()}, `{name}` bigint"
+    return literal_table(rows.sparkSession, numbered, schema), len(first)
+
+
 def exact_quantiles(
     counts: DataFrame, group: str, value: str, weight: str, fractions: Sequence[Fraction]
 ) -> DataFrame:

@@ -35,6 +35,12 @@ def sorted_sets(rows: DataFrame, owner: str, item: str) -> DataFrame:
     return rows.na.drop(subset=[owner, item]).groupBy(owner).agg(items)
 
 
+def listed_sets(rows: DataFrame, owner: str, item: str, name: str) -> DataFrame:
+    """The :func:`sorted_sets` as text with commas between the items, in the column ``name``."""
+    listed = F.array_join(F.col("items").cast("array<string>"), ",")
+    return sorted_sets(rows, owner, item).select(owner, listed.alias(name))
+
+
 def cooccurrence(rows: DataFrame, owner: str, item: str, keep_disjoint: bool = False) -> DataFrame:
     """For items ``item_a < item_b``: the owners of each and of both, and their Jaccard index.
 

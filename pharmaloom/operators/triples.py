@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pharmaloom.functions.codes import extract_id
 from pharmaloom.functions.columns import first_match
-from pharmaloom.operators.joins import balanced_join, lookup
+from pharmaloom.operators.joins import balanced_join, lookup, rows_for_keys
 from pharmaloom.storage.scratch import materialize
 
 
@@ -93,14 +93,15 @@ def star_join_increment(
 
     An added row is found under the first property for which it uses a new statement: before that
     ``lead`` it combines earlier statements only, and after it all. No old row is computed again.
+    ``earlier`` is stored by key bucket, and only the buckets of the new subjects are read.
     """
     n_properties = len(properties)
     place = first_match((F.col("property_name") == p.name, n) for n, p in enumerate(properties))
     is_new, lead = F.col("is_new"), F.col("lead")
-    relevant = materialize(lookup(earlier, new.select(key).distinct(), key, "left_semi"))
+    relevant = rows_for_keys(earlier, new, key)
     statements = (
         relevant.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .unionByName(new.select(*relevant.columns).withColumn("is_new", F.lit(True)))
         .withColumn("place", place)
     )
     # An id without earlier statements, as most are, can only lead with the first property.

@@ -9,6 +9,7 @@ from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.operators.triples import Property, join_properties, star_columns, star_join
 from pharmaloom.sources.ntriples import (
     STATEMENT_COLUMNS,
+    annotation_losses,
     parse_ntriples,
     read_ntriples,
     write_ntriples,
@@ -16,7 +17,7 @@ from pharmaloom.sources.ntriples import (
 from pharmaloom.sources.rdfxml import parse_rdfxml
 from pharmaloom.sources.rejects import accepted, narrowed, quarantine
 from pharmaloom.storage.scratch import materialize
-from pharmaloom.storage.tables import publish_table
+from pharmaloom.storage.tables import publish_table, write_reporting
 
 
 def scan_ntriples(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -47,12 +48,15 @@ def rdf_product_table(
 def rdfxml_to_triples(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Convert RDF/XML documents into statements, and store these as files in ``ntriples``.
 
-    Documents that aren't well-formed go to the log ``rejects``.
+    Documents that aren't well-formed go to the log ``rejects``. The result keeps every language tag
+    and datatype. Statements with one that N-Triples can't hold are written without it, and listed
+    whole in the table ``losses``, whose report gives their number.
     """
     folder = output_folder(spark, out_dir)
     parsed = materialize(parse_rdfxml(load(spark, data, "rdfxml_docs")))
     statements = quarantine(parsed, f"{folder}/rejects").select(*STATEMENT_COLUMNS)
     write_ntriples(statements, f"{folder}/ntriples")
+    write_reporting(annotation_losses(statements), f"{folder}/losses")
     return statements
 
 
@@ -65,6 +69,6 @@ def rdfxml_product_table(
     """Go all the way from RDF/XML through N-Triples files to the stored ``product_table``."""
     folder = output_folder(spark, out_dir)
     rdfxml_to_triples(spark, data, folder)
-    statements = accepted(read_ntriples(spark, f"{folder}/ntriples"))
+    statements = accepted(read_ntriples(spark, f"{folder}/ntriples", relative_iris=True))
     products = star_join(statements, properties, "cip13")
     return publish_table(products, f"{folder}/product_table")

@@ -3,7 +3,7 @@
 from pharmaloom.catalogue import definitions_sql as sql
 
 _CODE = r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}"
-_IRI = rf'<(?:[^\x00-\x20<>"{{}}|^`\\]|{_CODE})*>'
+_IRI = rf'<[A-Za-z][A-Za-z0-9+.-]*:(?:[^\x00-\x20<>"{{}}|^`\\]|{_CODE})*>'
 _BLANK = r"_:[\pL0-9_:](?:[\pL0-9_:.-]*[\pL0-9_:-])?"
 _QUOTED = rf""""(?:[^"\\]|\\[tbnrf"''\\]|{_CODE})*\""""
 _LINE = (

@@ -1,13 +1,13 @@
 """Jobs that turn the stored graph into tables of packs, bundles and market classes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import graph
 from pharmaloom.catalogue.inputs import Data, load, output_folder
-from pharmaloom.operators.graphs import reachable, rollup_members
+from pharmaloom.operators.graphs import near_loops, reachable, rollup_members
 from pharmaloom.operators.joins import balanced_join, lookup
-from pharmaloom.operators.triples import Property, distinct_links, property_statements, star_join
+from pharmaloom.operators.triples import distinct_links, property_statements, star_join
 from pharmaloom.storage.scratch import reusable
 from pharmaloom.storage.tables import write_table
 
@@ -32,23 +32,7 @@ def product_sheet(spark: SparkSession, data: Data) -> DataFrame:
 
     A French name is preferred to any other.
     """
-
-    def objects(of: Property) -> Column:
-        return F.when(F.col("property_name") == of.name, F.col("obj"))
-
-    preferred = F.when(F.col("lang") == graph.PREFERRED_LANGUAGE, objects(graph.NAME))
-    return (
-        property_statements(load(spark, data, "triples"), graph.PACK_PROPERTIES, "cip13")
-        .where(F.col("cip13").isNotNull())
-        .groupBy("cip13")
-        .agg(
-            F.coalesce(F.min(preferred), F.min(objects(graph.NAME))).alias("name"),
-            F.min(objects(graph.HOLDER)).alias("holder"),
-            F.min(objects(graph.MARKET_CLASS)).alias("market_class"),
-            F.min("obj_id").alias("ucd13"),
-            F.count_distinct("obj_id").alias("n_units"),
-        )
-    )
+    return graph.pack_sheets(load(spark, data, "triples"))
 
 
 def bundle_market_classes(spark: SparkSession, data: Data) -> DataFrame:
@@ -66,20 +50,22 @@ def bundle_market_classes(spark: SparkSession, data: Data) -> DataFrame:
     return lookup(reusable(classified), sizes, "bundle")
 
 
-def _bundle_contents(spark: SparkSession, data: Data) -> DataFrame:
+def _memberships(spark: SparkSession, data: Data) -> DataFrame:
     (links,) = distinct_links(load(spark, data, "triples"), graph.MEMBER.predicate)
-    return reachable(links.toDF("source", "target")).toDF("bundle", "member", "n_links", "is_leaf")
+    return links.toDF("source", "target")
 
 
 def bundle_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Unfold nested bundles into everything they contain, at any depth and through loops."""
-    return _bundle_contents(spark, data).where(F.col("bundle") != F.col("member"))
+    contents = reachable(_memberships(spark, data)).toDF("bundle", "member", "n_links", "is_leaf")
+    return contents.where(F.col("bundle") != F.col("member"))
 
 
 def bundle_loops(spark: SparkSession, data: Data) -> DataFrame:
     """Find the bundles that contain themselves, and the ``n_links`` of the shortest such loop."""
-    loops = _bundle_contents(spark, data).where(F.col("bundle") == F.col("member"))
-    return loops.select("bundle", "n_links")
+    contents = reachable(near_loops(_memberships(spark, data)))
+    loops = contents.where(F.col("source") == F.col("target"))
+    return loops.select(F.col("source").alias("bundle"), "n_links")
 
 
 def market_class_rollup(spark: SparkSession, data: Data) -> DataFrame:

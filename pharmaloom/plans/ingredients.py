@@ -17,7 +17,7 @@ from pharmaloom.functions.text import any_contains, lower_ascii
 from pharmaloom.operators.entities import normalize
 from pharmaloom.operators.joins import balanced_outer_join, lookup
 from pharmaloom.operators.rules import Rule, key_funnel
-from pharmaloom.operators.sets import cooccurrence, sorted_sets
+from pharmaloom.operators.sets import cooccurrence, listed_sets
 from pharmaloom.storage.scratch import materialize, reusable
 from pharmaloom.storage.tables import publish_table
 
@@ -80,9 +80,7 @@ def classify_injection_route(spark: SparkSession, data: Data) -> DataFrame:
 def generic_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group the products that have the same active substances, whatever their brand or form."""
     substances = active_substances(load(spark, data, "compositions"))
-    sets = sorted_sets(substances, "cis", "substance_code")
-    listed = F.array_join(F.col("items").cast("array<string>"), ",").alias("substances")
-    products = reusable(sets.select("cis", listed))
+    products = reusable(listed_sets(substances, "cis", "substance_code", "substances"))
     groups = products.groupBy("substances").agg(
         F.min("cis").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -1,19 +1,26 @@
-"""Jobs that bring the deliveries together into the training table and a model."""
+"""Jobs that bring the deliveries together: into the training table, a model, or a row per pack."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmaloom.catalogue import cohorts, prices
-from pharmaloom.catalogue.compositions import ingredients
+from pharmaloom.catalogue import cohorts, graph, prices
+from pharmaloom.catalogue.compositions import active_substances, ingredients
 from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels, training_rows
-from pharmaloom.ml.evaluation import holdout_measures
+from pharmaloom.ml.evaluation import holdout_measures, label_drift
 from pharmaloom.ml.trees import load_or_fit_tree, predict
+from pharmaloom.operators.frames import union_all
+from pharmaloom.operators.joins import lookup_all
+from pharmaloom.operators.sets import listed_sets
+from pharmaloom.sources.ntriples import parse_ntriples
+from pharmaloom.sources.rdfxml import parse_rdfxml
 from pharmaloom.sources.rejects import narrowed, new_run_log, quarantine
 from pharmaloom.storage.files import publish, read_report, require_new
 from pharmaloom.storage.scratch import materialize, reusable
 from pharmaloom.storage.tables import publish_table, write_reporting
 
+_SHEET_TERMS = ("subj", "pred", "obj", "lang")
+
 
 def training_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Integrate price files, compositions, products and the class map into ``training_table``.
@@ -67,6 +74,75 @@ def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = No
     return spark.read.parquet(publish(spark, f"{folder}/summary", summarize))
 
 
+def pack_master_table(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Store one row per pack in ``pack_master_table``, with what every source says about it.
+
+    A pack's current declaration over all deliveries gets its product's name and active substances,
+    its classes, and the name, holder, market class and unit code from all three graph sources. What
+    a source lacks is null, so no pack is lost or multiplied. Unreadable lines and documents are
+    logged below ``rejects``, by source. An existing table raises ``FileExistsError``.
+    """
+    folder = output_folder(spark, out_dir)
+    path = f"{folder}/pack_master_table"
+    require_new(spark, path)
+
+    def logged(source: str, parsed: DataFrame, *columns: str) -> DataFrame:
+        stored = materialize(narrowed(parsed, *columns))
+        quarantine(stored, new_run_log(f"{folder}/rejects/{source}"))
+        return stored
+
+    lines = prices.parse_price_lines(load(spark, data, "price_lines"))
+    lines = logged("price_lines", lines, *prices.CODES, *prices.AMOUNTS, *prices.STATUS_FIELDS)
+    sound = prices.sound_declarations(load(spark, data, "presentations"), lines)
+    packs = materialize(prices.current_declarations(sound).select(*prices.CURRENT_FIELDS))
+
+    of_packs = F.col("pred").isin([one.predicate for one in graph.PACK_PROPERTIES])
+    statements = [load(spark, data, "triples")]
+    for source, parse in (("nt_lines", parse_ntriples), ("rdfxml_docs", parse_rdfxml)):
+        needed = parse(load(spark, data, source)).where(of_packs | F.col("reason").isNotNull())
+        statements.append(logged(source, needed, *_SHEET_TERMS))
+    sheets = graph.pack_sheets(union_all(statements)).drop("n_units")
+
+    names = load(spark, data, "products").groupBy("cis").agg(F.min("product").alias("product"))
+    substances = active_substances(load(spark, data, "compositions"))
+    recipes = listed_sets(substances, "cis", "substance_code", "substances")
+    labels = pack_labels(load(spark, data, "class_lines"))
+    attachments = {
+        "cis": names.join(recipes, "cis", "full"),
+        "cip7": listed_sets(labels, "cip7", "class_id", "class_ids"),
+        "cip13": sheets,
+    }
+    attached = (name for table in attachments.values() for name in table.columns[1:])
+    return publish_table(lookup_all(packs, attachments).select(*packs.columns, *attached), path)
+
+
+def model_drift_check(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    cohort: cohorts.Cohort = cohorts.WORKING_COHORT,
+) -> DataFrame:
+    """Show how far each substance's classes have moved between the old labels and the deliveries.
+
+    ``drift`` is the share of rows that would have to change class to make both sides alike. The tree
+    in ``model``, fitted on the cohort's old rows first if there is none, scores the new rows, and
+    ``new_correct`` counts those that it gets right. It is null for substances that it doesn't know.
+    """
+    old = load(spark, data, "labelled_packs")
+    model = cohorts.stored_cohort_model(old, cohort, f"{output_folder(spark, out_dir)}/model")
+    clean = prices.judge_price_lines(load(spark, data, "price_lines")).where(prices.is_clean())
+    packs = materialize(prices.packs_on_sale(clean).select("cip7", "cis"))
+    substances = reusable(_ingredients(spark, data).select("cis", "substance_code"))
+    new = training_rows(packs, _labels(spark, data), substances)
+    pairs = label_drift(cohorts.with_substance(old), cohorts.with_substance(new), *cohorts.PAIR)
+    is_correct = (F.col("class_id") == F.col("predicted_class")).cast("long")
+    return (
+        predict(model, pairs, known_only=True)
+        .groupBy(*pairs.drop("class_id", "n_old", "n_new").columns, "predicted_class")
+        .agg(F.sum(is_correct * F.col("n_new")).alias("new_correct"))
+    )
+
+
 def _labels(spark: SparkSession, data: Data) -> DataFrame:
     return reusable(pack_labels(load(spark, data, "class_lines")))
 
@@ -79,7 +155,8 @@ def _fit_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
     table = spark.read.parquet(f"{folder}/training_table")
     examples = cohorts.split_pairs(table.where(cohorts.WORKING_COHORT.has_row()))
     training = cohorts.training_side(examples)
-    model = load_or_fit_tree(training, cohorts.SUBSTANCE_TREE, f"{folder}/model")
+    fitted_on = cohorts.WORKING_COHORT.described("train")
+    model = load_or_fit_tree(training, cohorts.SUBSTANCE_TREE, f"{folder}/model", fitted_on)
     lines = read_report(spark, f"{folder}/prices")
     counts = {
         "n_lines": lines["n_lines"],

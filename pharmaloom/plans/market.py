@@ -92,10 +92,11 @@ def cheapest_equivalent(spark: SparkSession, data: Data) -> DataFrame:
 def price_changes(spark: SparkSession, data: Data) -> DataFrame:
     """List the days on which a pack's declared price differs from the one before.
 
-    Of several declarations for a day the last received counts, so a pack has at most one row per
-    day by the time that its history is put in order.
+    The history runs through the stored declarations and the later price files. Of several for a day
+    the last received counts, so a pack has at most one row per day when they are put in order.
     """
-    sound = prices.sound_presentations(load(spark, data, "presentations"))
+    delivered = prices.parse_price_lines(load(spark, data, "price_lines"))
+    sound = prices.sound_declarations(load(spark, data, "presentations"), delivered)
     price, previous = F.col("final_price"), F.col("previous_price")
     last_priced = F.max(F.when(price.isNotNull(), F.struct("received_at", price)))
     history = Window.partitionBy("cip7").orderBy("declared_on")

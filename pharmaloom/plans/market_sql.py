@@ -32,7 +32,8 @@ PRICE_CHANGES = f"""
         (declared_on - lag(declared_on) OVER history)::INT AS days_since,
         (final_price - previous_price)::DECIMAL(18, 2) AS difference
     FROM (SELECT cip7, declared_on, last(price ORDER BY received_at, price) AS final_price
-        FROM {sql.SOUND} WHERE price IS NOT NULL AND declared_on IS NOT NULL GROUP BY ALL)
+        FROM {sql.SOUND_OF_ALL_DELIVERIES}
+        WHERE price IS NOT NULL AND declared_on IS NOT NULL GROUP BY ALL)
     WINDOW history AS (PARTITION BY cip7 ORDER BY declared_on)
     QUALIFY difference <> 0"""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue.cohorts import (
     COHORTS,
+    EXAMPLE,
     EXTENDED_COHORT,
     MAX_CATEGORIES,
     N_POINT_FEATURES,
@@ -31,12 +32,14 @@ from pharmaloom.ml.decision_list import correct_by_depth, peel_order
 from pharmaloom.ml.evaluation import holdout_measures, majorities
 from pharmaloom.ml.set_classifier import classify_sets
 from pharmaloom.ml.splits import folds, split_counts
-from pharmaloom.ml.trees import describe_tree, fit_tree, fit_vector_tree, predict, run_experiments
-from pharmaloom.operators.frames import literal_table, union_all, with_totals
+from pharmaloom.ml.tree_nodes import describe_tree
+from pharmaloom.ml.trees import count_examples, fit_tree, fit_vector_tree, predict, run_experiments
+from pharmaloom.operators.frames import expand_copies, literal_table, union_all, with_totals
 from pharmaloom.operators.joins import balanced_join, lookup
 from pharmaloom.sources.libsvm import parse_libsvm, with_features
 from pharmaloom.sources.rejects import accepted
 from pharmaloom.storage.scratch import checkpoint, materialize, reusable
+from pharmaloom.storage.tables import write_table
 
 SWEEP_DEPTHS = (1, 2, 5, 10, 20, 30)
 
@@ -57,6 +60,32 @@ def classify_cohort(spark: SparkSession, data: Data, cohort: Cohort = WORKING_CO
     )
 
 
+def class_probabilities(
+    spark: SparkSession, data: Data, out_dir: str | None = None, cohort: Cohort = WORKING_COHORT
+) -> DataFrame:
+    """Score a cohort's rows with class probabilities, to tell a sure prediction from a guess.
+
+    A class's probability is its share of the training rows in a row's leaf. The table ``scored``
+    holds those of all training classes, by class id. The result shows two: that of the predicted
+    class and that of the row's own.
+    """
+    rows = load(spark, data, "labelled_packs").where(cohort.has_row())
+    examples = materialize(split_counts(rows.select(*EXAMPLE)))
+    model = fit_tree(training_side(examples), SUBSTANCE_TREE)
+    scored = predict(model, expand_copies(examples, "n_rows"), probabilities=True)
+    shares = F.col("probabilities")
+    own_share = F.coalesce(F.try_element_at(shares, "class_id"), F.when(shares.isNotNull(), 0.0))
+    return write_table(scored, f"{output_folder(spark, out_dir)}/scored").select(
+        "cip7",
+        *PAIR,
+        "side",
+        F.col("leaf_id").cast("string"),
+        "predicted_class",
+        F.try_element_at(shares, "predicted_class").alias("predicted_probability"),
+        own_share.alias("true_probability"),
+    )
+
+
 def cohort_experiments(
     spark: SparkSession, data: Data, cohorts: Mapping[str, Cohort] = COHORTS
 ) -> DataFrame:
@@ -103,7 +132,7 @@ def tree_nodes(spark: SparkSession, data: Data, cohort: Cohort = EXTENDED_COHORT
     pairs = count_pairs(load(spark, data, "labelled_packs").where(cohort.has_row()))
     return describe_tree(spark, fit_tree(pairs, SUBSTANCE_TREE)).select(
         "node_path",
-        F.col("split_value").cast("long").alias("split_code"),
+        F.from_json("categories", "array<bigint>")[0].alias("split_code"),
         F.col("predicted_class").cast("long"),
         "n_rows",
         "gini",
@@ -125,7 +154,7 @@ def tree_multi_feature(
     spark: SparkSession, data: Data, cohort: Cohort = WORKING_COHORT
 ) -> DataFrame:
     """Resolve ambiguous substances by also giving the tree form, approval and price."""
-    columns = [*PACK_TREE.categorical, *PACK_TREE.numeric, PACK_TREE.label]
+    columns = [*PACK_TREE.inputs, PACK_TREE.label]
     rows = load(spark, data, "labelled_packs").where(cohort.has_row())
     examples = checkpoint(split_counts(rows.select("cip7", "cis", *columns), columns))
     return (
@@ -156,7 +185,7 @@ def tree_from_libsvm(
     examples = materialize(with_features(counts, n_features).drop("slots", "values"))
     model = fit_vector_tree(training_side(examples), "label", max_categories)
     return (
-        predict(model, examples, label_type="double")
+        predict(model, examples)
         .groupBy("label")
         .agg(*holdout_measures("label"))
         .select(
@@ -170,6 +199,36 @@ def tree_from_libsvm(
     )
 
 
+def inspect_trees(spark: SparkSession, data: Data, cohort: Cohort = WORKING_COHORT) -> DataFrame:
+    """List the nodes of the trees that test numbers or several features, in the data's own terms.
+
+    Each is fitted on all its rows, without a split, and named after the job that measures it.
+    """
+    labelled = load(spark, data, "labelled_packs")
+    packs = checkpoint(count_examples(labelled.where(cohort.has_row()), PACK_TREE))
+    points = accepted(parse_libsvm(load(spark, data, "svm_lines"), N_POINT_FEATURES))
+    counts = points.groupBy("label", "slots", "values").agg(F.count("*").alias("n_rows"))
+    vectors = materialize(with_features(counts, N_POINT_FEATURES).drop("slots", "values"))
+    fitted = {
+        "tree_numeric_feature": fit_tree(checkpoint(count_pairs(labelled)), NUMERIC_TREE),
+        "tree_multi_feature": fit_tree(packs, PACK_TREE),
+        "tree_from_libsvm": fit_vector_tree(vectors, "label", MAX_CATEGORIES),
+    }
+    return union_all(
+        describe_tree(spark, model).select(
+            F.lit(name).alias("model_name"),
+            "node_path",
+            F.col("split_feature").alias("feature_name"),
+            "threshold",
+            "categories",
+            "n_rows",
+            "gini",
+            F.col("predicted_class").cast("double").alias("predicted_label"),
+        )
+        for name, model in fitted.items()
+    )
+
+
 def tree_error_causes(spark: SparkSession, data: Data, max_depth: int = 5) -> DataFrame:
     """Explain the held-out rows of a tree on all substances: which are right, and why the rest not.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import prices
 from pharmaloom.catalogue.inputs import Data, load
-from pharmaloom.functions.amounts import MONEY, parse_amount
+from pharmaloom.functions.amounts import MONEY, parse_amount, parse_double, total_if_present
 from pharmaloom.functions.codes import parse_date
 from pharmaloom.functions.columns import first_match
 from pharmaloom.functions.text import matches, strip_percent
@@ -64,6 +64,31 @@ def price_repair_audit(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def float_amount_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Read the amounts of every declaration as doubles, and show where their total isn't exact.
+
+    ``totals_agree`` says whether base price plus tax, added as doubles, is the double nearest to
+    their sum in cents. It is null where either way of reading them gives no total.
+    """
+    amounts = computed_once(
+        load(spark, data, "presentations"),
+        base_value=parse_double("base_price"),
+        final_value=parse_double("final_price"),
+        tax_value=parse_double("tax"),
+        exact_total=total_if_present(parse_amount("base_price"), parse_amount("tax")),
+    )
+    float_total = F.col("base_value") + F.col("tax_value")
+    return amounts.select(
+        "cip7",
+        "base_value",
+        "final_value",
+        "tax_value",
+        float_total.alias("float_total"),
+        "exact_total",
+        (float_total == F.col("exact_total").cast("string").cast("double")).alias("totals_agree"),
+    )
+
+
 def amount_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Show how the decimal-comma amounts parse, and how much money each outcome holds."""
     return profile_amounts(load(spark, data, "presentations"), prices.AMOUNTS)

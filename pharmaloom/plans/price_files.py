@@ -46,14 +46,28 @@ def scan_delimited(
 def scan_quarantine(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Divert the price lines that don't fit the schema to a log, and return that log.
 
-    Stores the log in ``rejects`` and the other lines, typed, in ``accepted``.
+    The lines are parsed once, into the table ``lines``, whose partition ``outcome=accepted`` holds
+    the typed rows. The log is stored in ``rejects``.
     """
     folder = output_folder(spark, out_dir)
     parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
-    write_table(quarantine(parsed, f"{folder}/rejects"), f"{folder}/accepted")
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    stored = write_table(parsed.withColumn("outcome", outcome), f"{folder}/lines", ["outcome"])
+    quarantine(stored.where(F.col("outcome") == "rejected"), f"{folder}/rejects")
     return read_rejects(spark, f"{folder}/rejects")
 
 
+def scan_quoted_fields(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Read price files whose fields may be in double quotes. Malformed lines go to ``rejects``.
+
+    A quote that is never closed swallows the rest of its own line, but no other line.
+    """
+    layout = replace(prices.PRICE_FILE, quote='"')
+    parsed = parse_delimited(load(spark, data, "price_lines"), layout)
+    rows = quarantine(parsed, f"{output_folder(spark, out_dir)}/rejects")
+    return rows.select("file_name", *prices.FIELDS)
+
+
 def clean_strict(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Keep only the complete price lines without negative amounts, and recompute their total.
 
@@ -111,15 +125,14 @@ def price_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     """
     folder = output_folder(spark, out_dir)
     parsed = prices.parse_price_lines(load(spark, data, "price_lines"))
-    details = ("admin_status", "market_status", "declared_on", "received_at")
-    needed = narrowed(parsed, *prices.CODES, *prices.AMOUNTS, *details)
+    needed = narrowed(parsed, *prices.CODES, *prices.AMOUNTS, *prices.STATUS_FIELDS)
     typed = quarantine(materialize(needed), new_run_log(f"{folder}/rejects"))
-    delivered = _current_declarations(prices.clean_tolerantly(typed))
+    delivered = prices.current_declarations(prices.clean_tolerantly(typed))
 
     table = KeyedTable(spark, f"{folder}/current_prices", delivered.schema, ["cip7"])
     if table.version() < 0:
         earlier = prices.sound_presentations(load(spark, data, "presentations"))
-        table.upsert(_current_declarations(earlier), version=0)
+        table.upsert(prices.current_declarations(earlier), version=0)
 
     version = table.version()
     declaration = F.struct(*delivered.drop("cip7").columns)
@@ -127,11 +140,4 @@ def price_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) ->
     is_newer = F.col("stored").isNull() | (declaration > F.col("stored"))
     if not table.upsert(delivered.join(stored, "cip7", "left").where(is_newer), version + 1):
         raise FileExistsError(f"Another merge has changed {table.path}; run this one again")
-    return table.read().select("cip7", "cis", "cip13", "declared_on", "final_price", "on_sale")
-
-
-def _current_declarations(clean: DataFrame) -> DataFrame:
-    """One row per pack. The columns after ``cip7`` stand in the order that ranks declarations."""
-    latest = prices.latest_declaration("cip13", "on_sale").alias("latest")
-    packs = clean.withColumn("on_sale", prices.is_on_sale()).groupBy("cip7")
-    return packs.agg(latest).select("cip7", "latest.*")
+    return table.read().select(*prices.CURRENT_FIELDS)

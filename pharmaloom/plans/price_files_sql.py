@@ -33,7 +33,6 @@ COUNT_ROWS = f"""
 
 PRICE_UPSERT = f"""
     SELECT cip7, cis, cip13, declared_on, price AS final_price, on_sale
-    FROM (FROM {sql.JUDGED_PRESENTATIONS} UNION ALL BY NAME FROM {sql.JUDGED_LINES})
-    WHERE fault IS NULL
+    FROM {sql.SOUND_OF_ALL_DELIVERIES}
     QUALIFY row_number() OVER (PARTITION BY cip7 ORDER BY declared_on DESC NULLS LAST,
         received_at DESC, price DESC NULLS LAST, cis DESC, cip13 DESC, on_sale DESC) = 1"""

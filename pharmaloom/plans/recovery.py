@@ -19,7 +19,7 @@ from pharmaloom.operators.joins import lookup
 from pharmaloom.plans.json_files import scan_reject_log
 from pharmaloom.sources.delimited import parse_delimited
 from pharmaloom.sources.rejects import accepted
-from pharmaloom.storage.scratch import reusable
+from pharmaloom.storage.scratch import materialize
 
 _GROUPED_AMOUNT = r"[+-]?[0-9]{1,3}(?:[,. \xa0][0-9]{3}){1,4}[.,][0-9]{2}(?:[ \xa0]?€)?"
 _AMOUNT_IN_EUROS = r"[+-]?[0-9]{1,15}[.,][0-9]{2}[ \xa0]?€"
@@ -51,13 +51,16 @@ def field_repairs(spark: SparkSession, data: Data) -> DataFrame:
     """Propose a value for each field of a declaration that is unusable but has one plain reading.
 
     These are amounts with thousands separators or a euro sign, dates in ISO form or without leading
-    zeros, statuses in another case or Unicode form, and short codes that the long code contains.
+    zeros, statuses in another case or Unicode form, and short codes that the long code contains, if
+    other declarations confirm that for its prefix.
     """
+    declarations = load(spark, data, "presentations")
+    contained = _short_code(F.col("cip13"), declarations)
     # In one step with the others, the amounts would make a method too long for the JVM to compile.
     amounts = {f"_{name}": _repaired_amount(F.col(name)) for name in prices.AMOUNTS}
-    rows = computed_once(load(spark, data, "presentations"), **amounts)
+    rows = computed_once(declarations, **amounts)
     proposals = {
-        "cip7": F.when(F.col("cip7").isNull(), _short_code(F.col("cip13"))).cast("string"),
+        "cip7": F.when(F.col("cip7").isNull(), contained).cast("string"),
         "admin_status": _repaired_status(F.col("admin_status"), prices.ACTIVE),
         "market_status": _repaired_status(F.col("market_status"), prices.MARKETED),
         "declared_on": _repaired_date(F.col("declared_on")),
@@ -74,8 +77,10 @@ def field_repairs(spark: SparkSession, data: Data) -> DataFrame:
 def reject_follow_up(spark: SparkSession, data: Data) -> DataFrame:
     """Say for each record in the reject logs whether its pack has a sound declaration by now.
 
-    ``status`` is ``declared``, ``missing``, or ``unidentified`` if neither pack code is readable.
+    Both the stored declarations and the later price files count. ``status`` is ``declared``,
+    ``missing``, or ``unidentified`` if neither pack code is readable.
     """
+    declarations = load(spark, data, "presentations")
     fields = F.split("record", prices.PRICE_FILE.separator)
     short, long = (parse_integer(F.get(fields, prices.FIELDS.index(n))) for n in ("cip7", "cip13"))
     records = (
@@ -83,20 +88,33 @@ def reject_follow_up(spark: SparkSession, data: Data) -> DataFrame:
         .where(F.col("record").isNotNull())
         .groupBy("record")
         .agg(F.count("*").alias("n_entries"))
-        .withColumn("cip7", F.coalesce(short, _short_code(long)))
+        .withColumn("cip7", F.coalesce(short, _short_code(long, declarations)))
     )
-    sound = prices.sound_presentations(load(spark, data, "presentations"))
+    delivered = prices.parse_price_lines(load(spark, data, "price_lines"))
+    sound = prices.sound_declarations(declarations, delivered)
     packs = sound.groupBy("cip7").agg(F.count("*").alias("n_declarations"))
     cases = [(F.col("cip7").isNull(), "unidentified"), (F.col("n_declarations") > 0, "declared")]
-    return lookup(reusable(records), packs, "cip7").select(
+    return lookup(materialize(records), packs, "cip7").select(
         *records.columns, first_match(cases, "missing").alias("status")
     )
 
 
-def _short_code(long_code: Column) -> Column:
-    """A 13-digit pack code is a prefix of five digits, the short code and a check digit."""
-    short = F.substring(long_code.cast("string"), 6, 7).cast("long")
-    return F.when(long_code.between(10**12, 10**13 - 1), short)
+def _short_code(long_code: Column, declarations: DataFrame) -> Column:
+    """The short code within a long one, if most ``declarations`` with its prefix have it there.
+
+    A 13-digit pack code is a prefix of five digits, the short code and a check digit.
+    """
+
+    def prefix(code: Column) -> Column:
+        return F.when(code.between(10**12, 10**13 - 1), F.left(code.cast("string"), F.lit(5)))
+
+    def middle(code: Column) -> Column:
+        return F.substring(code.cast("string"), 6, 7).try_cast("long")
+
+    agrees = (middle(F.col("cip13")) == F.col("cip7")).cast("int")
+    shares = declarations.groupBy(prefix(F.col("cip13")).alias("prefix")).agg(F.avg(agrees).alias("p"))
+    confirmed = shares.where(F.col("p") > 0.5).agg(F.collect_list("prefix")).scalar()
+    return F.when(F.array_contains(confirmed, prefix(long_code)), middle(long_code))
 
 
 def _repaired_status(text: Column, status: str) -> Column:

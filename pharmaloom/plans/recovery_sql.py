@@ -10,6 +10,8 @@ _UTF8_LINES = """(
 
 def _short_code(long_code: str) -> str:
     return f"""CASE WHEN {long_code} > 0 AND length(({long_code})::VARCHAR) = 13
+            AND {long_code} // 100000000 IN (SELECT cip13 // 100000000 FROM presentations
+                GROUP BY 1 HAVING avg((cip13 // 10 % 10000000 = cip7)::INT) > 0.5)
         THEN {long_code} // 10 % 10000000 END"""
 
 
@@ -53,8 +55,9 @@ FIELD_REPAIRS = " UNION ALL ".join(
 
 REJECT_FOLLOW_UP = f"""
     SELECT record, count(*) AS n_entries, cip7, CASE WHEN cip7 IS NULL THEN 'unidentified'
-        WHEN cip7 IN (SELECT cip7 FROM {sql.SOUND}) THEN 'declared' ELSE 'missing' END AS status
-    FROM (SELECT record, {sql.integer("split_part(record, chr(9), 7)")} AS cip13,
-            coalesce({sql.integer("split_part(record, chr(9), 2)")}, {_short_code("cip13")}) AS cip7
+        WHEN cip7 IN (SELECT cip7 FROM {sql.SOUND_OF_ALL_DELIVERIES}) THEN 'declared'
+        ELSE 'missing' END AS status
+    FROM (SELECT record, {sql.integer("split_part(record, chr(9), 7)")} AS code,
+            coalesce({sql.integer("split_part(record, chr(9), 2)")}, {_short_code("code")}) AS cip7
         FROM ({SCAN_REJECT_LOG}) WHERE record IS NOT NULL)
     GROUP BY record, cip7"""

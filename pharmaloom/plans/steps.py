@@ -4,7 +4,6 @@ They are for finding out which step loses or changes a row, and for trying a rul
 before it goes into the integration.
 """
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +11,15 @@ from pharmaloom.catalogue import cohorts, prices
 from pharmaloom.catalogue.compositions import eligible, keyword_rules
 from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels
-from pharmaloom.functions import amounts, codes, text
+from pharmaloom.functions import amounts, codes, text, vectors
 from pharmaloom.ml import trees
+from pharmaloom.ml.tree_nodes import describe_tree
 from pharmaloom.operators.joins import balanced_join
 from pharmaloom.operators.rules import passes
 from pharmaloom.sources.jsonlines import parse_objects
 from pharmaloom.sources.rejects import accepted
-from pharmaloom.storage.scratch import reusable
+from pharmaloom.storage.files import require_new
+from pharmaloom.storage.scratch import checkpoint, reusable
 from pharmaloom.storage.tables import publish_table
 
 
@@ -137,9 +138,11 @@ def extract_id(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def cast_lenient(spark: SparkSession, data: Data) -> DataFrame:
-    """Convert the pack code and class id of every object in the class map, to null if need be."""
+    """Convert the class map's pack codes and class ids to integers and to doubles, or to null."""
+    names = ("cip7", "class_id")
     return rename_column(spark, data).select(
-        *(codes.parse_integer(name).alias(name) for name in ("cip7", "class_id"))
+        *(amounts.parse_double(name).alias(f"{name}_as_double") for name in names),
+        *(codes.parse_integer(name).alias(name) for name in names),
     )
 
 
@@ -182,24 +185,27 @@ def strip_percent(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data: Data) -> DataFrame:
-    """List the non-zero slots of each cohort row's vector for the multi-feature tree."""
+    """List the non-zero slots of each cohort row's vector: its three categories, then its price."""
     rows = filter_cohort(spark, data)
-    encoding = trees.fit_encoding(trees.count_examples(rows, cohorts.PACK_TREE), cohorts.PACK_TREE)
-    slots = F.posexplode(vector_to_array(F.col("features"))).alias("slot", "slot_value")
-    vectors = encoding.transform(rows).select("cip7", *cohorts.PAIR, slots)
-    return vectors.where(F.col("slot_value") != 0)
+    examples = checkpoint(trees.count_examples(rows, cohorts.PACK_TREE))
+    assembled = trees.fit_encoding(examples, cohorts.PACK_TREE).transform(rows)
+    return assembled.select("cip7", *cohorts.PAIR, F.inline(vectors.entries("features")))
 
 
 def tree_fit(spark: SparkSession, data: Data) -> DataFrame:
     """List the nodes of the tree that the working cohort's training side gives."""
     training = cohorts.training_side(cohorts.split_pairs(filter_cohort(spark, data)))
-    return trees.describe_tree(spark, trees.fit_tree(training, cohorts.SUBSTANCE_TREE))
+    return describe_tree(spark, trees.fit_tree(training, cohorts.SUBSTANCE_TREE))
 
 
 def fit_classifier(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Store the working cohort's ``model`` for the scoring jobs, and show what it predicts."""
+    """Store the working cohort's ``model`` for the scoring jobs, and show what it predicts.
+
+    An existing model is neither reused nor replaced: the job raises ``FileExistsError``.
+    """
     rows = filter_cohort(spark, data)
     path = f"{output_folder(spark, out_dir)}/model"
+    require_new(spark, path)
     model = cohorts.stored_cohort_model(rows, cohorts.WORKING_COHORT, path)
     return trees.predict(model, rows.groupBy("substance_code").agg(F.count("*").alias("n_rows")))
 

@@ -51,7 +51,8 @@ JOIN_LABELS = f"""
 EXTRACT_ID = f"SELECT DISTINCT subj, {sql.term_id('subj')} AS subject_id FROM triples"
 
 CAST_LENIENT = f"""
-    SELECT {sql.integer("cip")} AS cip7, {sql.integer("idclass")} AS class_id
+    SELECT {sql.double("cip")} AS cip7_as_double, {sql.double("idclass")} AS class_id_as_double,
+        {sql.integer("cip")} AS cip7, {sql.integer("idclass")} AS class_id
     FROM {sql.CLASS_MEMBERS}"""
 
 PARSE_DATE = f"""

@@ -1,4 +1,4 @@
-"""Delimited text without quoting, read by a typed schema.
+"""Delimited text with one record per line, read by a typed schema.
 
 Spark's CSV reader judges a line only by the columns that a query happens to select, and lets a
 stray quote swallow the separators after it. Here every line is split and every typed field checked,
@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField, S
 
 from pharmaloom.functions.codes import parse_date, parse_integer
 from pharmaloom.functions.columns import first_match
-from pharmaloom.functions.text import decode_ascii, decode_text, finish_decoding
+from pharmaloom.functions.text import decode_ascii, decode_text, finish_decoding, matches
 from pharmaloom.operators.frames import computed_once, expand_copies
 from pharmaloom.operators.joins import lookup
 from pharmaloom.sources.lines import read_lines
@@ -23,12 +23,19 @@ from pharmaloom.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """A layout of fields between ASCII separators, matched to the schema by position."""
+    """A layout of fields between ASCII separators, matched to the schema by position.
+
+    Without a ``quote``, every character but the separator is data. With one, a field that starts
+    with it runs to the next unescaped one, or else to the end of its line, and loses both. Inside,
+    separators are data, and a backslash escapes a quote or a backslash. If text follows the closing
+    quote, the field goes on to the next separator and stays as written.
+    """
 
     schema: StructType
     separator: str = "\t"
     encoding: str = "utf-8"
     date_format: str = "dd/MM/yyyy"
+    quote: str | None = None
 
 
 def read_delimited(
@@ -46,7 +53,7 @@ def parse_delimited(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     the first ill-typed field. ``file_name`` and ``received_at`` are passed on.
     """
     origin = [name for name in ("file_name", "received_at") if name in lines.columns]
-    fields = F.split(decode_ascii("line_bytes", layout.encoding), _pattern(layout.separator))
+    fields = _split(decode_ascii("line_bytes", layout.encoding), layout)
     rows = computed_once(lines.select(*origin, "line_bytes"), _fields=fields).selectExpr(
         *origin,
         "line_bytes",
@@ -69,6 +76,24 @@ def parse_delimited(lines: DataFrame, layout: DelimitedFormat) -> DataFrame:
     return rows.select(*origin, *columns, record.alias("record"), "reason")
 
 
+def _split(line: Column, layout: DelimitedFormat) -> Column:
+    separator = _pattern(layout.separator)
+    plain = F.split(line, separator)
+    if layout.quote is None:
+        return plain
+    quote = _pattern(layout.quote)
+    inside = rf"(?:[^{quote}\\]++|\\[{quote}\\]?)*+"
+    field = rf"(?s){separator}((?:{quote}{inside})?+(?:(?!{separator}).)*+)"
+    enclosed = f"{quote}({inside}){quote}?"
+
+    def unquoted(text: Column) -> Column:
+        content = F.regexp_replace(F.regexp_extract(text, enclosed, 1), rf"\\([{quote}\\])", "$1")
+        return F.when(matches(text, enclosed), content).otherwise(text)
+
+    as_written = F.regexp_extract_all(F.concat(F.lit(layout.separator), line), F.lit(field))
+    return F.when(line.contains(layout.quote), F.transform(as_written, unquoted)).otherwise(plain)
+
+
 def _convert(text: Column, field: StructField, date_format: str) -> Column:
     if isinstance(field.dataType, IntegralType):
         return parse_integer(text).try_cast(field.dataType)

@@ -1,73 +1,177 @@
-"""Text files as tables of lines, and back.
+"""Text files as tables of lines, byte for byte, and back.
 
 A file that is too large for one task is kept as a folder ``file=<name>.parts``, whose part files
-hold its lines in the order of their numbers. The reader treats such a folder as one file.
+hold its lines in the order of their paths. The reader treats such a folder as one file.
 """
 
+import codecs
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pharmaloom.functions.columns import record
 from pharmaloom.functions.text import decode_text
+from pharmaloom.operators.frames import union_all
 from pharmaloom.operators.joins import lookup
 from pharmaloom.operators.ranking import number_rows
 from pharmaloom.storage.files import is_folder, resolve
+from pharmaloom.storage.scratch import materialize
 
+_FILES_OPENED_AT_ONCE = 16
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files below a folder.
+
+def read_lines(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """The lines of a file, or of the files below a folder: all, or those with the URIs ``files``.
 
     ``line_bytes`` is the line as stored and ``line_text`` the same read as UTF-8. ``file_name`` is
     relative to ``path``, ``received_at`` is when the file was written, and ``line_id`` sorts the
-    lines of a file in reading order. A byte order mark at the start of a file is left out.
+    lines of a file in reading order.
+
+    Spark's reader drops three bytes that look like a byte order mark from the start of a file. So
+    the start of each file is looked at first, and the lines that lost them get them back.
     """
-    text = spark.read.text(path, recursiveFileLookup=True)
-    part = F.col("_metadata.file_path")
-    # The length comes first so that part 100000 follows part 99999.
-    position = F.struct(
-        F.length(part), part, "_metadata.file_block_start", F.monotonically_increasing_id()
+    text = spark.read.text(path if files is None else _exactly(spark, files), recursiveFileLookup=True)
+    heads = _first_bytes(spark, text.inputFiles())
+    marked = {uri for uri, head in heads.items() if head.startswith(codecs.BOM_UTF8)}
+    if marked:
+        only_marks = {uri for uri in marked if heads[uri] == codecs.BOM_UTF8}
+        readers = (
+            (_plain_lines, heads.keys() - marked),
+            (_marked_lines, marked - only_marks),
+            (_whole_files, only_marks),
+        )
+        lines = union_all(read(spark, _exactly(spark, sorted(uris))) for read, uris in readers if uris)
+    else:
+        lines = _located(text, F.col("value"))
+    return lines.select(
+        "line_id",
+        _file_name(spark, path).alias("file_name"),
+        "received_at",
+        F.col("value").cast("binary").alias("line_bytes"),
+        F.make_valid_utf8("value").alias("line_text"),
+    )
+
+
+def _first_bytes(spark: SparkSession, uris: Sequence[str]) -> dict[str, bytes]:
+    """One byte more than a mark of each file, after decompression. No Spark reader reads so little."""
+    hadoop, as_uri = spark._jvm.org.apache.hadoop, spark._jvm.java.net.URI
+    settings, as_path = spark._jsparkSession.sessionState().newHadoopConf(), hadoop.fs.Path
+    compressions = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def head(uri: str) -> bytes:
+        location = as_path(as_uri(uri))
+        stream = location.getFileSystem(settings).open(location)
+        try:
+            if (codec := compressions.getCodec(location)) is not None:
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(len(codecs.BOM_UTF8) + 1))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(min(_FILES_OPENED_AT_ONCE, len(uris) // 32 + 1)) as pool:
+        return dict(zip(uris, pool.map(head, uris)))
+
+
+def _exactly(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """Paths for Spark's readers that name these files and no others."""
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", as_path(as_uri(uri)).toString()) for uri in uris]
+
+
+def _located(files: DataFrame, value: Column) -> DataFrame:
+    address = F.col("_metadata.file_path")
+    # The length comes before the name so that part 100000 follows part 99999.
+    split = record(
+        folder=F.left(address, F.length(address) - F.length(F.col("_metadata.file_name"))),
+        length=F.length(address),
+        address=address,
+        start=F.col("_metadata.file_block_start"),
+    )
+    return files.select(
+        record(split=split, row=F.monotonically_increasing_id()).alias("line_id"),
+        address.alias("address"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        value.alias("value"),
     )
-    return text.select(position.alias("line_id"), *line_columns(spark, path))
 
 
-def line_columns(spark: SparkSession, path: str) -> list[Column]:
-    """The columns of :func:`read_lines` but ``line_id``, for a text source opened at ``path``."""
+def _plain_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return _located(spark.read.text(paths), F.col("value"))
+
+
+def _marked_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = _plain_lines(spark, paths)
+    firsts = lines.groupBy("address").agg(F.min("line_id").alias("first_id"))
+    mark = F.when(F.col("line_id") == F.col("first_id"), "\ufeff").otherwise("")
+    restored = lines.join(F.broadcast(firsts), "address").withColumn("value", F.concat(mark, "value"))
+    return restored.drop("first_id")
+
+
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return _located(spark.read.format("binaryFile").load(paths), F.col("content").cast("string"))
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
     _, root = resolve(spark, path)
     folder = root if is_folder(spark, path) else root.getParent()
-    address = F.col("_metadata.file_path")
+    address = F.col("address")
     relative = F.regexp_replace(address, rf"\A.*?\Q{folder.toUri().getRawPath()}\E/", "")
     plain_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     # The name of a file in parts was escaped by write_lines, as a partition value and as a URI.
-    escaped = F.regexp_extract(address, r"/file=([^/]*)\.parts/[^/]*\z", 1)
+    escaped = F.regexp_extract(address, r"/file=([^/]*)\.parts/(?:from=[0-9]+/)?[^/]*\z", 1)
     parts_name = F.url_decode(F.url_decode(F.url_decode(escaped)))
     in_parts = address.contains("/file=") & address.contains(".parts/")
-    return [
-        F.when(in_parts, parts_name).otherwise(plain_name).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").cast("binary").alias("line_bytes"),
-        F.make_valid_utf8("value").alias("line_text"),
-    ]
+    return F.when(in_parts, parts_name).otherwise(plain_name)
 
 
-def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+def write_lines(
+    lines: DataFrame, path: str, folders: Sequence[str] = (), runs: Column | None = None
+) -> None:
     """Write ``line_text`` to a file in parts per ``file_name``, below the partitions ``folders``.
 
-    The lines of a file keep their order if they are range-partitioned by file and ``line_id``.
+    The lines of a file keep their order if they are range-partitioned by file and ``line_id``. Or
+    else ``runs`` gives the number of the first line of each unbroken run that one task holds, and
+    each run gets a folder ``from=<number>`` within the parts.
     """
-    named = lines.withColumn("file", F.concat(F.url_encode("file_name"), F.lit(".parts")))
-    ordered = named.sortWithinPartitions(*folders, "file", "line_id")
-    ordered.select(*folders, "file", "line_text").write.partitionBy(*folders, "file").text(path)
+    levels = {"file": F.concat(F.url_encode("file_name"), F.lit(".parts"))}
+    if runs is not None:
+        levels["from"] = F.lpad(runs.cast("string"), 19, "0")
+    ordered = lines.withColumns(levels).sortWithinPartitions(*folders, *levels, "line_id")
+    ordered.select(*folders, *levels, "line_text").write.partitionBy(*folders, *levels).text(path)
 
 
 def transcode(lines: DataFrame, encoding: str, path: str) -> DataFrame:
-    """Write the files again as UTF-8, and return ``file_name``, ``line_no`` and ``line_text``."""
-    raw = lines.select("file_name", "line_id", "line_bytes")
-    numbered, _ = number_rows(raw, ["file_name", "line_id"], "line_id")
-    decoded = numbered.withColumn("line_text", decode_text("line_bytes", encoding))
-    write_lines(decoded, path)
-    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    line_no = F.col("line_id") - F.col("first_id") + 1
-    return lookup(decoded, starts, "file_name").select(
-        "file_name", line_no.alias("line_no"), "line_text"
+    """Write the files again as UTF-8, and return ``file_name``, ``line_no`` and ``line_text``.
+
+    Lines from :func:`read_lines` stay in the task that reads them: only the line count of each split
+    is shuffled. A table of lines may be in any order, and is sorted first.
+    """
+    raw, text = lines.select("file_name", "line_id", "line_bytes"), decode_text("line_bytes", encoding)
+    if isinstance(lines.schema["line_id"].dataType, StructType):
+        decoded = _with_split_starts(raw).withColumn("line_text", text)
+        write_lines(decoded, path, runs=F.col("first_no"))
+    else:
+        decoded = number_rows(raw, ["file_name", "line_id"], "line_id")[0].withColumn("line_text", text)
+        write_lines(decoded, path)
+        starts = decoded.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+        decoded = lookup(decoded, starts, "file_name").withColumn("first_no", F.lit(1))
+    line_no = F.col("line_id") - F.col("first_id") + F.col("first_no")
+    return decoded.select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _with_split_starts(lines: DataFrame) -> DataFrame:
+    """Make ``line_id`` a number, and add that and the line number of the first line of its split."""
+    lines = lines.withColumns({"split": F.col("line_id.split"), "line_id": F.col("line_id.row")})
+    n_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    starts = (
+        lines.groupBy("file_name", "split")
+        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+        .select(F.xxhash64("split").alias("split"), "first_id", (n_before + 1).alias("first_no"))
     )
+    # Three numbers for each split are less than Spark itself keeps about it.
+    hashed = lines.withColumn("split", F.xxhash64("split"))
+    return hashed.join(F.broadcast(materialize(starts)), "split")

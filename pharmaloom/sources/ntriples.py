@@ -36,11 +36,7 @@ _NAME_PART = rf"{_NAME_START}\-\u00B7\u0300-\u036F\u203F\u2040"
 _BLANK = rf"_:[{_NAME_START}](?:\.*+[{_NAME_PART}]++)*+"
 _GAP = r"[ \t]*"
 _COMMENT = "(?:#(?s:.*))?"
-_STATEMENT = (
-    rf"\A{_GAP}(?:<({_IRI})>|({_BLANK})){_GAP}<({_IRI})>{_GAP}(?=(.))"
-    rf'(?:<({_IRI})>|({_BLANK})|"({_TEXT})"(?:@({_LANGUAGE})|(\^\^)<({_IRI})>)?)'
-    rf"{_GAP}\.{_GAP}{_COMMENT}\z"
-)
+_SCHEME = rf"(?=(?:[A-Za-z]|{_UCHAR})(?:[A-Za-z0-9+.-]++|{_UCHAR})*+:)"
 _PARTS = {
     "subj": "$1$2",
     "pred": "$3",
@@ -53,16 +49,28 @@ _PARTS = {
 _KINDS = {"<": "iri", "_": "blank", '"': "literal"}
 
 
-def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
+def read_ntriples(spark: SparkSession, path: str, relative_iris: bool = False) -> DataFrame:
     """Parse the files at ``path``."""
-    return parse_ntriples(read_lines(spark, path))
+    return parse_ntriples(read_lines(spark, path), relative_iris)
+
+
+def _statement_pattern(iri: str) -> str:
+    return (
+        rf"\A{_GAP}(?:<({iri})>|({_BLANK})){_GAP}<({iri})>{_GAP}(?=(.))"
+        rf'(?:<({iri})>|({_BLANK})|"({_TEXT})"(?:@({_LANGUAGE})|(\^\^)<({iri})>)?)'
+        rf"{_GAP}\.{_GAP}{_COMMENT}\z"
+    )
+
 
+def parse_ntriples(lines: DataFrame, relative_iris: bool = False) -> DataFrame:
+    """A statement per line, or its ``record`` and a ``reason``. Blanks and comments give no row.
 
-def parse_ntriples(lines: DataFrame) -> DataFrame:
-    """A statement per line, or its ``record`` and a ``reason``. Blanks and comments give no row."""
+    The standard wants every IRI to have a scheme; ``relative_iris`` also accepts those without.
+    """
+    statement = _statement_pattern(_IRI if relative_iris else _SCHEME + _IRI)
     origin = [name for name in ("file_name",) if name in lines.columns]
     # One match takes the line apart: no line holds the line feed that separates its parts.
-    parts = F.split(F.regexp_replace("line_text", _STATEMENT, "\n".join(_PARTS.values())), "\n")
+    parts = F.split(F.regexp_replace("line_text", statement, "\n".join(_PARTS.values())), "\n")
     valid = F.size("parts") == len(_PARTS)
     part = {name: F.when(valid, F.col("parts")[place]) for place, name in enumerate(_PARTS)}
     kind = first_match((part["obj_start"] == start, name) for start, name in _KINDS.items())
@@ -103,11 +111,26 @@ def _resolve(piece: Column) -> Column:
     )
 
 
+def annotation_losses(statements: DataFrame) -> DataFrame:
+    """The statements of which :func:`write_ntriples` leaves something out, with the ``reason``."""
+    is_literal, has_tag = F.col("obj_kind") == "literal", F.col("lang").isNotNull()
+    has_type = F.col("datatype").isNotNull()
+    reason = first_match(
+        [
+            (~is_literal, "annotation_on_resource"),
+            (has_tag & ~matches("lang", _LANGUAGE), "malformed_language_tag"),
+            (has_tag & has_type, "datatype_beside_language_tag"),
+        ]
+    )
+    annotated = statements.where(has_tag | has_type).withColumn("reason", reason)
+    return annotated.where(F.col("reason").isNotNull())
+
+
 def write_ntriples(statements: DataFrame, path: str) -> None:
-    """Write statements as files that read back to the same.
+    """Write statements as files that read back to the same, relative IRIs as they are.
 
     RDF allows a literal a well-formed language tag or a datatype, and other objects neither. Of a
-    literal with both the tag is written; whatever RDF doesn't allow is left out.
+    literal with both the tag is written. :func:`annotation_losses` lists what is left out.
     """
     obj, lang, datatype = F.col("obj"), F.col("lang"), F.col("datatype")
     text = obj

@@ -1,11 +1,13 @@
 """Flat RDF/XML: resources below the root, and one element per property below them.
 
 Spark's XML reader neither resolves namespaces nor checks that a document is well-formed, so each
-task runs Python's expat over its Arrow batches of documents.
+task runs Python's expat over its Arrow batches of documents. A document is checked in a first pass,
+and its statements leave in batches during a second. It is held whole, so it must be under 2 GB.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COLUMNS = (*STATEMENT_COLUMNS, "file_name", "record", "reason")
 _ROWS_PER_BATCH = 20_000
+_PIECE_LENGTH = 1 << 20
 
 # Expat joins namespace, local name and prefix with this character, which XML itself forbids.
 _SEPARATOR = "\x01"
@@ -46,30 +49,38 @@ def parse_rdfxml(documents: DataFrame) -> DataFrame:
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for batch in batches:
-        for doc_id, document in zip(*batch.columns):
-            rows += _document_rows(doc_id.as_py(), document.as_py() or "")
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield _as_batch(rows)
-                rows = []
-    if rows:
-        yield _as_batch(rows)
+    rows = (
+        row
+        for batch in batches
+        for doc_id, document in zip(*batch.columns)
+        for row in _document_rows(doc_id.as_py(), document.as_py() or "")
+    )
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield _as_batch(some)
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column, pa.string()) for column in zip(*rows)], _COLUMNS)
 
 
-def _document_rows(doc_id: str, document: str | bytes) -> list[tuple]:
+def _document_rows(doc_id: str, document: str | bytes) -> Iterator[tuple]:
     try:
-        return [(*statement, None, None, None) for statement in _statements(document)]
+        _new_parser().Parse(document, True)
     except (expat.ExpatError, LookupError, ValueError) as error:
         text = document if isinstance(document, str) else document.decode(errors="replace")
-        return [(*[None] * len(STATEMENT_COLUMNS), doc_id, text, f"not_well_formed: {error}")]
+        yield *[None] * len(STATEMENT_COLUMNS), doc_id, text, f"not_well_formed: {error}"
+    else:
+        yield from _statement_rows(document)
 
 
-def _statements(document: str | bytes) -> list[tuple]:
+def _new_parser() -> "expat.XMLParserType":
+    parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
+    parser.namespace_prefixes = True
+    parser.buffer_text = True
+    return parser
+
+
+def _statement_rows(document: str | bytes) -> Iterator[tuple]:
     statements, text = [], []
     depth, subject, open_property = 0, None, None
 
@@ -92,17 +103,17 @@ def _statements(document: str | bytes) -> list[tuple]:
         resource = open_property.get("rdf:resource")
         value, kind = ("".join(text), "literal") if resource is None else (resource, "iri")
         lang, datatype = open_property.get("xml:lang"), open_property.get("rdf:datatype")
-        statements.append((subject, predicate, value, kind, lang, datatype))
+        statements.append((subject, predicate, value, kind, lang, datatype, None, None, None))
         open_property = None
 
-    parser = expat.ParserCreate(namespace_separator=_SEPARATOR)
-    parser.namespace_prefixes = True
-    parser.buffer_text = True
+    parser = _new_parser()
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = text.append
-    parser.Parse(document, True)
-    return statements
+    for at in range(0, len(document), _PIECE_LENGTH):
+        parser.Parse(document[at : at + _PIECE_LENGTH], at + _PIECE_LENGTH >= len(document))
+        yield from statements
+        statements.clear()
 
 
 def _as_written(attributes: dict[str, str]) -> dict[str, str]:

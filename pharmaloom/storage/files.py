@@ -70,7 +70,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> s
     return path
 
 
-def write_report(spark: SparkSession, folder: str, **figures: int) -> None:
+def write_report(spark: SparkSession, folder: str, **figures: object) -> None:
     """Log a few figures about a table and keep them in its folder."""
     log.info("%s: %s", folder, figures)
     system, location = resolve(spark, f"{folder}/{REPORT_FILE}")
@@ -81,7 +81,7 @@ def write_report(spark: SparkSession, folder: str, **figures: int) -> None:
         stream.close()
 
 
-def read_report(spark: SparkSession, folder: str) -> dict[str, int]:
+def read_report(spark: SparkSession, folder: str) -> dict:
     """The figures that :func:`write_report` kept in a folder."""
     system, location = resolve(spark, f"{folder}/{REPORT_FILE}")
     stream = system.open(location)

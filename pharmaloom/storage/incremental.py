@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pharmaloom.storage.buckets import writer_for
 from pharmaloom.storage.files import exists, publish, visible_children
 
 DELETED = "is_deleted"
@@ -26,7 +27,7 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer = writer_for(rows.select(*self.schema.names), *self.partition_by)
         publish(self.spark, f"{self.path}/batch={batch}", writer.format(self.file_format).save)
 
     def read_batches(self) -> DataFrame:
@@ -46,6 +47,7 @@ class KeyedTable:
 
     An update costs as much as its changes. After ``max_changes`` updates the next one writes a new
     snapshot, so reading stays cheap too. Folders older than the last snapshot aren't read again.
+    If a key bucket is among the ``keys``, the files are sorted by it, and a filter on it reaches them.
     """
 
     spark: SparkSession
@@ -83,7 +85,7 @@ class KeyedTable:
             kind, content = "snapshot", self._apply(self._read(folders), changes)
         else:
             kind, content = "changes", changes.withColumn("version", F.lit(version).cast("long"))
-        publish(self.spark, f"{self.path}/{version:012d}.{kind}", content.write.parquet)
+        publish(self.spark, f"{self.path}/{version:012d}.{kind}", writer_for(content).parquet)
         return True
 
     def _live_folders(self) -> list[str]:
@@ -101,8 +103,9 @@ class KeyedTable:
         changes = self.spark.read.parquet(*later)
         columns = [*self.schema.names, DELETED]
         if len(later) > 1:
-            newest = F.max_by(F.struct(*columns), "version").alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+            values = F.struct(*(name for name in columns if name not in self.keys))
+            newest = F.max_by(values, "version").alias("newest")
+            changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         return self._apply(rows, changes.select(*columns))
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, V
 
 from pharmaloom.functions.columns import total
 
+FEW_ROWS = 1000
+
 # Spark holds its threshold against compressed files. Rows in memory may be this much larger.
 _DECODED_FACTOR = 4
 
@@ -29,11 +31,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small in memory too. A few kilobytes of file can hold a billion copies."""
     if not is_small(rows):
         return False
-    if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation":
-        return True
     return rows.agg(total(row_bytes(rows))).collect()[0][0] <= broadcast_limit(rows.sparkSession)
 
 
+def is_literal(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a few rows that the plan itself holds, such as parameters."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.nodeName() == "LocalRelation" and plan.data().size() <= FEW_ROWS
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in memory: eight bytes per column, plus its texts and nested values."""
     varying = (field.name for field in rows.schema if _varies_in_size(field))

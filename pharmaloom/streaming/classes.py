@@ -9,9 +9,10 @@ from pharmaloom.catalogue.compositions import nature_rule
 from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.ml.evaluation import majorities
 from pharmaloom.ml.trees import predict
-from pharmaloom.operators.joins import lookup
+from pharmaloom.operators.joins import lookup, rows_for_keys
+from pharmaloom.storage.buckets import BUCKET, with_bucket
 from pharmaloom.storage.incremental import DELETED, KeyedTable
-from pharmaloom.storage.scratch import materialize, reusable, temporary_scratch
+from pharmaloom.storage.scratch import materialize, temporary_scratch
 from pharmaloom.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
 
 _ALERT_SCHEMA = (
@@ -25,20 +26,21 @@ def stream_ambiguity_alerts(
 ) -> DataFrame:
     """Keep a table of ``alerts`` on the classes of a substance other than its majority class.
 
-    The stream's state counts the pairs, and ``pair_counts`` mirrors it. Only the substances that a
-    micro-batch touches are judged again; an alert is withdrawn when its class takes the lead.
+    The stream's state counts the pairs, and ``pair_counts`` mirrors it by bucket of the substance.
+    Only the substances that a micro-batch touches are read and judged again; an alert is withdrawn
+    when its class takes the lead.
     """
     folder = output_folder(spark, out_dir)
     pairs = count_pairs(open_stream(spark, data, "labelled_packs", pace))
-    counts = KeyedTable(spark, f"{folder}/pair_counts", pairs.schema, PAIR)
+    pairs = with_bucket(pairs, "substance_code")
+    counts = KeyedTable(spark, f"{folder}/pair_counts", pairs.schema, [BUCKET, *PAIR])
     alerts = KeyedTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERT_SCHEMA), PAIR)
 
     def store(batch: DataFrame, number: int) -> None:
         with temporary_scratch(spark):
             changed = materialize(batch)
             counts.upsert(changed, number)
-            touched = changed.select("substance_code").distinct()
-            rivals = reusable(lookup(counts.read(), touched, "substance_code", "left_semi"))
+            rivals = rows_for_keys(counts.read(), changed, "substance_code")
             leaders = majorities(rivals, *PAIR).drop("n_rows", "n_classes")
             judged = lookup(rivals, leaders, "substance_code")
             leads = F.col("class_id") == F.col("majority_class")

@@ -1,5 +1,7 @@
 """Streams of price lines and declarations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,12 +12,16 @@ from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels, training_rows
 from pharmaloom.functions.amounts import MONEY_SUM
 from pharmaloom.functions.columns import total
+from pharmaloom.operators.frames import literal_table
+from pharmaloom.operators.joins import rows_for_keys
 from pharmaloom.sources.rejects import REJECT_SCHEMA, rejected
+from pharmaloom.storage.buckets import with_bucket, writer_for
 from pharmaloom.storage.files import publish
 from pharmaloom.storage.incremental import AppendTable, KeyedTable
-from pharmaloom.storage.scratch import reusable, temporary_scratch
-from pharmaloom.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
+from pharmaloom.storage.scratch import materialize, temporary_scratch
+from pharmaloom.streaming.runner import CATCH_UP, Pace, batch_lines, open_stream, run_stream
 
+_LINE_SCHEMA = "file_name string, received_at timestamp, line_bytes binary"
 _TRAINING_SCHEMA = (
     "cip7 bigint, cis bigint, class_id bigint, substance_code bigint, form string, "
     "product string, final_price decimal(18,2)"
@@ -30,22 +36,22 @@ def stream_price_ingest(
     Appends clean rows to ``clean``, malformed lines to ``rejects`` and counts to ``file_counts``.
     """
     folder = output_folder(spark, out_dir)
-    lines = prices.judge_price_lines(open_stream(spark, data, "price_lines", pace))
-    clean_schema = lines.drop("record", "reason", "rule_name", "outcome").schema
+    layout = prices.judge_price_lines(literal_table(spark, [], _LINE_SCHEMA))
+    clean_schema = layout.drop("record", "reason", "rule_name", "outcome").schema
     clean = AppendTable(spark, f"{folder}/clean", clean_schema)
     rejects = AppendTable(spark, f"{folder}/rejects", REJECT_SCHEMA, "json")
-    counts = AppendTable(spark, f"{folder}/file_counts", _count_outcomes(lines).schema)
+    counts = AppendTable(spark, f"{folder}/file_counts", _count_outcomes(layout).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            clean.append(batch.where(prices.is_clean()), number)
-            rejects.append(rejected(batch), number)
-            counts.append(_count_outcomes(batch), number)
-        finally:
-            batch.unpersist()
-
-    run_stream(lines.writeStream.foreachBatch(store), folder, pace)
+        with temporary_scratch(spark):
+            lines = prices.judge_price_lines(batch_lines(batch, data, "price_lines"))
+            judged = materialize(lines, partition_by=["outcome"])
+            clean.append(judged.where(prices.is_clean()), number)
+            rejects.append(rejected(judged.where(F.col("outcome") == "malformed")), number)
+            counts.append(_count_outcomes(judged), number)
+
+    arriving = open_stream(spark, data, "price_lines", pace)
+    run_stream(arriving.writeStream.foreachBatch(store), folder, pace)
     sums = (F.sum(name).alias(name) for name in counts.schema.names if name != "file_name")
     return counts.read().groupBy("file_name").agg(*sums)
 
@@ -86,23 +92,31 @@ def stream_training_rows(
     """Append to ``training_rows`` as declarations arrive.
 
     Ingredients and labels are prepared once, in ``standing``, and stay as they are across restarts.
+    They are stored by key bucket, and a micro-batch reads and joins only those of its own packs.
     """
     folder = output_folder(spark, out_dir)
 
-    def standing(name: str, rows: DataFrame) -> DataFrame:
-        path = publish(spark, f"{folder}/standing/{name}", rows.write.parquet)
-        return spark.read.schema(rows.schema).parquet(path)
+    def standing(name: str, key: str, prepare: Callable[[], DataFrame]) -> DataFrame:
+        def write(path: str) -> None:
+            writer_for(with_bucket(prepare(), key)).parquet(path)
+
+        return spark.read.parquet(publish(spark, f"{folder}/standing/{name}", write))
+
+    def named_substances() -> DataFrame:
+        named = ingredients(load(spark, data, "compositions"), load(spark, data, "products"))
+        return named.select("cis", "substance_code", "form", "product")
 
-    named = ingredients(load(spark, data, "compositions"), load(spark, data, "products"))
-    named = standing("ingredients", named.select("cis", "substance_code", "form", "product"))
-    labels = standing("labels", pack_labels(load(spark, data, "class_lines")))
+    named = standing("ingredients", "cis", named_substances)
+    labels = standing("labels", "cip7", lambda: pack_labels(load(spark, data, "class_lines")))
     sound = prices.sound_presentations(open_stream(spark, data, "presentations", pace))
     packs = prices.packs_on_sale(sound).select("cip7", "cis", "final_price")
     table = AppendTable(spark, f"{folder}/training_rows", StructType.fromDDL(_TRAINING_SCHEMA))
 
     def store(batch: DataFrame, number: int) -> None:
         with temporary_scratch(spark):
-            table.append(training_rows(reusable(batch), labels, named), number)
+            new = materialize(batch)
+            own = rows_for_keys(labels, new, "cip7"), rows_for_keys(named, new, "cis")
+            table.append(training_rows(new, *own), number)
 
     run_stream(packs.writeStream.foreachBatch(store), folder, pace)
     return table.read()

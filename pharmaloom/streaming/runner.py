@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pharmaloom.catalogue.inputs import Data, is_text, locate
-from pharmaloom.sources.lines import line_columns
+from pharmaloom.sources.lines import read_lines
 from pharmaloom.storage.files import is_folder
 
 
@@ -25,9 +25,11 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def open_stream(spark: SparkSession, data: Data, source: str, pace: Pace) -> DataFrame:
-    """The rows or lines of a source, as its files arrive."""
+    """The rows of a table as its files arrive; of delivered text, the files for ``batch_lines``."""
     location = locate(data, source)
     if pace.max_files:
         reader = spark.readStream.option("maxFilesPerTrigger", pace.max_files)
@@ -37,10 +39,19 @@ def open_stream(spark: SparkSession, data: Data, source: str, pace: Pace) -> Dat
     parent, _, name = location.rpartition("/")
     watched = location if is_folder(spark, location) else f"{parent or '.'}/{{{name}}}"
     if is_text(data, source):
-        return reader.text(watched, recursiveFileLookup=True).select(*line_columns(spark, location))
+        files = reader.format("binaryFile").schema(_FILE_SCHEMA)
+        return files.load(watched, recursiveFileLookup=True).select("_metadata.file_path")
     return reader.schema(spark.read.parquet(location).schema).parquet(watched)
 
 
+def batch_lines(batch: DataFrame, data: Data, source: str) -> DataFrame:
+    """The lines of a micro-batch. Delivered files are read byte for byte, as by the batch jobs."""
+    if not is_text(data, source):
+        return batch
+    files = [uri for (uri,) in batch.collect()]
+    return read_lines(batch.sparkSession, locate(data, source), files)
+
+
 def run_stream(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream with its checkpoint in ``folder`` until it has caught up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -11,6 +11,7 @@ from pharmaloom.operators.triples import (
     star_schema,
     star_statements,
 )
+from pharmaloom.storage.buckets import with_bucket
 from pharmaloom.storage.incremental import AppendTable
 from pharmaloom.storage.scratch import temporary_scratch
 from pharmaloom.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
@@ -22,10 +23,12 @@ def stream_product_table(
     """Append to ``product_table`` whenever statements complete or extend a pack.
 
     The statements seen so far are kept in the table ``statements`` rather than in the state of a
-    stream-to-stream join, where all those of one pack would have to stay with one task.
+    stream-to-stream join, where all those of one pack would have to stay with one task. It is stored by
+    key bucket, so a micro-batch reads back only what lies near its own packs.
     """
     folder = output_folder(spark, out_dir)
-    arriving = star_statements(open_stream(spark, data, "triples", pace), PACK_PROPERTIES, "cip13")
+    triples = open_stream(spark, data, "triples", pace)
+    arriving = with_bucket(star_statements(triples, PACK_PROPERTIES, "cip13"), "cip13")
     statements = AppendTable(
         spark, f"{folder}/statements", arriving.schema, partition_by=["property_name"]
     )

@@ -32,8 +32,15 @@ def at_scale(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def generated() -> Catalogue:
-    return Catalogue(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def generated(data_dir) -> Catalogue:
+    return Catalogue(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")

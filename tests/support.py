@@ -70,7 +70,10 @@ def task_sizes(rows: DataFrame) -> list[int]:
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     with ExitStack() as stack:
         for key, value in values.items():
-            stack.callback(spark.conf.set, key, spark.conf.get(key))
+            if (before := spark.conf.get(key, None)) is None:
+                stack.callback(spark.conf.unset, key)
+            else:
+                stack.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
 

@@ -1,12 +1,15 @@
-"""The RDF/XML jobs against a tree-based parser."""
+"""The jobs that read RDF/XML, against a tree-based parser."""
 
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
 
-from pharmaloom.catalogue.definitions_sql import PRODUCT_TABLE
-from pharmaloom.plans import graph_files
+from pharmaloom.catalogue.definitions_sql import LABELS, PRODUCT_TABLE, SUBSTANCE_SETS
+from pharmaloom.plans import graph_files, integration
+from pharmaloom.plans.graph_files_sql import SCAN_NTRIPLES
+from pharmaloom.plans.graph_tables_sql import PRODUCT_SHEET
+from pharmaloom.plans.price_files_sql import PRICE_UPSERT
 from tests import catalogues
 from tests.support import assert_rows
 
@@ -51,3 +54,24 @@ def test_documents_become_statements(spark, catalogue, statements):
 def test_documents_become_the_product_table(spark, catalogue, statements, tmp_path):
     graph = catalogues.write(tmp_path, triples=[statement[:3] for statement in statements])
     graph.assert_equal(graph_files.rdfxml_product_table(spark, catalogue.folder), PRODUCT_TABLE)
+
+
+def test_the_master_table_attaches_every_source_to_each_pack(spark, catalogue, statements, tmp_path):
+    whole_graph = [
+        *catalogue.rows("SELECT subj, pred, obj, lang FROM triples"),
+        *catalogue.rows(f"SELECT subj, pred, obj, lang FROM ({SCAN_NTRIPLES})"),
+        *((*statement[:3], statement[4]) for statement in statements),
+    ]
+    graph = catalogues.write(tmp_path, triples=whole_graph)
+    sheets = {cip13: values[:4] for cip13, *values in graph.rows(PRODUCT_SHEET)}
+    packs = catalogue.rows(
+        f"""SELECT p.*, product, substances, class_ids FROM ({PRICE_UPSERT}) p
+        LEFT JOIN (SELECT cis, min(product) AS product FROM products GROUP BY cis) USING (cis)
+        LEFT JOIN {SUBSTANCE_SETS} USING (cis)
+        LEFT JOIN (SELECT cip7, string_agg(class_id::VARCHAR, ',' ORDER BY class_id) AS class_ids
+            FROM (SELECT DISTINCT * FROM {LABELS}) GROUP BY cip7) USING (cip7)"""
+    )
+    assert_rows(
+        integration.pack_master_table(spark, catalogue.folder),
+        [(*pack, *sheets.get(pack[2], [None] * 4)) for pack in packs],
+    )

@@ -1,5 +1,7 @@
 """The model jobs, against brute-force trees and the bounds that a random split must keep."""
 
+import json
+import random
 from collections import Counter, defaultdict
 from itertools import groupby
 from math import sqrt
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import definitions_sql as sql
 from pharmaloom.catalogue.cohorts import COHORTS, EXTENDED_COHORT, WORKING_COHORT, Cohort
-from pharmaloom.ml import splits, trees
-from pharmaloom.ml.trees import TreeSpec, describe_tree, fit_tree, load_or_fit_tree, predict
+from pharmaloom.ml import decision_list, splits
+from pharmaloom.ml.tree_features import TreeSpec
+from pharmaloom.ml.tree_nodes import describe_tree
+from pharmaloom.ml.trees import fit_tree, load_or_fit_tree, predict
 from pharmaloom.plans import features, models, steps
 from pharmaloom.plans.features_sql import POINTS
 from tests import catalogues
@@ -257,16 +261,113 @@ def test_stored_tree_tells_null_empty_and_unseen_categories_apart(spark, tmp_pat
     model = load_or_fit_tree(examples.limit(0), spec, f"{tmp_path}/model")
     forms = examples.select("form").union(spark.range(1).select(F.lit("new")))
     expected = [*examples.select("form", "kind").collect(), ("new", None)]
-    assert_rows(predict(model, forms, "string", known_only=True), expected)
+    assert_rows(predict(model, forms, known_only=True), expected)
     tested = describe_tree(spark, model).where("split_feature = 'form'").orderBy("node_path")
-    assert [node.split_value for node in tested.collect()] == [None, "", "null"]
+    assert [json.loads(node.categories) for node in tested.collect()] == [[None], [""], ["null"]]
 
 
-def test_too_many_categories_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_VOCABULARY", 3)
-    examples = spark.range(4).selectExpr("id", "id % 2 AS kind", "1 AS n_rows")
-    with pytest.raises(ValueError, match="too many"):
-        fit_tree(examples, TreeSpec("kind", categorical=("id",)))
+def test_a_stored_model_of_another_cohort_is_refused(spark, generated, tmp_path):
+    models.score_unclassified_packs(spark, generated.folder, str(tmp_path), COHORTS["q6"])
+    with pytest.raises(ValueError, match="not of"):
+        models.score_unclassified_packs(spark, generated.folder, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        steps.fit_classifier(spark, generated.folder, str(tmp_path))
+
+
+def test_any_number_of_forms_can_be_fitted(spark, tmp_path):
+    rows = [(n, (117, 372)[n % 2], n, (2202, 2092)[n % 2], f"form {n}") for n in range(150_000)]
+    result = models.tree_multi_feature(spark, catalogues.write(tmp_path, labelled_packs=rows).folder)
+    assert tuple(result.selectExpr("count(*)", "sum(train_correct + test_correct)").first()) == (
+        150_000,
+        150_000,
+    )
+
+
+def test_any_number_of_labels_can_be_fitted(spark):
+    rare = spark.range(120_000).selectExpr("id % 4 AS code", "id + 9 AS kind", "1L AS n_rows")
+    examples = rare.union(spark.range(4).selectExpr("id", "id", "50000L"))
+    model = fit_tree(examples, TreeSpec("kind", numeric=("code",), max_depth=3))
+    assert_rows(predict(model, spark.range(4).toDF("code")), zip(range(4), range(4)))
+    assert decision_list.peel_order(examples, "code", "kind", 2) == [0, 1]
+
+
+@pytest.mark.parametrize("substances", [(2202,), WORKING_COHORT.substances])
+def test_many_forms_that_decide_the_class_are_told_apart(spark, tmp_path, substances):
+    choose = random.Random(7)
+    classes = {
+        (substance, f"form {n}"): choose.choice(WORKING_COHORT.classes)
+        for substance in substances
+        for n in range(30)
+    }
+    kinds = choose.choices(list(classes), k=6000)
+    rows = [(n, classes[kind], n, *kind) for n, kind in enumerate(kinds)]
+    result = models.tree_multi_feature(spark, catalogues.write(tmp_path, labelled_packs=rows).folder)
+    assert sum(row.train_correct + row.test_correct for row in result.collect()) == 6000
+
+
+def test_a_short_shortlist_gives_the_same_tree(spark, generated, monkeypatch):
+    pairs = generated.rows(f"FROM {sql.PAIRS}")
+    counts = spark.createDataFrame(pairs, "code long, kind long, n_rows long")
+    expected = decision_list.peel_order(counts, "code", "kind", 4)
+    monkeypatch.setattr(decision_list, "SHORTLIST", 1)
+    assert decision_list.peel_order(counts, "code", "kind", 4) == expected
+
+
+def test_probabilities_are_the_training_shares_of_a_leaf(spark, catalogue, tmp_path):
+    rows = models.class_probabilities(spark, catalogue.folder, str(tmp_path)).collect()
+    kept = f"SELECT cip7, substance_code, class_id FROM labelled_packs WHERE {sql.IN_WORKING_COHORT}"
+    assert_rows((row[:3] for row in rows), catalogue.rows(kept))
+    assert_share(sum(row.side == "train" for row in rows), len(rows))
+    leaves = by_feature((row.leaf_id, row.class_id, row.side == "train") for row in rows)
+    substances = by_feature((row.substance_code, row.class_id, row.side == "train") for row in rows)
+    assert len({(row.substance_code, row.leaf_id) for row in rows}) == len({r[1] for r in rows})
+    for row in rows:
+        leaf, own = leaves[row.leaf_id], substances.get(row.substance_code)
+        assert row.predicted_probability == pytest.approx(max(leaf.values()) / leaf.total())
+        assert row.true_probability == pytest.approx(leaf[row.class_id] / leaf.total())
+        assert own is None or own[row.predicted_class] == max(own.values())
+    for row in spark.read.parquet(f"{tmp_path}/scored").dropDuplicates(["leaf_id"]).collect():
+        leaf = leaves[str(row.leaf_id)]
+        shares = {label: leaf[label] / leaf.total() for label in merged(leaves.values())}
+        assert row.probabilities == pytest.approx(shares)
+
+
+def test_the_reported_tests_lead_the_rows_to_their_nodes(spark, catalogue):
+    nodes = {row[:2]: row for row in models.inspect_trees(spark, catalogue.folder).collect()}
+    columns = ("substance_code", "form", "institutional", "final_price")
+    packs = f"SELECT class_id, {', '.join(columns[:3])}, coalesce(final_price, 0)::DOUBLE"
+
+    def examples(condition: str) -> list[tuple]:
+        rows = catalogue.rows(f"{packs} FROM labelled_packs WHERE {condition}")
+        return [(label, dict(zip(columns, values))) for label, *values in rows]
+
+    points = [
+        (label, defaultdict(float, {str(int(one["index"])): one["value"] for one in entries}))
+        for label, entries in catalogue.rows(f"FROM {POINTS}")
+    ]
+    pending = [
+        ("tree_numeric_feature", "r", examples("substance_code IS NOT NULL")),
+        ("tree_multi_feature", "r", examples(sql.IN_WORKING_COHORT)),
+        ("tree_from_libsvm", "r", points),
+    ]
+    while pending:
+        name, path, here = pending.pop()
+        if not here:
+            continue
+        node, labels = nodes.pop((name, path)), Counter(label for label, _ in here)
+        assert node.n_rows == len(here)
+        assert node.gini == pytest.approx(float(impurity(labels) / len(here)))
+        assert labels[node.predicted_label] == max(labels.values())
+        if node.feature_name is None:
+            assert node.threshold is None and node.categories is None
+            continue
+        listed, sides = json.loads(node.categories or "null"), {"y": [], "n": []}
+        for example in here:
+            value = example[1][node.feature_name]
+            passes = value <= node.threshold if listed is None else value in listed
+            sides["y" if passes else "n"].append(example)
+        pending += [(name, path + answer, side) for answer, side in sides.items()]
+    assert not nodes
 
 
 def test_tree_fit_sees_only_the_training_side(spark, generated):
@@ -287,3 +388,9 @@ def test_assembled_vectors_have_a_slot_per_category(spark, generated):
         ((*row[:3], row.slot_value) for row in slots if row.slot < n_categories),
         generated.rows(f"SELECT cip7, substance_code, class_id, 1 {cohort}") * 3,
     )
+    assert_rows(
+        ((*row[:3], row.slot_value) for row in slots if row.slot == n_categories),
+        generated.rows(
+            f"SELECT cip7, substance_code, class_id, final_price::DOUBLE {cohort} AND final_price <> 0"
+        ),
+    )

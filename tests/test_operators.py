@@ -212,3 +212,24 @@ def test_comparisons_count_repeats_and_match_nulls(spark):
     assert_rows(rows_only_in(table("a", "a", None), table(None, "b")), [("a",)])
     with pytest.raises(ValueError, match="columns differ"):
         rows_only_in(table("1"), spark.range(1).toDF("v"))
+
+
+def test_only_edges_near_loops_are_kept(spark):
+    loops = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 5)]
+    lead_in = [(node, node + 1) for node in range(-20, 1)]
+    lead_out = [(node, node + 1) for node in range(5, 30)]
+    edges = spark.createDataFrame(lead_in + loops + lead_out, "source long, target long")
+    assert_rows(graphs.near_loops(edges), loops)
+
+
+def test_a_long_chain_is_cut_away_without_storing_its_pairs(spark, monkeypatch):
+    sizes, store = [], graphs.materialize
+
+    def store_and_count(rows: DataFrame) -> DataFrame:
+        sizes.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", store_and_count)
+    chain = spark.range(200).selectExpr("id AS source", "id + 1 AS target")
+    assert graphs.near_loops(chain).count() == 0
+    assert max(sizes) < 200 and len(sizes) < 12

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import prices
 from pharmaloom.catalogue.inputs import load
+from pharmaloom.catalogue.training import training_rows
 from pharmaloom.plans import graph_audits, graph_files, json_files, labels, market, price_audits
 from tests.support import plan_of
 
@@ -58,3 +60,19 @@ def test_the_price_parser_is_short_enough_to_be_compiled(spark, generated, capsy
 def test_a_long_log_is_cut_before_the_shuffle(spark, generated):
     plan = plan_of(json_files.limit_rows(spark, generated.folder))
     assert re.search(r"Exchange hashpartitioning\(log_path.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_labels_and_packs_are_joined_once(spark, at_scale):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        n_read.add(1)
+        return value
+
+    # Counting the keys of the packs needs no product, so only their join computes one.
+    packs = spark.range(50).select(F.col("id").alias("cip7"), counted("id").alias("cis"))
+    labels = spark.range(50).selectExpr("id AS cip7", "7 AS class_id")
+    ingredients = spark.range(100).selectExpr("id DIV 2 AS cis", "id AS substance_code")
+    assert len(training_rows(packs, labels, ingredients).collect()) == 100
+    assert n_read.value == 50

@@ -25,6 +25,25 @@ DESCRIPTIONS = [
     ("solution", "une dose de 50 µl", False, "agreed"),
 ]
 
+# Made up for the test, to try the cues on wordings that they don't list: is it injected?
+OTHER_WORDINGS = [
+    ("solution pour nutrition entérale", "une poche", False),
+    ("solution", "une poche pour irrigation", False),
+    ("gaz", "une cartouche", False),
+    ("solution S.C.", "1 ml", True),
+    ("solution de conservation d'organes", "une poche de 1000 ml", False),
+    ("liquide pour inhalation par vapeur", "une cartouche", False),
+    ("émulsion pour nutrition parentérale", "une poche à trois compartiments", True),
+    ("poudre et solvant pour suspension intra-articulaire", "un flacon", True),
+    ("solution pour anesthésie péridurale", "une poche", True),
+    ("gel rectal", "une seringue préremplie", False),
+    ("lyophilisat oral", "un lyophilisat", False),
+    ("concentré à diluer, à administrer par PERFUSION lente", "10 ml", True),
+    ("bâton pour application cutanée", "un stylo applicateur", False),
+    ("suspension à libération prolongée", "un stylo prérempli", True),
+    ("solution pour lavage ophtalmique", "une poche", False),
+]
+
 
 def classify(spark, rows):
     return classify_routes(spark.createDataFrame(rows, "cis long, form string, dose_ref string"))
@@ -36,6 +55,12 @@ def test_words_are_weighed_by_what_they_say_about_the_route(spark):
     assert_rows(result.select("cis", "is_injected", "keyword_verdict"), expected)
 
 
+def test_a_container_alone_does_not_decide(spark):
+    result = classify(spark, [(cis, *case[:2]) for cis, case in enumerate(OTHER_WORDINGS)])
+    expected = [(cis, case[2]) for cis, case in enumerate(OTHER_WORDINGS)]
+    assert_rows(result.select("cis", "is_injected"), expected)
+
+
 def test_incomplete_descriptions_follow_their_product_then_similar_ones(spark):
     rows = [
         *((cis, "solution", "une seringue") for cis in (1, 2)),

@@ -1,15 +1,19 @@
 """Readers and writers, on real files. The corrupted input is made up for the tests."""
 
+import codecs
 import gzip
 import json
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql.types import StructType
 
-from pharmaloom.plans import graph_files
+from pharmaloom.catalogue import definitions_sql as sql
+from pharmaloom.plans import graph_files, price_files
+from pharmaloom.sources import rdfxml
 from pharmaloom.sources.delimited import DelimitedFormat, read_delimited
 from pharmaloom.sources.jsonlines import parse_objects, profile_members
 from pharmaloom.sources.libsvm import read_libsvm
@@ -17,8 +21,9 @@ from pharmaloom.sources.lines import read_lines, transcode
 from pharmaloom.sources.ntriples import STATEMENT_COLUMNS, read_ntriples, write_ntriples
 from pharmaloom.sources.rejects import accepted, quarantine, read_rejects
 from pharmaloom.storage.files import read_report
+from tests import catalogues
 from tests.catalogues import NS, XML_DOCUMENTS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -49,13 +54,82 @@ def test_a_file_read_in_many_splits_is_transcoded_in_order(spark, tmp_path, tiny
     numbered = [("big 1.txt", number, line) for number, line in enumerate(lines, 1)]
     assert_rows(result, [*numbered, ("small.txt", 1, "\x81")])
 
-    parts = sorted(tmp_path.glob("out/file=big*/part-*"))
+    parts = sorted(tmp_path.glob("out/file=big*/from=*/part-*"))
     assert len(parts) > 1
     assert "".join(part.read_text("utf-8") for part in parts).splitlines() == lines
     read_back = read_lines(spark, f"{tmp_path}/out").where("file_name = 'big 1.txt'").collect()
     assert [row.line_text for row in sorted(read_back)] == lines
 
 
+def test_transcoding_files_shuffles_no_lines(spark, tmp_path, tiny_splits):
+    (tmp_path / "in.txt").write_text("line\n" * 1000)
+    result = transcode(read_lines(spark, f"{tmp_path}/in.txt"), "cp1252", f"{tmp_path}/out")
+    assert "artitioning" not in plan_of(result) and "FileScan text" in plan_of(result)
+    assert_rows(result.select("line_no"), zip(range(1, 1001)))
+
+
+def test_files_keep_a_byte_order_mark(spark, tmp_path, tiny_splits):
+    mark = codecs.BOM_UTF8
+    files = {
+        "plain.txt": [b"a", mark + b"b"],
+        "marked [1] 5%.txt": [mark + b"a", b"a", mark + b"a"],
+        "long.txt": [mark + mark + b"a", *[b"line"] * 500],
+        "first line empty.txt": [mark, b"a"],
+        "nothing else.txt": [mark],
+        "packed.txt.gz": [mark + b"a", b"b"],
+    }
+    for name, lines in files.items():
+        data = b"\n".join(lines)
+        (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    read = sorted(read_lines(spark, str(tmp_path)).collect())
+    for name, lines in files.items():
+        assert [row.line_bytes for row in read if row.file_name == name] == lines
+
+
+def quoted_fields(line: str) -> list[str]:
+    """The fields of a line, read one character at a time."""
+    fields, at = [], 0
+    while at <= len(line):
+        start, content = at, None
+        if line[at : at + 1] == '"':
+            at, content = at + 1, ""
+            while at < len(line) and line[at] != '"':
+                at += line[at : at + 2] in ('\\"', "\\\\")
+                content, at = content + line[at], at + 1
+            at = min(at + 1, len(line))
+        end = (line + "\t").index("\t", at)
+        fields.append(content if content is not None and end == at else line[start:end])
+        at = end + 1
+    return fields
+
+
+def test_quoted_fields_agree_with_a_reader_of_single_characters(spark, tmp_path):
+    assert quoted_fields('"a\tb"\t"c\\"\\n"d\t"e\\\\\t') == ["a\tb", '"c\\"\\n"d', "e\\\t"]
+    choose = random.Random(9)
+    lines = ["".join(choose.choices('""\t\t\\aé', k=choose.randrange(14))) for _ in range(4000)]
+    lines.append('"' + 'long \\" ' * 50_000 + '"\t\t')
+    (tmp_path / "in.txt").write_text("\n".join(lines), "utf-8")
+    layout = DelimitedFormat(StructType.fromDDL("a string, b string, c string"), quote='"')
+    rows = quarantine(read_delimited(spark, f"{tmp_path}/in.txt", layout), f"{tmp_path}/log")
+    split = [(line, [field or None for field in quoted_fields(line)]) for line in lines]
+    assert_rows(rows.select("a", "b", "c"), [fields for _, fields in split if len(fields) == 3])
+    log = read_rejects(spark, f"{tmp_path}/log").select("record")
+    assert_rows(log, [(line,) for line, fields in split if len(fields) != 3])
+
+
+def test_quoted_price_lines_are_returned_or_logged(spark, catalogue, tmp_path):
+    rows = price_files.scan_quoted_fields(spark, catalogue.folder, f"{tmp_path}/out")
+    lines = catalogue.rows(f"SELECT line_id, file_name, line_text FROM {sql.DECODED_LINES}")
+    # Joined again by a character that Windows-1252 lacks, the fields need no quotes.
+    plain = [(number, name, "␉".join(quoted_fields(line))) for number, name, line in lines]
+    table = catalogues.write(tmp_path / "plain", reject_lines=plain)
+    source = "(SELECT *, log_path AS file_name, NULL AS received_at FROM reject_lines)"
+    parsed = sql.PARSED_LINES.replace(sql.DECODED_LINES, source).replace("chr(9)", "'␉'")
+    expected = table.rows(f"SELECT file_name, {sql.FIELDS} FROM {parsed} WHERE reason IS NULL")
+    assert_rows(rows, expected)
+    assert len(expected) + read_rejects(spark, f"{tmp_path}/out/rejects").count() == len(lines)
+
+
 def test_delimited_lines_are_judged_whichever_columns_are_read(spark, tmp_path, tiny_splits):
     schema = StructType.fromDDL("id int, note string, day date, weight double")
     layout = DelimitedFormat(schema, separator="|", date_format="yyyy-MM-dd")
@@ -129,7 +203,16 @@ def test_statements_survive_a_round_trip_through_ntriples(spark, tmp_path):
         statements.append((word(), word(), word(), "iri", None, None))
     table = spark.createDataFrame(statements, ", ".join(f"{c} string" for c in STATEMENT_COLUMNS))
     write_ntriples(table, f"{tmp_path}/nt")
-    assert_rows(accepted(read_ntriples(spark, f"{tmp_path}/nt")).drop("file_name"), statements)
+    read_back = read_ntriples(spark, f"{tmp_path}/nt", relative_iris=True)
+    assert_rows(accepted(read_back).drop("file_name"), statements)
+
+
+def test_relative_iris_are_quarantined(spark, tmp_path):
+    relative = ["<s> <p> <o> .", "<> <> <> .", "<x:s> <x:p> </a:b> .", '<x:s> <x:p> "1"^^<int> .']
+    (tmp_path / "in.nt").write_text("\n".join([*relative, r"<a+b.c-1:> <\u0078:p> _:o ."]))
+    statements = quarantine(read_ntriples(spark, f"{tmp_path}/in.nt"), f"{tmp_path}/log")
+    assert_rows(statements.select("subj", "pred"), [("a+b.c-1:", "x:p")])
+    assert_rows(read_rejects(spark, f"{tmp_path}/log").select("record"), zip(relative))
 
 
 def test_escapes_must_name_characters(spark, tmp_path):
@@ -158,11 +241,45 @@ def test_awkward_rdfxml(spark, awkward, tmp_path):
     products = graph_files.rdfxml_product_table(spark, awkward.folder, str(tmp_path))
     assert_rows(products, [(1000001, label, "Bêta", "x:c/a b{1}", 7654321)] * 2)
     assert read_report(spark, f"{tmp_path}/product_table") == {"n_rows": 2}
-    assert_rows(read_ntriples(spark, f"{tmp_path}/ntriples").select(*STATEMENT_COLUMNS), expected)
+    written = read_ntriples(spark, f"{tmp_path}/ntriples", relative_iris=True)
+    assert_rows(written.select(*STATEMENT_COLUMNS), expected)
+    assert read_report(spark, f"{tmp_path}/losses") == {"n_rows": 0}
     broken = [text for text in XML_DOCUMENTS[3:] if text != "<r/>"]
     assert_rows(read_rejects(spark, f"{tmp_path}/rejects").select("record"), zip(broken))
 
 
+def test_annotations_that_ntriples_cannot_hold_are_logged(spark, tmp_path):
+    document = """<r xmlns:rdf="x:"><d rdf:about="s">
+        <a xml:lang="fr" rdf:datatype="x:t">1</a><b xml:lang="fr" rdf:resource="x:o"/>
+        <c xml:lang="fr_FR" rdf:datatype="x:t">3</c><d xml:lang="">4</d><e xml:lang="fr">5</e>
+    </d></r>"""
+    source = catalogues.write(tmp_path / "in", rdfxml_docs=[(1, document)])
+    losses = [
+        ("s", "a", "1", "literal", "fr", "x:t", "datatype_beside_language_tag"),
+        ("s", "b", "x:o", "iri", "fr", None, "annotation_on_resource"),
+        ("s", "c", "3", "literal", "fr_FR", "x:t", "malformed_language_tag"),
+        ("s", "d", "4", "literal", "", None, "malformed_language_tag"),
+    ]
+    result = graph_files.rdfxml_to_triples(spark, source.folder, f"{tmp_path}/out")
+    assert_rows(result, [*(row[:-1] for row in losses), ("s", "e", "5", "literal", "fr", None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/losses"), losses)
+    assert read_report(spark, f"{tmp_path}/out/losses") == {"n_rows": 4}
+    written = read_ntriples(spark, f"{tmp_path}/out/ntriples", relative_iris=True)
+    assert_rows(
+        written.select("lang", "datatype"),
+        [("fr", None), (None, None), (None, "x:t"), (None, None), ("fr", None)],
+    )
+
+
+def test_the_statements_of_a_large_document_leave_in_batches():
+    resources = '<d rdf:about="s"><p>é and more text</p></d>' * 50_000
+    documents = [f'<r xmlns:rdf="x:">{resources}{end}' for end in ("</r>", "<cut off")]
+    batch = pa.record_batch({"doc_id": ["whole", "broken"], "xml_text": documents})
+    parsed = list(rdfxml._parse_batches(iter([batch])))
+    assert [one.num_rows for one in parsed] == [20_000, 20_000, 10_001]
+    assert {text for one in parsed for text in one["obj"].to_pylist()} == {"é and more text", None}
+
+
 def test_rdfxml_files_are_read_in_their_declared_encoding(spark, tmp_path):
     document = '<r xmlns:rdf="x:"><d rdf:about="s"><p>é</p></d></r>'
     declaration = '<?xml version="1.0" encoding="{}"?>'

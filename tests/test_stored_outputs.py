@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmaloom.catalogue import definitions_sql as sql
+from pharmaloom.catalogue.prices import FIELDS
 from pharmaloom.operators import entities
 from pharmaloom.plans import graph_tables, ingredients, integration, price_files
 from pharmaloom.plans.graph_tables_sql import PACK_STATEMENTS
@@ -48,8 +49,8 @@ def test_strict_cleaning_reports_its_losses(spark, catalogue, tmp_path):
 
 def test_quarantine_stores_the_accepted_lines(spark, awkward, tmp_path):
     price_files.scan_quarantine(spark, awkward.folder, str(tmp_path))
-    accepted = spark.read.parquet(f"{tmp_path}/accepted").drop("file_name", "received_at")
-    awkward.assert_equal(accepted, SCAN_DROP_MALFORMED)
+    accepted = spark.read.parquet(f"{tmp_path}/lines/outcome=accepted")
+    awkward.assert_equal(accepted.select(*FIELDS), SCAN_DROP_MALFORMED)
 
 
 def test_a_property_can_be_read_alone(spark, awkward, tmp_path):

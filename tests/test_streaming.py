@@ -1,15 +1,18 @@
 """A stream ends with the batch result, however its rows arrive and wherever it is stopped."""
 
+import codecs
 import random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pharmaloom.catalogue.inputs import locations
 from pharmaloom.catalogue.prices import FIELDS
+from pharmaloom.operators import joins
 from pharmaloom.plans.price_files_sql import CLEAN_TOLERANT, SCAN_QUARANTINE
 from pharmaloom.sources.rejects import read_rejects
 from pharmaloom.storage import incremental
@@ -23,7 +26,7 @@ from pharmaloom.streaming import (
 )
 from pharmaloom.streaming.runner import Pace
 from tests import catalogues
-from tests.support import assert_rows, crashing
+from tests.support import assert_rows, crashing, settings
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -69,7 +72,7 @@ def crashing_before_the_checkpoint():
         (classes.stream_ambiguity_alerts, classes_sql, "labelled_packs", f"alerts/{1:012}.changes"),
     ],
 )
-def test_stops_and_restarts(spark, awkward, tmp_path, job, beside, source, last_table):
+def test_stops_and_restarts(spark, awkward, at_scale, tmp_path, job, beside, source, last_table):
     feed, out_dir = Feed(tmp_path, source, awkward.folder), f"{tmp_path}/out"
     job(spark, feed.deliver(1), out_dir, FILE_BY_FILE)
     feed.deliver(1)
@@ -93,11 +96,77 @@ def test_ingest_watches_a_folder_of_price_files(spark, tmp_path):
     inbox.mkdir()
     # The negative and the corrupted line are made up for the test.
     lines = [catalogues.price_line(), catalogues.price_line(tax="-1"), b"cut off"]
-    for week in ("week 1.txt", "week 2.txt"):
-        (inbox / week).write_bytes(b"\r\n".join(lines))
+    for week, start in (("week 1.txt", b""), ("week [2].txt", codecs.BOM_UTF8)):
+        (inbox / week).write_bytes(start + b"\r\n".join(lines))
         data = {"price_lines": str(inbox)}
         counts = declarations.stream_price_ingest(spark, data, f"{tmp_path}/out")
-    assert_rows(counts.drop("price_sum"), [("week 1.txt", 3, 1, 1, 1), ("week 2.txt", 3, 1, 1, 1)])
+    expected = [("week 1.txt", 3, 1, 1, 1), ("week [2].txt", 3, 2, 1, 0)]
+    assert_rows(counts.drop("price_sum"), expected)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a query produce before any filter."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName()
+    )
+
+
+def statements_of(keys: range) -> list[tuple]:
+    names = ("label", "titulaire", "ephMRA", "notation")
+    return [(f"x:{10**7 + key}", catalogues.NS + name, "value") for key in keys for name in names]
+
+
+def labels_of(keys: range) -> list[tuple]:
+    return [(key, class_id, key, key, "gel") for key in keys for class_id in range(4)]
+
+
+def declarations_of(keys: range) -> list[tuple]:
+    rows = (catalogues.declaration(cis=key, cip7=key).values() for key in keys)
+    return [(*row, catalogues.arrival(1)) for row in rows]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "rows_of", "n_results"),
+    [
+        (statements.stream_product_table, "triples", statements_of, 4000 + 15),
+        (classes.stream_ambiguity_alerts, "labelled_packs", labels_of, 3 * 4000),
+        (declarations.stream_training_rows, "presentations", declarations_of, 4000 + 1),
+    ],
+)
+def test_a_batch_of_one_key_reads_little_of_what_is_stored(
+    spark, tmp_path, monkeypatch, job, source, rows_of, n_results
+):
+    keys = range(4000)
+    standing = catalogues.write(
+        tmp_path / "standing",
+        compositions=[(key, "gel", 1, None, None, "1 g", "SA") for key in keys],
+        products=[(key, "name") for key in keys],
+        class_lines=[(key, f'{{"cip": {key}, "idclass": 1}}') for key in keys],
+    )
+    inbox = tmp_path / f"{source}.parquet"
+    inbox.mkdir()
+    data = locations(standing.folder, **{source: str(inbox)})
+    for part in range(4):
+        pq.write_table(catalogues.as_table(source, rows_of(keys[part::4])), inbox / f"{part}.parquet")
+    # Small pages make these few rows skippable, as those of a large table are.
+    with settings(spark, {"parquet.page.row.count.limit": "200"}):
+        job(spark, data, f"{tmp_path}/out", FILE_BY_FILE)
+
+    scanned, lookup = [], joins.lookup
+
+    def watched_lookup(stored: DataFrame, *arguments) -> DataFrame:
+        scanned.append(rows_scanned(stored))
+        return lookup(stored, *arguments)
+
+    monkeypatch.setattr(joins, "lookup", watched_lookup)
+    pq.write_table(catalogues.as_table(source, rows_of(keys[:1])), inbox / "last.parquet")
+    assert job(spark, data, f"{tmp_path}/out", FILE_BY_FILE).count() == n_results
+    assert 0 < max(scanned) <= 0.1 * len(rows_of(keys))
 
 
 def test_scoring_keeps_its_model_across_restarts(spark, awkward, empty, tmp_path):
