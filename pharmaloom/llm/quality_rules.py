@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import ColumnOrName, as_column, holds
+from pharmaloom.functions.columns import ColumnOrName, as_column, holds, total
 from pharmaloom.llm.batches import annotate, on_all_cores, slices
 from pharmaloom.llm.columns import text_of
 from pharmaloom.llm.structure import (
@@ -29,6 +29,12 @@ from pharmaloom.llm.structure import (
     count_repeated_words,
 )
 from pharmaloom.llm.words import Terms, split_words
+from pharmaloom.operators.joins import lookup
+from pharmaloom.storage.scratch import materialize_observing
+from pharmaloom.storage.sizes import row_bytes
+
+# About two million integer keys.
+MAX_SENT_BYTES = 48 << 20
 
 COUNT_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -46,6 +52,22 @@ class NgramRatios:
         return totals / np.maximum(np.bincount(rows, minlength=n_texts), 1)
 
 
+def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Add ``is_trusted``: whether a document's ``key`` occurs in ``trusted``. A null one doesn't.
+
+    A trusted set is usually a sliver of the corpus. If its keys measure up to ``MAX_SENT_BYTES``,
+    they are sent to the documents and no text moves. Beyond that, both sides are shuffled.
+    """
+    keys = trusted.select(key).distinct().withColumn("is_trusted", F.lit(True))
+    keys, seen = materialize_observing(keys, n_bytes=total(row_bytes(keys)))
+    docs = docs.drop("is_trusted")
+    if seen["n_bytes"] <= MAX_SENT_BYTES:
+        marked = docs.join(F.broadcast(keys), key, "left")
+    else:
+        marked = lookup(docs, keys, key)
+    return marked.withColumn("is_trusted", holds(F.col("is_trusted")))
+
+
 def fit_ngram_ratios(
     docs: DataFrame,
     is_trusted: ColumnOrName,

@@ -14,10 +14,14 @@ from pharmaloom.llm.mixing import Mixture, schedule_blocks, temperature_weights
 from pharmaloom.llm.near_duplicates import Pigeonring, group_near_duplicates
 from pharmaloom.llm.piece_tokenizer import encode_documents
 from pharmaloom.llm.quality_classifier import MachineSpec, fit_quality_model, score_quality
-from pharmaloom.llm.quality_rules import COUNT_COLUMNS, apply_quality_rules, fit_ngram_ratios
+from pharmaloom.llm.quality_rules import (
+    COUNT_COLUMNS,
+    apply_quality_rules,
+    fit_ngram_ratios,
+    mark_trusted,
+)
 from pharmaloom.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from pharmaloom.llm.sharding import assign_shards
-from pharmaloom.operators.joins import lookup
 
 N_SHARDS = 24
 SHINGLE_WORDS = 3
@@ -148,8 +152,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Hold every document against the rules, trusting those that are labelled as good."""
     docs = read_documents(spark, folder).select("doc_id", "text")
     good = read_labels(spark, folder).where(F.col("quality") == 1)
-    marked = lookup(docs, good.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id")
-    judged = apply_quality_rules(docs, fit_ngram_ratios(marked, "trusted"))
+    judged = apply_quality_rules(docs, fit_ngram_ratios(mark_trusted(docs, good), "is_trusted"))
     return judged.select("doc_id", *COUNT_COLUMNS, "base_failed", "kept", "log_ratio")
 
 

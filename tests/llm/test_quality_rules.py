@@ -5,7 +5,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from pharmaloom.llm import queries
+from pharmaloom.llm import quality_rules, queries
 from pharmaloom.llm.quality_rules import COUNT_COLUMNS, apply_quality_rules, fit_ngram_ratios
 from tests.llm.corpora import ODD_TEXTS, by_id, texts_table, words_of
 
@@ -51,6 +51,14 @@ def test_the_score_is_the_mean_log_ratio_of_the_smoothed_counts(spark):
     assert by_id(judged, "log_ratio") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_sent_bytes", [0, 1000])
+def test_the_same_documents_are_trusted_either_way(spark, at_scale, monkeypatch, max_sent_bytes):
+    monkeypatch.setattr(quality_rules, "MAX_SENT_BYTES", max_sent_bytes)
+    trusted = spark.sql("SELECT explode(array(1L, 1L, 3L, 9L, null)) AS doc_id")
+    marked = quality_rules.mark_trusted(texts_table(spark, list("abcd")), trusted)
+    assert by_id(marked, "is_trusted") == [False, True, False, True]
+
+
 def test_the_ratio_removes_junk_that_passes_the_base_rules(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     truth = dict(queries.read_labels(spark, folder).select("doc_id", "quality").collect())
