@@ -182,19 +182,22 @@ def _place(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source:
         _size(size).alias("size"),
         content_hash(docs, mixture.seed).alias("draw"),
     )
-    streams = materialize(_streams(rows, mixture))
-    cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
-    rows = rows.join(F.broadcast(streams), "stream").withColumn("cell", cell)
+    outline = materialize(rows.drop("doc"))
+    streams = materialize(_streams(outline, mixture))
+
+    def in_cells(table: DataFrame) -> DataFrame:
+        cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
+        return table.join(F.broadcast(streams), "stream").withColumn("cell", cell)
 
     def total_before(*keys: str) -> Column:
         earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
         return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     # There are 16 cells for each shuffle partition and one more for each stream, whatever the data.
-    cells = rows.groupBy("stream", "cell").agg(F.sum("size").alias("size"))
+    cells = in_cells(outline).groupBy("stream", "cell").agg(F.sum("size").alias("size"))
     cells = cells.select("stream", "cell", total_before("stream", "cell").alias("cell_start"))
     start = F.col("cell_start") + total_before("stream", "cell", "draw")
-    return rows.join(F.broadcast(materialize(cells)), ["stream", "cell"]).select(
+    return in_cells(rows).join(F.broadcast(materialize(cells)), ["stream", "cell"]).select(
         "doc", "stream", "size", F.when(F.col("has_weight"), start).alias("start"), "end_slot"
     )
 

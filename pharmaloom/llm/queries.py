@@ -22,6 +22,7 @@ from pharmaloom.llm.quality_rules import (
 )
 from pharmaloom.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from pharmaloom.llm.sharding import assign_shards
+from pharmaloom.storage.scratch import materialize
 
 N_SHARDS = 24
 SHINGLE_WORDS = 3
@@ -64,8 +65,9 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return score_quality(sized, fit_quality_model(sized, labels.where(~is_held_out()), spec))
 
 
-def production_mixture(docs: DataFrame) -> Mixture:
-    weights, others = temperature_weights(docs, MIX_TEMPERATURE, n_chars())
+def production_mixture(sizes: DataFrame) -> Mixture:
+    """The target weights for documents of a ``source`` and ``n_chars``."""
+    weights, others = temperature_weights(sizes, MIX_TEMPERATURE, "n_chars")
     return Mixture(weights, others, MIX_BLOCK_CHARS)
 
 
@@ -159,5 +161,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Say in which slot of the mix each part of each document is read."""
     docs = read_documents(spark, folder)
-    sizes = docs.select("doc_id", "source", n_chars().alias("n_chars"))
-    return schedule_blocks(sizes, production_mixture(docs), "n_chars")
+    sizes = materialize(docs.select("doc_id", "source", n_chars().alias("n_chars")))
+    return schedule_blocks(sizes, production_mixture(sizes), "n_chars")
