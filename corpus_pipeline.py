@@ -38,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at their target weights, leaving out what the large ones have over."""
-    rows = docs.select("source", queries.n_chars().alias("size"), F.struct("*").alias("doc"))
-    return unpacked(mix_sources(rows, queries.production_mixture(docs), "size"), "doc")
+    rows = docs.select("source", queries.n_chars().alias("n_chars"), F.struct("*").alias("doc"))
+    return unpacked(mix_sources(rows, queries.production_mixture(rows), "n_chars"), "doc")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
