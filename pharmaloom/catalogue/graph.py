@@ -21,7 +21,7 @@ PREFERRED_LANGUAGE = "fr"
 
 
 def pack_sheets(triples: DataFrame) -> DataFrame:
-    """Per ``cip13``, the smallest value of each property and its ``n_units``; French names first."""
+    """Per ``cip13``, its ``n_units`` and each property's smallest value; French names first."""
 
     def objects(of: Property) -> Column:
         return F.when(F.col("property_name") == of.name, F.col("obj"))

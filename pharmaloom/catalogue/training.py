@@ -20,8 +20,9 @@ def training_rows(packs: DataFrame, labels: DataFrame, ingredients: DataFrame) -
     """Every combination of a pack, a label of that pack and an ingredient of its product.
 
     Labels are attached first: they hardly multiply the packs, while the ingredients do, and this
-    way the multiplied rows are never shuffled. The labelled packs are stored, so that this join runs
-    once however often the next one reads them. Each of the three tables may be read several times.
+    way the multiplied rows are never shuffled. The labelled packs are stored, so that this join
+    runs once however often the next one reads them. Each of the three tables may be read several
+    times.
     """
     labelled = materialize(balanced_join([labels, packs], "cip7"))
     rows = balanced_join([labelled, ingredients], "cis")

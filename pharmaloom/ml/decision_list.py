@@ -50,8 +50,8 @@ def _gain(n, square, dot, n_node: float, square_node: float):
 def _next_levels(node: DataFrame, n_levels: int) -> list:
     """The best of all tests on a node, and as many after it as the most frequent values settle.
 
-    A test gains at most twice the rows of its value. While one on the shortlist beats that bound for
-    all the others, it is the best of all.
+    A test gains at most twice the rows of its value. While one on the shortlist beats that bound
+    for all the others, it is the best of all.
     """
     n = F.col("n")
     per_label = node.groupBy("label").agg(F.sum(n).alias("n_label"))
@@ -76,7 +76,9 @@ def _next_levels(node: DataFrame, n_levels: int) -> list:
         n_node, square_node = n_node - n_gone, square_node - 2 * dot_gone + square_gone
         for value, figures in shortlist.items():
             figures[-1] -= overlaps.get((value, peeled[-1]), 0)
-        gains = {value: _gain(*figures, n_node, square_node) for value, figures in shortlist.items()}
+        gains = {
+            value: _gain(*figures, n_node, square_node) for value, figures in shortlist.items()
+        }
         if max(gains.values(), default=bound) <= bound:
             break
         peeled.append(max(gains, key=gains.get))

@@ -72,7 +72,9 @@ def label_drift(old: DataFrame, new: DataFrame, feature: str, label: str) -> Dat
     and ``drift``: half the sum of the differences between its labels' shares, null without both.
     """
     sides = {"old": old, "new": new}
-    rows = union_all(one.select(feature, label, F.lit(1).alias(side)) for side, one in sides.items())
+    rows = union_all(
+        one.select(feature, label, F.lit(1).alias(side)) for side, one in sides.items()
+    )
     counts = (F.count(side).alias(f"n_{side}") for side in sides)
     pairs = materialize(rows.groupBy(feature, label).agg(*counts))
     values = pairs.groupBy(feature).agg(

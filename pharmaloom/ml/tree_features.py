@@ -48,8 +48,8 @@ class ColumnEncoding:
     """The slots of a vector: a run for each column in ``codes``, then one for each in ``bounds``.
 
     A table in ``codes`` gives a ``value``, wrapped in a struct so that null is a key too, a sparse
-    ``code`` of ones, of the column's ``widths``. Values that it lacks are all zeros. A number becomes
-    the count of the ``bounds`` that it exceeds, or stays as it is if these are None.
+    ``code`` of ones, of the column's ``widths``. Values that it lacks are all zeros. A number
+    becomes the count of the ``bounds`` that it exceeds, or stays as it is if these are None.
     """
 
     codes: dict[str, DataFrame]
@@ -126,7 +126,7 @@ def fit_codes(
 
 
 def number_by_weight(examples: DataFrame, value: Column) -> tuple[DataFrame, int]:
-    """Each ``value`` with an ``index``, the most frequent first and then the lowest; their number."""
+    """Each ``value`` with an ``index``, the most frequent first, then the lowest; their number."""
     counts = examples.groupBy(value.alias("value")).agg(F.sum("n_rows").alias("n_rows"))
     numbered, n_values = number_few_rows(counts, [F.desc("n_rows"), "value"], "index")
     return numbered.select("value", F.col("index").cast("int")), n_values
@@ -135,9 +135,9 @@ def number_by_weight(examples: DataFrame, value: Column) -> tuple[DataFrame, int
 def _leanings(counts: DataFrame, column: str, n_contexts: int, n_bits: int) -> DataFrame:
     """Slots per context that say to which label a value leans there, for the values that stand out.
 
-    The first ``n_bits`` are the bits in which that label's number differs from that of the context's
-    own most frequent label, so a test on one halves the labels. The last marks a mixed value. A value
-    that wasn't seen in a context has zeros, and goes with the majority there.
+    The first ``n_bits`` are the bits in which that label's number differs from that of the
+    context's own most frequent label, so a test on one halves the labels. The last marks a mixed
+    value. A value that wasn't seen in a context has zeros, and goes with the majority there.
     """
     n_rows, leader = F.sum("n_rows").alias("n_rows"), most_frequent("_label", "n_rows")
     usual = counts.groupBy("_context", "_label").agg(n_rows).groupBy("_context")
@@ -151,7 +151,8 @@ def _leanings(counts: DataFrame, column: str, n_contexts: int, n_bits: int) -> D
     marks = [F.getbit(departure, F.lit(bit)) == 1 for bit in range(n_bits)]
     marks.append(F.col("share") < _CLEAR_SHARE)
     slots = F.sort_array(F.collect_list(F.col("_context") * len(marks) + F.col("place")))
-    code = sparse_vector(n_contexts * len(marks), "slots", F.array_repeat(F.lit(1.0), F.size("slots")))
+    ones = F.array_repeat(F.lit(1.0), F.size("slots"))
+    code = sparse_vector(n_contexts * len(marks), "slots", ones)
     return materialize(
         lookup(own, usual.agg(leader.alias("usual")), "_context")
         .select("value", "_context", F.posexplode(F.array(*marks)).alias("place", "is_set"))

@@ -43,8 +43,9 @@ def describe_tree(spark: SparkSession, model: TreeModel) -> DataFrame:
     """One row per node, with the training rows that reach it.
 
     ``node_path`` is ``r`` for the root; a child adds ``y`` if its rows pass the parent's test, else
-    ``n``. ``split_feature`` is a column, or a vector's slot counted from 1. A number passes if it is
-    at most ``threshold``, in its own units, and a category if the JSON array ``categories`` has it.
+    ``n``. ``split_feature`` is a column, or a vector's slot counted from 1. A number passes if it
+    is at most ``threshold``, in its own units, and a category if the JSON array ``categories`` has
+    it.
     """
     nodes, walked = _saved_nodes(spark, model), []
     pending = [("r", nodes[0])] if nodes else []
@@ -62,7 +63,8 @@ def describe_tree(spark: SparkSession, model: TreeModel) -> DataFrame:
     if isinstance(model.encoding, ColumnEncoding) and model.encoding.codes:
         listed = (_passing(table, name, codes) for name, codes in model.encoding.codes.items())
         table = table.drop("categories").join(union_all(listed), "node_path", "left")
-    return lookup(table, model.labels.toDF("predicted_class", "index"), "index").select(*NODE_COLUMNS)
+    labels = model.labels.toDF("predicted_class", "index")
+    return lookup(table, labels, "index").select(*NODE_COLUMNS)
 
 
 def _saved_nodes(spark: SparkSession, model: TreeModel) -> dict[int, Row]:

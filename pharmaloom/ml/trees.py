@@ -3,9 +3,9 @@
 Examples carry a weight ``n_rows``. A tree sees nothing but class counts per feature value, so the
 rows are reduced to these counts once, and the passes that grow the tree read only the counts.
 
-A model leads from raw columns to the predicted label. Its labels and categories are tables, so there
-may be any number of them. A leaf with a tie predicts the label that is more frequent overall, then
-the lowest. A model without examples predicts null.
+A model leads from raw columns to the predicted label. Its labels and categories are tables, so
+there may be any number of them. A leaf with a tie predicts the label that is more frequent overall,
+then the lowest. A model without examples predicts null.
 """
 
 import json
@@ -105,8 +105,8 @@ def predict(
     """``rows``, which may be a stream, with a ``predicted_class``.
 
     ``known_only`` leaves it null for unseen values, and is for trees on categorical columns.
-    ``probabilities`` adds the ``leaf_id`` that a row reaches and ``probabilities``, a map from every
-    training label to its share of that leaf's training rows.
+    ``probabilities`` adds the ``leaf_id`` that a row reaches and ``probabilities``, a map from
+    every training label to its share of that leaf's training rows.
     """
     kind = model.labels.schema["value"].dataType.simpleString()
     added = {"predicted_class": kind}
@@ -123,7 +123,9 @@ def predict(
     if probabilities:
         in_order = F.sort_array(F.collect_list(F.struct("index", "value")))["value"]
         shares = F.map_from_arrays(model.labels.agg(in_order).scalar(), vector_to_array("_shares"))
-        scored = scored.withColumns({"leaf_id": F.col("_leaf").cast("int"), "probabilities": shares})
+        scored = scored.withColumns(
+            {"leaf_id": F.col("_leaf").cast("int"), "probabilities": shares}
+        )
     return scored.select(*rows.columns, *added)
 
 
@@ -147,8 +149,8 @@ def load_or_fit_tree(
 ) -> TreeModel:
     """The model at ``path``, which is fitted and stored first if there is none.
 
-    ``fitted_on`` says in JSON's terms which rows the examples are. It is stored with ``spec``, and a
-    model that was stored with others is refused.
+    ``fitted_on`` says in JSON's terms which rows the examples are. It is stored with ``spec``, and
+    a model that was stored with others is refused.
     """
     spark = examples.sparkSession
     origin = json.loads(json.dumps({"spec": asdict(spec), "fitted_on": fitted_on}))

@@ -30,8 +30,8 @@ def reachable(edges: DataFrame) -> DataFrame:
 def near_loops(edges: DataFrame) -> DataFrame:
     """The ``edges`` that lie on a loop or on a way from one loop to another.
 
-    Those are the edges from the end of a walk of any length to the start of one. Each pass keeps the
-    walks of exactly twice the length, so a chain of n nodes never takes more than n pairs.
+    Those are the edges from the end of a walk of any length to the start of one. Each pass keeps
+    the walks of exactly twice the length, so a chain of n nodes never takes more than n pairs.
     """
     walks, n_ends = edges, None
     while n_ends != (0, 0):

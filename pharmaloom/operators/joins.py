@@ -32,9 +32,9 @@ from pharmaloom.storage.sizes import (
     row_bytes,
 )
 
-# A cell has at least this much work, and the whole join is cut into no more cells than this for each
-# shuffle partition. A key is heavy if it fills two cells, which bounds the number of heavy keys by
-# the partitions alone, and leaves no key unsplit that is over 1/16 of an average task.
+# A cell has at least this much work, and the whole join is cut into no more cells than this for
+# each shuffle partition. A key is heavy if it fills two cells, which bounds the number of heavy
+# keys by the partitions alone, and leaves no key unsplit that is over 1/16 of an average task.
 ROWS_PER_CELL = 20_000
 CELLS_PER_PARTITION = 32
 

@@ -124,9 +124,10 @@ def model_drift_check(
 ) -> DataFrame:
     """Show how far each substance's classes have moved between the old labels and the deliveries.
 
-    ``drift`` is the share of rows that would have to change class to make both sides alike. The tree
-    in ``model``, fitted on the cohort's old rows first if there is none, scores the new rows, and
-    ``new_correct`` counts those that it gets right. It is null for substances that it doesn't know.
+    ``drift`` is the share of rows that would have to change class to make both sides alike. The
+    tree in ``model``, fitted on the cohort's old rows first if there is none, scores the new rows,
+    and ``new_correct`` counts those that it gets right. It is null for substances that it doesn't
+    know.
     """
     old = load(spark, data, "labelled_packs")
     model = cohorts.stored_cohort_model(old, cohort, f"{output_folder(spark, out_dir)}/model")

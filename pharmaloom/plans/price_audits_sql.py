@@ -83,8 +83,9 @@ REFUND_RATE_PROFILE = """
     FROM (SELECT refund_rate, count(*) AS n_rows FROM presentations GROUP BY refund_rate)"""
 
 FLOAT_AMOUNT_AUDIT = f"""
-    SELECT cip7, {sql.double("base_price")} AS base_value, {sql.double("final_price")} AS final_value,
-        {sql.double("tax")} AS tax_value, base_value + tax_value AS float_total,
+    SELECT cip7, {sql.double("base_price")} AS base_value,
+        {sql.double("final_price")} AS final_value, {sql.double("tax")} AS tax_value,
+        base_value + tax_value AS float_total,
         (({sql.amount("base_price")}) + ({sql.amount("tax")}))::DECIMAL(18, 2) AS exact_total,
         float_total = exact_total::VARCHAR::DOUBLE AS totals_agree
     FROM presentations"""

@@ -112,8 +112,9 @@ def _short_code(long_code: Column, declarations: DataFrame) -> Column:
         return F.substring(code.cast("string"), 6, 7).try_cast("long")
 
     agrees = (middle(F.col("cip13")) == F.col("cip7")).cast("int")
-    shares = declarations.groupBy(prefix(F.col("cip13")).alias("prefix")).agg(F.avg(agrees).alias("p"))
-    confirmed = shares.where(F.col("p") > 0.5).agg(F.collect_list("prefix")).scalar()
+    by_prefix = declarations.groupBy(prefix(F.col("cip13")).alias("prefix"))
+    shares = by_prefix.agg(F.avg(agrees).alias("share"))
+    confirmed = shares.where(F.col("share") > 0.5).agg(F.collect_list("prefix")).scalar()
     return F.when(F.array_contains(confirmed, prefix(long_code)), middle(long_code))
 
 

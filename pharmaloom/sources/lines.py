@@ -34,7 +34,8 @@ def read_lines(spark: SparkSession, path: str, files: Sequence[str] | None = Non
     Spark's reader drops three bytes that look like a byte order mark from the start of a file. So
     the start of each file is looked at first, and the lines that lost them get them back.
     """
-    text = spark.read.text(path if files is None else _exactly(spark, files), recursiveFileLookup=True)
+    paths = path if files is None else _exactly(spark, files)
+    text = spark.read.text(paths, recursiveFileLookup=True)
     heads = _first_bytes(spark, text.inputFiles())
     marked = {uri for uri, head in heads.items() if head.startswith(codecs.BOM_UTF8)}
     if marked:
@@ -44,7 +45,9 @@ def read_lines(spark: SparkSession, path: str, files: Sequence[str] | None = Non
             (_marked_lines, marked - only_marks),
             (_whole_files, only_marks),
         )
-        lines = union_all(read(spark, _exactly(spark, sorted(uris))) for read, uris in readers if uris)
+        lines = union_all(
+            read(spark, _exactly(spark, sorted(uris))) for read, uris in readers if uris
+        )
     else:
         lines = _located(text, F.col("value"))
     return lines.select(
@@ -57,7 +60,7 @@ def read_lines(spark: SparkSession, path: str, files: Sequence[str] | None = Non
 
 
 def _first_bytes(spark: SparkSession, uris: Sequence[str]) -> dict[str, bytes]:
-    """One byte more than a mark of each file, after decompression. No Spark reader reads so little."""
+    """The first four bytes of each file, decompressed. No Spark reader reads so little."""
     hadoop, as_uri = spark._jvm.org.apache.hadoop, spark._jvm.java.net.URI
     settings, as_path = spark._jsparkSession.sessionState().newHadoopConf(), hadoop.fs.Path
     compressions = hadoop.io.compress.CompressionCodecFactory(settings)
@@ -107,8 +110,8 @@ def _marked_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = _plain_lines(spark, paths)
     firsts = lines.groupBy("address").agg(F.min("line_id").alias("first_id"))
     mark = F.when(F.col("line_id") == F.col("first_id"), "\ufeff").otherwise("")
-    restored = lines.join(F.broadcast(firsts), "address").withColumn("value", F.concat(mark, "value"))
-    return restored.drop("first_id")
+    with_firsts = lines.join(F.broadcast(firsts), "address")
+    return with_firsts.withColumn("value", F.concat(mark, "value")).drop("first_id")
 
 
 def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -147,15 +150,17 @@ def write_lines(
 def transcode(lines: DataFrame, encoding: str, path: str) -> DataFrame:
     """Write the files again as UTF-8, and return ``file_name``, ``line_no`` and ``line_text``.
 
-    Lines from :func:`read_lines` stay in the task that reads them: only the line count of each split
-    is shuffled. A table of lines may be in any order, and is sorted first.
+    Lines from :func:`read_lines` stay in the task that reads them: only the line count of each
+    split is shuffled. A table of lines may be in any order, and is sorted first.
     """
-    raw, text = lines.select("file_name", "line_id", "line_bytes"), decode_text("line_bytes", encoding)
+    raw = lines.select("file_name", "line_id", "line_bytes")
+    text = decode_text("line_bytes", encoding)
     if isinstance(lines.schema["line_id"].dataType, StructType):
         decoded = _with_split_starts(raw).withColumn("line_text", text)
         write_lines(decoded, path, runs=F.col("first_no"))
     else:
-        decoded = number_rows(raw, ["file_name", "line_id"], "line_id")[0].withColumn("line_text", text)
+        numbered, _ = number_rows(raw, ["file_name", "line_id"], "line_id")
+        decoded = numbered.withColumn("line_text", text)
         write_lines(decoded, path)
         starts = decoded.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
         decoded = lookup(decoded, starts, "file_name").withColumn("first_no", F.lit(1))
@@ -164,7 +169,7 @@ def transcode(lines: DataFrame, encoding: str, path: str) -> DataFrame:
 
 
 def _with_split_starts(lines: DataFrame) -> DataFrame:
-    """Make ``line_id`` a number, and add that and the line number of the first line of its split."""
+    """Make ``line_id`` a number, and add the id and line number at which its split starts."""
     lines = lines.withColumns({"split": F.col("line_id.split"), "line_id": F.col("line_id.row")})
     n_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
     starts = (

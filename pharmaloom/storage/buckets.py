@@ -1,8 +1,8 @@
 """Tables that are stored by a bucket of their key, so that a few keys can be read without the rest.
 
-The bucket is an ordinary column by which the files are sorted. Parquet keeps a Bloom filter of it for
-every row group and its range for every page, so a filter on it skips all others, and no table needs
-a folder for each bucket.
+The bucket is an ordinary column by which the files are sorted. Parquet keeps a Bloom filter of it
+for every row group and its range for every page, so a filter on it skips all others, and no table
+needs a folder for each bucket.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter

@@ -47,7 +47,8 @@ class KeyedTable:
 
     An update costs as much as its changes. After ``max_changes`` updates the next one writes a new
     snapshot, so reading stays cheap too. Folders older than the last snapshot aren't read again.
-    If a key bucket is among the ``keys``, the files are sorted by it, and a filter on it reaches them.
+    If a key bucket is among the ``keys``, the files are sorted by it, and a filter on it reaches
+    them.
     """
 
     spark: SparkSession

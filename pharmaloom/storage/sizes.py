@@ -28,7 +28,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small in memory too. A few kilobytes of file can hold a billion copies."""
+    """Whether ``rows`` are small in memory too. A tiny file can hold a billion copies."""
     if not is_small(rows):
         return False
     return rows.agg(total(row_bytes(rows))).collect()[0][0] <= broadcast_limit(rows.sparkSession)
@@ -41,15 +41,15 @@ def is_literal(rows: DataFrame) -> bool:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """About what a row takes in memory: eight bytes per column, plus its texts and nested values."""
+    """About what a row takes in memory: eight bytes per column, plus texts and nested values."""
     varying = (field.name for field in rows.schema if _varies_in_size(field))
     sizes = (f" + nvl(octet_length(CAST(`{name}` AS STRING)), 0)" for name in varying)
     return F.expr(f"{8 * (len(rows.columns) + 1)}L{''.join(sizes)}")
 
 
 def _varies_in_size(field: StructField) -> bool:
-    kind = field.dataType
-    return isinstance(kind, StringType | BinaryType | VariantType) or not isinstance(kind, AtomicType)
+    is_nested = not isinstance(field.dataType, AtomicType)
+    return is_nested or isinstance(field.dataType, StringType | BinaryType | VariantType)
 
 
 def _threshold(spark: SparkSession) -> int:

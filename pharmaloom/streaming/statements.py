@@ -23,8 +23,8 @@ def stream_product_table(
     """Append to ``product_table`` whenever statements complete or extend a pack.
 
     The statements seen so far are kept in the table ``statements`` rather than in the state of a
-    stream-to-stream join, where all those of one pack would have to stay with one task. It is stored by
-    key bucket, so a micro-batch reads back only what lies near its own packs.
+    stream-to-stream join, where all those of one pack would have to stay with one task. It is
+    stored by key bucket, so a micro-batch reads back only what lies near its own packs.
     """
     folder = output_folder(spark, out_dir)
     triples = open_stream(spark, data, "triples", pace)

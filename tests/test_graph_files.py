@@ -56,7 +56,9 @@ def test_documents_become_the_product_table(spark, catalogue, statements, tmp_pa
     graph.assert_equal(graph_files.rdfxml_product_table(spark, catalogue.folder), PRODUCT_TABLE)
 
 
-def test_the_master_table_attaches_every_source_to_each_pack(spark, catalogue, statements, tmp_path):
+def test_the_master_table_attaches_every_source_to_each_pack(
+    spark, catalogue, statements, tmp_path
+):
     whole_graph = [
         *catalogue.rows("SELECT subj, pred, obj, lang FROM triples"),
         *catalogue.rows(f"SELECT subj, pred, obj, lang FROM ({SCAN_NTRIPLES})"),

@@ -276,7 +276,9 @@ def test_a_stored_model_of_another_cohort_is_refused(spark, generated, tmp_path)
 
 def test_any_number_of_forms_can_be_fitted(spark, tmp_path):
     rows = [(n, (117, 372)[n % 2], n, (2202, 2092)[n % 2], f"form {n}") for n in range(150_000)]
-    result = models.tree_multi_feature(spark, catalogues.write(tmp_path, labelled_packs=rows).folder)
+    result = models.tree_multi_feature(
+        spark, catalogues.write(tmp_path, labelled_packs=rows).folder
+    )
     assert tuple(result.selectExpr("count(*)", "sum(train_correct + test_correct)").first()) == (
         150_000,
         150_000,
@@ -301,7 +303,9 @@ def test_many_forms_that_decide_the_class_are_told_apart(spark, tmp_path, substa
     }
     kinds = choose.choices(list(classes), k=6000)
     rows = [(n, classes[kind], n, *kind) for n, kind in enumerate(kinds)]
-    result = models.tree_multi_feature(spark, catalogues.write(tmp_path, labelled_packs=rows).folder)
+    result = models.tree_multi_feature(
+        spark, catalogues.write(tmp_path, labelled_packs=rows).folder
+    )
     assert sum(row.train_correct + row.test_correct for row in result.collect()) == 6000
 
 
@@ -315,8 +319,9 @@ def test_a_short_shortlist_gives_the_same_tree(spark, generated, monkeypatch):
 
 def test_probabilities_are_the_training_shares_of_a_leaf(spark, catalogue, tmp_path):
     rows = models.class_probabilities(spark, catalogue.folder, str(tmp_path)).collect()
-    kept = f"SELECT cip7, substance_code, class_id FROM labelled_packs WHERE {sql.IN_WORKING_COHORT}"
-    assert_rows((row[:3] for row in rows), catalogue.rows(kept))
+    cohort = f"FROM labelled_packs WHERE {sql.IN_WORKING_COHORT}"
+    kept = catalogue.rows(f"SELECT cip7, substance_code, class_id {cohort}")
+    assert_rows((row[:3] for row in rows), kept)
     assert_share(sum(row.side == "train" for row in rows), len(rows))
     leaves = by_feature((row.leaf_id, row.class_id, row.side == "train") for row in rows)
     substances = by_feature((row.substance_code, row.class_id, row.side == "train") for row in rows)
@@ -391,6 +396,7 @@ def test_assembled_vectors_have_a_slot_per_category(spark, generated):
     assert_rows(
         ((*row[:3], row.slot_value) for row in slots if row.slot == n_categories),
         generated.rows(
-            f"SELECT cip7, substance_code, class_id, final_price::DOUBLE {cohort} AND final_price <> 0"
+            f"""SELECT cip7, substance_code, class_id, final_price::DOUBLE
+            {cohort} AND final_price <> 0"""
         ),
     )

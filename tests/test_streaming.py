@@ -152,7 +152,9 @@ def test_a_batch_of_one_key_reads_little_of_what_is_stored(
     inbox.mkdir()
     data = locations(standing.folder, **{source: str(inbox)})
     for part in range(4):
-        pq.write_table(catalogues.as_table(source, rows_of(keys[part::4])), inbox / f"{part}.parquet")
+        pq.write_table(
+            catalogues.as_table(source, rows_of(keys[part::4])), inbox / f"{part}.parquet"
+        )
     # Small pages make these few rows skippable, as those of a large table are.
     with settings(spark, {"parquet.page.row.count.limit": "200"}):
         job(spark, data, f"{tmp_path}/out", FILE_BY_FILE)

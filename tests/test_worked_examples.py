@@ -115,7 +115,9 @@ def test_doubles_miss_some_exact_totals(spark, tmp_path):
         declared(cip7=4, base_price="1,234,56", final_price="1d", tax=None),
     ]
     assert_rows(
-        price_audits.float_amount_audit(spark, catalogues.write(tmp_path, presentations=rows).folder),
+        price_audits.float_amount_audit(
+            spark, catalogues.write(tmp_path, presentations=rows).folder
+        ),
         [
             (1, 0.1, 0.3, 0.2, 0.1 + 0.2, Decimal("0.30"), False),
             (2, 1.25, None, -0.25, 1.0, Decimal("1.00"), True),
