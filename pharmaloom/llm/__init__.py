@@ -7,6 +7,7 @@ The operators take any DataFrame with a text column and share a few conventions:
 - Other columns pass through. One that has the name of a result column is replaced by it.
 - Results depend on the rows alone, not on their order or partitioning, so a task that is run again
   gives what the lost one gave.
+- Those that need no shuffle also take a stream.
 """
 
 import sys

@@ -65,7 +65,7 @@ def slices(arrays: Sequence[pa.Array], size: int = SLICE_BYTES) -> Iterator[list
 def on_all_cores(docs: DataFrame) -> DataFrame:
     """Share a few small files among all cores: working on a text costs far more than moving it."""
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_little = estimated_bytes(docs) < n_cores * _LITTLE_BYTES_PER_CORE
+    is_little = not docs.isStreaming and estimated_bytes(docs) < n_cores * _LITTLE_BYTES_PER_CORE
     if is_little and 0 < len(docs.inputFiles()) < n_cores:
         return docs.repartition(n_cores, content_hash(docs))
     return docs

@@ -77,7 +77,7 @@ class ByteNetwork:
         pooled = np.empty((len(rows), len(self.weights)), np.float32)
         for at in range(0, len(rows), _WINDOWS_PER_BATCH):
             batch = slice(at, at + _WINDOWS_PER_BATCH)
-            pooled[batch] = np.hstack([part.max(axis=0) for part in self._responses(windows[batch])])
+            pooled[batch] = _max_pooled(self._responses(windows[batch]))
         totals = np.zeros((len(texts), len(self.languages)))
         np.add.at(totals, rows, softmax(self._logits(pooled)) * sizes[:, None])
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
@@ -99,7 +99,7 @@ class ByteNetwork:
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean loss by the bias, the weights and the filters of each width."""
         responses = self._responses(windows)
-        pooled = np.hstack([part.max(axis=0) for part in responses])
+        pooled = _max_pooled(responses)
         errors = (softmax(self._logits(pooled)) - np.eye(len(self.languages))[labels]) / len(labels)
         slopes = [errors.sum(axis=0), np.einsum("wf,wl->fl", np.maximum(pooled, 0), errors)]
         pulls = np.einsum("wl,fl->wf", errors, self.weights) * (pooled > 0)
@@ -135,6 +135,10 @@ class ByteNetwork:
         return np.einsum("wf,fl->wl", np.maximum(pooled, 0), self.weights) + self.bias
 
 
+def _max_pooled(responses: list[np.ndarray]) -> np.ndarray:
+    return np.hstack([response.max(axis=0) for response in responses])
+
+
 def fit_language_model(
     examples: DataFrame, spec: NetworkSpec = NetworkSpec(), label: str = "lang", text: str = "text"
 ) -> ByteNetwork:
@@ -147,13 +151,13 @@ def fit_language_model(
         raise ValueError(f"{label} has more values than max_examples, which is {spec.max_examples}")
     if not counts:
         return ByteNetwork([], spec)
-    n_texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("language")]
+    n_texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
     draw = F.xxhash64(F.lit(spec.seed), "text")
     n_starts = F.greatest(F.length("text") - spec.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(draw, n_starts).cast("int") + 1, spec.excerpt_chars)
     # A text's turn is about its place in a shuffle of its own language, so languages take turns.
     sample = (
-        usable.withColumn("turn", fraction(draw) * n_texts)
+        usable.withColumn("turn", fraction(draw) * n_texts[F.col("language")])
         .where(F.col("turn") < spec.max_examples)
         .select("turn", "language", text_of(excerpt).alias("excerpt"))
         .distinct()

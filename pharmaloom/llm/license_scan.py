@@ -41,7 +41,9 @@ CUES = r"(?i)licen[cs]|copyright|rights reserved|public domain|(released|distrib
 
 _CUE = re.compile(CUES)
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)?|[^\W_]+")
-_HEADER = re.compile(r"(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|(?:#|//|--|;|%)[^\n]*+))*+", re.S)
+_HEADER = re.compile(
+    r"(?:\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|(?:#|//|--|;|%)[^\n]*+))*+", re.S
+)
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
 _SENTENCE_BREAK = re.compile(r"\n|(?<=[.!?]) +(?=[A-Z])")
 
@@ -106,9 +108,9 @@ def scan_licenses(
 
     The first passage to reach ``min_similarity`` decides, but "all rights reserved" only counts if
     none grants a licence. A licence file that matches nothing, a null or empty one too, is
-    ``NOASSERTION`` and hides the folders above it. Of several in one folder, the most similar speaks,
-    then the first by licence and path. Paths are split at slashes; a file with a null path inherits
-    nothing, and null repositories count as one. Repeated rows each get their result.
+    ``NOASSERTION`` and hides the folders above it. Of several in one folder, the most similar
+    speaks, then the first by licence and path. Paths are split at slashes; a file with a null path
+    inherits nothing, and null repositories count as one. Repeated rows each get their result.
     """
     steps = F.filter(F.split(path, "/"), lambda step: ~step.isin("", "."))
     parents = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))

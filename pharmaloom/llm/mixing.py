@@ -1,7 +1,7 @@
 """Interleaving sources at target weights by Pfair scheduling, in Spark's own functions alone.
 
-Each source is shuffled and cut into blocks of one size, and the mix is a row of slots with one block
-each. Block j of a source with weight w is released at slot floor(j/w) and is due before slot
+Each source is shuffled and cut into blocks of one size, and the mix is a row of slots with one
+block each. Block j of a source with weight w is released at slot floor(j/w) and is due before slot
 ceil((j+1)/w) (Baruah et al., 1996). Each slot takes the released block that is due first. Then no
 block is late, and at every point of the mix each source is less than one block from its share.
 
@@ -104,9 +104,10 @@ def schedule_blocks(
     A document takes up ``size`` units, such as tokens, or 1 if that is missing, null or less. The
     part from ``part_start`` to before ``part_end`` lies at ``block_offset`` in its source's
     ``block``, which has a ``release`` and a ``deadline`` by the source's ``weight`` and fills
-    ``slot``. ``in_mix`` says that the slot comes before the end of the mix; the later ones hold what
-    is left over. A document of a source without weight has one row, with nulls and a false
-    ``in_mix``. A source's documents are ordered by a hash of their columns; repeated rows each count.
+    ``slot``. ``in_mix`` says that the slot comes before the end of the mix; the later ones hold
+    what is left over. A document of a source without weight has one row, with nulls and a false
+    ``in_mix``. A source's documents are ordered by a hash of their columns; repeated rows each
+    count.
     """
     placed = _place(docs, mixture, size, source)
     start, size, block_size = F.col("start"), F.col("size"), mixture.block_size
@@ -225,7 +226,7 @@ def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _with_slots(blocks: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the ``share`` and ``slot`` of each ``stream`` and ``block``; nulls if it has no weight."""
+    """Add the ``share`` and ``slot`` of each ``stream`` and ``block``; null without a weight."""
     shares = mixture.shares
     share = F.nullif(F.lit(shares)[F.col("stream")], F.lit(0))
     one_period = F.broadcast(period_schedule(blocks.sparkSession, shares))

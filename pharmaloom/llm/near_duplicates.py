@@ -97,8 +97,9 @@ class Pigeonring:
 def simhash(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
     """Add ``fingerprint``: the bits that are set in over half of the XXH64 of a text's shingles.
 
-    Shingles are all runs of ``shingle_words`` words, repeats included, with A to Z in lower case and
-    one space between words. A shorter text is one shingle, and one without words has fingerprint 0.
+    Shingles are all runs of ``shingle_words`` words, repeats included, with A to Z in lower case
+    and one space between words. A shorter text is one shingle, and one without words has
+    fingerprint 0.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -159,8 +160,8 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(distinct: DataFrame, ring: Pigeonring = Pigeonring()) -> DataFrame:
-    """Edges ``source``, ``target`` that connect what near pairs of a distinct ``fingerprint`` do."""
-    keys = (record(start=start, mask=F.lit(_signed(mask)).cast("long")) for start, mask in ring.keys())
+    """Edges ``source``, ``target`` that connect the same ``fingerprint`` values as near pairs."""
+    keys = (record(start=at, mask=F.lit(_signed(mask)).cast("long")) for at, mask in ring.keys())
     entries, small_enough = distinct.select("fingerprint", as_rows(keys)), []
     shared_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
     while True:
@@ -177,12 +178,12 @@ def link_fingerprints(distinct: DataFrame, ring: Pigeonring = Pigeonring()) -> D
 
 
 def _split(entries: DataFrame, ring: Pigeonring) -> DataFrame:
-    """Enter each fingerprint under the finer masks. How many masks exist depends on ``ring`` only."""
+    """Enter each fingerprint under the finer masks. Their number depends on ``ring`` alone."""
     masks = [mask for (mask,) in entries.select("mask").distinct().collect()]
     finer = [(mask, _signed(wider)) for mask in masks for wider in ring.finer_masks(mask)]
     table = literal_table(entries.sparkSession, finer, "mask bigint, wider bigint")
-    split = entries.join(F.broadcast(table), "mask")
-    return materialize(split.select("fingerprint", "start", F.col("wider").alias("mask")).distinct())
+    split = entries.join(F.broadcast(table), "mask").select("fingerprint", "start", "wider")
+    return materialize(split.withColumnRenamed("wider", "mask").distinct())
 
 
 def _signed(mask: int) -> int:

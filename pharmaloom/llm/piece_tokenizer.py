@@ -209,7 +209,7 @@ class PrefixViterbi:
         return found[::-1]
 
     def _endings(self, text: str) -> tuple[str, list[str]]:
-        """The longest end of ``text`` that starts a longer piece, and the pieces that it ends in."""
+        """The longest end of ``text`` that starts a longer piece, and the pieces it ends in."""
         ends = [text[start:] for start in range(len(text) + 1)]
         growing = next(end for end in ends if end in self._prefixes)
         return growing, [end for end in ends if end in self._ids or len(end) == 1]

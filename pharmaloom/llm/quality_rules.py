@@ -79,8 +79,8 @@ def fit_ngram_ratios(
     """Count the runs of 1 to ``max_n`` words in all ``docs``, and in those that are trusted.
 
     A null ``is_trusted`` is false, and repeated rows count each time. Each bucket of the trusted
-    counts gets ``smoothing`` added, and each of the corpus's as much in proportion, so a bucket with
-    little evidence has a ratio near 1. Without any trusted word, all ratios are 1.
+    counts gets ``smoothing`` added, and each of the corpus's as much in proportion, so a bucket
+    with little evidence has a ratio near 1. Without any trusted word, all ratios are 1.
     """
     marked = docs.select(text_of(text).alias("text"), holds(as_column(is_trusted)).alias("trusted"))
     count = partial(_count_buckets, max_n, n_buckets)

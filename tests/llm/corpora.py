@@ -19,7 +19,9 @@ SYLLABLES = {
 
 def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     choose = random.Random(seed)
-    words = ("".join(choose.choices(SYLLABLES[lang], k=choose.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(choose.choices(SYLLABLES[lang], k=choose.randint(1, 4))) for _ in range(n_words)
+    )
     return "".join(word + choose.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in words).strip()
 
 

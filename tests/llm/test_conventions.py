@@ -1,4 +1,4 @@
-"""What every operator promises for nulls, repeated rows, empty tables and other people's columns."""
+"""What every operator promises for nulls, repeated rows, empty tables and extra columns."""
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pharmaloom.llm import (
     secret_scan,
     sharding,
 )
+from pharmaloom.llm.__main__ import main
 from tests.llm.corpora import CLASHING_NAMES, odd_documents
 from tests.support import assert_rows, plan_of
 
@@ -84,7 +85,9 @@ def test_an_empty_table_gives_an_empty_table(spark, operator):
 @pytest.mark.parametrize("operator", [shard, schedule])
 def test_sharding_and_mixing_run_no_python_on_executors(spark, operator):
     plan = plan_of(operator(odd_documents(spark).select("doc_id", "source")))
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop")
+    )
 
 
 def test_a_filter_on_a_result_does_not_run_the_operator_again(spark):
@@ -92,6 +95,20 @@ def test_a_filter_on_a_result_does_not_run_the_operator_again(spark):
     assert plan_of(found).count("ArrowEvalPython") == 1
 
 
+def test_an_operator_without_a_shuffle_takes_a_stream(spark, tmp_path):
+    # The password is made up for the test.
+    spark.sql("SELECT 'password: hunter2' AS text").write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema("text string").parquet(f"{tmp_path}/in")
+    writer = secret_scan.redact_secrets(arriving).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("password: [SECRET]", 1)])
+
+
+def test_the_command_line_saves_a_result(spark, data_dir, tmp_path):
+    main(["shard_manifest", "--data", str(data_dir / "sf0.001"), "--save", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").select("shard").distinct().count() == 24
+
+
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
     docs = spark.sql("SELECT explode(array(CAST(X'61FF62' AS STRING), 'a�b')) AS text")
     broken, replaced = piece_tokenizer.encode_documents(docs).select("token_ids").collect()

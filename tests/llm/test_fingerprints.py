@@ -21,19 +21,28 @@ def generalised_jaccard(left: str, right: str, term_words: int) -> float:
 @pytest.mark.parametrize("term_words", [1, 2])
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark, term_words):
     choose, n_samples = random.Random(3), 4000
-    pairs = [("a " * 31, "a " * 11), ("a a a b", "a b b b"), ("a b", "c d"), ("a " * 5000, "a " * 4000)]
-    pairs += [(prose(seed, 300), prose(seed, 30 * seed) + " " + prose(-1, 50)) for seed in range(1, 9)]
+    pairs = [
+        ("a " * 31, "a " * 11), ("a a a b", "a b b b"), ("a b", "c d"), ("a " * 5000, "a " * 4000)
+    ]
+    pairs += [
+        (prose(seed, 300), prose(seed, 30 * seed) + " " + prose(-1, 50)) for seed in range(1, 9)
+    ]
     pairs += [tuple(" ".join(choose.choices("abcde", k=k)) for k in (20, 60)) for _ in range(8)]
     table = literal_table(spark, pairs, "left string, right string")
     for side in ("left", "right"):
-        table = fingerprint_documents(table, n_samples, term_words, text=side, output=f"{side}_print")
-    for left, right, rate in table.select("left", "right", likeness("left_print", "right_print")).collect():
+        table = fingerprint_documents(
+            table, n_samples, term_words, text=side, output=f"{side}_print"
+        )
+    rates = table.select("left", "right", likeness("left_print", "right_print"))
+    for left, right, rate in rates.collect():
         exact = generalised_jaccard(left, right, term_words)
         assert abs(rate - exact) <= 4 * sqrt(exact * (1 - exact) / n_samples)
 
 
 def test_a_fingerprint_depends_on_its_own_text_alone(spark):
-    together = by_id(fingerprint_documents(texts_table(spark, ODD_TEXTS).coalesce(1)), "fingerprint")
+    together = by_id(
+        fingerprint_documents(texts_table(spark, ODD_TEXTS).coalesce(1)), "fingerprint"
+    )
     apart = texts_table(spark, ODD_TEXTS).repartition(8, F.col("doc_id"))
     assert by_id(fingerprint_documents(apart), "fingerprint") == together
     assert together[:3] == [bytes(256)] * 3 and together[-1] == together[-2]

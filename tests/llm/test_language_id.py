@@ -2,7 +2,12 @@ import numpy as np
 import pytest
 
 from pharmaloom.llm import queries
-from pharmaloom.llm.language_id import ByteNetwork, NetworkSpec, fit_language_model, identify_language
+from pharmaloom.llm.language_id import (
+    ByteNetwork,
+    NetworkSpec,
+    fit_language_model,
+    identify_language,
+)
 from pharmaloom.llm.training import softmax
 from pharmaloom.operators.frames import literal_table
 from tests.llm.corpora import by_id, prose, texts_table
@@ -61,7 +66,9 @@ def test_rare_languages_are_learned_and_whole_texts_are_read(spark, network):
 
 
 def test_texts_without_a_letter_are_undetermined(spark, network):
-    rows = sorted(identify_language(texts_table(spark, [None, "", " 12 💊!", "й"]), network).collect())
+    rows = sorted(
+        identify_language(texts_table(spark, [None, "", " 12 💊!", "й"]), network).collect()
+    )
     assert [row[2:] for row in rows[:3]] == [("und", 0.0)] * 3 and rows[3].lang_pred != "und"
 
 

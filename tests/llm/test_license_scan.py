@@ -29,16 +29,18 @@ def test_the_index_gives_the_cosine_of_dense_vectors():
         own = index.vector(text)
         terms = sorted(set(own).union(*vectors))
         dense = np.array([[vector.get(term, 0) for term in terms] for vector in (own, *vectors)])
-        cosines = dense[1:] @ dense[0] / np.linalg.norm(dense[1:], axis=1) / np.linalg.norm(dense[0])
+        lengths = np.linalg.norm(dense, axis=1)
+        cosines = dense[1:] @ dense[0] / (lengths[1:] * lengths[0])
         assert index.nearest(text) == (templates[cosines.argmax()][0], pytest.approx(cosines.max()))
     assert all(index.nearest(text) == (name, 1.0) for name, text in templates)
 
 
 def test_headers_and_notices_are_recognised_wherever_they_stand(spark):
+    named_holder = WORDINGS["BSD-3-Clause"][0].replace("the copyright holder", "Example")
     cases = [
         (header(WORDINGS["Apache-2.0"][1], "#"), "Apache-2.0"),
         (header(WORDINGS["BSD-2-Clause"][0], "//"), "BSD-2-Clause"),
-        (header(WORDINGS["BSD-3-Clause"][0].replace("the copyright holder", "Ex"), "--"), "BSD-3-Clause"),
+        (header(named_holder, "--"), "BSD-3-Clause"),
         (header(WORDINGS["GPL-3.0"][1], ";"), "GPL-3.0"),
         (header(WORDINGS["LGPL-2.1"][1], "%"), "LGPL-2.1"),
         ("/* SPDX-License-Identifier: MPL-2.0 */\nint main;", "MPL-2.0"),
@@ -84,6 +86,8 @@ def test_a_random_tree_with_a_crowded_folder_equals_walking_up(spark, at_scale):
     for number, folder in enumerate(folders + [("a", "b")] * 150):
         above = (folder[:depth] for depth in range(len(folder), -1, -1))
         files.append(("r", "/".join([*folder, f"{number}.txt"]), "text"))
-        expected.append((files[-1][1], next((licensed[at] for at in above if at in licensed), None)))
+        expected.append(
+            (files[-1][1], next((licensed[at] for at in above if at in licensed), None))
+        )
     result = scan_licenses(literal_table(spark, files, FILE_SCHEMA))
     assert_rows(result.select("path", "license"), expected)

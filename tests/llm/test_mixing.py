@@ -60,7 +60,9 @@ def test_the_mix_is_the_sequential_schedule_until_a_source_runs_out(spark, at_sc
     rows = scheduled.collect()
     assert_rows(((r.doc_id, r.source, r.slot) for r in rows if r.in_mix), mixed)
     assert len(rows) == 3647 and max(task_sizes(scheduled)) < 1500
-    assert all(r.slot is None if r.source == "spam" else r.release <= r.slot < r.deadline for r in rows)
+    assert all(
+        r.slot is None if r.source == "spam" else r.release <= r.slot < r.deadline for r in rows
+    )
 
 
 def test_sized_documents_fill_blocks_without_gaps(spark):

@@ -44,7 +44,8 @@ def flipped(fingerprint: int, bits: list[int]) -> int:
 
 
 @pytest.mark.parametrize(
-    "ring", [Pigeonring(), Pigeonring(3, 4, 1), Pigeonring(3, 7, 6), Pigeonring(2, 5, 5), Pigeonring(0)]
+    "ring",
+    [Pigeonring(), Pigeonring(3, 4, 1), Pigeonring(3, 7, 6), Pigeonring(2, 5, 5), Pigeonring(0)],
 )
 def test_every_small_difference_shares_a_key_whose_chains_pass(ring):
     sizes = range(ring.max_distance + 1)

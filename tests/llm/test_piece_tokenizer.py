@@ -18,8 +18,12 @@ def library() -> SentencePieceProcessor:
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, library):
     choose = random.Random(4)
-    pieces = [library.id_to_piece(choose.randrange(259, 32_000)).replace("▁", " ") for _ in range(3000)]
-    pieces += [" ", "  ", " " * 19, "\n", "\r\n", "\t", "💊", "𓀀", "<s>", "<0x41>", "=" * 7, "aaa"] * 60
+    pieces = [
+        library.id_to_piece(choose.randrange(259, 32_000)).replace("▁", " ") for _ in range(3000)
+    ]
+    pieces += [
+        " ", "  ", " " * 19, "\n", "\r\n", "\t", "💊", "𓀀", "<s>", "<0x41>", "=" * 7, "aaa"
+    ] * 60
     texts = [*ODD_TEXTS, *("".join(choose.choices(pieces, k=30)) for _ in range(1500))]
     encoded = encode_documents(texts_table(spark, texts), verify=True)
     rows = sorted(decode_documents(encoded).drop("text").collect())
@@ -42,7 +46,9 @@ def test_a_literal_word_mark_is_reported_as_not_coming_back(spark, library):
 def test_ids_without_a_text_decode_without_failing(spark, library):
     word = library.encode("word")
     arrays = [None, [], [1, *word, 2], [*word, None, 99_999, -1], [*word, 3 + 0xFF]]
-    decoded = decode_documents(literal_table(spark, enumerate(arrays), "doc_id int, token_ids array<int>"))
+    decoded = decode_documents(
+        literal_table(spark, enumerate(arrays), "doc_id int, token_ids array<int>")
+    )
     assert by_id(decoded, "decoded") == ["", "", "word", "word ⁇  ⁇  ⁇ ", "word�"]
 
 
@@ -50,7 +56,9 @@ def segmentations(word: str, pieces: list[str]) -> list[list[str]]:
     if not word:
         return [[]]
     fitting = (piece for piece in pieces if word.startswith(piece))
-    return [[piece, *rest] for piece in fitting for rest in segmentations(word[len(piece) :], pieces)]
+    return [
+        [piece, *rest] for piece in fitting for rest in segmentations(word[len(piece) :], pieces)
+    ]
 
 
 def test_a_unigram_model_gets_its_likeliest_path_with_one_step_per_trie_node():

@@ -39,7 +39,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, data_dir, tmp_pa
     assert sorted(row.doc_id for row in tokens) == [row.doc_id for row in mixed]
     assert all(row.round_trip and row.n_tokens > 0 for row in tokens)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]
+    )
     assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == len(tokens)
 
 

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -54,10 +54,9 @@ def test_gradients_equal_finite_differences(machine):
 
 
 def test_a_word_can_be_good_in_one_kind_of_document_and_bad_in_another(spark):
-    rows = [
-        (n, f"{prose(n, 6)} {('import', 'dear')[n % 2]}", ("code", "mail")[n // 2 % 2], n % 4 in (0, 3))
-        for n in range(800)
-    ]
+    fitting = {("import", "code"), ("dear", "mail")}
+    cases = [*product(["import", "dear"], ["code", "mail"])] * 200
+    rows = [(n, f"{prose(n, 6)} {one[0]}", one[1], one in fitting) for n, one in enumerate(cases)]
     docs = literal_table(spark, rows, "doc_id bigint, text string, kind string, quality boolean")
     model = fit_quality_model(docs, docs.where("doc_id < 600"), MachineSpec(metadata=("kind",)))
     held_out = score_quality(docs.where("doc_id >= 600"), model).collect()
@@ -68,7 +67,9 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_partitioned(spark,
     docs = texts_table(spark, [prose(n, 10) for n in range(100)])
     labels = spark.range(-100, 100).selectExpr("id AS doc_id", "pmod(id, 2) AS quality")
     samples = []
-    monkeypatch.setattr(FactorisationMachine, "fit", lambda _, features, y: samples.append(features))
+    monkeypatch.setattr(
+        FactorisationMachine, "fit", lambda _, features, y: samples.append(features)
+    )
     for layout in (docs, docs.union(docs).repartition(7)):
         fit_quality_model(layout, labels, MachineSpec(max_examples=30))
     assert len(samples[0].offsets) == 31 and all(map(np.array_equal, *samples))
@@ -89,5 +90,7 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, data_dir):
         own = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         assert sum(row.predicted == label for row in own) >= 0.95 * len(own) > 0
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    flipped = labels.withColumn("quality", F.abs(queries.is_held_out().cast("int") - F.col("quality")))
+    flipped = labels.withColumn(
+        "quality", F.abs(queries.is_held_out().cast("int") - F.col("quality"))
+    )
     assert by_id(queries.with_quality(docs, flipped), "score") == [row.score for row in rows]
