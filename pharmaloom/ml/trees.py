@@ -11,10 +11,9 @@ then the lowest. A model without examples predicts null.
 import json
 import math
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -30,10 +29,13 @@ from pharmaloom.ml.tree_features import (
     fit_codes,
     number_by_weight,
 )
-from pharmaloom.operators.frames import union_all
+from pharmaloom.operators.frames import side_by_side, union_all
 from pharmaloom.operators.joins import lookup
 from pharmaloom.storage.files import publish, read_report, write_report
-from pharmaloom.storage.scratch import checkpoint
+from pharmaloom.storage.scratch import checkpoint_counting
+
+# The passes over the counts take no more tasks than these fill.
+COUNTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,16 @@ def fit_tree(examples: DataFrame, spec: TreeSpec) -> TreeModel:
     examples = examples.na.drop(subset=[spec.label])
     bins = ColumnEncoding({}, {}, {name: fit_bounds(examples, name) for name in spec.numeric})
     binned = (bins.number(examples, name).alias(f"_bin_{name}") for name in spec.numeric)
-    counts = checkpoint(
+    counts, n_counts = checkpoint_counting(
         examples.groupBy(spec.label, *spec.categorical, *spec.grouped, *binned).agg(
             F.sum("n_rows").alias("n_rows"), *(F.min(name).alias(name) for name in spec.numeric)
         )
     )
+    counts = counts.coalesce(n_counts // COUNTS_PER_TASK + 1)
     labels, n_labels = number_by_weight(counts, F.col(spec.label))
     if n_labels == 0:
         return TreeModel(None, None, labels)
     encoding = ColumnEncoding(*fit_codes(counts, spec, labels, n_labels), bins.bounds)
-    n_counts = counts.count()
     # MLlib takes its thresholds from a sample of maxBins² rows, which could miss a heavy count.
     max_bins = max(N_BINS, math.isqrt(n_counts) + 1)
     vectors = encoding.transform(_at_least(counts, n_counts, 2))
@@ -135,13 +137,11 @@ def run_experiments(
     """For each ``experiment``, fit on its first table and score its second. The fits overlap."""
     spark = next(iter(experiments.values()))[0].sparkSession
 
-    @inheritable_thread_target(spark)
     def run(name: object) -> DataFrame:
         training, scoring = experiments[name]
         return predict(fit_tree(training, spec), scoring).withColumn("experiment", F.lit(name))
 
-    with ThreadPoolExecutor() as pool:
-        return union_all(pool.map(run, experiments))
+    return union_all(side_by_side(spark, *(partial(run, name) for name in experiments)))
 
 
 def load_or_fit_tree(

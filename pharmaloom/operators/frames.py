@@ -1,9 +1,13 @@
 """Small DataFrame idioms that the other operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +46,17 @@ def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rows.withColumns({name: rows.agg(value).scalar() for name, value in aggregates.items()})
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent ``steps``, whose Spark jobs fill each other's idle cores."""
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(
+                copy_context().run, inheritable_thread_target(spark)(step)
+            ) for step in steps
+        ]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

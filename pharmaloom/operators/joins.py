@@ -132,7 +132,8 @@ def _require_one_key_type(sides: Sequence[DataFrame], key: str) -> None:
 def _suits_broadcast(side: DataFrame, key: str) -> bool:
     if not is_small(side):
         return False
-    keys = side.groupBy(key).agg(F.count("*").alias("n"), F.sum(row_bytes(side)).alias("n_bytes"))
+    by_key = side.coalesce(1).groupBy(key)
+    keys = by_key.agg(F.count("*").alias("n"), F.sum(row_bytes(side)).alias("n_bytes"))
     n_matches, n_bytes = keys.agg(F.max("n"), total("n_bytes")).collect()[0]
     has_few_matches = (n_matches or 0) <= MAX_BROADCAST_MATCHES
     return has_few_matches and n_bytes <= broadcast_limit(side.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmaloom.catalogue.graph import PACK_PROPERTIES
 from pharmaloom.catalogue.inputs import Data, load, output_folder
+from pharmaloom.operators.frames import side_by_side
 from pharmaloom.operators.triples import Property, join_properties, star_columns, star_join
 from pharmaloom.sources.ntriples import (
     STATEMENT_COLUMNS,
@@ -54,9 +55,13 @@ def rdfxml_to_triples(spark: SparkSession, data: Data, out_dir: str | None = Non
     """
     folder = output_folder(spark, out_dir)
     parsed = materialize(parse_rdfxml(load(spark, data, "rdfxml_docs")))
-    statements = quarantine(parsed, f"{folder}/rejects").select(*STATEMENT_COLUMNS)
-    write_ntriples(statements, f"{folder}/ntriples")
-    write_reporting(annotation_losses(statements), f"{folder}/losses")
+    statements = accepted(parsed).select(*STATEMENT_COLUMNS)
+    side_by_side(
+        spark,
+        lambda: quarantine(parsed, f"{folder}/rejects"),
+        lambda: write_ntriples(statements, f"{folder}/ntriples"),
+        lambda: write_reporting(annotation_losses(statements), f"{folder}/losses"),
+    )
     return statements
 
 

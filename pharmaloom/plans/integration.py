@@ -9,7 +9,7 @@ from pharmaloom.catalogue.inputs import Data, load, output_folder
 from pharmaloom.catalogue.training import pack_labels, training_rows
 from pharmaloom.ml.evaluation import holdout_measures, label_drift
 from pharmaloom.ml.trees import load_or_fit_tree, predict
-from pharmaloom.operators.frames import union_all
+from pharmaloom.operators.frames import side_by_side, union_all
 from pharmaloom.operators.joins import lookup_all
 from pharmaloom.operators.sets import listed_sets
 from pharmaloom.sources.ntriples import parse_ntriples
@@ -31,12 +31,17 @@ def training_table(spark: SparkSession, data: Data, out_dir: str | None = None)
     folder = output_folder(spark, out_dir)
     path = f"{folder}/training_table"
     require_new(spark, path)
-    lines = prices.judge_price_lines(load(spark, data, "price_lines"))
-    needed = F.col("reason").isNotNull() | (prices.is_clean() & prices.is_on_sale())
-    stored = materialize(narrowed(lines.where(needed), *prices.PACK_FIELDS))
-    clean = quarantine(stored, new_run_log(f"{folder}/rejects"))
-    packs, named = prices.packs_on_sale(clean), reusable(_ingredients(spark, data))
-    return publish_table(training_rows(packs, _labels(spark, data), named), path)
+
+    def packs() -> DataFrame:
+        lines = prices.judge_price_lines(load(spark, data, "price_lines"))
+        needed = F.col("reason").isNotNull() | (prices.is_clean() & prices.is_on_sale())
+        stored = materialize(narrowed(lines.where(needed), *prices.PACK_FIELDS))
+        return prices.packs_on_sale(quarantine(stored, new_run_log(f"{folder}/rejects")))
+
+    sides = side_by_side(
+        spark, packs, lambda: _labels(spark, data), lambda: reusable(_ingredients(spark, data))
+    )
+    return publish_table(training_rows(*sides), path)
 
 
 def catalogue_to_model(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -145,7 +150,7 @@ def model_drift_check(
 
 
 def _labels(spark: SparkSession, data: Data) -> DataFrame:
-    return reusable(pack_labels(load(spark, data, "class_lines")))
+    return materialize(pack_labels(load(spark, data, "class_lines")))
 
 
 def _ingredients(spark: SparkSession, data: Data) -> DataFrame:

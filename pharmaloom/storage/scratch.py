@@ -57,6 +57,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`checkpoint`, counting the rows in the same pass."""
+    seen = Observation()
+    return checkpoint(rows.observe(seen, F.count("*").alias("n"))), seen.get["n"]
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` into a scratch table, which can be pruned and has a known size."""
     return write_table(rows, new_folder(rows.sparkSession), partition_by)

@@ -31,7 +31,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small in memory too. A tiny file can hold a billion copies."""
     if not is_small(rows):
         return False
-    return rows.agg(total(row_bytes(rows))).collect()[0][0] <= broadcast_limit(rows.sparkSession)
+    ((n_bytes,),) = rows.coalesce(1).agg(total(row_bytes(rows))).collect()
+    return n_bytes <= broadcast_limit(rows.sparkSession)
 
 
 def is_literal(rows: DataFrame) -> bool:
