@@ -150,13 +150,16 @@ def drop_near_duplicates(
     equal keys. Of a repeated row, one copy stays.
     """
     identity = record(is_null=F.col(key).isNull(), key=F.col(key), content=content_hash(docs))
+    # All fields are nullable once stored; with the same type here, the join needs no cast.
+    identity = identity.cast(docs.select(identity).schema[0].dataType.simpleString())
     rows = docs.select(
         identity.alias("identity"), F.col(text).alias("text"), F.struct("*").alias("doc")
     )
     groups = group_near_duplicates(rows, shingle_words, ring, "identity")
     firsts = groups.where(F.col("identity") == F.col("component_id")).select("identity").distinct()
+    # The join reuses this shuffle, so the texts move only once.
     once_each = rows.drop("text").dropDuplicates(["identity"])
-    return unpacked(once_each.join(firsts, "identity", "left_semi"), "doc")
+    return unpacked(once_each.join(firsts, "identity"), "doc")
 
 
 def link_fingerprints(distinct: DataFrame, ring: Pigeonring = Pigeonring()) -> DataFrame:
