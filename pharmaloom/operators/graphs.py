@@ -8,6 +8,9 @@ from pharmaloom.operators.frames import union_all
 from pharmaloom.operators.joins import balanced_join, lookup, lookup_all
 from pharmaloom.storage.scratch import materialize, materialize_counting
 
+# As a graph contracts, its passes take fewer tasks and write fewer files.
+EDGES_PER_TASK = 100_000
+
 
 def reachable(edges: DataFrame) -> DataFrame:
     """As :func:`shortest_paths`, for a graph in which most edges end in a leaf.
@@ -91,8 +94,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed = F.lit(len(merges))
         draws = (record(draw=F.xxhash64(seed, end), node=F.col(end)) for end in ("node", "other"))
         into = F.min(F.least(*draws))["node"].alias("into")
-        merges.append(materialize(edges.select(both_ways).groupBy("node").agg(into)))
-        edges, n_edges = materialize_counting(_simple(_follow(edges, merges[-1], *edges.columns)))
+        n_tasks = n_edges // EDGES_PER_TASK + 1
+        edges = edges.coalesce(n_tasks)
+        merged = edges.select(both_ways).groupBy("node").agg(into)
+        merges.append(materialize(merged.coalesce(n_tasks)))
+        remaining = _simple(_follow(edges, merges[-1], *edges.columns))
+        edges, n_edges = materialize_counting(remaining.coalesce(n_tasks))
     components = merges.pop()
     while merges:
         components = _follow(merges.pop(), components, "into")
