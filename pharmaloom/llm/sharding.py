@@ -91,6 +91,9 @@ def assign_shards(
         raise ValueError("n_shards must be at least 1")
     order = {f"key_{place}": F.col(key) for place, key in enumerate(keys)}
     order["tie"] = content_hash(docs)
+    # Wholly equal rows may swap places, so those of different partitions needn't share a task. A
+    # task that is run again has the same partition number.
+    order["partition"] = F.spark_partition_id()
     packed = docs.select(
         F.struct("*").alias("doc"), *(value.alias(name) for name, value in order.items())
     )

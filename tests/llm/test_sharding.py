@@ -60,3 +60,10 @@ def test_the_manifest_has_sizes_and_checksums(spark, tmp_path):
     records = [(text or "").encode() for text in texts]
     assert [row[1:4] for row in rows] == [(len(r) + 8, zlib.crc32(r), "rows") for r in records]
     assert Counter(Counter(row.shard for row in rows).values()) == {1: 20, 2: 4}
+
+
+def test_the_copies_of_a_frequent_row_are_numbered_by_many_tasks(spark, at_scale):
+    docs = spark.range(6000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 7) AS doc_id")
+    sharded = assign_shards(docs, 24)
+    assert max(task_sizes(sharded)) < 2400
+    assert_rows(sharded, assign_shards(docs.repartition(1), 24))
