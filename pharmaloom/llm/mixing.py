@@ -7,7 +7,8 @@ block is late, and at every point of the mix each source is less than one block
 
 Weights are whole shares of a period, after which the schedule repeats. So it is worked out for one
 period only, and every block finds its slot by arithmetic and a lookup. A source is laid out in many
-cells by hash, whose totals shift the cells after them, so no source passes through one task.
+cells by hash, whose totals shift the cells after them, so no source passes through one task. Nor
+does a row that is repeated very often: it takes its place once, and many tasks make its copies.
 """
 
 import math
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import ColumnOrName, as_column, record
 from pharmaloom.llm.columns import content_hash, fraction, quotient, unpacked
-from pharmaloom.operators.frames import shuffle_partitions
-from pharmaloom.storage.scratch import materialize
+from pharmaloom.operators.frames import fan_out, shuffle_partitions, side_by_side, union_all
+from pharmaloom.storage.scratch import materialize, materialize_counting
 
 _CELLS_PER_PARTITION = 16
+_COPIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -183,8 +185,41 @@ def _place(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source:
         _size(size).alias("size"),
         content_hash(docs, mixture.seed).alias("draw"),
     )
-    outline = materialize(rows.drop("doc"))
-    streams = materialize(_streams(outline, mixture))
+    outline, n_rows = materialize_counting(rows.drop("doc"))
+    streams, (repeats, n_repeats) = side_by_side(
+        docs.sparkSession,
+        lambda: materialize(_streams(outline, mixture)),
+        lambda: materialize_counting(_frequent_rows(outline, n_rows)),
+    )
+    if n_repeats == 0:
+        return _lay_out(rows, outline, streams)
+    counted = rows.join(F.broadcast(repeats), outline.columns, "left")
+    is_frequent = F.col("copies").isNotNull()
+    once_each = counted.where(is_frequent).dropDuplicates(outline.columns)
+    as_one = once_each.withColumn("size", F.col("size") * F.col("copies"))
+    placed = _lay_out(union_all([counted.where(~is_frequent), as_one]), outline, streams)
+    return union_all([placed.where(~is_frequent), _each_copy(placed.where(is_frequent))])
+
+
+def _frequent_rows(outline: DataFrame, n_rows: int) -> DataFrame:
+    """The rows with more ``copies`` than an average cell has rows: fewer than there are cells."""
+    per_cell = n_rows // (_CELLS_PER_PARTITION * shuffle_partitions(outline.sparkSession))
+    counted = outline.groupBy(*outline.columns).agg(F.count("*").alias("copies"))
+    return counted.where(F.col("copies") > max(per_cell, _COPIES_PER_TASK))
+
+
+def _each_copy(placed: DataFrame) -> DataFrame:
+    """Share out the stretch of each row among its ``copies``."""
+    first, copies, step = F.col("first"), F.col("copies"), F.lit(_COPIES_PER_TASK)
+    pieces = placed.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    numbers = F.sequence(first, F.least(first + step, copies) - 1)
+    numbered = fan_out(pieces, "draw", "first").withColumn("copy", F.explode(numbers))
+    size = quotient(F.col("size"), copies)
+    return numbered.withColumns({"size": size, "start": F.col("start") + F.col("copy") * size})
+
+
+def _lay_out(rows: DataFrame, outline: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add each row's ``start``: the size of all in its stream that have a lower ``draw``."""
 
     def in_cells(table: DataFrame) -> DataFrame:
         cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
@@ -198,9 +233,8 @@ def _place(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source:
     cells = in_cells(outline).groupBy("stream", "cell").agg(F.sum("size").alias("size"))
     cells = cells.select("stream", "cell", total_before("stream", "cell").alias("cell_start"))
     start = F.col("cell_start") + total_before("stream", "cell", "draw")
-    return in_cells(rows).join(F.broadcast(materialize(cells)), ["stream", "cell"]).select(
-        "doc", "stream", "size", F.when(F.col("has_weight"), start).alias("start"), "end_slot"
-    )
+    located = in_cells(rows).join(F.broadcast(materialize(cells)), ["stream", "cell"])
+    return located.withColumn("start", F.when(F.col("has_weight"), start))
 
 
 def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:

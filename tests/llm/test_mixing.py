@@ -5,7 +5,7 @@ from math import ceil, floor
 
 import pytest
 
-from pharmaloom.llm import queries
+from pharmaloom.llm import mixing, queries
 from pharmaloom.llm.mixing import (
     Mixture,
     mix_sources,
@@ -14,7 +14,7 @@ from pharmaloom.llm.mixing import (
     temperature_weights,
 )
 from pharmaloom.operators.frames import literal_table
-from tests.support import assert_rows, task_sizes
+from tests.support import assert_rows, settings, task_sizes
 
 
 def earliest_deadline_first(weights: dict, n_slots: int) -> list:
@@ -81,6 +81,19 @@ def test_sized_documents_fill_blocks_without_gaps(spark):
     assert all(sorted(units) == list(range(len(units))) for units in filled.values())
 
 
+def test_the_copies_of_a_frequent_row_are_placed_by_many_tasks(spark, at_scale, monkeypatch):
+    rows = [(number, "abc"[number % 3], number % 5) for number in range(600)]
+    rows += [(7, "a", 3)] * 2001 + [(None, None, None)] * 90 + [(9, "c", 2)] * 45
+    docs = literal_table(spark, rows, "doc_id bigint, source string, copies int")
+    mixture = Mixture({"a": 9, "b": 1, "c": 0}, others=1, block_size=4, period=11)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        one_by_one = schedule_blocks(docs, mixture, "copies")
+        monkeypatch.setattr(mixing, "_COPIES_PER_TASK", 20)
+        counted = schedule_blocks(docs, mixture, "copies")
+        assert_rows(counted, one_by_one)
+        assert max(task_sizes(counted)) < 600 < 2000 < max(task_sizes(one_by_one))
+
+
 def test_a_stray_source_does_not_end_the_mix(spark):
     docs = sources_table(spark, {"a": 4000, "b": 4000, "typo": 1})
     weights, others = temperature_weights(docs)
