@@ -11,7 +11,7 @@ table of buckets per task is shuffled. The second scores the documents without a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pharmaloom.functions.columns import ColumnOrName, as_column, holds, total
 from pharmaloom.llm.batches import annotate, on_all_cores, slices
-from pharmaloom.llm.columns import text_of
+from pharmaloom.llm.columns import text_of, unused_name
 from pharmaloom.llm.structure import (
     SYMBOLS,
     WORD_CHARACTER_STARTS,
@@ -29,13 +29,18 @@ from pharmaloom.llm.structure import (
     count_repeated_words,
 )
 from pharmaloom.llm.words import Terms, split_words
+from pharmaloom.operators.frames import union_all
 from pharmaloom.operators.joins import lookup
-from pharmaloom.storage.scratch import materialize_observing
+from pharmaloom.storage.scratch import materialize, materialize_observing
 from pharmaloom.storage.sizes import row_bytes
 
 # About two million integer keys.
 MAX_SENT_BYTES = 48 << 20
 
+# A Bloom filter of this many 64-bit words passes about 1% of the other keys when it holds ten
+# million, and a third when it holds fifty million.
+FILTER_WORDS = 1 << 21
+
 COUNT_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -56,7 +61,8 @@ def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> Da
     """Add ``is_trusted``: whether a document's ``key`` occurs in ``trusted``. A null one doesn't.
 
     A trusted set is usually a sliver of the corpus. If its keys measure up to ``MAX_SENT_BYTES``,
-    they are sent to the documents and no text moves. Beyond that, both sides are shuffled.
+    they are sent to the documents and no text moves. Beyond that a Bloom filter of a fixed size is
+    sent, and only the documents that pass it are shuffled to meet the keys.
     """
     keys = trusted.select(key).distinct().withColumn("is_trusted", F.lit(True))
     keys, seen = materialize_observing(keys, n_bytes=total(row_bytes(keys)))
@@ -64,10 +70,25 @@ def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str = "doc_id") -> Da
     if seen["n_bytes"] <= MAX_SENT_BYTES:
         marked = docs.join(F.broadcast(keys), key, "left")
     else:
-        marked = lookup(docs, keys, key)
+        candidates, others = sift(docs, keys, key)
+        marked = union_all([lookup(candidates, keys, key), others])
     return marked.withColumn("is_trusted", holds(F.col("is_trusted")))
 
 
+def sift(docs: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` may be among ``keys``, and those whose key surely isn't."""
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), FILTER_WORDS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), singles)
+    number, held = unused_name(docs, "_word"), unused_name(docs, "_bits")
+    words = materialize(keys.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(held)))
+    probed = docs.join(F.broadcast(words), word == F.col(number), "left")
+    passes = holds(F.col(held).bitwiseAND(bits) == bits)
+    return probed.where(passes).drop(number, held), probed.where(~passes).drop(number, held)
+
+
 def fit_ngram_ratios(
     docs: DataFrame,
     is_trusted: ColumnOrName,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pharmaloom.llm import quality_rules, queries
 from pharmaloom.llm.quality_rules import COUNT_COLUMNS, apply_quality_rules, fit_ngram_ratios
-from tests.llm.corpora import ODD_TEXTS, by_id, texts_table, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, odd_documents, texts_table, words_of
+from tests.support import assert_rows
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -59,6 +60,24 @@ def test_the_same_documents_are_trusted_either_way(spark, at_scale, monkeypatch,
     assert by_id(marked, "is_trusted") == [False, True, False, True]
 
 
+def test_a_full_filter_trusts_no_more_of_the_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MAX_SENT_BYTES", 0)
+    monkeypatch.setattr(quality_rules, "FILTER_WORDS", 1)
+    docs = odd_documents(spark).withColumn("_bits", F.lit("theirs"))
+    marked = quality_rules.mark_trusted(docs, spark.range(3, 3000, 3).toDF("doc_id"))
+    expected = docs.selectExpr("doc_id", "_bits", "(doc_id > 0 AND doc_id % 3 = 0) IS TRUE")
+    assert marked.columns == [*docs.columns, "is_trusted"]
+    assert_rows(marked.select("doc_id", "_bits", "is_trusted"), expected)
+
+
+def test_few_documents_beside_the_trusted_ones_have_to_move(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "FILTER_WORDS", 210)
+    docs = spark.range(100_000).toDF("doc_id")
+    candidates, others = quality_rules.sift(docs, docs.where("doc_id < 1000"), "doc_id")
+    assert candidates.where("doc_id < 1000").count() == 1000
+    assert 100_000 - others.count() == candidates.count() < 3000
+
+
 def test_the_ratio_removes_junk_that_passes_the_base_rules(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     truth = dict(queries.read_labels(spark, folder).select("doc_id", "quality").collect())
