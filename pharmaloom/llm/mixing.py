@@ -111,7 +111,7 @@ def schedule_blocks(
     ``in_mix``. A source's documents are ordered by a hash of their columns; repeated rows each
     count.
     """
-    placed = _place(docs, mixture, size, source)
+    placed = _place(docs, mixture, size, source, with_leftover=True)
     start, size, block_size = F.col("start"), F.col("size"), mixture.block_size
     blocks = F.sequence(quotient(start, block_size), quotient(start + size - 1, block_size))
     parts = _with_slots(placed.withColumn("block", F.explode_outer(blocks)), mixture)
@@ -139,9 +139,8 @@ def mix_sources(
 
     They are those of :func:`schedule_blocks`; none is repeated, and the leftover is left out.
     """
-    placed = _place(docs, mixture, size, source)
-    first_blocks = placed.withColumn("block", quotient(F.col("start"), mixture.block_size))
-    mixed = _with_slots(first_blocks, mixture).where(F.col("slot") < F.col("end_slot"))
+    placed = _place(docs, mixture, size, source, with_leftover=False)
+    mixed = _starting_in_mix(placed, "start", mixture)
     return unpacked(mixed.orderBy("slot", "start"), "doc", slot=F.col("slot"))
 
 
@@ -175,8 +174,13 @@ def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
     return filled.withColumns({"share": share[F.col("stream")], "turn": turn.cast("long")})
 
 
-def _place(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source: str) -> DataFrame:
-    """Each ``doc`` with its ``stream``, ``size``, ``start`` in the stream, and the ``end_slot``."""
+def _place(
+    docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source: str, with_leftover: bool
+) -> DataFrame:
+    """Each ``doc`` with its ``stream``, ``size``, ``start`` in the stream, and the ``end_slot``.
+
+    Unless ``with_leftover``, the cells that start after the end of the mix aren't shuffled at all.
+    """
     names = F.lit(mixture.sources).cast("array<string>")
     place = F.nullif(F.array_position(names, F.col(source).cast("string")), F.lit(0))
     rows = docs.select(
@@ -191,13 +195,17 @@ def _place(docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source:
         lambda: materialize(_streams(outline, mixture)),
         lambda: materialize_counting(_frequent_rows(outline, n_rows)),
     )
+    cells = _cell_starts(outline, streams)
+    if not with_leftover:
+        cells = _starting_in_mix(cells, "cell_start", mixture)
+    cells = materialize(cells.select("stream", "cell", "cell_start"))
     if n_repeats == 0:
-        return _lay_out(rows, outline, streams)
+        return _lay_out(rows, streams, cells)
     counted = rows.join(F.broadcast(repeats), outline.columns, "left")
     is_frequent = F.col("copies").isNotNull()
     once_each = counted.where(is_frequent).dropDuplicates(outline.columns)
     as_one = once_each.withColumn("size", F.col("size") * F.col("copies"))
-    placed = _lay_out(union_all([counted.where(~is_frequent), as_one]), outline, streams)
+    placed = _lay_out(union_all([counted.where(~is_frequent), as_one]), streams, cells)
     return union_all([placed.where(~is_frequent), _each_copy(placed.where(is_frequent))])
 
 
@@ -218,23 +226,34 @@ def _each_copy(placed: DataFrame) -> DataFrame:
     return numbered.withColumns({"size": size, "start": F.col("start") + F.col("copy") * size})
 
 
-def _lay_out(rows: DataFrame, outline: DataFrame, streams: DataFrame) -> DataFrame:
-    """Add each row's ``start``: the size of all in its stream that have a lower ``draw``."""
+def _lay_out(rows: DataFrame, streams: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each row's ``start``: the size of all that come before it in its stream, by ``draw``."""
+    located = _in_cells(rows, streams).join(F.broadcast(cells), ["stream", "cell"])
+    start = F.col("cell_start") + _total_before("stream", "cell", "draw")
+    return located.withColumn("start", F.when(F.col("has_weight"), start))
 
-    def in_cells(table: DataFrame) -> DataFrame:
-        cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
-        return table.join(F.broadcast(streams), "stream").withColumn("cell", cell)
 
-    def total_before(*keys: str) -> Column:
-        earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
-        return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+def _cell_starts(outline: DataFrame, streams: DataFrame) -> DataFrame:
+    """Each cell's ``cell_start``. There are 16 per shuffle partition and one more per stream."""
+    by_cell = _in_cells(outline, streams).groupBy("stream", "cell", "end_slot")
+    cells = by_cell.agg(F.sum("size").alias("size"))
+    return cells.withColumn("cell_start", _total_before("stream", "cell"))
 
-    # There are 16 cells for each shuffle partition and one more for each stream, whatever the data.
-    cells = in_cells(outline).groupBy("stream", "cell").agg(F.sum("size").alias("size"))
-    cells = cells.select("stream", "cell", total_before("stream", "cell").alias("cell_start"))
-    start = F.col("cell_start") + total_before("stream", "cell", "draw")
-    located = in_cells(rows).join(F.broadcast(materialize(cells)), ["stream", "cell"])
-    return located.withColumn("start", F.when(F.col("has_weight"), start))
+
+def _in_cells(rows: DataFrame, streams: DataFrame) -> DataFrame:
+    cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
+    return rows.join(F.broadcast(streams), "stream").withColumn("cell", cell)
+
+
+def _total_before(*keys: str) -> Column:
+    """The ``size`` of the rows that come earlier by the last key and agree on the others."""
+    earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
+    return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+
+def _starting_in_mix(rows: DataFrame, start: str, mixture: Mixture) -> DataFrame:
+    first_blocks = rows.withColumn("block", quotient(F.col(start), mixture.block_size))
+    return _with_slots(first_blocks, mixture).where(F.col("slot") < F.col("end_slot"))
 
 
 def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
