@@ -211,7 +211,7 @@ def _place(
 
 def _frequent_rows(outline: DataFrame, n_rows: int) -> DataFrame:
     """The rows with more ``copies`` than an average cell has rows: fewer than there are cells."""
-    per_cell = n_rows // (_CELLS_PER_PARTITION * shuffle_partitions(outline.sparkSession))
+    per_cell = n_rows // _n_cells(outline.sparkSession)
     counted = outline.groupBy(*outline.columns).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > max(per_cell, _COPIES_PER_TASK))
 
@@ -236,8 +236,18 @@ def _lay_out(rows: DataFrame, streams: DataFrame, cells: DataFrame) -> DataFrame
 def _cell_starts(outline: DataFrame, streams: DataFrame) -> DataFrame:
     """Each cell's ``cell_start``. There are 16 per shuffle partition and one more per stream."""
     by_cell = _in_cells(outline, streams).groupBy("stream", "cell", "end_slot")
-    cells = by_cell.agg(F.sum("size").alias("size"))
-    return cells.withColumn("cell_start", _total_before("stream", "cell"))
+    # The cells of a large source are added up in runs, and only the runs' totals meet in one task.
+    run_length = math.isqrt(_n_cells(outline.sparkSession))
+    size = F.sum("size").alias("size")
+    cells = by_cell.agg(size).withColumn("run", quotient(F.col("cell"), run_length))
+    runs = cells.groupBy("stream", "run").agg(size)
+    runs = runs.select("stream", "run", _total_before("stream", "run").alias("run_start"))
+    start = F.col("run_start") + _total_before("stream", "run", "cell")
+    return cells.join(F.broadcast(runs), ["stream", "run"]).withColumn("cell_start", start)
+
+
+def _n_cells(spark: SparkSession) -> int:
+    return _CELLS_PER_PARTITION * shuffle_partitions(spark)
 
 
 def _in_cells(rows: DataFrame, streams: DataFrame) -> DataFrame:
@@ -273,7 +283,7 @@ def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
     return running_out.withColumn("lost", lost).select(
         "stream",
         F.col("share").isNotNull().alias("has_weight"),
-        F.ceil(part * _CELLS_PER_PARTITION * shuffle_partitions(spark)).alias("n_cells"),
+        F.ceil(part * _n_cells(spark)).alias("n_cells"),
         F.min(ends_mix).over(all_streams).alias("end_slot"),
     )
 
