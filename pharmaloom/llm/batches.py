@@ -41,6 +41,8 @@ def annotate(
                 yield pa.StructArray.from_arrays(
                     [pa.array(values, field.type) for values, field in results], fields=fields
                 )
+        # The worker outlives the task, and would hold on to its peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function once more for each filter on its result.
     function = F.arrow_udf(compute_batches, columns).asNondeterministic()

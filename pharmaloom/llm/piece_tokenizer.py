@@ -14,10 +14,11 @@ Both directions are a single pass without a shuffle.
 """
 
 import math
+import sys
 from array import array
 from collections.abc import Iterable
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pharmaloom.llm.batches import annotate
+from pharmaloom.llm.batches import annotate, slices
 from pharmaloom.llm.columns import text_of
 from pharmaloom.llm.vocabularies import read_vocabulary
 
@@ -108,14 +109,12 @@ class PieceModel:
         return cls(SentencePieceProcessor(model_proto=read_vocabulary(path, "piece_bpe_32k.model")))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        marked = pa.array(map(self._cut_into_words, texts.cast(pa.binary())), pa.binary())
-        words = pc.split_pattern(marked, _CUT)
-        coded = words.values.dictionary_encode()
-        order = pc.sort_indices(coded.dictionary).to_numpy()
-        distinct = coded.dictionary.take(order).cast(pa.string())
-        segmented = self._search.segment(distinct.to_numpy(zero_copy_only=False))
-        by_word = segmented.take(np.argsort(order)).take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        distinct, ranks, text_starts = self._sorted_words(texts)
+        # Arrow would keep the memory of the cut texts, which the search can't use.
+        pa.default_memory_pool().release_unused()
+        words = chain.from_iterable(part.to_pylist() for (part,) in slices([distinct], 1 << 16))
+        by_word = self._search.segment(words).take(ranks)
+        return pa.ListArray.from_arrays(by_word.offsets.take(text_starts), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         unknown = self._processor.unk_id()
@@ -127,6 +126,19 @@ class PieceModel:
         texts = (data.as_py().removeprefix(added).decode(errors="replace") for data in joined)
         return pa.array(texts, pa.string())
 
+    def _sorted_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+        """The distinct words in order, each word's rank among them, and each text's first word."""
+        parts, n_words = [], [[0]]
+        for (part,) in slices([texts.cast(pa.binary())]):
+            words = pc.split_pattern(pa.array(map(self._cut_into_words, part), pa.binary()), _CUT)
+            parts.append(words.values)
+            n_words.append(words.value_lengths().to_numpy())
+        coded = pa.chunked_array(parts, pa.binary()).dictionary_encode().combine_chunks()
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        ranks = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+        text_starts = pa.array(np.cumsum(np.concatenate(n_words)))
+        return coded.dictionary.take(order).cast(pa.string()), ranks, text_starts
+
     def _cut_into_words(self, text: pa.BinaryScalar) -> bytes:
         """The normalised text with a cut before each run of marks, and around line ends."""
         mark = MARK.encode()
@@ -208,11 +220,13 @@ class PrefixViterbi:
                 found.append(self._unknown_id)
         return found[::-1]
 
-    def _endings(self, text: str) -> tuple[str, list[str]]:
+    def _endings(self, text: str) -> tuple[str, tuple[str, ...]]:
         """The longest end of ``text`` that starts a longer piece, and the pieces it ends in."""
         ends = [text[start:] for start in range(len(text) + 1)]
         growing = next(end for end in ends if end in self._prefixes)
-        return growing, [end for end in ends if end in self._ids or len(end) == 1]
+        # The cache holds each piece many times over, so its entries share their strings.
+        pieces = (sys.intern(end) for end in ends if end in self._ids or len(end) == 1)
+        return sys.intern(growing), tuple(pieces)
 
     def _step_score(self, before: str, piece: str) -> float:
         """What ``piece`` adds to a path that ends in ``before``. It is never above 0."""
