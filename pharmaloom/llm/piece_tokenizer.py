@@ -54,7 +54,8 @@ def encode_documents(
 
     A null or empty text has no ids. With ``verify``, the ids are decoded again and ``round_trip``
     says whether that gave the text. It does unless the model normalises or lacks byte pieces, or
-    the text holds U+2581, which every such model reads as a space.
+    the text holds U+2581, which every such model reads as a space. Without byte pieces, a run of
+    characters that the model lacks becomes one unknown piece.
     """
     model = model or PieceModel.load()
 
@@ -102,6 +103,7 @@ class PieceModel:
             raise ValueError("The model has pieces that reach across words")
         self._ends_at_newline = not any("\n" in piece for piece in ids if len(piece) > 1)
         self._surfaces = pa.array(surfaces, pa.binary())
+        self._has_bytes = bool(byte_ids)
         self._search = PrefixViterbi(ids, scores, byte_ids, processor.unk_id())
 
     @classmethod
@@ -114,7 +116,8 @@ class PieceModel:
         pa.default_memory_pool().release_unused()
         words = chain.from_iterable(part.to_pylist() for (part,) in slices([distinct], 1 << 16))
         by_word = self._search.segment(words).take(ranks)
-        return pa.ListArray.from_arrays(by_word.offsets.take(text_starts), by_word.values)
+        ids = pa.ListArray.from_arrays(by_word.offsets.take(text_starts), by_word.values)
+        return ids if self._has_bytes else self._with_unknowns_joined(ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         unknown = self._processor.unk_id()
@@ -126,6 +129,14 @@ class PieceModel:
         texts = (data.as_py().removeprefix(added).decode(errors="replace") for data in joined)
         return pa.array(texts, pa.string())
 
+    def _with_unknowns_joined(self, ids: pa.ListArray) -> pa.ListArray:
+        """Keep the first of each run of unknown pieces. It may cross words, but not texts."""
+        offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+        is_unknown = flat == self._processor.unk_id()
+        repeats = np.setdiff1d(np.flatnonzero(is_unknown[:-1] & is_unknown[1:]) + 1, offsets)
+        offsets = offsets - np.searchsorted(repeats, offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(flat, repeats))
+
     def _sorted_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
         """The distinct words in order, each word's rank among them, and each text's first word."""
         parts, n_words = [], [[0]]

@@ -1,11 +1,17 @@
 import random
+import struct
 from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from pharmaloom.llm import queries
-from pharmaloom.llm.piece_tokenizer import PrefixViterbi, decode_documents, encode_documents
+from pharmaloom.llm.piece_tokenizer import (
+    PieceModel,
+    PrefixViterbi,
+    decode_documents,
+    encode_documents,
+)
 from pharmaloom.llm.vocabularies import read_vocabulary
 from pharmaloom.operators.frames import literal_table
 from tests.llm.corpora import ODD_TEXTS, by_id, texts_table
@@ -74,3 +80,31 @@ def test_a_unigram_model_gets_its_likeliest_path_with_one_step_per_trie_node():
     steps = search._cached[0].cache_info()
     assert steps.hits + steps.misses == 2**9 - 2
     assert search.segment(["a?"]).to_pylist() == [[0, 99]]
+
+
+def unigram_model(scores: dict[str, float]) -> SentencePieceProcessor:
+    """A model of these pieces and the unknown one, written as a protocol buffer."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        name = piece.encode()
+        fields = bytes([0x0A, len(name)]) + name + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    normal, unknown = 1, 2
+    pieces = (entry(piece, score, normal) for piece, score in scores.items())
+    return SentencePieceProcessor(model_proto=b"".join([entry("<unk>", 0, unknown), *pieces]))
+
+
+def test_a_unigram_model_without_byte_pieces_gives_the_ids_of_the_library(spark):
+    choose = random.Random(6)
+    pieces = ["▁", "a", "b", "▁a", "▁ab", "ab", "ba", "aa", "bab", "abba", "bbb", "ca"]
+    # Sums of eighths are exact in single precision too, so both sides meet the same ties.
+    library = unigram_model({piece: -choose.randint(8, 48) / 8 for piece in pieces})
+    texts = [None, "", "?", "??", "?\n?"]
+    texts += ["".join(choose.choices("aaabbbc ?é\n", k=40)) for _ in range(500)]
+    model = PieceModel(library)
+    encoded = encode_documents(texts_table(spark, texts), model)
+    rows = sorted(decode_documents(encoded, model).drop("text").collect())
+    for row, text in zip(rows, texts, strict=True):
+        assert row.token_ids == library.encode(text or "")
+        assert row.decoded == library.decode(row.token_ids)
