@@ -146,13 +146,14 @@ def fit_language_model(
     usable = examples.where(F.col(label).isNotNull() & F.col(text).rlike(LETTER)).select(
         F.col(label).cast("string").alias("language"), F.col(text).alias("text")
     )
-    counts = dict(usable.groupBy("language").count().limit(spec.max_examples + 1).collect())
+    draw = F.xxhash64(F.lit(spec.seed), "text")
+    sizes = usable.groupBy("language").agg(F.approx_count_distinct(draw))
+    counts = dict(sizes.limit(spec.max_examples + 1).collect())
     if len(counts) > spec.max_examples:
         raise ValueError(f"{label} has more values than max_examples, which is {spec.max_examples}")
     if not counts:
         return ByteNetwork([], spec)
     n_texts = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
-    draw = F.xxhash64(F.lit(spec.seed), "text")
     n_starts = F.greatest(F.length("text") - spec.excerpt_chars + 1, F.lit(1))
     excerpt = F.substring("text", F.pmod(draw, n_starts).cast("int") + 1, spec.excerpt_chars)
     # A text's turn is about its place in a shuffle of its own language, so languages take turns.

@@ -84,3 +84,13 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     held_out = [row for row in rows if row.held_out]
     assert len(rows) == len(truth) and 0.3 < len(held_out) / len(rows) < 0.37
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.99 * len(held_out)
+
+
+def test_a_language_of_few_texts_in_many_copies_is_learned(spark):
+    rows = [(prose(seed, 40), "en", 1) for seed in range(200)]
+    rows += [(prose(seed, 40, "ru"), "ru", 20_000) for seed in range(3)]
+    counted = literal_table(spark, rows, "text string, lang string, n_copies int")
+    examples = counted.selectExpr("text", "lang", "explode(sequence(1, n_copies))")
+    network = fit_language_model(examples, NetworkSpec(max_examples=60, n_steps=150))
+    unseen = texts_table(spark, [prose(500), prose(500, lang="ru")])
+    assert by_id(identify_language(unseen, network), "lang_pred") == ["en", "ru"]
