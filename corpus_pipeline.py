@@ -12,7 +12,7 @@ from pharmaloom.llm.columns import unpacked
 from pharmaloom.llm.mixing import mix_sources
 from pharmaloom.llm.near_duplicates import drop_near_duplicates
 from pharmaloom.llm.secret_scan import redact_secrets
-from pharmaloom.storage.files import exists, publish
+from pharmaloom.storage.files import exists, publish, read_report, resolve, write_report
 from pharmaloom.storage.scratch import new_folder
 
 
@@ -61,12 +61,21 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     The results go to numbered folders in ``out_dir``, by default a new scratch folder. A folder
     appears only when complete, so a run with the same ``out_dir`` goes on where the last stopped.
+    An ``out_dir`` that was begun on another corpus is refused.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = queries.read_documents(spark, sf_dir)
+    _require_same_corpus(spark, sf_dir, out_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         folder = f"{out_dir}/{number}-{name}"
         if not exists(spark, folder):
             publish(spark, folder, stage(spark, docs, sf_dir).write.parquet)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def _require_same_corpus(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    corpus = resolve(spark, sf_dir)[1].toString()
+    note = publish(spark, f"{out_dir}/_input", lambda new: write_report(spark, new, corpus=corpus))
+    if (begun_on := read_report(spark, note)["corpus"]) != corpus:
+        raise ValueError(f"{out_dir} holds results for {begun_on}, not for {corpus}")
