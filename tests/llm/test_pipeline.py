@@ -54,3 +54,11 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, n_rows):
         result = stage(spark, docs, str(tmp_path))
         assert bool(result.collect()) == bool(n_rows)
         assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+def test_the_results_of_another_corpus_are_not_resumed(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    n_rows = corpus_pipeline.run(spark, f"{data_dir}/sf0.001", str(tmp_path)).count()
+    assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001/", str(tmp_path)).count() == n_rows
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run(spark, f"{data_dir}/sf0.01", str(tmp_path))
