@@ -5,10 +5,10 @@ block each. Block j of a source with weight w is released at slot floor(j/w) and
 ceil((j+1)/w) (Baruah et al., 1996). Each slot takes the released block that is due first. Then no
 block is late, and at every point of the mix each source is less than one block from its share.
 
-Weights are whole shares of a period, after which the schedule repeats. So it is worked out for one
-period only, and every block finds its slot by arithmetic and a lookup. A source is laid out in many
-cells by hash, whose totals shift the cells after them, so no source passes through one task. Nor
-does a row that is repeated very often: it takes its place once, and many tasks make its copies.
+Weights and slots are tables, with a row for every source and for every block. A source is laid out
+in many cells by hash, whose totals shift the cells after them, so no source passes through one
+task. Nor does a row that is repeated very often: it takes its place once, and many tasks make its
+copies.
 """
 
 import math
@@ -19,59 +19,48 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pharmaloom.functions.columns import ColumnOrName, as_column, record
+from pharmaloom.functions.columns import ColumnOrName, as_column
 from pharmaloom.llm.columns import content_hash, fraction, quotient, unpacked
-from pharmaloom.operators.frames import fan_out, shuffle_partitions, side_by_side, union_all
-from pharmaloom.storage.scratch import materialize, materialize_counting
+from pharmaloom.llm.deadlines import assign_slots
+from pharmaloom.operators.frames import (
+    fan_out,
+    literal_table,
+    shuffle_partitions,
+    side_by_side,
+    union_all,
+)
+from pharmaloom.storage.scratch import materialize, materialize_counting, materialize_observing
 
 _CELLS_PER_PARTITION = 16
 _COPIES_PER_TASK = 10_000
+_BROADCAST_ROWS = 500_000
+_WEIGHTS_SCHEMA = "source string, weight double"
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Target weights by source, in any unit, and the blocks in which they are met.
 
-    The sources that aren't listed, the null one among them, share one stream of weight ``others``.
-    A weight of 0 leaves a source out. Any other is rounded to whole slots of a ``period``, at least
-    one. ``block_size`` is in the unit of the documents' sizes.
+    ``weights`` is a mapping, or a table with one row for each ``source`` and its ``weight``. The
+    sources that aren't listed, the null one among them, share one stream of weight ``others``. A
+    weight of 0 leaves a source out. ``block_size`` is in the unit of the documents' sizes.
 
     The mix ends at the first slot that its source can't fill. So that a stray source of a few rows
     doesn't end it at once, sources of up to ``expendable`` of the weight in all may run out before.
     """
 
-    weights: Mapping[str, float]
+    weights: Mapping[str, float] | DataFrame
     others: float = 0.0
     block_size: int = 1
-    period: int = 1000
     expendable: float = 0.01
     seed: int = 0
 
     def __post_init__(self):
-        if not all(0 <= weight < math.inf for weight in (*self.weights.values(), self.others)):
+        listed = () if isinstance(self.weights, DataFrame) else self.weights.values()
+        if not all(0 <= weight < math.inf for weight in (*listed, self.others)):
             raise ValueError("Weights must be finite and not negative")
-        if self.block_size < 1 or self.period < 1 or not 0 <= self.expendable < 1:
-            raise ValueError("block_size and period must be at least 1, and expendable below 1")
-
-    @property
-    def sources(self) -> list[str]:
-        """The listed sources by their stream. The stream of the others follows them."""
-        return sorted(self.weights)
-
-    @property
-    def shares(self) -> list[int]:
-        """The slots of each stream in a period, by the method of the largest remainders."""
-        weights = [Fraction(self.weights[source]) for source in self.sources]
-        weights.append(Fraction(self.others))
-        total = sum(weights)
-        if total == 0:
-            return [0] * len(weights)
-        exact = [weight * self.period / total for weight in weights]
-        shares = [max(math.floor(slots), int(slots > 0)) for slots in exact]
-        neediest = sorted(range(len(exact)), key=lambda stream: shares[stream] - exact[stream])
-        for stream in neediest[: max(self.period - sum(shares), 0)]:
-            shares[stream] += 1
-        return shares
+        if self.block_size < 1 or not 0 <= self.expendable < 1:
+            raise ValueError("block_size must be at least 1, and expendable below 1")
 
 
 def temperature_weights(
@@ -79,23 +68,18 @@ def temperature_weights(
     temperature: float = 2.0,
     size: ColumnOrName | None = None,
     source: str = "source",
-    max_listed: int = 250,
-) -> tuple[dict[str, float], float]:
+) -> tuple[DataFrame, float]:
     """The ``weights`` and ``others`` of a mixture: each source's size to the power 1/temperature.
 
-    That lifts small sources against large ones. The ``max_listed`` largest sources get a weight of
-    their own, and all the rest, with the null source, count as one.
+    That lifts small sources against large ones. Every named source has a row in ``weights``, and
+    ``others`` is the weight of the null source.
     """
-    sizes = materialize(
-        docs.groupBy(F.col(source).cast("string").alias("source")).agg(
-            F.sum(_size(size)).alias("size")
-        )
+    name, weight = F.col("source"), F.pow(F.sum(_size(size)), 1 / temperature)
+    weights, seen = materialize_observing(
+        docs.groupBy(F.col(source).cast("string").alias("source")).agg(weight.alias("weight")),
+        others=F.max(F.when(name.isNull(), F.col("weight"))),
     )
-    named = sizes.where(F.col("source").isNotNull())
-    listed = dict(named.orderBy(F.desc("size"), "source").limit(max_listed).collect())
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(listed.values())
-    weights = {name: total ** (1 / temperature) for name, total in listed.items()}
-    return weights, rest ** (1 / temperature)
+    return weights.where(name.isNotNull()), seen["others"] or 0.0
 
 
 def schedule_blocks(
@@ -111,19 +95,21 @@ def schedule_blocks(
     ``in_mix``. A source's documents are ordered by a hash of their columns; repeated rows each
     count.
     """
-    placed = _place(docs, mixture, size, source, with_leftover=True)
+    placed, slots = _place(docs, mixture, size, source, with_leftover=True)
     start, size, block_size = F.col("start"), F.col("size"), mixture.block_size
-    blocks = F.sequence(quotient(start, block_size), quotient(start + size - 1, block_size))
-    parts = _with_slots(placed.withColumn("block", F.explode_outer(blocks)), mixture)
+    has_weight, first = F.col("share").isNotNull(), quotient(start, block_size)
+    last = F.when(has_weight, quotient(start + size - 1, block_size)).otherwise(first)
+    parts = placed.withColumn("block", F.explode(F.sequence(first, last)))
+    # Blocks without weight become null only now, or the join would bring them all to one task.
+    parts = _with_slots(parts, slots).withColumn("block", F.when(has_weight, F.col("block")))
     lead = F.col("block") * block_size - start
-    share, period = F.col("share"), sum(mixture.shares)
     return unpacked(
         parts,
         "doc",
-        weight=F.coalesce(share / max(period, 1), F.lit(0.0)),
+        weight=F.coalesce(F.col("share") / F.col("all_shares"), F.lit(0.0)),
         block=F.col("block"),
-        release=_release(F.col("block"), share, period),
-        deadline=_deadline(F.col("block"), share, period),
+        release=_release(),
+        deadline=_deadline(),
         slot=F.col("slot"),
         block_offset=F.when(lead > 0, 0).otherwise(-lead),
         part_start=F.when(lead < 0, 0).otherwise(lead),
@@ -139,74 +125,46 @@ def mix_sources(
 
     They are those of :func:`schedule_blocks`; none is repeated, and the leftover is left out.
     """
-    placed = _place(docs, mixture, size, source, with_leftover=False)
-    mixed = _starting_in_mix(placed, "start", mixture)
+    placed, slots = _place(docs, mixture, size, source, with_leftover=False)
+    mixed = _starting_in_mix(placed, "start", slots, mixture)
     return unpacked(mixed.orderBy("slot", "start"), "doc", slot=F.col("slot"))
 
 
-def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """For each ``phase`` of one period, the ``stream`` that fills it, its ``share`` and ``turn``.
-
-    The earliest deadline among the released blocks goes first, and on a tie the lower stream.
-    """
-    period, share = sum(shares), F.lit(shares).cast("array<bigint>")
-
-    def fill(state: Column, now: Column) -> Column:
-        def offer(turn: Column, stream: Column) -> Column:
-            own = F.nullif(share[stream], F.lit(0))
-            block = record(deadline=_deadline(turn, own, period), stream=stream)
-            return F.when(_release(turn, own, period) <= now, block)
-
-        def serve(chosen: Column) -> Column:
-            turns = F.transform(state["turns"], lambda n, at: n + (at == chosen).cast("long"))
-            return record(turns=turns, order=F.array_append(state["order"], chosen))
-
-        most_urgent = F.array_min(F.transform(state["turns"], offer))["stream"]
-        # Going through an array of one has the choice made once, not once per stream.
-        return F.transform(F.array(most_urgent), serve)[0]
-
-    nothing_yet = record(turns=F.array_repeat(F.lit(0), len(shares)), order=F.array())
-    nothing_yet = nothing_yet.cast("struct<turns: array<bigint>, order: array<int>>")
-    phases = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(phases, nothing_yet, fill)["order"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    filled = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("phase", "stream"))
-    return filled.withColumns({"share": share[F.col("stream")], "turn": turn.cast("long")})
-
-
 def _place(
     docs: DataFrame, mixture: Mixture, size: ColumnOrName | None, source: str, with_leftover: bool
-) -> DataFrame:
-    """Each ``doc`` with its ``stream``, ``size``, ``start`` in the stream, and the ``end_slot``.
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc`` with its ``size``, its ``start`` and its stream's columns, and the slots.
 
     Unless ``with_leftover``, the cells that start after the end of the mix aren't shuffled at all.
     """
-    names = F.lit(mixture.sources).cast("array<string>")
-    place = F.nullif(F.array_position(names, F.col(source).cast("string")), F.lit(0))
+    shares, others = _shares(docs.sparkSession, mixture)
     rows = docs.select(
         F.struct("*").alias("doc"),
-        F.coalesce(place - 1, F.lit(len(mixture.sources))).cast("int").alias("stream"),
+        F.col(source).cast("string").alias("source"),
         _size(size).alias("size"),
         content_hash(docs, mixture.seed).alias("draw"),
     )
+    rows = _join(rows, shares.select("source", "stream"), ["source"], "left").select(
+        "doc", F.coalesce("stream", F.lit(others)).alias("stream"), "size", "draw"
+    )
     outline, n_rows = materialize_counting(rows.drop("doc"))
-    streams, (repeats, n_repeats) = side_by_side(
+    (streams, slots), (repeats, n_repeats) = side_by_side(
         docs.sparkSession,
-        lambda: materialize(_streams(outline, mixture)),
+        lambda: _schedule(outline, shares, mixture),
         lambda: materialize_counting(_frequent_rows(outline, n_rows)),
     )
     cells = _cell_starts(outline, streams)
     if not with_leftover:
-        cells = _starting_in_mix(cells, "cell_start", mixture)
+        cells = _starting_in_mix(cells, "cell_start", slots, mixture)
     cells = materialize(cells.select("stream", "cell", "cell_start"))
     if n_repeats == 0:
-        return _lay_out(rows, streams, cells)
+        return _lay_out(rows, streams, cells), slots
     counted = rows.join(F.broadcast(repeats), outline.columns, "left")
     is_frequent = F.col("copies").isNotNull()
     once_each = counted.where(is_frequent).dropDuplicates(outline.columns)
     as_one = once_each.withColumn("size", F.col("size") * F.col("copies"))
     placed = _lay_out(union_all([counted.where(~is_frequent), as_one]), streams, cells)
-    return union_all([placed.where(~is_frequent), _each_copy(placed.where(is_frequent))])
+    return union_all([placed.where(~is_frequent), _each_copy(placed.where(is_frequent))]), slots
 
 
 def _frequent_rows(outline: DataFrame, n_rows: int) -> DataFrame:
@@ -228,9 +186,9 @@ def _each_copy(placed: DataFrame) -> DataFrame:
 
 def _lay_out(rows: DataFrame, streams: DataFrame, cells: DataFrame) -> DataFrame:
     """Add each row's ``start``: the size of all that come before it in its stream, by ``draw``."""
-    located = _in_cells(rows, streams).join(F.broadcast(cells), ["stream", "cell"])
+    located = _join(_in_cells(rows, streams), cells, ["stream", "cell"])
     start = F.col("cell_start") + _total_before("stream", "cell", "draw")
-    return located.withColumn("start", F.when(F.col("has_weight"), start))
+    return located.withColumn("start", start)
 
 
 def _cell_starts(outline: DataFrame, streams: DataFrame) -> DataFrame:
@@ -243,7 +201,7 @@ def _cell_starts(outline: DataFrame, streams: DataFrame) -> DataFrame:
     runs = cells.groupBy("stream", "run").agg(size)
     runs = runs.select("stream", "run", _total_before("stream", "run").alias("run_start"))
     start = F.col("run_start") + _total_before("stream", "run", "cell")
-    return cells.join(F.broadcast(runs), ["stream", "run"]).withColumn("cell_start", start)
+    return cells.join(runs, ["stream", "run"]).withColumn("cell_start", start)
 
 
 def _n_cells(spark: SparkSession) -> int:
@@ -252,7 +210,7 @@ def _n_cells(spark: SparkSession) -> int:
 
 def _in_cells(rows: DataFrame, streams: DataFrame) -> DataFrame:
     cell = F.floor(fraction(F.col("draw")) * F.col("n_cells"))
-    return rows.join(F.broadcast(streams), "stream").withColumn("cell", cell)
+    return _join(rows, streams, ["stream"]).withColumn("cell", cell)
 
 
 def _total_before(*keys: str) -> Column:
@@ -261,49 +219,115 @@ def _total_before(*keys: str) -> Column:
     return F.sum("size").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
 
-def _starting_in_mix(rows: DataFrame, start: str, mixture: Mixture) -> DataFrame:
+def _starting_in_mix(rows: DataFrame, start: str, slots: DataFrame, mixture: Mixture) -> DataFrame:
     first_blocks = rows.withColumn("block", quotient(F.col(start), mixture.block_size))
-    return _with_slots(first_blocks, mixture).where(F.col("slot") < F.col("end_slot"))
+    return _with_slots(first_blocks, slots).where(F.col("slot") < F.col("end_slot"))
+
 
+def _shares(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
+    """Each ``source`` with its ``stream`` and ``share``, and the last stream, that of the others.
 
-def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """A row per stream: whether it ``has_weight``, its ``n_cells``, and the mix's ``end_slot``."""
-    spark, shares = rows.sparkSession, mixture.shares
-    every_stream = spark.range(len(shares), numPartitions=1).select(
-        F.col("id").cast("int").alias("stream"), F.lit(0).cast("long").alias("size")
+    A share is the weight times a power of two, as a whole number, so that releases and deadlines
+    are exact. The shares add up to some 2**62. A stream without weight has a null share.
+    """
+    listed, source, weight = mixture.weights, F.col("source"), F.col("weight")
+    if not isinstance(listed, DataFrame):
+        pairs = ((name, float(value)) for name, value in listed.items())
+        listed = literal_table(spark, pairs, _WEIGHTS_SCHEMA)
+    others = literal_table(spark, [(None, float(mixture.others))], _WEIGHTS_SCHEMA)
+    weights = listed.select(source.cast("string"), weight.cast("double")).union(others)
+    by_name = Window.partitionBy(F.lit(0)).orderBy(source.asc_nulls_last())
+    places = {"stream": F.row_number().over(by_name), "rank": F.rank().over(by_name)}
+    weights, seen = materialize_observing(
+        weights.withColumns(places),
+        n_streams=F.count("*"),
+        n_valid=F.count_if((weight >= 0) & (weight < math.inf)),
+        n_repeated=F.count_if(F.col("stream") != F.col("rank")),
+        total=F.sum(weight),
+    )
+    if seen["n_valid"] < seen["n_streams"] or seen["total"] == math.inf:
+        raise ValueError("Weights must be finite and not negative")
+    if seen["n_repeated"]:
+        raise ValueError("Listed sources must be distinct and not null")
+    unit = math.ldexp(0.5, math.frexp(seen["total"])[1])
+    share = F.when(weight > 0, F.ceil(weight / unit * 2.0**61))
+    return weights.select("source", "stream", share.alias("share")), seen["n_streams"]
+
+
+def _schedule(rows: DataFrame, shares: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
+    """The streams, with ``share``, ``all_shares``, ``n_cells`` and ``end_slot``, and the slots."""
+    sizes = union_all([rows.select("stream", "size"), shares.select("stream", "share")])
+    totals = sizes.groupBy("stream").agg(
+        F.coalesce(F.sum("size"), F.lit(0)).alias("size"), F.max("share").alias("share")
     )
-    sizes = rows.select("stream", "size").unionByName(every_stream)
-    totals = sizes.groupBy("stream").agg(F.sum("size").alias("size"))
     first_missing = quotient(F.col("size") + mixture.block_size - 1, mixture.block_size)
-    running_out = _with_slots(totals.withColumn("block", first_missing), mixture)
-    all_streams = Window.partitionBy(F.lit(0))
-    lost = F.sum("share").over(all_streams.orderBy("slot"))
-    ends_mix = F.when(F.col("lost") > mixture.expendable * sum(shares), F.col("slot"))
-    part = F.try_divide("size", F.sum("size").over(all_streams))
-    return running_out.withColumn("lost", lost).select(
+    totals, seen = materialize_observing(
+        totals.withColumn("first_missing", first_missing),
+        all_sizes=F.sum("size"),
+        all_shares=F.coalesce(F.sum("share"), F.lit(0)),
+        longest=F.coalesce(F.max((F.col("first_missing") + 1) / F.col("share")), F.lit(0.0)),
+    )
+    # The margin covers the error of floating point.
+    horizon = math.ceil(seen["longest"] * seen["all_shares"] * 1.000001) + 1
+    if horizon >= 2**62:
+        raise ValueError("A weight is too small for the slots of its source to fit 64 bits")
+    totals = totals.withColumn("all_shares", F.lit(seen["all_shares"]).cast("long"))
+    slots = materialize(assign_slots(_blocks(totals), horizon).drop("release", "deadline"))
+    spare = math.floor(Fraction(str(mixture.expendable)) * seen["all_shares"])
+    part = F.try_divide("size", F.lit(seen["all_sizes"]))
+    streams = totals.select(
+        "stream",
+        "share",
+        "all_shares",
+        F.ceil(part * _n_cells(rows.sparkSession)).alias("n_cells"),
+        F.lit(_end_slot(slots, spare)).cast("long").alias("end_slot"),
+    )
+    return streams, slots.select("stream", "block", "slot")
+
+
+def _blocks(streams: DataFrame) -> DataFrame:
+    """The blocks of the streams with weight, and the first one missing, whose share is ``lost``."""
+    first, last, step = F.col("first"), F.col("first_missing"), F.lit(_COPIES_PER_TASK)
+    weighted = streams.where(F.col("share").isNotNull())
+    pieces = weighted.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+    numbers = F.sequence(first, F.least(first + step - 1, last))
+    numbered = fan_out(pieces, "stream", "first").withColumn("block", F.explode(numbers))
+    return numbered.select(
         "stream",
-        F.col("share").isNotNull().alias("has_weight"),
-        F.ceil(part * _n_cells(spark)).alias("n_cells"),
-        F.min(ends_mix).over(all_streams).alias("end_slot"),
+        "block",
+        _release().alias("release"),
+        _deadline().alias("deadline"),
+        F.when(F.col("block") == last, F.col("share")).alias("lost"),
     )
 
 
-def _with_slots(blocks: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the ``share`` and ``slot`` of each ``stream`` and ``block``; null without a weight."""
-    shares = mixture.shares
-    share = F.nullif(F.lit(shares)[F.col("stream")], F.lit(0))
-    one_period = F.broadcast(period_schedule(blocks.sparkSession, shares))
-    turns = blocks.withColumn("turn", F.col("block") % share)
-    slot = quotient(F.col("block"), share) * sum(shares) + F.col("phase")
-    return turns.join(one_period, ["stream", "turn"], "left").withColumn("slot", slot)
+def _end_slot(slots: DataFrame, spare: int) -> int | None:
+    """The first slot by which streams with more than ``spare`` of the shares have run out."""
+    so_far = F.sum("lost").over(Window.partitionBy(F.lit(0)).orderBy("slot"))
+    running_out = slots.where(F.col("lost").isNotNull()).withColumn("lost", so_far)
+    return running_out.where(F.col("lost") > spare).agg(F.min("slot")).first()[0]
+
+
+def _with_slots(blocks: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the ``slot`` of each ``stream`` and ``block``; null without a weight."""
+    return _join(blocks, slots, ["stream", "block"], "left")
+
+
+def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join a stored table. While it is short it is broadcast, which spares the texts a shuffle."""
+    return rows.join(F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table, on, how)
+
+
+def _release() -> Column:
+    return quotient(_times_all_shares(F.col("block")), F.col("share"))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return quotient(block * period, share)
+def _deadline() -> Column:
+    return quotient(_times_all_shares(F.col("block") + 1) + (F.col("share") - 1), F.col("share"))
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return quotient((block + 1) * period + share - 1, share)
+def _times_all_shares(number: Column) -> Column:
+    return number.cast("decimal(19, 0)") * F.col("all_shares").cast("decimal(19, 0)")
 
 
 def _size(size: ColumnOrName | None) -> Column:

@@ -1,18 +1,12 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, floor, sqrt
 
 import pytest
 
 from pharmaloom.llm import mixing, queries
-from pharmaloom.llm.mixing import (
-    Mixture,
-    mix_sources,
-    period_schedule,
-    schedule_blocks,
-    temperature_weights,
-)
+from pharmaloom.llm.mixing import Mixture, mix_sources, schedule_blocks, temperature_weights
 from pharmaloom.operators.frames import literal_table
 from tests.support import assert_rows, settings, task_sizes
 
@@ -42,14 +36,16 @@ def sources_table(spark, sizes: dict):
 @pytest.mark.parametrize("shares", [[1], [3, 0, 2], [50, *[1] * 50], [97, 61, 23, 11, 7, 1]])
 def test_a_period_keeps_every_stream_within_one_block_of_its_share(spark, shares):
     weights = {stream: Fraction(share, sum(shares)) for stream, share in enumerate(shares)}
-    order = [row.stream for row in sorted(period_schedule(spark, shares).collect())]
-    assert order * 2 == earliest_deadline_first(weights, 2 * sum(shares))
+    named = {f"{stream:02}": share for stream, share in enumerate(shares)}
+    docs = sources_table(spark, {name: 2 * share for name, share in named.items()})
+    order = [int(row.source) for row in mix_sources(docs, Mixture(named)).collect()]
+    assert order == earliest_deadline_first(weights, 2 * sum(shares))
     assert largest_lag(order, weights) < 1
 
 
 def test_the_mix_is_the_sequential_schedule_until_a_source_runs_out(spark, at_scale):
     docs = sources_table(spark, {"books": 90, "code": 400, "web": 3000, "spam": 7, None: 150})
-    mixture = Mixture({"books": 3, "code": 5, "web": 10, "spam": 0}, others=2, period=20)
+    mixture = Mixture({"books": 3, "code": 5, "web": 10, "spam": 0}, others=2)
     weights = dict(zip(["books", "code", "web", None], (Fraction(n, 20) for n in (3, 5, 10, 2))))
     expected = earliest_deadline_first(weights, 700)
     expected = expected[: [at for at, name in enumerate(expected) if name == "books"][90]]
@@ -85,7 +81,7 @@ def test_the_copies_of_a_frequent_row_are_placed_by_many_tasks(spark, at_scale,
     rows = [(number, "abc"[number % 3], number % 5) for number in range(600)]
     rows += [(7, "a", 3)] * 2001 + [(None, None, None)] * 90 + [(9, "c", 2)] * 45
     docs = literal_table(spark, rows, "doc_id bigint, source string, copies int")
-    mixture = Mixture({"a": 9, "b": 1, "c": 0}, others=1, block_size=4, period=11)
+    mixture = Mixture({"a": 9, "b": 1, "c": 0}, others=1, block_size=4)
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         one_by_one = schedule_blocks(docs, mixture, "copies")
         monkeypatch.setattr(mixing, "_COPIES_PER_TASK", 20)
@@ -101,10 +97,11 @@ def test_a_stray_source_does_not_end_the_mix(spark):
     assert mix_sources(docs, Mixture(weights, others, expendable=0)).count() < 300
 
 
-def test_small_and_null_sources_share_a_weight(spark):
+def test_small_and_null_sources_have_their_own_weights(spark):
     docs = sources_table(spark, {"a": 100, "b": 25, "c": 4, "d": 2, None: 3})
-    assert temperature_weights(docs, max_listed=2) == ({"a": 10, "b": 5}, 3)
-    assert Mixture({"a": 1, "b": 1e-9, "c": 0}, period=10).shares == [9, 1, 0, 0]
+    weights, others = temperature_weights(docs)
+    assert_rows(weights, [("a", 10.0), ("b", 5.0), ("c", 2.0), ("d", sqrt(2))])
+    assert others == pytest.approx(sqrt(3))
     assert mix_sources(docs, Mixture({})).count() == 0
     with pytest.raises(ValueError):
         Mixture({"a": -1})
@@ -115,3 +112,24 @@ def test_the_corpus_job_keeps_each_source_within_a_block_of_its_weight(spark, da
     slots, order = zip(*sorted({(row.slot, row.source) for row in rows if row.in_mix}))
     assert slots == tuple(range(len(slots))) and len({row.doc_id for row in rows}) == 1000
     assert largest_lag(order, {row.source: row.weight for row in rows}) < 1
+
+
+@pytest.mark.parametrize("rows", [[("a", -1.0)], [("a", None)], [(None, 1.0)], [("a", 1.0)] * 2])
+def test_a_table_of_weights_is_checked(spark, rows):
+    weights = literal_table(spark, rows, "source string, weight double")
+    with pytest.raises(ValueError):
+        mix_sources(sources_table(spark, {"a": 1}), Mixture(weights))
+
+
+def test_a_thousand_equal_sources_all_stay_whole(spark):
+    docs = sources_table(spark, {f"s{number:03}": 3 for number in range(1000)})
+    rows = schedule_blocks(docs, Mixture(*temperature_weights(docs))).collect()
+    assert sum(row.in_mix for row in rows) == 3000
+    assert_rows(
+        ((r.source, r.weight, r.release, r.slot, r.deadline) for r in rows),
+        (
+            (f"s{number:03}", 0.001, release, release + number, release + 1000)
+            for number in range(1000)
+            for release in (0, 1000, 2000)
+        ),
+    )
