@@ -5,6 +5,7 @@ from math import ceil, floor, sqrt
 
 import pytest
 
+import corpus_pipeline
 from pharmaloom.llm import mixing, queries
 from pharmaloom.llm.mixing import Mixture, mix_sources, schedule_blocks, temperature_weights
 from pharmaloom.operators.frames import literal_table
@@ -133,3 +134,13 @@ def test_a_thousand_equal_sources_all_stay_whole(spark):
             for release in (0, 1000, 2000)
         ),
     )
+
+
+def test_dozens_of_tiny_sources_do_not_end_the_mix(spark):
+    # The texts are made up for the test. The tiny sources have 0.9% of the weight in all.
+    rows = [(f"large{number % 4}", "x" * 4096) for number in range(1000)]
+    rows += [(f"tiny{number}", "x") for number in range(36)]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    docs = literal_table(spark, numbered, "doc_id bigint, source string, text string")
+    docs = docs.selectExpr("doc_id", "source", "repeat(text, 10) AS text")
+    assert corpus_pipeline.mix_to_weights(spark, docs, "").count() == 1036
