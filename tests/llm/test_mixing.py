@@ -6,7 +6,7 @@ from math import ceil, floor, sqrt
 import pytest
 
 import corpus_pipeline
-from pharmaloom.llm import mixing, queries
+from pharmaloom.llm import deadlines, mixing, queries
 from pharmaloom.llm.mixing import Mixture, mix_sources, schedule_blocks, temperature_weights
 from pharmaloom.operators.frames import literal_table
 from tests.support import assert_rows, settings, task_sizes
@@ -144,3 +144,45 @@ def test_dozens_of_tiny_sources_do_not_end_the_mix(spark):
     docs = literal_table(spark, numbered, "doc_id bigint, source string, text string")
     docs = docs.selectExpr("doc_id", "source", "repeat(text, 10) AS text")
     assert corpus_pipeline.mix_to_weights(spark, docs, "").count() == 1036
+
+
+def test_the_schedule_follows_the_exact_weights_across_tasks(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(deadlines, "_LEVELS_PER_TASK", 4)
+    monkeypatch.setattr(mixing, "_BROADCAST_ROWS", 0)
+    sizes = dict(zip("abcdefghi", [700, 1, 310, 2, 97, 13, 450, 5, 41]))
+    docs = sources_table(spark, sizes)
+    roots = {name: Fraction(sqrt(size)) for name, size in sizes.items()}
+    weights = {name: root / sum(roots.values()) for name, root in roots.items()}
+    # By urgency, each block takes the first free slot from its release on. So does the first block
+    # that a source lacks.
+    due = [(ceil((j + 1) / w), s, j) for s, w in weights.items() for j in range(sizes[s] + 1)]
+    taken = {}
+    for deadline, name, block in sorted(due):
+        release = floor(block / weights[name])
+        slot = next(slot for slot in range(release, deadline) if slot not in taken)
+        taken[slot] = (name, block, release, deadline)
+    scheduled = schedule_blocks(docs, Mixture(*temperature_weights(docs)))
+    assert_rows(
+        scheduled.select("slot", "source", "block", "release", "deadline"),
+        ((slot, *block) for slot, block in taken.items() if block[1] < sizes[block[0]]),
+    )
+
+
+def test_a_minute_weight_is_neither_raised_nor_lost(spark):
+    docs = sources_table(spark, {"a": 5, "b": 2, "c": 1})
+    rows = schedule_blocks(docs, Mixture({"a": 1, "b": 1e-9, "c": 0})).collect()
+    assert {row.source: row.weight for row in rows} == pytest.approx({"a": 1, "b": 1e-9, "c": 0})
+    assert all(row.release <= row.slot < row.deadline for row in rows if row.source != "c")
+    with pytest.raises(ValueError, match="too small"):
+        schedule_blocks(docs, Mixture({"a": 1, "b": 1e-30}))
+
+
+def test_the_corpus_job_stays_within_a_block_of_the_square_roots(spark, data_dir):
+    rows = queries.mixing_schedule(spark, str(data_dir / "sf0.1")).collect()
+    sizes = Counter()
+    for _, name, n_chars in {(row.doc_id, row.source, row.n_chars) for row in rows}:
+        sizes[name] += max(n_chars, 1)
+    targets = {name: sqrt(size) / sum(map(sqrt, sizes.values())) for name, size in sizes.items()}
+    _, order = zip(*sorted({(row.slot, row.source) for row in rows if row.in_mix}))
+    assert largest_lag(order, targets) < 1
+    assert {row.source: row.weight for row in rows} == pytest.approx(targets, rel=1e-12)
